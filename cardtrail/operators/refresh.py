@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardtrail.functions.columns import all_of, all_present, named
 from cardtrail.functions.frames import union_all
 from cardtrail.functions.times import duration_micros, epoch_micros, period_number
-from cardtrail.operators.versions import INSERTED, UPDATED
+from cardtrail.operators.versions import INSERTED, REPLACED, UPDATED, as_oldest_versions, newer_versions
 from cardtrail.schema import Roles
 from cardtrail.skew.census import Census
 from cardtrail.skew.joins import look_up
@@ -63,25 +63,28 @@ def add_entity_windows(rows: DataFrame, windows: EntityWindows, roles: Roles = R
     return rows
 
 
-def refresh_features(table: StoredTable, changes: DataFrame, windows: EntityWindows, roles: Roles = Roles()) -> DataFrame:
-    """Apply new and corrected rows to a stored result of ``add_entity_windows``, leaving it equal to a full rebuild.
+def store_features(table: StoredTable, history: DataFrame, windows: EntityWindows, roles: Roles = Roles()) -> None:
+    """Start the target of ``refresh_features`` with the history, unless an earlier run has done so."""
+    if not table.exists():
+        table.replace(as_oldest_versions(add_entity_windows(history, windows, roles)))
 
-    ``changes`` has one whole row per row id. Returns the rows that are new or whose features changed, told apart by
-    ``change_kind``. Applying the same changes again alters nothing and returns no rows.
+
+def refresh_features(table: StoredTable, feed: DataFrame, windows: EntityWindows, roles: Roles = Roles()) -> DataFrame:
+    """Apply the feed's new and corrected transactions to the stored features, leaving them equal to a full rebuild.
+
+    Returns the rows that are new or whose features changed, told apart by ``change_kind``. Applying the same feed
+    again, or an older one, alters nothing and returns no rows.
     """
     stored = table.read()
     outputs = {keys: output_columns(stats) for keys, stats in windows.items()}
     features = [name for names in outputs.values() for name in names]
     inputs = [name for name in stored.columns if name not in features]
-    stored = stored.select(*map(named, inputs), F.struct("*").alias("_old"))
-
-    changes = changes.select(*map(named, inputs))
-    replaced = stored.join(changes, roles.row_id, "left_semi").select(roles.row_id, "_old")
-    edits = materialize(changes.join(replaced, roles.row_id, "left").where(~_unchanged(inputs)))
+    edits = materialize(newer_versions(stored, feed.select(*map(named, inputs)), roles))
+    stored = stored.select(*map(named, inputs), F.struct("*").alias(REPLACED))
     edited = stored.join(edits, roles.row_id, "left_anti").unionByName(edits)
 
     # A corrected row matters both where it was and where it is now.
-    touched = union_all([edits.drop("_old"), edits.select("_old.*").select(*map(named, inputs))])
+    touched = union_all([edits.drop(REPLACED), edits.select(f"{REPLACED}.*").select(*map(named, inputs))])
     marks = {keys: f"_affected{i}" for i, keys in enumerate(windows)}
     census = Census(stored.unionByName(edits))
     for keys, stats in windows.items():
@@ -91,13 +94,14 @@ def refresh_features(table: StoredTable, changes: DataFrame, windows: EntityWind
 
     # A recomputed value is right only if the row's whole window was fetched, or if it has no window.
     current = {
-        name: F.when(F.col(marks[keys]) | ~all_present([*keys, roles.time]), named(name)).otherwise(F.col("_old")[name])
+        name: F.when(F.col(marks[keys]) | ~all_present([*keys, roles.time]), named(name)).otherwise(F.col(REPLACED)[name])
         for keys, names in outputs.items()
         for name in names
     }
     recomputed = add_entity_windows(nearby, windows, roles).withColumns(current)
-    kind = F.when(F.col("_old").isNull(), INSERTED).when(~_unchanged(features), UPDATED)
-    upserts = materialize(recomputed.where(~_unchanged(inputs + features)).withColumn("change_kind", kind).drop("_old"))
+    kind = F.when(F.col(REPLACED).isNull(), INSERTED).when(~_unchanged(features), UPDATED)
+    altered = recomputed.where(~_unchanged(inputs + features))
+    upserts = materialize(altered.select(*map(named, inputs + features), kind.alias("change_kind")))
     table.upsert(upserts.drop("change_kind"))
     return upserts.where(F.col("change_kind").isNotNull())
 
@@ -110,4 +114,4 @@ def output_columns(stats: Sequence[Trailing]) -> list[str]:
 
 
 def _unchanged(columns: Sequence[str]) -> Column:
-    return all_of(named(name).eqNullSafe(F.col("_old")[name]) for name in columns)
+    return all_of(named(name).eqNullSafe(F.col(REPLACED)[name]) for name in columns)

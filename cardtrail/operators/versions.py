@@ -16,12 +16,12 @@ from cardtrail.schema import Roles
 from cardtrail.storage.table import StoredTable
 
 MESSAGE_ID, SENT_AT = "message_id", "sent_at"
-ORIGIN = "origin"
+ORIGIN, REPLACED = "origin", "replaced"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
 def version() -> Column:
-    """Orders the versions of a transaction. A row that came from no message is older than every message."""
+    """Orders the versions of a transaction."""
     return F.struct(SENT_AT, MESSAGE_ID)
 
 
@@ -36,11 +36,24 @@ def latest_versions(feed: DataFrame, roles: Roles = Roles()) -> DataFrame:
     return feed.groupBy(roles.row_id).agg(winner).select(roles.row_id, "_winner.*")
 
 
+def as_oldest_versions(history: DataFrame) -> DataFrame:
+    """Give rows that came from no message a version that every message beats."""
+    return history.withColumns({MESSAGE_ID: F.lit(None).cast("long"), SENT_AT: F.lit(None).cast("timestamp_ntz")})
+
+
+def newer_versions(stored: DataFrame, feed: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """The winning messages that beat their stored row, which comes along as the struct ``replaced``, or have none."""
+    # Leaves Spark free to broadcast the feed's ids, and so not to shuffle the table, if it measures them to be small.
+    affected = stored.join(feed.select(roles.row_id).distinct(), roles.row_id, "left_semi")
+    rivals = affected.select(roles.row_id, version().alias("_rival"), F.struct("*").alias(REPLACED))
+    contested = latest_versions(feed, roles).join(rivals, roles.row_id, "left")
+    return contested.where(F.col("_rival").isNull() | (version() > F.col("_rival"))).drop("_rival")
+
+
 def store_history(table: StoredTable, history: DataFrame) -> None:
     """Start the target of ``merge_feed`` with the history, unless an earlier run has done so."""
     if not table.exists():
-        unsent = {MESSAGE_ID: F.lit(None).cast("long"), SENT_AT: F.lit(None).cast("timestamp_ntz")}
-        table.replace(history.withColumns({ORIGIN: F.lit(KEPT), **unsent}))
+        table.replace(as_oldest_versions(history).withColumn(ORIGIN, F.lit(KEPT)))
 
 
 def merge_feed(table: StoredTable, feed: DataFrame, roles: Roles = Roles()) -> None:
@@ -49,13 +62,6 @@ def merge_feed(table: StoredTable, feed: DataFrame, roles: Roles = Roles()) -> N
     ``origin`` becomes ``updated`` for a transaction of the history and ``inserted`` for any other.
     """
     current = table.read()
-    # Leaves Spark free to broadcast the feed's ids, and so not to shuffle the table, if it measures them to be small.
-    affected = current.join(feed.select(roles.row_id).distinct(), roles.row_id, "left_semi")
-    stored = affected.select(roles.row_id, ORIGIN, version().alias("_stored"))
-    changes = (
-        latest_versions(feed, roles)
-        .join(stored, roles.row_id, "left")
-        .where(F.col("_stored").isNull() | (version() > F.col("_stored")))
-        .withColumn(ORIGIN, F.when(F.col(ORIGIN).isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED))
-    )
-    table.upsert(changes.select(*map(named, current.columns)))
+    changes = newer_versions(current.select(roles.row_id, MESSAGE_ID, SENT_AT, ORIGIN), feed, roles)
+    origin = F.when(F.col(REPLACED)[ORIGIN].isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
+    table.upsert(changes.withColumn(ORIGIN, origin).select(*map(named, current.columns)))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtrail.operators.refresh import add_entity_windows, output_columns, refresh_features
-from cardtrail.operators.versions import MESSAGE_ID, ORIGIN, SENT_AT, latest_versions, merge_feed, store_history
+from cardtrail.operators.refresh import output_columns, refresh_features, store_features
+from cardtrail.operators.versions import MESSAGE_ID, ORIGIN, merge_feed, store_history
 from cardtrail.plans.settings import ACCOUNT, AMOUNT, ESSENTIALS, LABEL, MERCHANT, TXN_ID, feed, store_path, transactions
 from cardtrail.schema import RECORD
 from cardtrail.skew.timeline import Trailing
@@ -28,8 +28,6 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, store: str | Non
 def refresh_rolling_features(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Update the stored features after new, late and corrected transactions, and list the rows whose features changed."""
     table = StoredTable(spark, store_path(spark, store, "live_features"), key=[TXN_ID])
-    if not table.exists():
-        table.replace(add_entity_windows(transactions(spark, data_dir).select(TXN_ID, *ESSENTIALS), LIVE_WINDOWS))
-    changes = latest_versions(feed(spark, data_dir).select(TXN_ID, MESSAGE_ID, SENT_AT, *ESSENTIALS))
+    store_features(table, transactions(spark, data_dir).select(TXN_ID, *ESSENTIALS), LIVE_WINDOWS)
     features = [name for windows in LIVE_WINDOWS.values() for name in output_columns(windows)]
-    return refresh_features(table, changes, LIVE_WINDOWS).select(TXN_ID, "change_kind", *features)
+    return refresh_features(table, feed(spark, data_dir), LIVE_WINDOWS).select(TXN_ID, "change_kind", *features)

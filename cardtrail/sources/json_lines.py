@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BLANK = r"\A[ \t\r]*+\z"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
-# Spark's parser ignores whatever follows the first value. So each line is wrapped in an object with this as its last
-# key, which the parser reaches only if the line is exactly one value.
+# Spark's parser ignores whatever follows the first value. So each line is put in an array ahead of an object with this
+# key, which comes out second only if the line is exactly one value.
 _LINE_END = "cardtrail_line_end"
 
 
@@ -37,14 +37,20 @@ def split_objects(
     files: DataFrame, object_type: T.StructType | T.MapType, prepare: Callable[[Column], Column] = lambda line: line
 ) -> DataFrame:
     """Parse every line, after ``prepare``, as ``object_type``. Adds ``records`` and ``flaw``."""
-    wrapper = T.StructType().add("record", object_type).add(_LINE_END, T.BooleanType())
+    if isinstance(object_type, T.StructType):
+        object_type = T.StructType(list(object_type)).add(_LINE_END, T.StringType())
+    wrapper = T.StructType().add("values", T.ArrayType(object_type)).add("corrupt", T.StringType())
 
     def parse(line: Column) -> Column:
-        wrapped = F.concat(F.lit('{"record":'), prepare(line), F.lit(f',"{_LINE_END}":true}}'))
+        wrapped = F.concat(F.lit('{"values":['), prepare(line), F.lit(',{"' + _LINE_END + '":""}]}'))
         return F.from_json(wrapped, wrapper, _STRICT)
 
+    def unwrap(parsed: Column) -> Column:
+        first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
+        return F.when(parsed["corrupt"].isNull() & second[_LINE_END].isNotNull(), first)
+
     lines = F.filter(F.split("content", "\n"), lambda line: ~line.rlike(_BLANK))
-    objects = F.transform(F.transform(lines, parse), lambda parsed: F.when(parsed[_LINE_END], parsed["record"]))
+    objects = F.transform(F.transform(lines, parse), unwrap)
     malformed = F.array_position(F.transform("records", lambda record: record.isNull()), True)
     flaw = F.when(malformed > 0, F.format_string("record %d is not exactly one JSON object", malformed))
     return files.withColumn("records", objects).withColumn("flaw", flaw)

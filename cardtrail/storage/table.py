@@ -107,10 +107,16 @@ class StoredTable:
             raise ValueError(f"a label holds only letters, digits, '_' and '-', unlike {label!r}")
         if label and self.has(label):
             return
+        schema = (rows.drop(WITHDRAWN) if self.key else rows).schema
+        extends = mode != "replace" and self.exists()
+        if extends and _types(schema) != (stored := _types(self._schema(self._commits[-1]))):
+            raise ValueError(f"{self.path} has the columns {stored}, not {_types(schema)}")
         number = self._commits[-1].number + 1 if self._commits else 0
         folder = f"{self.path}/{_COMMIT}={number:010d}.{mode}.{label}.{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(folder)
-        SharedPath(self.spark, f"{folder}/{_SCHEMA}").create((rows.drop(WITHDRAWN) if self.key else rows).schema.json())
+        if extends and not label and self.spark.read.schema(schema).parquet(folder).isEmpty():
+            return
+        SharedPath(self.spark, f"{folder}/{_SCHEMA}").create(schema.json())
         SharedPath(self.spark, f"{folder}/{_MARKER}").create()
         self._commits.append(_Commit.of(folder))
 
@@ -143,3 +149,7 @@ class StoredTable:
         if self.key:
             rows = rows.where(~F.col(WITHDRAWN).eqNullSafe(True))
         return rows.select(*map(named, schema.names))
+
+
+def _types(schema: T.StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}

@@ -8,6 +8,7 @@ import pytest
 from cardtrail import get_spark
 from cardtrail.skew.census import MIN_BUSY_ROWS_SETTING
 from tests.awkward import write_awkward_tables
+from tests.awkward_files import write_awkward_files
 from tests.support import session_settings
 
 
@@ -33,7 +34,14 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_files(folder)
+    return write_awkward_tables(folder)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 
 
@@ -24,6 +25,11 @@ def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def finite_values(rows, name):
+    values = np.array([row[name] for row in rows], dtype=float)
+    return values[np.isfinite(values)]
+
+
 def run_sql(sql, data_dir):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as db:
