@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable
 from functools import reduce
@@ -17,6 +18,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def array_of(values: Iterable[float | str | None], element_type: str = "double") -> Column:
+    """A constant array. ``lit`` would make one call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def numeric_columns(rows: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     """The integer, decimal and floating-point columns, in table order."""
     left_out = set(exclude)

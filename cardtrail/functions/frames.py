@@ -30,6 +30,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read a scan in no more tasks than keep the cluster busy, which bounds the partial results to be merged."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan over the cluster if it has far fewer partitions than there are cores. Large scans stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

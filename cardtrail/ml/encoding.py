@@ -17,19 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardtrail.functions.columns import named
-from cardtrail.functions.frames import stacked
+from cardtrail.functions.columns import array_of, named
+from cardtrail.functions.frames import small_frame, stacked
 from cardtrail.ml.stage import Stage, setting
 from cardtrail.skew.census import Census
 from cardtrail.skew.joins import join_on, look_up
 from cardtrail.skew.running import add_position, nulls_last
 from cardtrail.storage.scratch import materialize
 
-# A larger vocabulary is joined through a shuffle.
-MAX_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_ENTRY = 64
+# A vocabulary of up to this many categories becomes a constant of the plan. A larger one is joined.
+MAX_INLINE_CATEGORIES = 200
 _MAX_NAMED_COLUMNS = 5_000
 
+_VOCABULARY = "slot int, column_name string, category string"
+
 
 class StrictEncoding(NamedTuple):
     """The report of ``unknown_values``, and the encoded rows only if that report is empty."""
@@ -53,18 +54,18 @@ class CategoryEncoder(_EncoderSettings, Estimator):
 
     def _fit(self, dataset: DataFrame) -> CategoryEncoderModel:
         columns = self["inputCols"]
-        categories = materialize(_categories(dataset, columns).distinct())
-        size = F.coalesce(F.octet_length("category"), F.lit(0)) + _BYTES_PER_ENTRY
-        measured = categories.groupBy("column_name").agg(F.count("*"), F.sum(size)).collect()
-        counts = {name: count for name, count, _ in measured}
-        order = [F.array_position(F.lit(columns), F.col("column_name")), *nulls_last("category")]
-        model = CategoryEncoderModel(
-            sizes=[counts.get(name, 0) for name in columns],
-            vocabularyBytes=sum(size for _, _, size in measured),
-            **self.settings(),
-        )
-        numbered = add_position(categories, order, "slot")
-        model.vocabulary = materialize(numbered.select(F.col("slot").cast("int"), "column_name", "category"))
+        categories = _categories(dataset, columns).distinct()
+        order = [F.array_position(array_of(columns, "string"), F.col("column_name")), *nulls_last("category")]
+        first = categories.orderBy(*order).take(MAX_INLINE_CATEGORIES + 1)
+        if len(first) <= MAX_INLINE_CATEGORIES:
+            vocabulary = small_frame(dataset.sparkSession, [(slot, *row) for slot, row in enumerate(first)], _VOCABULARY)
+            sizes, inline = Counter(row.column_name for row in first), [row.category for row in first]
+        else:
+            numbered = add_position(materialize(categories), order, "slot")
+            vocabulary = materialize(numbered.select(F.col("slot").cast("int"), "column_name", "category"))
+            sizes, inline = dict(vocabulary.groupBy("column_name").count().collect()), None
+        model = CategoryEncoderModel(sizes=[sizes[name] for name in columns], inline=inline, **self.settings())
+        model.vocabulary = vocabulary
         return model
 
 
@@ -75,17 +76,17 @@ class CategoryEncoderModel(_EncoderSettings, Model):
     """
 
     sizes = setting("sizes", "the number of categories of each column")
-    vocabularyBytes = setting("vocabularyBytes", "the measured size of the vocabulary")
+    inline = setting("inline", "all categories in the order of their slots, if there are few")
     vocabulary: DataFrame
 
     def unknown_values(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Each value that the encoder has never seen, with the number of distinct ids that hold it and the least."""
-        values = _categories(rows, self["inputCols"], row_id)
-        return (
-            self._match(values, self.vocabulary, ["column_name", "category"], row_id, "left_anti", values)
-            .groupBy("column_name", "category")
-            .agg(F.count_distinct(row_id).alias("id_count"), F.min(row_id).alias("first_id"))
-        )
+        values, keys = _categories(rows, self["inputCols"], row_id), ["column_name", "category"]
+        if self["inline"] is None:
+            unknown = look_up(values, self.vocabulary, keys, row_id, "left_anti")
+        else:
+            unknown = join_on(values, F.broadcast(self.vocabulary), keys, "left_anti")
+        return unknown.groupBy(*keys).agg(F.count_distinct(row_id).alias("id_count"), F.min(row_id).alias("first_id"))
 
     def encode_strictly(self, rows: DataFrame, row_id: str) -> StrictEncoding:
         """Refuse to encode if any value is unknown, and report all such values rather than failing on the first."""
@@ -105,29 +106,40 @@ class CategoryEncoderModel(_EncoderSettings, Model):
         layouts = {"array": self._as_array, "slots": self._as_slots, "columns": self._as_columns}
         if self["layout"] not in layouts or self["handleUnknown"] not in ("ignore", "error"):
             raise ValueError(f"{self.explainParam('layout')}; {self.explainParam('handleUnknown')}")
-        rows, slots = dataset, []
+        rows = self._joined_slots(dataset) if self["inline"] is None else self._inline_slots(dataset)
+        slots = [F.col(f"_slot{i}") for i in range(len(self["inputCols"]))]
+        if self["handleUnknown"] == "error":
+            slots = [F.coalesce(slot, _refusal(name)) for slot, name in zip(slots, self["inputCols"])]
+        return rows.select(*map(named, dataset.drop(*self["inputCols"]).columns), *layouts[self["layout"]](slots))
+
+    def _blocks(self) -> list[tuple[int, int]]:
+        """Each column's first slot and number of slots."""
+        return list(zip(accumulate(self["sizes"], initial=0), self["sizes"]))
+
+    def _inline_slots(self, rows: DataFrame) -> DataFrame:
+        slots = {}
+        for i, (name, (start, size)) in enumerate(zip(self["inputCols"], self._blocks())):
+            known = self["inline"][start : start + size]
+            place = F.array_position(array_of(known, "string"), named(name).cast("string")).cast("int")
+            by_place = array_of([None, *range(start, start + size)], "int")
+            slots[f"_slot{i}"] = F.get(by_place, F.coalesce(place, F.lit(size if None in known else 0)))
+        return rows.withColumns(slots)
+
+    def _joined_slots(self, dataset: DataFrame) -> DataFrame:
+        # Tells rows apart well enough to salt by, without knowing which column is their id.
+        content = F.xxhash64(*(named(f.name) for f in dataset.schema if isinstance(f.dataType, T.AtomicType)))
+        rows = dataset.withColumn("_content", content)
         for i, name in enumerate(self["inputCols"]):
             category = named(name).cast("string")
             known = self.vocabulary.where(F.col("column_name") == name)
             known = known.select(F.col("category").alias("_category"), F.col("slot").alias(f"_slot{i}"))
-            keyed = rows.withColumns({"_category": category, "_content": _content_hash(dataset)})
-            rows = self._match(keyed, known, ["_category"], "_content", "left", dataset.withColumn("_category", category))
-            slot = F.col(f"_slot{i}")
-            if self["handleUnknown"] == "error":
-                slot = F.coalesce(slot, F.raise_error(F.format_string("unknown value '%s' in %s", category, F.lit(name))))
-            slots.append(slot)
-        return rows.select(*map(named, dataset.drop(*self["inputCols"]).columns), *layouts[self["layout"]](slots))
-
-    def _match(
-        self, rows: DataFrame, known: DataFrame, keys: list[str], spread_by: str, how: str, scan: DataFrame
-    ) -> DataFrame:
-        if self["vocabularyBytes"] <= MAX_BROADCAST_BYTES:
-            return join_on(rows, F.broadcast(known), keys, how)
-        return look_up(rows, known, keys, spread_by, how, Census(scan))
+            census = Census(dataset.withColumn("_category", category))
+            rows = look_up(rows.withColumn("_category", category), known, ["_category"], "_content", census=census)
+        return rows
 
     def _as_array(self, slots: Sequence[Column]) -> list[Column]:
         blocks = []
-        for slot, size, start in zip(slots, self["sizes"], accumulate(self["sizes"], initial=0)):
+        for slot, (start, size) in zip(slots, self._blocks()):
             one_hot = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), slot - start + 1, 1.0)
             blocks.append(F.when(slot.isNotNull(), one_hot).otherwise(F.array_repeat(F.lit(0.0), size)))
         return [F.concat(*blocks).alias(self["outputCol"])]
@@ -158,8 +170,7 @@ class _VocabularyWriter(DefaultParamsWriter):
 class _VocabularyReader(DefaultParamsReader):
     def load(self, path: str) -> CategoryEncoderModel:
         model = super().load(path)
-        reader = self.sparkSession.read.schema("slot int, column_name string, category string")
-        model.vocabulary = reader.parquet(f"{path}/vocabulary")
+        model.vocabulary = self.sparkSession.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary")
         return model
 
 
@@ -167,6 +178,5 @@ def _categories(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFram
     return rows.select(*keep, stacked({name: named(name).cast("string") for name in columns}, "column_name", "category"))
 
 
-def _content_hash(rows: DataFrame) -> Column:
-    """Tells rows apart well enough to salt by, without knowing which column is their id."""
-    return F.xxhash64(*(named(field.name) for field in rows.schema if isinstance(field.dataType, T.AtomicType)))
+def _refusal(name: str) -> Column:
+    return F.raise_error(F.format_string("unknown value '%s' in %s", named(name).cast("string"), F.lit(name)))

@@ -48,5 +48,6 @@ def fit_and_score(
 
     score = F.col("_prediction")
     if probability and model.hasParam("probabilityCol"):
-        score = vector_to_array(F.col(model.getProbabilityCol()))[1]
+        # A model that has seen no fraud knows only one class.
+        score = F.coalesce(F.get(vector_to_array(F.col(model.getProbabilityCol())), 1), F.lit(0.0))
     return model.transform(test.select("*", vector)).select(*map(named, test.columns), score.alias("score"))

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtrail.functions.columns import capped, finite
-from cardtrail.functions.frames import stacked, union_all
+from cardtrail.functions.columns import array_of, capped, finite
+from cardtrail.functions.frames import small_frame, stacked
 from cardtrail.operators.histogram import BINS
 from cardtrail.schema import Roles
 
@@ -30,60 +30,67 @@ def density_curve(
     rows: DataFrame, column: str, cap: float | None = None, points: int = POINTS, bins: int = BINS, exact: bool = True
 ) -> DataFrame:
     """The ``density`` of a column's capped values at each ``x``, and its height on a histogram as ``scaled_count``."""
-    values = rows.select(F.lit(column).alias("feature"), capped(finite(column), cap).alias("value"))
-    bin_width = (F.col("high") - F.col("low")) / bins
-    curve = _curves(values, ["feature"], points, exact)
-    return curve.select("point", "x", "density", (F.col("density") * F.col("n") * bin_width).alias("scaled_count"))
+    values = rows.select(F.lit(0).alias("curve"), capped(finite(column), cap).alias("value"))
+    height = F.col("density") * F.col("n") * F.col("range") / bins
+    return _curves(values, 1, points, exact).select("point", "x", "density", height.alias("scaled_count"))
 
 
 def density_curves_by_label(
     rows: DataFrame, columns: Sequence[str], points: int = POINTS, exact: bool = False, roles: Roles = Roles()
 ) -> DataFrame:
-    """One curve per column and label. Unless ``exact``, the cost after the scan does not grow with the table."""
-    labelled = rows.where(F.col(roles.label).isNotNull())
-    values = labelled.select(
-        F.col(roles.label).cast("boolean"), stacked({name: finite(name) for name in columns}, "feature", "value")
+    """One curve per column and label. Unless ``exact``, the cost after the scans does not grow with the table."""
+    cells = stacked({place: finite(name) for place, name in enumerate(columns)}, "place", "value")
+    labelled = rows.where(F.col(roles.label).isNotNull()).select(F.col(roles.label).cast("int").alias("fraud"), cells)
+    values = labelled.select((2 * F.col("place") + F.col("fraud")).alias("curve"), "value")
+    return _curves(values, 2 * len(columns), points, exact).select(
+        F.get(array_of(columns, "string"), F.shiftright("curve", 1)).alias("feature"),
+        (F.col("curve") % 2 == 1).alias(roles.label),
+        "point",
+        "x",
+        "bandwidth",
+        "density",
     )
-    by = ["feature", roles.label]
-    return _curves(values, by, points, exact).select(*by, "point", "x", "bandwidth", "density")
 
 
-def _curves(values: DataFrame, by: Sequence[str], points: int, exact: bool) -> DataFrame:
-    """Count equal or nearly equal values first, so that the kernel is evaluated once for all of them."""
+def _curves(values: DataFrame, curves: int, points: int, exact: bool) -> DataFrame:
+    """Count equal or nearly equal values of each numbered curve first, so the kernel is evaluated once for them all."""
     if points < 2:
         raise ValueError("a curve needs at least two points")
-    value, low, high, bandwidth = F.col("value"), F.col("low"), F.col("high"), F.col("bandwidth")
+    value, point = F.col("value"), F.col("point")
     values = values.where(value.isNotNull())
-    shapes = values.groupBy(*by).agg(
+    measured = values.groupBy("curve").agg(
         F.count("*").alias("n"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
         (F.stddev_samp(value) * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
     )
-    # There are at most two curves per column.
-    shapes = values.sparkSession.createDataFrame(shapes.where(high > low).toArrow(), shapes.schema)
-
-    def with_shape(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(shapes), list(by))
+    shapes = {shape.curve: shape for shape in measured.where("high > low").collect()}
+    n, low, high, bandwidth = (
+        F.get(array_of(shapes[curve][name] if curve in shapes else None for curve in range(curves)), "curve")
+        for name in ("n", "low", "high", "bandwidth")
+    )
 
     if exact:
-        masses = values.groupBy(*by, "value").count()
+        masses = values.groupBy("curve", "value").count()
     else:
         cell = F.floor((value - low) / bandwidth * _CELLS_PER_BANDWIDTH)
-        masses = with_shape(values).groupBy(*by, cell).agg(F.avg(value).alias("value"), F.count("*").alias("count"))
+        masses = values.groupBy("curve", cell).agg(F.avg(value).alias("value"), F.count("*").alias("count"))
 
     def nearest_point(place: Column) -> Column:
-        return F.greatest(F.least(F.round((place - low) / (high - low) * (points - 1)), F.lit(points - 1)), F.lit(0))
+        unbounded = F.round((place - low) / (high - low) * (points - 1))
+        return F.greatest(F.least(unbounded, F.lit(points - 1)), F.lit(0)).cast("int")
 
-    x = low + F.col("point") * (high - low) / (points - 1)
-    reached = (nearest_point(value + side * _KERNEL_REACH * bandwidth).cast("int") for side in (-1, 1))
+    x = low + point * (high - low) / (points - 1)
     distance = (x - value) / bandwidth
-    kernels = (
-        with_shape(masses)
-        .withColumn("point", F.explode(F.sequence(*reached)))
-        .select(*by, "point", (F.col("count") * F.exp(-distance * distance / 2)).alias("mass"))
+    reached = F.sequence(*(nearest_point(value + side * _KERNEL_REACH * bandwidth) for side in (-1, 1)))
+    kernels = masses.withColumn("point", F.explode(F.when(n.isNotNull(), reached))).select(
+        "curve", "point", (F.col("count") * F.exp(-distance * distance / 2)).alias("mass")
+    )
+    every_point = [(curve, number, 0.0) for curve in shapes for number in range(points)]
+    sums = (
+        kernels.unionByName(small_frame(values.sparkSession, every_point, "curve int, point int, mass double"))
+        .groupBy("curve", "point")
+        .agg(F.sum("mass").alias("mass"))
     )
-    every_point = shapes.select(*by, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    sums = union_all([kernels, every_point.withColumn("mass", F.lit(0.0))]).groupBy(*by, "point").agg(F.sum("mass").alias("mass"))
-    density = F.col("mass") / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
-    return with_shape(sums).withColumns({"x": x, "density": density})
+    density = F.col("mass") / (n * bandwidth * math.sqrt(2 * math.pi))
+    return sums.withColumns({"x": x, "n": n, "range": high - low, "bandwidth": bandwidth, "density": density})

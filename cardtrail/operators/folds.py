@@ -68,8 +68,9 @@ class ExpandingFolds:
 
     def _with_block(self, rows: DataFrame, how: str, reuse: bool) -> DataFrame:
         blocks = self.ranked.select(self.entity, self._block().alias(_BLOCK))
-        joined = look_up(rows, blocks, [self.entity], self._roles.row_id, how, Census(self._rows))
-        return materialize(joined) if reuse else joined
+        census = Census(self._rows)
+        joined = look_up(rows, blocks, [self.entity], self._roles.row_id, how, census)
+        return materialize(joined, census.count) if reuse else joined
 
     def _per_fold(self, rows: DataFrame) -> DataFrame:
         if self.entity_count <= self.count:

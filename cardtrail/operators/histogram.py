@@ -67,7 +67,7 @@ def _sum_by_bin(rows: DataFrame, columns: Sequence[str], bins: int, measures: Ma
         ],
         "feature string, bin int, lower_edge double, upper_edge double",
     )
-    numbers = {name: _bin(named(name), *ranges.get(name, (0.0, 1.0)), bins) for name in columns}
+    numbers = {name: _bin(named(name), rows.schema[name].dataType, *ranges.get(name, (0.0, 1.0)), bins) for name in columns}
     cells = rows.select(stacked(numbers, "feature", "bin"), *(value.alias(name) for name, value in measures.items()))
     sums = [total(name, cells.schema[name].dataType).alias(name) for name in measures]
     filled = cells.where(F.col("bin").isNotNull()).groupBy("feature", "bin").agg(*sums)
@@ -86,7 +86,13 @@ def _ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[_Number,
     return ranges
 
 
-def _bin(value: Column, low: _Number, high: _Number, bins: int) -> Column:
-    scaled = bins * (value - F.lit(low))
-    number = F.floor(scaled / (high - low)) if isinstance(low, float) else F.call_function("div", scaled, F.lit(high - low))
-    return capped(number, bins - 1).cast(T.IntegerType())
+def _bin(value: Column, data_type: T.DataType, low: _Number, high: _Number, bins: int) -> Column:
+    if isinstance(low, float):
+        number = F.floor(bins * (value - low) / (high - low))
+    else:
+        # Counted in its smallest unit a decimal is a whole number, and those divide exactly and fast.
+        unit = 10 ** max(getattr(data_type, "scale", 0), 1)
+        span = int((high - low) * unit)
+        whole = "long" if bins * span < 2**63 else "decimal(38,0)"
+        number = F.call_function("div", ((value - F.lit(low)) * unit).cast(whole) * bins, F.lit(str(span)).cast(whole))
+    return F.when(value.isNotNull(), F.least(number, F.lit(bins - 1))).cast("int")

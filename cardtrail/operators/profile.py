@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardtrail.functions.columns import categorical_columns, finite, named, numeric_columns, total
-from cardtrail.functions.frames import small_frame, stacked, union_all
-from cardtrail.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quantiles
+from cardtrail.functions.frames import in_few_tasks, small_frame, stacked, union_all
+from cardtrail.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles
 from cardtrail.schema import Roles
 
 _QUARTILE_NAMES = ("q25", "q50", "q75")
@@ -25,16 +26,14 @@ _DISTINCT_LOG_REGISTERS = 15
 
 def preview(rows: DataFrame, size: int = 10, seed: int = 0, roles: Roles = Roles()) -> DataFrame:
     """``size`` random rows and the first ``size`` by row id, told apart by ``section`` and numbered by ``position``."""
-
-    def section(name: str, *order: Column) -> DataFrame:
-        chosen = rows.orderBy(*order).limit(size)
-        listed = F.collect_list(F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row")))
-        in_order = F.array_sort(listed, lambda a, b: F.when(a.order < b.order, -1).otherwise(1))
-        numbered = chosen.agg(in_order.alias("rows")).select(F.posexplode("rows.row"))
-        return numbered.select(F.lit(name).alias("section"), (F.col("pos") + 1).alias("position"), "col.*")
-
     row_id = F.col(roles.row_id)
-    return section("sample", F.xxhash64(F.lit(seed), row_id), row_id).unionByName(section("head", row_id))
+    orders = {"sample": [F.xxhash64(F.lit(seed), row_id), row_id], "head": [row_id]}
+    # Choosing among the ids alone lets the one wide scan skip every part of the table that holds none of them.
+    chosen = {name: [i for (i,) in rows.select(row_id).orderBy(*order).take(size)] for name, order in orders.items()}
+    id_list = T.ArrayType(rows.schema[roles.row_id].dataType)
+    places = {name: F.array_position(F.lit(ids).cast(id_list), row_id).cast("int") for name, ids in chosen.items()}
+    shown = rows.where(row_id.isin(chosen["sample"] + chosen["head"]))
+    return shown.select(stacked(places, "section", "position"), "*").where(F.col("position") > 0)
 
 
 def describe(rows: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def sketch_categorical(rows: DataFrame) -> DataFrame:
     top = F.get(F.expr(f"approx_top_k(value, 1, {_TRACKED_VALUES}) FILTER (WHERE value IS NOT NULL)"), 0)
     # The sketch names no value if none stands out, and then each is within the error of being the commonest.
     profile = (
-        _text_values(rows)
+        _text_values(in_few_tasks(rows))
         .groupBy("column")
         .agg(
             F.count("*").alias("row_count"),
@@ -106,8 +105,8 @@ def sketch_categorical(rows: DataFrame) -> DataFrame:
 
 def sketch_numeric(rows: DataFrame) -> DataFrame:
     """``profile_numeric`` with estimated quartiles and distinct counts: one scan, and no value is shuffled."""
-    values = _number_values(rows)
-    quartiles = F.percentile_approx("value", list(QUARTILES), SKETCH_ACCURACY)
+    values = _number_values(in_few_tasks(rows))
+    quartiles = estimated_quantiles("value", QUARTILES)
     profile = values.groupBy("column").agg(
         *_moments(),
         F.stddev_samp("value").alias("std"),

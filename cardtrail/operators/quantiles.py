@@ -18,15 +18,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtrail.functions.columns import finite
-from cardtrail.functions.frames import small_frame, stacked
+from cardtrail.functions.columns import array_of, finite
+from cardtrail.functions.frames import in_few_tasks, small_frame, stacked
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 # A series is one column within one group.
 Series = tuple[int, str]
 
-SKETCH_ACCURACY = 5_000
+# The ranks of a KLL sketch this large are off by less than 0.02% of the values, with 99% confidence.
+_SKETCH_SIZE = 16_384
 _SKETCH_STEPS = 4_000
 
 _CELLS_PER_DOUBLING = 32
@@ -106,16 +107,14 @@ class OrderStatistics:
 
 
 class SketchedOrder:
-    """``OrderStatistics`` from one scan. The rank of a value is off by less than 0.04% of the number of values."""
+    """``OrderStatistics`` estimated in one scan."""
 
     def __init__(self, rows: DataFrame, columns: Sequence[str], by: str | None = None, weight: str | None = None):
-        values = _series_values(rows, columns, by, weight)
+        values = _series_values(in_few_tasks(rows), columns, by, weight)
         if weight:
             values = values.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight")))
-        shares = F.from_json(F.lit(str([step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1)])), "array<double>")
-        sketches = values.groupBy("group", "column").agg(
-            F.count("*"), F.count("value"), F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("steps")
-        )
+        steps = estimated_quantiles("value", [step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1)])
+        sketches = values.groupBy("group", "column").agg(F.count("*"), F.count("value"), steps.alias("steps"))
         self.present: dict[Series, int] = {}
         self.missing: dict[Series, int] = {}
         self._steps: dict[Series, list[float]] = {}
@@ -155,6 +154,12 @@ def exact_quantiles(
     return {s[1]: [interpolate(values[s].__getitem__, share, n) for share in shares] for s, n in sizes.items()}
 
 
+def estimated_quantiles(value: str, shares: Sequence[float]) -> Column:
+    """An aggregate that gives an array of estimated quantiles of a column of doubles, or null if it has no values."""
+    sketch = F.kll_sketch_agg_double(value, _SKETCH_SIZE)
+    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, array_of(shares)))
+
+
 def _series_values(rows: DataFrame, columns: Sequence[str], by: str | None, weight: str | None) -> DataFrame:
     return rows.select(
         (F.col(by) if by else F.lit(0)).cast("int").alias("group"),

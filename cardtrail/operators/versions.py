@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.columns import named
 from cardtrail.schema import Roles
+from cardtrail.skew.joins import restrict_to
 from cardtrail.storage.table import StoredTable
 
 MESSAGE_ID, SENT_AT = "message_id", "sent_at"
@@ -43,8 +44,7 @@ def as_oldest_versions(history: DataFrame) -> DataFrame:
 
 def newer_versions(stored: DataFrame, feed: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The winning messages that beat their stored row, which comes along as the struct ``replaced``, or have none."""
-    # Leaves Spark free to broadcast the feed's ids, and so not to shuffle the table, if it measures them to be small.
-    affected = stored.join(feed.select(roles.row_id).distinct(), roles.row_id, "left_semi")
+    affected = restrict_to(stored, feed, [roles.row_id])
     rivals = affected.select(roles.row_id, version().alias("_rival"), F.struct("*").alias(REPLACED))
     contested = latest_versions(feed, roles).join(rivals, roles.row_id, "left")
     return contested.where(F.col("_rival").isNull() | (version() > F.col("_rival"))).drop("_rival")

@@ -14,18 +14,19 @@ MIN_BUSY_ROWS_SETTING = "spark.cardtrail.minBusyRows"
 MIN_BUSY_ROWS = 50_000
 
 # A busy group is divided into slices of this fraction of the limit, so that they spread evenly over the tasks.
-SLICES_PER_LIMIT = 4
+SLICES_PER_LIMIT = 8
 POINTS_PER_SLICE = 32
 
-# Bounds everything that is collected or broadcast here: about 2 busy keys and 8 slices per partition.
+# Bounds everything that is collected or broadcast here: about one busy key and 8 slices per partition.
 _MAX_PARTITIONS = 4_096
 
 
 class Census:
     """The size of a frame, and which of its keys are busy.
 
-    A key is busy if it holds more than half the rows of an average shuffle partition. Null is a key like any other.
-    The frame is read once to count it and once per key to sample it, so it should be a scan or close to one.
+    A key is busy if it holds more rows than an average shuffle partition. Null is a key like any other.
+    The frame is read once to count it and once per key to sample it, so it should be a scan or close to one. Its
+    census also serves for frames derived from it that have the same keys and no more rows.
     """
 
     def __init__(self, rows: DataFrame):
@@ -33,21 +34,15 @@ class Census:
         partitions = min(int(settings.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
         self.rows = rows
         self.count = rows.count()
-        self.limit = max(int(settings.get(MIN_BUSY_ROWS_SETTING, str(MIN_BUSY_ROWS))), self.count // (2 * partitions))
+        self.limit = max(int(settings.get(MIN_BUSY_ROWS_SETTING, str(MIN_BUSY_ROWS))), self.count // partitions)
         self.slice_rows = math.ceil(self.limit / SLICES_PER_LIMIT)
-        self.max_slices = 2 * partitions * SLICES_PER_LIMIT
+        self.max_slices = partitions * SLICES_PER_LIMIT
         self._busy: dict[tuple[str, ...], dict[int, int]] = {}
 
-    def of(self, rows: DataFrame) -> Census:
-        """This census, carried over to a frame with the same keys but more columns or fewer rows."""
-        carried = copy.copy(self)
-        carried.rows = rows
-        return carried
-
     def anew(self, rows: DataFrame) -> Census:
         """A census of a frame with about as many rows but other keys. Saves counting them again."""
-        fresh = self.of(rows)
-        fresh._busy = {}
+        fresh = copy.copy(self)
+        fresh.rows, fresh._busy = rows, {}
         return fresh
 
     def fraction(self, points_per_slice: int = POINTS_PER_SLICE) -> float:
@@ -64,16 +59,12 @@ class Census:
     def is_busy(self, keys: Sequence[str]) -> Column:
         """True in the rows of busy keys."""
         busy = self.busy(keys)
-        if not keys or not busy:
-            return F.lit(bool(busy))
-        return F.xxhash64(*keys).isin(list(busy))
+        return F.xxhash64(*keys).isin(list(busy)) if busy else F.lit(False)
 
     def _find_busy(self, keys: tuple[str, ...]) -> dict[int, int]:
         part_is_quiet = any(not busy and set(known) <= set(keys) for known, busy in self._busy.items())
         if self.count <= self.limit or part_is_quiet:
             return {}
-        if not keys:
-            return {0: self.count}
         fraction = self.fraction()
         sizes = self.rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
         busy = sizes.where(F.col("count") > self.limit * fraction).collect()

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import batched, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POSITION = "_position"
 
+# Each level uses the one before it twice. Within a projection Spark computes that once and in a method of its own,
+# which keeps the generated code small enough for the JIT compiler, but the expression doubles with every level.
+_LEVELS_PER_PROJECTION = 4
+
 # Cuts travel as JSON, which Spark would otherwise write to the millisecond only.
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -23,23 +28,36 @@ def position(*parts: Column | str) -> Column:
 
 
 class Cuts:
-    """Ascending positions, held as one constant of the plan.
+    """Ascending positions, held as constants of the plan.
 
     A row's slice is thus a function of the row alone, and a task that is run again puts every row where it was before.
     """
 
     def __init__(self, positions: Sequence[str], position_type: T.DataType):
-        self.count = len(positions)
-        self._array = F.from_json(F.lit(f"[{','.join(positions)}]"), T.ArrayType(position_type), _EXACT_JSON)
+        # The levels of a binary search tree: the middle cut, then the middles of both halves, and so on.
+        strides = [2**bit for bit in reversed(range(max(len(positions), 1).bit_length()))]
+        self._levels = [position_array(positions[stride - 1 :: 2 * stride], position_type) for stride in strides]
+
+    def locate(self, rows: DataFrame, places: Mapping[str, Column]) -> DataFrame:
+        """Add under each name the slice of a position: the number of cuts strictly before it, or 0 if it is null.
 
-    def before(self, place: Column) -> Column:
-        """The number of cuts that lie strictly before ``place``, by binary search. This numbers the slices."""
-        strides = [1 << bit for bit in reversed(range(max(self.count, 1).bit_length()))]
+        The search is unrolled into projections because Spark compiles those, whereas it would interpret a loop.
+        """
+        held = {name: f"{name}_place" for name in places}
+        rows = rows.withColumns({held[name]: place for name, place in places.items()})
+        nodes = dict.fromkeys(places, F.lit(0))
+        for levels in batched(self._levels, _LEVELS_PER_PROJECTION):
+            for level, name in product(levels, places):
+                beyond = (F.col(held[name]) > F.get(level, nodes[name])).eqNullSafe(True)
+                nodes[name] = F.shiftleft(nodes[name], 1).bitwiseOR(beyond.cast("int"))
+            rows = rows.withColumns(nodes)
+            nodes = {name: F.col(name) for name in places}
+        return rows.drop(*held.values())
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._array, passed + stride - 1) < place, passed + stride).otherwise(passed)
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+def position_array(positions: Sequence[str], position_type: T.DataType) -> Column:
+    """A constant array of collected positions."""
+    return F.from_json(F.lit(f"[{','.join(positions)}]"), T.ArrayType(position_type), _EXACT_JSON)
 
 
 def as_cut(place: Column | str) -> Column:
@@ -47,8 +65,6 @@ def as_cut(place: Column | str) -> Column:
     return F.to_json(place, _EXACT_JSON)
 
 
-def every_nth(sample: DataFrame, keys: Sequence[str], step: float) -> DataFrame:
-    """Every ``step``-th sampled position of each key, in ascending order."""
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(POSITION))
-    chosen = sample.withColumn("_number", number).where(F.col("_number") % max(round(step), 1) == 0)
-    return chosen.repartition(1).sortWithinPartitions(POSITION)
+def in_order(sample: DataFrame) -> DataFrame:
+    """Sampled positions in ascending order. They are few, and ``orderBy`` would draw the sample twice."""
+    return sample.repartition(1).sortWithinPartitions(POSITION)

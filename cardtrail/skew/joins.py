@@ -21,6 +21,16 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
     return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def restrict_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose ``keys``, which are never null, occur in ``wanted``.
+
+    The range of the first key goes to the scan, which skips the parts of the table that lie outside it. Spark then
+    broadcasts the wanted keys, and so does not shuffle the table, if it measures them to be small.
+    """
+    low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
+    return rows.where(F.col(keys[0]).between(low, high)).join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtrail.skew.census import Census
-from cardtrail.skew.cuts import POSITION, Cuts, as_cut, every_nth, position
-from cardtrail.skew.joins import join_on
+from cardtrail.functions.columns import array_of, total
+from cardtrail.skew.census import POINTS_PER_SLICE, Census
+from cardtrail.skew.cuts import POSITION, Cuts, as_cut, in_order, position, position_array
 
 _SLICE = "_slice"
 
@@ -29,32 +30,22 @@ def running_totals(
 ) -> DataFrame:
     """Add sums within each group of ``by``: ``running`` up to and including the row, ``overall`` of all its rows.
 
-    ``order`` ascends with nulls first and must have no ties. The summed values must not be null. A busy group is summed
-    slice by slice, and each slice then adds what the slices before it hold.
+    ``order`` ascends with nulls first and must have no ties. The values must be whole numbers and not null. A busy
+    group, and a table without groups, is summed slice by slice. Each slice then adds what its group's other slices hold.
     """
     overall = overall or {}
-    census = census.of(rows) if census else Census(rows)
-    busy = census.busy(by)
-    group = list(by)
-    if busy or not by:
-        place = position(*by, *order)
-        rows = rows.withColumn(_SLICE, _cut(census, by, place).before(place))
+    census = census or Census(rows)
+    group, elsewhere = list(by), {}
+    if not by or census.busy(by):
+        rows, elsewhere = _slice(rows, order, running, by, overall, census)
         group.append(_SLICE)
 
-    in_order = Window.partitionBy(*group).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {name: F.sum(value).over(so_far) for name, value in running.items()}
-    sums |= {name: F.sum(value).over(whole) for name, value in overall.items()}
-    result = rows.withColumns(sums)
-    if not busy:
-        return result.drop(_SLICE)
-
-    others = _other_slices(rows.where(census.is_busy(by)), by, running, overall)
-    completed = {name: F.col(name) + F.coalesce(f"_other_{name}", F.lit(0)) for name in sums}
-    # There is one row per slice of a busy key, and the census bounds their number.
-    result = join_on(result, F.broadcast(others), group, "left").withColumns(completed)
-    return result.drop(_SLICE, *(f"_other_{name}" for name in sums))
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    sums = {}
+    for values, end in ((running, Window.currentRow), (overall, Window.unboundedFollowing)):
+        frame = ordered.rowsBetween(Window.unboundedPreceding, end)
+        sums |= {name: F.sum(value).over(frame) for name, value in values.items()}
+    return rows.withColumns(sums).withColumns({name: F.col(name) + rest for name, rest in elsewhere.items()}).drop(_SLICE)
 
 
 def add_position(
@@ -64,28 +55,39 @@ def add_position(
     return running_totals(rows, order, {name: F.lit(1)}, by, census=census).withColumn(name, F.col(name) - 1)
 
 
-def _cut(census: Census, by: Sequence[str], place: Column) -> Cuts:
-    places = census.rows.where(census.is_busy(by)).select(*by, place.alias(POSITION))
-    chosen = []
-    if census.busy(by):
-        fraction = census.fraction()
-        cuts = every_nth(places.sample(fraction, seed=0), by, fraction * census.slice_rows)
-        chosen = [cut for (cut,) in cuts.select(as_cut(POSITION)).collect()]
-    return Cuts(chosen, places.schema[POSITION].dataType)
-
-
-def _other_slices(
-    rows: DataFrame, by: Sequence[str], running: Mapping[str, Column], overall: Mapping[str, Column]
-) -> DataFrame:
-    """For each slice, the part of every sum that lies in the other slices of its group."""
-    slices = rows.groupBy(*by, _SLICE).agg(*(F.sum(v).alias(name) for name, v in {**running, **overall}.items()))
-    in_order = Window.partitionBy(*by).orderBy(_SLICE)
-    ends = dict.fromkeys(running, Window.currentRow) | dict.fromkeys(overall, Window.unboundedFollowing)
-    return slices.select(
-        *by,
-        _SLICE,
-        *(
-            (F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, end)) - F.col(name)).alias(f"_other_{name}")
-            for name, end in ends.items()
-        ),
-    )
+def _slice(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    running: Mapping[str, Column],
+    by: Sequence[str],
+    overall: Mapping[str, Column],
+    census: Census,
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Add each row's slice. Also returns, for every sum, the part of it that lies in other slices."""
+    is_busy, key = (census.is_busy(by), position(*by)) if by else (F.lit(True), position(F.lit(0)))
+    place = F.when(is_busy, position(*by, *order))
+    fraction = census.fraction() if by else min(1.0, POINTS_PER_SLICE * census.max_slices / max(census.count, 1))
+    sample = rows.where(is_busy).select(place.alias(POSITION), key.alias("key")).sample(fraction, seed=0)
+    chosen = in_order(sample).select(as_cut(POSITION), as_cut("key")).collect()[::POINTS_PER_SLICE]
+    rows = Cuts([cut for cut, _ in chosen], sample.schema[POSITION].dataType).locate(rows, {_SLICE: place})
+
+    # Only the group at either end of a slice can go on in the slice next to it.
+    end_keys = [None, *(cut_key for _, cut_key in chosen), None]
+    ends = position_array([text or "null" for text in end_keys], sample.schema["key"].dataType)
+    at_start, at_end = (F.get(ends, F.col(_SLICE) + side) == key for side in (0, 1))
+    handed_on = [total(F.when(at_end, value)).alias(name) for name, value in running.items()]
+    for name, value in overall.items():
+        handed_on += [total(F.when(at_end, value)).alias(name), total(F.when(at_start, value)).alias(f"_back_{name}")]
+    slices = {row[_SLICE]: row for row in rows.where(is_busy).groupBy(_SLICE).agg(*handed_on).collect()}
+    passes_through = [first == last for first, last in pairwise(end_keys)]
+
+    def received(name: str, step: int) -> Column:
+        """What reaches each slice from those before it, or with a ``step`` of -1 from those after it."""
+        amounts, carried = [], 0
+        for number in range(len(passes_through))[::step]:
+            amounts.append(carried)
+            carried = carried * passes_through[number] + (slices[number][name] if number in slices else 0)
+        return F.when(at_start if step > 0 else at_end, F.get(array_of(amounts[::step], "long"), _SLICE)).otherwise(0)
+
+    elsewhere = {name: received(name, 1) for name in running}
+    return rows, elsewhere | {name: received(name, 1) + received(f"_back_{name}", -1) for name in overall}

@@ -15,19 +15,21 @@ burst of simultaneous rows is shared out when it arrives and again when it expir
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardtrail.functions.columns import all_present, finite, is_floating, named, total_type
+from cardtrail.functions.columns import all_present, array_of, finite, is_floating, named, total_type
 from cardtrail.functions.times import duration_micros, epoch_micros
 from cardtrail.schema import Roles
 from cardtrail.skew.census import POINTS_PER_SLICE, Census
-from cardtrail.skew.cuts import POSITION, Cuts, as_cut, every_nth, position
+from cardtrail.skew.cuts import POSITION, Cuts, as_cut, in_order, position, position_array
 from cardtrail.skew.joins import join_on
 from cardtrail.storage.scratch import materialize
 
@@ -35,6 +37,7 @@ Width = int | str
 
 _AT = "_at"
 _HOME = "_home"
+_REACH = "_reach"
 _SLICE = "_slice"
 
 # At one instant, old rows leave a window before new ones enter it.
@@ -200,24 +203,29 @@ class Timeline:
         back = F.coalesce(F.lag(self._position(), self._look_back).over(by_key.orderBy(_AT, row_id.name)), start)
         places = F.array(self._position(), *map(self._position, self._spans))
         events = sample.withColumn("_back", back).select("*", F.posexplode(places).alias("_event", POSITION))
+        is_row = F.col("_event") == 0
+        so_far = by_key.orderBy(POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         events = events.withColumns(
             {
-                "_lead_in": F.max(F.when(F.col("_event") == 0, F.col("_back")).otherwise(start)).over(
-                    by_key.orderBy(POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                ),
+                "_lead_in": F.max(F.when(is_row, F.col("_back")).otherwise(start)).over(so_far),
+                "_events": F.count("*").over(so_far),
+                "_rows": F.count_if(is_row).over(so_far),
                 "_instant": F.col(_AT) + F.lit([0, *self._spans])[F.col("_event")],
             }
         )
-        cuts = every_nth(events, self.keys, fraction * census.slice_rows * (1 + len(self._spans))).select(
+        events_per_slice = max(round(fraction * census.slice_rows), 1) * (1 + len(self._spans))
+        cuts = in_order(events.where(F.col("_events") % events_per_slice == 0)).select(
             as_cut(POSITION).alias("cut"),
             as_cut("_lead_in").alias("lead_in"),
             as_cut(position(*self.keys)).alias("key"),
             F.col("_instant").alias("at"),
+            F.col("_rows").alias("rows"),
         )
         chosen = cuts.collect()
         position_type = events.schema[POSITION].dataType
         self._cuts = Cuts([row.cut for row in chosen], position_type)
-        self._lead_ins = Cuts([row.lead_in for row in chosen], position_type)
+        self._lead_ins = position_array([row.lead_in for row in chosen], position_type)
+        self._reaches = array_of(_reaches([(row.key, row.rows) for row in chosen], self._look_back), "int")
 
         # A row can outlast a slice only if that is no longer than the window.
         lengths = [b.at - a.at for a, b in pairwise(chosen) if a.key == b.key and a.at is not None]
@@ -226,22 +234,22 @@ class Timeline:
     def _located(self, rows: DataFrame, spans: Iterable[int]) -> DataFrame:
         """Add each row's own slice and, per span, the slice in which it expires."""
         places = {_HOME: self._position()} | {_expiry(span): self._position(span) for span in spans}
-        return rows.withColumns({name: self._slice_of(self._cuts, place) for name, place in places.items()})
-
-    def _slice_of(self, cuts: Cuts, place: Column) -> Column:
-        return F.when(self._is_busy, cuts.before(place)).otherwise(0)
+        return self._cuts.locate(rows, {name: F.when(self._is_busy, place) for name, place in places.items()})
 
     def _spread(self, rows: DataFrame, values: Iterable[str], spans: Sequence[int], lead_in: bool) -> DataFrame:
         """Send each row to its slice, and a copy of its ``values`` to every later slice that needs them."""
         if not self.is_sliced:
             return rows
         home = F.col(_HOME)
-        reach = F.greatest(home, self._slice_of(self._lead_ins, self._position())) if lead_in else home
+        reach = home
+        if lead_in:
+            leads_in = self._is_busy & (self._position() > F.get(self._lead_ins, home))
+            reach = F.when(leads_in, F.get(self._reaches, home)).otherwise(home)
         expiries = [F.col(_expiry(span)) for span in spans]
-        travels = self._placed & (F.greatest(home, F.col("_reach"), *expiries) > home)
-        everywhere = F.array_union(F.sequence(home, F.col("_reach")), F.array(home, *expiries))
+        travels = self._placed & (F.greatest(_REACH, home, *expiries) > home)
+        everywhere = F.array_union(F.sequence(home, _REACH), F.array(home, *expiries))
         slices = F.explode(F.when(travels, everywhere).otherwise(F.array(home)))
-        spread = self._located(rows, spans).withColumn("_reach", reach).withColumn(_SLICE, slices)
+        spread = self._located(rows, spans).withColumn(_REACH, reach).withColumn(_SLICE, slices)
         needed = {*self.keys, _AT, self._roles.row_id, *values}
         at_home = F.col(_SLICE) == home
         return spread.withColumns({name: F.when(at_home, named(name)) for name in rows.columns if name not in needed})
@@ -279,9 +287,9 @@ class Timeline:
                 ),
             )
         )
-        in_order = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        so_far = by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
         def staying(name: str) -> Column:
             kind = journeys.schema[name].dataType
@@ -291,6 +299,18 @@ class Timeline:
         return ledger.select(*self.keys, _SLICE, *map(staying, tallies))
 
 
+def _reaches(cuts: Sequence[tuple[str, int]], look_back: int) -> list[int]:
+    """For the slice that ends at each cut, the last slice whose lead-in starts in it or earlier.
+
+    A cut is given by its key and the number of the key's sampled rows up to it.
+    """
+    reaches = []
+    for _, of_key in groupby(cuts, key=itemgetter(0)):
+        first, counts = len(reaches), [rows for _, rows in of_key]
+        reaches += [first + bisect_right(counts, rows + look_back) for rows in counts]
+    return reaches
+
+
 def _expiry(span: int) -> str:
     return f"_expiry{span}"
 

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from cardtrail.functions.columns import array_of
 
 # The spellings of a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -24,34 +25,52 @@ _RECORD = rf'(?s)\G(?:([^"\n]*+\n|{_FIELD}(?:,{_FIELD})*+\n)|.++)'
 _BLANK = r"\A\s++\z"
 _QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"'
 
+# Stands for everything from the record with an open quote on. No real record is like it, as it has no line end.
+_OPEN_QUOTE = '"'
+
 
 @dataclass(frozen=True)
 class CsvText:
-    """The CSV format, for ``decode``."""
+    """CSV files, of which the columns called ``names`` are wanted."""
 
+    names: Sequence[str] = ()
     null_tokens: Sequence[str] = NULL_TOKENS
+    header_lines = 1
+
+    def lines(self, content: Column) -> Column:
+        """The header and the records, each with its line end."""
+        text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+        found = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_RECORD))
+        filled = F.filter(found, lambda line: ~line.rlike(_BLANK))
+        return F.transform(filled, lambda line: F.when(line == "", _OPEN_QUOTE).otherwise(line))
 
-    def split(self, files: DataFrame, fields: T.StructType) -> DataFrame:
-        """Add ``header``, ``records`` and, for a file that cannot be read, the ``flaw``."""
-        content = F.col("content")
-        text = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
-        lines = F.filter(F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_RECORD)), lambda l: ~l.rlike(_BLANK))
-        table, header = F.col("_table"), F.col("header")
+    def parse(self, files: DataFrame, lines: Column) -> DataFrame:
+        """Add the ``header`` and the ``records`` as arrays of fields, and the first record that is ``flawed``."""
+        table, header, is_open = F.col("_table"), F.col("header"), F.col("_is_open")
         too_long = F.array_position(F.transform("records", lambda record: F.size(record) > F.size(header)), True)
-        flaw = F.when(F.array_contains("_lines", ""), "a quote is never closed").when(
-            too_long > 0, F.format_string("record %d has more fields than the header", too_long)
-        )
+        flaw = F.when(is_open, "leaves a quote open").when(F.col("flawed") > 0, "has more fields than the header")
+        places = F.transform(array_of(self.names, "string"), lambda name: F.array_position(header, name) - 1)
         return (
             files.withColumn("_lines", lines)
-            .withColumn("_table", F.transform("_lines", _fields))
+            .withColumns({"_table": F.transform("_lines", _fields), "_is_open": F.array_contains("_lines", _OPEN_QUOTE)})
             .withColumns({"header": F.get(table, 0), "records": F.slice(table, 2, F.size(table))})
-            .withColumns({"flaw": flaw, "_places": F.array(*(F.array_position(header, n) - 1 for n in fields.names))})
+            .withColumn("flawed", F.when(is_open, F.size("records")).otherwise(too_long))
+            .withColumns({"flaw": flaw, "_places": places.cast("array<int>")})
+            .drop("_lines", "_table", "_is_open")
         )
 
-    def text(self, record: Column, place: int, field: T.StructField) -> Column:
-        """The raw text of the field at ``place`` in the declared schema."""
-        cell = F.get(record, F.col("_places")[place].cast("int"))
-        return F.when(~cell.isin(list(self.null_tokens)), cell)
+    def wanted(self, record: Column) -> Column:
+        """The wanted fields of one record, with null for a missing value."""
+        cells = F.transform("_places", lambda place: F.get(record, place))
+        return F.transform(cells, lambda cell: F.when(~self.is_missing(cell), cell))
+
+    def text(self, wanted: Column, place: int) -> Column:
+        """The text of one of the wanted fields."""
+        return F.get(wanted, place)
+
+    def is_missing(self, cell: Column) -> Column:
+        """True for a cell that spells a missing value."""
+        return F.array_contains(array_of(self.null_tokens, "string"), cell)
 
 
 def _fields(line: Column) -> Column:

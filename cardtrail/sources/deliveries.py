@@ -1,88 +1,72 @@
 """Turning delivered files into typed records and one receipt per file.
 
-A file loads whole or not at all. A single value that does not fit its type is null and does not harm its file.
+Records have a ``record_no`` from 1. A receipt has ``record_no`` 0 and holds the file's ``status``, the ``reason`` if it
+cannot be read, and its ``record_count``. Both come from one pass, so that they can be stored together.
+
+A file loads whole or not at all. A single value that does not fit its type is null and does not harm its file. Files
+spell the columns of the declared schema in camelCase.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardtrail.functions.columns import all_present
-from cardtrail.functions.frames import on_all_cores
 from cardtrail.functions.parsing import camel_case, parse_as
 from cardtrail.schema import RECORD
-from cardtrail.sources.csv_text import CsvText
-from cardtrail.sources.json_lines import JsonLines
-from cardtrail.sources.status import BAD_RECORD, EMPTY, MISSING, OK, READABLE
+from cardtrail.sources.csv_text import NULL_TOKENS, CsvText
+from cardtrail.sources.json_lines import JsonFields
+from cardtrail.sources.splitting import OFFSET, VERDICT, is_readable, split_files
 from cardtrail.sources.unzip import unzip
 
 RECORD_NO = "record_no"
-VERDICT = ("status", "reason", "record_count")
-
-
-def decode(
-    files: DataFrame,
-    text_format: CsvText | JsonLines,
-    schema: T.StructType = RECORD,
-    spelling: Callable[[str], str] = camel_case,
-) -> DataFrame:
-    """Read each file's ``content`` with a declared schema, whose columns the files spell as ``spelling`` says.
-
-    Records have a ``record_no`` from 1. Each file also gives one receipt with ``record_no`` 0, which holds its
-    ``status``, the ``reason`` if it cannot be read, and its ``record_count``. Both come from one pass, so that they can
-    be stored together. The files' other columns are kept.
-    """
-    labels = files.drop("content", *VERDICT).columns
-    fields = T.StructType([T.StructField(spelling(field.name), field.dataType) for field in schema])
-    judged = judge(text_format.split(files, fields))
-
-    readable = F.col("status").isin(*READABLE)
-    nothing = F.array(F.lit(None).cast(judged.schema["records"].dataType.elementType))
-    entries = F.when(readable, F.concat(nothing, "records")).otherwise(nothing)
-    listed = judged.withColumn("record_count", F.when(readable, F.size("records").cast("long"))).select(
-        "*", F.posexplode_outer(entries).alias(RECORD_NO, "_record")
-    )
-    return listed.select(
-        *labels,
-        F.col(RECORD_NO).cast("long"),
-        *(F.when(is_receipt(), F.col(name)).alias(name) for name in VERDICT),
-        *(
-            parse_as(text_format.text(F.col("_record"), place, field), field.dataType).alias(schema[place].name)
-            for place, field in enumerate(fields)
-        ),
-    )
-
+FILE_LABELS = ("file_id", "file_name", "member_no", "member_name")
 
-def judge(split: DataFrame) -> DataFrame:
-    """Give split files their ``status`` and ``reason``, unless unpacking has failed them already."""
-    missing, flaw = F.col("content").isNull(), F.col("flaw")
-    status = F.when(missing, MISSING).when(flaw.isNotNull(), BAD_RECORD).when(F.size("records") > 0, OK).otherwise(EMPTY)
-    verdict = {"status": status, "reason": F.when(missing, "the transfer delivered no content").otherwise(flaw)}
-    return split.withColumns({n: F.coalesce(n, value) if n in split.columns else value for n, value in verdict.items()})
 
-
-def decode_csv(files: DataFrame, schema: T.StructType = RECORD) -> DataFrame:
-    """``decode`` for CSV files."""
-    return decode(on_all_cores(files), CsvText(), schema)
+def decode_csv(files: DataFrame, schema: T.StructType = RECORD, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """The records and receipts of CSV files."""
+    csv = CsvText([camel_case(name) for name in schema.names], null_tokens)
+    return typed_entries(split_files(files, csv), csv, schema)
 
 
 def decode_json_lines(files: DataFrame, schema: T.StructType = RECORD) -> DataFrame:
-    """``decode`` for JSON-lines files."""
-    return decode(on_all_cores(files), JsonLines(), schema)
+    """The records and receipts of JSON-lines files."""
+    json = _json_fields(schema)
+    return typed_entries(split_files(files, json), json, schema)
 
 
 def decode_archives(archives: DataFrame, schema: T.StructType = RECORD, all_members: bool = False) -> DataFrame:
-    """``decode`` for the first member of each ZIP archive, or for all members, each with a receipt of its own."""
-    return decode(unzip(on_all_cores(archives), all_members), JsonLines(), schema)
+    """The records and receipts of the JSON lines in the first member of each ZIP archive, or in all members."""
+    json = _json_fields(schema)
+    return typed_entries(split_files(archives, json, partial(unzip, all_members=all_members)), json, schema)
 
 
 DECODERS = {"csv": decode_csv, "json": decode_json_lines, "zip": decode_archives}
 
 
+def typed_entries(split: DataFrame, text_format: CsvText | JsonFields, schema: T.StructType) -> DataFrame:
+    """List the receipts and records of split files, reading the format's wanted fields as the columns of ``schema``."""
+    receipt = F.array(F.lit(None).cast(split.schema["records"].dataType.elementType))
+    records = F.when(is_readable(), F.col("records")).otherwise(F.array())
+    starts_file = F.col(OFFSET) == 0
+    entries = F.when(starts_file, F.concat(receipt, records)).otherwise(records)
+    number = F.col("_place") + F.when(starts_file, 0).otherwise(F.col(OFFSET) + 1)
+    listed = split.select("*", F.posexplode(entries).alias("_place", "_record")).withColumns(
+        {RECORD_NO: number.cast("long"), "_wanted": text_format.wanted(F.col("_record"))}
+    )
+    return listed.select(
+        *(name for name in FILE_LABELS if name in split.columns),
+        RECORD_NO,
+        *(F.when(is_receipt(), F.col(name)).alias(name) for name in VERDICT),
+        *(parse_as(text_format.text(F.col("_wanted"), i), f.dataType).alias(f.name) for i, f in enumerate(schema)),
+    )
+
+
 def is_receipt() -> Column:
     """True for the receipts among decoded rows, false for the records."""
     return F.col(RECORD_NO) == 0
@@ -95,3 +79,7 @@ def validate(decoded: DataFrame, file_keys: Sequence[str], required: Sequence[st
         *(F.max(name).alias(name) for name in VERDICT),
         F.when(F.max("record_count").isNotNull(), incomplete).alias("incomplete_count"),
     )
+
+
+def _json_fields(schema: T.StructType) -> JsonFields:
+    return JsonFields({camel_case(field.name): field.dataType for field in schema})

@@ -1,4 +1,4 @@
-"""Reading exports straight from cluster storage. A path may be a file, a folder or a pattern.
+"""Reading exports straight from cluster storage. A path may be a file, a folder, a pattern or a list of those.
 
 These readers suit trusted files of any size, and stop at the first record that they cannot read. To set bad files
 aside and go on, use ``read_deliveries`` with a ``Landing``.
@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardtrail.functions.columns import named
+from cardtrail.functions.frames import on_all_cores
 from cardtrail.functions.parsing import parse_as
 from cardtrail.sources.csv_text import NULL_TOKENS
-from cardtrail.sources.deliveries import decode, is_receipt
+from cardtrail.sources.deliveries import is_receipt, typed_entries
 from cardtrail.sources.inference import infer_json_fields
-from cardtrail.sources.json_lines import JsonLines
+from cardtrail.sources.json_lines import JsonFields
+from cardtrail.sources.splitting import split_whole
 from cardtrail.sources.unzip import unzip
+from cardtrail.storage.scratch import materialize
+
+PIECE_BYTES = 2**19
 
 _INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType())
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: T.StructType | None = None,
     times: Sequence[str] = (),
     null_tokens: Sequence[str] = NULL_TOKENS,
@@ -44,7 +49,7 @@ def read_csv(
 
 
 def read_json_lines(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, times: Sequence[str] = ()
+    spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, times: Sequence[str] = ()
 ) -> DataFrame:
     """JSON-lines files. Without a ``schema`` the columns are the union of all keys. A malformed line is an error."""
     rows = spark.read.json(path, schema=schema, mode="FAILFAST", lineSep="\n")
@@ -53,25 +58,29 @@ def read_json_lines(
 
 def read_archives(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: T.StructType | None = None,
     times: Sequence[str] = (),
     all_members: bool = False,
 ) -> DataFrame:
     """The JSON lines in the first member, or in all members, of ZIP archives. An unreadable archive is an error.
 
-    Without a ``schema`` the columns are the union of all keys. An archive cannot be split, so the work is shared out
-    by archive.
+    Without a ``schema`` the columns are the union of all keys. Only unpacking an archive is bound to one task: members
+    come out piece by piece, so they may be of any size, and the pieces of a few archives are parsed on all cores.
     """
-    members = unzip(read_deliveries(spark, path, binary=True), all_members)
-    declared = {field.name: field.dataType for field in schema} if schema else _infer_json_types(members)
-    declared |= dict.fromkeys(times, T.TimestampNTZType())
-    decoded = decode(members, JsonLines(), T.StructType([T.StructField(*item) for item in declared.items()]), str)
-    failure = F.raise_error(F.format_string("%s cannot be read: %s", "file_name", "reason"))
-    return decoded.where(F.when(F.col("reason").isNotNull(), failure).otherwise(~is_receipt())).select(*map(named, declared))
+    pieces = on_all_cores(unzip(read_deliveries(spark, path, binary=True), all_members, PIECE_BYTES))
+    if not schema:
+        pieces = materialize(pieces)
+    types = {field.name: field.dataType for field in schema} if schema else _infer_json_types(pieces)
+    types |= dict.fromkeys(times, T.TimestampNTZType())
+    json = JsonFields(types)
+    entries = typed_entries(split_whole(pieces, json), json, T.StructType([T.StructField(*t) for t in types.items()]))
+    failure = F.raise_error(F.format_string("%s cannot be read: %s", "file_name", "status"))
+    is_record = F.when(F.col("reason").isNotNull(), failure).otherwise(~is_receipt())
+    return entries.where(is_record).select(*map(named, types))
 
 
-def read_deliveries(spark: SparkSession, path: str, binary: bool = False) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str | list[str], binary: bool = False) -> DataFrame:
     """Files as a table of deliveries, with the content as text or as bytes. ``file_id`` is a hash of the full path."""
     content = F.col("content") if binary else F.col("content").cast("string")
     files = spark.read.format("binaryFile").load(path)

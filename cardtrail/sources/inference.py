@@ -9,34 +9,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardtrail.functions.columns import total
-from cardtrail.functions.frames import on_all_cores
 from cardtrail.functions.parsing import BOOLEAN, NUMBER, parse_as
 from cardtrail.sources.csv_text import CsvText
-from cardtrail.sources.json_lines import split_objects
+from cardtrail.sources.json_lines import STRING_MARK, JsonEntries
+from cardtrail.sources.splitting import is_readable, split_files
 from cardtrail.storage.scratch import materialize
 
 # The first type that covers all classes found in a field is inferred; text covers anything.
 _COVERS = {"bigint": ("integer",), "double": ("integer", "number"), "boolean": ("boolean",), "nested": ("nested",)}
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-
 
 def infer_csv_fields(files: DataFrame, csv: CsvText = CsvText()) -> DataFrame:
     """Per header name: how many records have it missing, or as an integer, another number, a boolean or text.
 
     A field without any value is a double, so that it can hold nulls and later numbers.
     """
-    split = csv.split(on_all_cores(files), T.StructType())
+    split = split_files(files, csv)
     # A null record stands for the header, so that the names of a file without records are listed too.
-    entries = F.when(F.col("flaw").isNull(), F.array_prepend("records", F.lit(None).cast("array<string>")))
+    entries = F.when(is_readable(), F.array_prepend("records", F.lit(None).cast("array<string>")))
     names = F.array_distinct("header")
     places = F.transform(names, lambda name: F.struct(name.alias("field"), F.array_position("header", name).alias("at")))
     records = split.withColumn("_columns", places).select("_columns", F.explode(entries).alias("record"))
-    cells = records.select("record", F.posexplode("_columns").alias("place", "column"))
+    # For a plain explode Spark would add a filter on the array's size, and parse each file again to evaluate it.
+    cells = records.select("record", F.posexplode_outer("_columns").alias("place", "column"))
 
     cell = F.get("record", F.col("column.at").cast("int") - 1)
     kind = (
-        F.when(cell.isNull() | cell.isin(list(csv.null_tokens)), None)
+        F.when(cell.isNull() | csv.is_missing(cell), None)
         .when(parse_as(cell, T.LongType()).isNotNull(), "integer")
         .when(cell.rlike(NUMBER), "number")
         .when(cell.rlike(BOOLEAN), "boolean")
@@ -52,13 +51,8 @@ def infer_json_fields(files: DataFrame) -> DataFrame:
 
     A key that is repeated in one object counts with its last value.
     """
-
-    def mark_strings(line: Column) -> Column:
-        """Parsing to text would make 5 and "5" alike, so every string, keys too, first gets a leading apostrophe."""
-        return F.regexp_replace(line, _JSON_STRING, "\"'$1\"")
-
-    split = split_objects(on_all_cores(files), T.MapType(T.StringType(), T.StringType()), mark_strings)
-    objects = split.select(F.explode(F.when(F.col("flaw").isNull(), F.col("records"))).alias("record"))
+    split = split_files(files, JsonEntries())
+    objects = split.select(F.explode(F.when(is_readable(), F.col("records"))).alias("record"))
     last_first = objects.select(F.reverse(F.map_entries("record")).alias("entries"))
     cells = last_first.select(F.col("entries.key").alias("keys"), "entries").select(
         "keys", F.posexplode_outer("entries").alias("place", "entry")
@@ -68,7 +62,7 @@ def infer_json_fields(files: DataFrame) -> DataFrame:
     kind = (
         F.when(key.isNull() | (F.array_position("keys", key) <= place), None)
         .when(value.isNull(), "null")
-        .when(value.startswith("'"), "string")
+        .when(value.startswith(STRING_MARK), "string")
         .when(value.isin("true", "false"), "boolean")
         .when(value.startswith("{") | value.startswith("["), "nested")
         .when(parse_as(value, T.LongType()).isNotNull(), "integer")

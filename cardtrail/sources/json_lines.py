@@ -5,13 +5,16 @@ Only LF ends a line. Lines of nothing but spaces, tabs and CR are skipped; every
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+STRING_MARK = "'"
+
 _BLANK = r"\A[ \t\r]*+\z"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 # Spark's parser ignores whatever follows the first value. So each line is put in an array ahead of an object with this
@@ -19,42 +22,62 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _LINE_END = "cardtrail_line_end"
 
 
-class JsonLines:
-    """The JSON-lines format, for ``decode``. A nested value in a text field is passed on as JSON text."""
+class _JsonLines:
+    header_lines = 0
+    _object_type: T.DataType
+
+    def lines(self, content: Column) -> Column:
+        """The lines that are not blank."""
+        return F.filter(F.split(content, "\n"), lambda line: ~line.rlike(_BLANK))
+
+    def parse(self, files: DataFrame, lines: Column) -> DataFrame:
+        """Add the objects as ``records``, and the first line that is ``flawed``."""
+        wrapper = T.StructType().add("values", T.ArrayType(self._object_type)).add("corrupt", T.StringType())
+
+        def parse_wrapped(line: Column) -> Column:
+            wrapped = F.concat(F.lit('{"values":['), self._prepared(line), F.lit(',{"' + _LINE_END + '":""}]}'))
+            return F.from_json(wrapped, wrapper, _STRICT)
+
+        def unwrap(parsed: Column) -> Column:
+            first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
+            return F.when(parsed["corrupt"].isNull() & second[_LINE_END].isNotNull(), first)
+
+        return (
+            files.withColumn("records", F.transform(F.transform(lines, parse_wrapped), unwrap))
+            .withColumn("flawed", F.array_position(F.transform("records", lambda record: record.isNull()), True))
+            .withColumn("flaw", F.when(F.col("flawed") > 0, "is not exactly one JSON object"))
+        )
+
+    def _prepared(self, line: Column) -> Column:
+        return line
+
 
-    def split(self, files: DataFrame, fields: T.StructType) -> DataFrame:
-        """Add ``records`` and, for a file that cannot be read, the ``flaw``."""
-        # A number read as text goes through a double, which would lose digits of a long decimal. A variant keeps them.
-        raw = [T.StructField(f.name, T.VariantType() if _is_decimal(f) else T.StringType()) for f in fields]
-        return split_objects(files, T.StructType(raw))
+class JsonFields(_JsonLines):
+    """JSON lines, of which the top-level keys of ``types`` are wanted. A nested value is passed on as JSON text."""
 
-    def text(self, record: Column, place: int, field: T.StructField) -> Column:
-        """The raw text of the field at ``place`` in the declared schema."""
-        return record[field.name].cast("string")
+    def __init__(self, types: Mapping[str, T.DataType]):
+        self._object_type = T.StructType()
+        for name, kind in types.items():
+            # A number read as text goes through a double and may lose digits. A variant keeps them.
+            self._object_type.add(name, T.VariantType() if isinstance(kind, T.DecimalType) else T.StringType())
+        self._object_type.add(_LINE_END, T.StringType())
 
+    def wanted(self, record: Column) -> Column:
+        """The wanted fields of one record, which are all that was kept of it."""
+        return record
 
-def split_objects(
-    files: DataFrame, object_type: T.StructType | T.MapType, prepare: Callable[[Column], Column] = lambda line: line
-) -> DataFrame:
-    """Parse every line, after ``prepare``, as ``object_type``. Adds ``records`` and ``flaw``."""
-    if isinstance(object_type, T.StructType):
-        object_type = T.StructType(list(object_type)).add(_LINE_END, T.StringType())
-    wrapper = T.StructType().add("values", T.ArrayType(object_type)).add("corrupt", T.StringType())
+    def text(self, wanted: Column, place: int) -> Column:
+        """The text of one of the wanted fields."""
+        return wanted[self._object_type[place].name].cast("string")
 
-    def parse(line: Column) -> Column:
-        wrapped = F.concat(F.lit('{"values":['), prepare(line), F.lit(',{"' + _LINE_END + '":""}]}'))
-        return F.from_json(wrapped, wrapper, _STRICT)
 
-    def unwrap(parsed: Column) -> Column:
-        first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
-        return F.when(parsed["corrupt"].isNull() & second[_LINE_END].isNotNull(), first)
+class JsonEntries(_JsonLines):
+    """JSON lines with all their top-level keys, as maps to the text of the values.
 
-    lines = F.filter(F.split("content", "\n"), lambda line: ~line.rlike(_BLANK))
-    objects = F.transform(F.transform(lines, parse), unwrap)
-    malformed = F.array_position(F.transform("records", lambda record: record.isNull()), True)
-    flaw = F.when(malformed > 0, F.format_string("record %d is not exactly one JSON object", malformed))
-    return files.withColumn("records", objects).withColumn("flaw", flaw)
+    As text, 5 and "5" would be alike. So every string, keys included, starts with an added ``STRING_MARK``.
+    """
 
+    _object_type = T.MapType(T.StringType(), T.StringType())
 
-def _is_decimal(field: T.StructField) -> bool:
-    return isinstance(field.dataType, T.DecimalType)
+    def _prepared(self, line: Column) -> Column:
+        return F.regexp_replace(line, _STRING, f'"{STRING_MARK}$1"')

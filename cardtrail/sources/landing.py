@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.frames import union_all
 from cardtrail.schema import Roles
-from cardtrail.sources.deliveries import DECODERS, VERDICT, is_receipt
-from cardtrail.sources.status import READABLE
+from cardtrail.skew.joins import restrict_to
+from cardtrail.sources.deliveries import DECODERS, FILE_LABELS, is_receipt
+from cardtrail.sources.splitting import VERDICT, is_readable
 from cardtrail.storage.scratch import materialize
 from cardtrail.storage.table import StoredTable
 
@@ -59,12 +60,11 @@ class Landing:
     def receipts(self) -> DataFrame:
         """One row per file, or per archive member, with its ``status``, ``reason`` and ``record_count``."""
         entries = self._entries(_RECEIPT)
-        labels = [name for name in entries.columns if name in ("file_name", "member_no", "member_name")]
-        return entries.select(SOURCE, "file_id", *labels, *VERDICT)
+        return entries.select(SOURCE, *(name for name in FILE_LABELS if name in entries.columns), *VERDICT)
 
     def set_aside(self) -> DataFrame:
         """The receipts of everything that could not be read."""
-        return self.receipts().where(~F.col("status").isin(*READABLE)).drop("record_count")
+        return self.receipts().where(~is_readable()).drop("record_count")
 
     def _entries(self, kind: str) -> DataFrame:
         return self._table.read().where(F.col(_ENTRY) == kind).drop(_ENTRY)
@@ -72,9 +72,9 @@ class Landing:
     def _unseen(self, source: str, files: DataFrame) -> DataFrame:
         if not self._table.exists():
             return files
-        # Only ids are compared with the receipts, so that the contents of old files are not shuffled.
+        # Only the ids are compared with the receipts, so the contents of old files mostly stay unread.
         new = files.select("file_id").join(self.receipts().where(F.col(SOURCE) == source), "file_id", "left_anti")
-        return files.join(materialize(new), "file_id", "left_semi")
+        return materialize(restrict_to(files, materialize(new), ["file_id"]))
 
     def _next_id(self) -> int:
         """A file's records take the ids right after its receipt's, so the receipts tell the highest one in use."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cardtrail.storage.files import SharedPath
+from cardtrail.storage.files import SharedFolder
 
 # Keeps the first micro-batch over a large backlog to a size that is cheap to run again.
 MAX_BATCH_BYTES = 64 * 2**30
@@ -28,6 +28,6 @@ def stream_table(
 
 def _existing(spark: SparkSession, data_dir: str, name: str) -> str:
     path = f"{data_dir}/{name}.parquet"
-    if not SharedPath(spark, path).exists():
+    if not SharedFolder(spark, path).exists():
         raise FileNotFoundError(f"the table {name} does not exist: there is nothing at {path}")
     return path

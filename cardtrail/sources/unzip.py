@@ -8,7 +8,7 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -32,27 +32,39 @@ _MEMBER = (
 )
 
 # All that the standard library raises on damaged, encrypted or unsupported archives.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error)
-_DAMAGE += (EOFError, OSError, OverflowError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 _BATCH_CHARACTERS = 8 * 2**20
 
 
-def unzip(archives: DataFrame, all_members: bool = False) -> DataFrame:
+def unzip(archives: DataFrame, all_members: bool = False, piece_bytes: int | None = None) -> DataFrame:
     """One row for the first listed member of each archive, or for every member, with its text as ``content``.
 
-    ``member_no`` counts from 1. What cannot be unpacked gives a row with a ``status`` and a ``reason`` instead.
+    ``member_no`` counts from 1. What cannot be unpacked gives a row with a ``status`` and a ``reason`` instead. With
+    ``piece_bytes`` a member is never held whole, but comes as several rows of about that size that end with a line.
     """
-    labels = archives.drop("content")
-    schema = T.StructType([*labels.schema, *_MEMBER])
-    return archives.mapInArrow(partial(_unpack, schema=to_arrow_schema(schema), all_members=all_members), schema)
+    schema = T.StructType([*archives.drop("content").schema, *_MEMBER])
+    members = partial(_members, all_members=all_members, piece_bytes=piece_bytes)
+    return archives.mapInArrow(partial(_unpack, members=members, schema=to_arrow_schema(schema)), schema)
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], schema: pa.Schema, all_members: bool) -> Iterator[pa.RecordBatch]:
+def _unpack(
+    batches: Iterable[pa.RecordBatch], members: Callable[[bytes | None], Iterator[dict]], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pending, size = [], 0
         for labels, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
-            for member in _members(content.as_py(), all_members):
+            for member in members(content.as_py()):
                 pending.append(labels | member)
                 size += len(member.get("content", ""))
                 if size >= _BATCH_CHARACTERS:
@@ -62,7 +74,7 @@ def _unpack(batches: Iterable[pa.RecordBatch], schema: pa.Schema, all_members: b
             yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _members(content: bytes | None, all_members: bool) -> Iterator[dict]:
+def _members(content: bytes | None, all_members: bool, piece_bytes: int | None) -> Iterator[dict]:
     if content is None:
         yield {}
         return
@@ -75,15 +87,18 @@ def _members(content: bytes | None, all_members: bool) -> Iterator[dict]:
     if not entries:
         yield {"status": BAD_ARCHIVE, "reason": "the archive has no member"}
     for number, entry in enumerate(entries if all_members else entries[:1], start=1):
-        yield {"member_no": number, "member_name": entry.filename, **_read(archive, entry)}
+        for piece in _pieces(archive, entry, piece_bytes):
+            yield {"member_no": number, "member_name": entry.filename, **piece}
 
 
-def _read(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
-    try:
-        data = archive.read(entry)
-    except _DAMAGE as error:
-        return {"status": BAD_ARCHIVE, "reason": str(error) or "the member is cut off"}
+def _pieces(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, size: int | None) -> Iterator[dict]:
     try:
-        return {"content": data.decode("utf-8")}
+        with archive.open(entry) as member:
+            while True:
+                yield {"content": (member.read(size) + member.readline()).decode("utf-8")}
+                if not member.peek(1):
+                    return
     except UnicodeDecodeError as error:
-        return {"status": BAD_ENCODING, "reason": str(error)}
+        yield {"status": BAD_ENCODING, "reason": str(error)}
+    except _DAMAGE as error:
+        yield {"status": BAD_ARCHIVE, "reason": str(error) or "the member is cut off"}

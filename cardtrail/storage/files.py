@@ -4,44 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_MARKER = "_COMMITTED"
 
-class SharedPath:
-    """A file or folder that all executors can reach."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+class SharedFolder:
+    """A folder that all executors can reach. Names are relative to it."""
 
-    def exists(self) -> bool:
-        """Whether there is anything at this path."""
-        return self._system.exists(self._path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def children(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+    def exists(self, name: str = "") -> bool:
+        """Whether there is anything by this name, or the folder itself."""
+        return self._system.exists(self._at(name))
 
-    def create(self, text: str = "") -> None:
+    def write_text(self, name: str, text: str) -> None:
         """Write a new small file. Fails if there is one already."""
-        stream = self._system.create(self._path, False)
+        stream = self._system.create(self._at(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def read(self) -> str:
+    def read_text(self, name: str) -> str:
         """The text of a small file."""
-        stream = self._system.open(self._path)
+        stream = self._system.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
+    def commit(self, name: str) -> None:
+        """Mark a subfolder as complete. Creating an empty file is atomic even where renaming is not."""
+        self.write_text(f"{name}/{_MARKER}", "")
+
+    def committed(self) -> list[str]:
+        """The sorted names of the complete subfolders."""
+        entries = self._system.listStatus(self._at("")) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(name for name in names if self.exists(f"{name}/{_MARKER}"))
+
+    def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._at(""))
+        self._system.deleteOnExit(self._at(""))
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

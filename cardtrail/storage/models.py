@@ -8,9 +8,7 @@ from typing import TypeVar
 from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import SparkSession
 
-from cardtrail.storage.files import SharedPath
-
-_MARKER = "_COMMITTED"
+from cardtrail.storage.files import SharedFolder
 
 M = TypeVar("M", bound=MLReadable)
 
@@ -20,25 +18,21 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path.rstrip("/")
+        self._folder = SharedFolder(spark, path)
 
     def exists(self) -> bool:
         """Whether a model was saved completely."""
-        return bool(self._versions())
+        return bool(self._folder.committed())
 
     def save(self, model: MLWritable) -> None:
         """Save a new version."""
-        number = max((int(name.partition(".")[0]) + 1 for name in self._versions()), default=0)
-        folder = f"{self._path}/{number:06d}.{uuid.uuid4().hex}"
-        model.write().session(self._spark).save(folder)
-        SharedPath(self._spark, f"{folder}/{_MARKER}").create()
+        number = max((int(name.partition(".")[0]) + 1 for name in self._folder.committed()), default=0)
+        version = f"{number:06d}.{uuid.uuid4().hex}"
+        model.write().session(self._spark).save(f"{self._folder.path}/{version}")
+        self._folder.commit(version)
 
     def load(self, kind: type[M]) -> M:
         """The latest version."""
-        if not (versions := self._versions()):
-            raise FileNotFoundError(f"no model is saved at {self._path}")
-        return kind.read().session(self._spark).load(f"{self._path}/{versions[-1]}")
-
-    def _versions(self) -> list[str]:
-        names = SharedPath(self._spark, self._path).children()
-        return [name for name in names if SharedPath(self._spark, f"{self._path}/{name}/{_MARKER}").exists()]
+        if not (versions := self._folder.committed()):
+            raise FileNotFoundError(f"no model is saved at {self._folder.path}")
+        return kind.read().session(self._spark).load(f"{self._folder.path}/{versions[-1]}")

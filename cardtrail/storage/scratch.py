@@ -7,7 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtrail.storage.files import SharedPath
+from cardtrail.storage.files import SharedFolder
+
+_MIN_ROWS_PER_FILE = 25_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,14 +29,15 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cardtrail-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, expected_rows: int = 0) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, which lasts until the application ends.
 
     Unlike ``checkpoint()`` the copy is columnar, so counting it is nearly free and later passes read only the columns
-    they need.
+    they need. Given ``expected_rows``, it has enough files for those passes to use every core.
     """
     spark = rows.sparkSession
     folder = new_path(spark, "scratch")
-    SharedPath(spark, folder).make_temporary_folder()
-    rows.write.parquet(f"{folder}/rows")
+    SharedFolder(spark, folder).create_temporary()
+    rows_per_file = expected_rows and max(expected_rows // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

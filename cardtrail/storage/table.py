@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardtrail.functions.columns import all_of, named
-from cardtrail.storage.files import SharedPath
+from cardtrail.storage.files import SharedFolder
 
 WITHDRAWN = "withdrawn"
 
 _COMMIT = "commit"
-_MARKER = "_COMMITTED"
 _SCHEMA = "_schema.json"
 
 
@@ -30,7 +29,7 @@ class _Commit(NamedTuple):
 
     @classmethod
     def of(cls, folder: str) -> _Commit:
-        number, mode, label, _ = folder.rpartition(f"{_COMMIT}=")[2].split(".")
+        number, mode, label, _ = folder.removeprefix(f"{_COMMIT}=").split(".")
         return cls(folder, int(number), mode, label)
 
 
@@ -47,11 +46,11 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self._root = SharedFolder(spark, path)
+        self.path = self._root.path
         self.key = list(key)
         self.partition_by = list(partition_by)
-        folders = (f"{self.path}/{name}" for name in SharedPath(spark, self.path).children())
-        self._commits = [_Commit.of(f) for f in folders if SharedPath(spark, f"{f}/{_MARKER}").exists()]
+        self._commits = [_Commit.of(folder) for folder in self._root.committed()]
 
     def exists(self, before: str | None = None) -> bool:
         """Whether anything was written, or anything ahead of the write labelled ``before``."""
@@ -80,7 +79,7 @@ class StoredTable:
     def compact(self) -> list[str]:
         """Rewrite the table as one folder, and return the folders that are no longer needed."""
         self.replace(self.read())
-        return [commit.folder for commit in self._commits[:-1]]
+        return self._paths(self._commits[:-1])
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were ahead of the write labelled ``before``."""
@@ -112,12 +111,12 @@ class StoredTable:
         if extends and _types(schema) != (stored := _types(self._schema(self._commits[-1]))):
             raise ValueError(f"{self.path} has the columns {stored}, not {_types(schema)}")
         number = self._commits[-1].number + 1 if self._commits else 0
-        folder = f"{self.path}/{_COMMIT}={number:010d}.{mode}.{label}.{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
-        if extends and not label and self.spark.read.schema(schema).parquet(folder).isEmpty():
+        folder = f"{_COMMIT}={number:010d}.{mode}.{label}.{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+        if extends and not label and self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").isEmpty():
             return
-        SharedPath(self.spark, f"{folder}/{_SCHEMA}").create(schema.json())
-        SharedPath(self.spark, f"{folder}/{_MARKER}").create()
+        self._root.write_text(f"{folder}/{_SCHEMA}", schema.json())
+        self._root.commit(folder)
         self._commits.append(_Commit.of(folder))
 
     def _live(self, before: str | None) -> list[_Commit]:
@@ -130,14 +129,17 @@ class StoredTable:
             live.append(commit)
         return live
 
+    def _paths(self, commits: Sequence[_Commit]) -> list[str]:
+        return [f"{self.path}/{commit.folder}" for commit in commits]
+
     def _schema(self, commit: _Commit) -> T.StructType:
-        return T.StructType.fromJson(json.loads(SharedPath(self.spark, f"{commit.folder}/{_SCHEMA}").read()))
+        return T.StructType.fromJson(json.loads(self._root.read_text(f"{commit.folder}/{_SCHEMA}")))
 
     def _scan(self, commits: Sequence[_Commit], schema: T.StructType) -> DataFrame:
         stored = T.StructType(list(schema)).add(_COMMIT, T.StringType())
         if self.key:
             stored.add(WITHDRAWN, T.BooleanType())
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*(c.folder for c in commits))
+        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*self._paths(commits))
 
     def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT))

@@ -14,6 +14,7 @@ from cardtrail.functions.thresholds import decision
 from cardtrail.operators.metrics import CELLS, SEARCH_THRESHOLD, add_precision_f1, confusion
 from cardtrail.operators.versions import MESSAGE_ID, SENT_AT, latest_versions, winning
 from cardtrail.schema import Roles
+from cardtrail.skew.joins import restrict_to
 from cardtrail.storage.models import ModelStore
 from cardtrail.storage.scratch import materialize
 from cardtrail.storage.table import WITHDRAWN, StoredTable
@@ -157,7 +158,7 @@ def _stored(table: StoredTable, touched: DataFrame, label: str) -> list[DataFram
     """The rows that the table held for the touched keys ahead of this batch: one frame, or none for a new table."""
     if not table.exists(before=label):
         return []
-    return [table.read(before=label).join(touched.select(*table.key).distinct(), table.key, "left_semi")]
+    return [restrict_to(table.read(before=label), touched, table.key)]
 
 
 def _pooled(parts: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardtrail.storage.table import StoredTable
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class StreamJob(ABC):
     """Keeps its checkpoint and all its tables under ``store``, and resumes from there.
@@ -38,7 +40,7 @@ class StreamJob(ABC):
         """Look for new data ``every`` interval, such as ``1 minute``, or else stop once all present data is done."""
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
+            .writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.store}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -57,3 +59,13 @@ class StreamJob(ABC):
     def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
         """One of the job's tables."""
         return StoredTable(self.spark, f"{self.store}/{name}", key)
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        # Spark turns adaptive execution off for a stream, but the work on a batch consists of ordinary batch queries.
+        settings = batch.sparkSession.conf
+        for_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+        try:
+            self.process(batch, f"batch-{number}")
+        finally:
+            settings.set(_ADAPTIVE, for_stream)

@@ -14,7 +14,7 @@ _REVERSAL = _OBJECT.replace("{", '{"transactionType": "REVERSAL", ')
 
 _TYPED = ("accountNumber", "transactionDateTime", "transactionAmount", "distanceKm", "isFraud", "memo")
 _VALUES = [
-    *("5", "-5", "+5", "05", " 5", "5 ", "5\n", "5.0", "5.", ".5", "-", ".", "1e3", "1E-2", "1d", "0x1A", "1_0", "٥"),
+    *("5", "-5", "+5", "05", " 5", "5 ", "5\n", "5.0", "5.", ".5", "-", ".", "1e3", "1E-2", "1d", "0x1A", "1_0", "\u0665"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "1e999", "1e-999999999", "1e999999999"),
     *("1.005", "-1.005", "0.00499999999999999999999", "9999999999999999.99", "9999999999999999.995", "12,50", "void"),
     *("Infinity", "inf", "NAN", "TRUE", "False", "yes", "t", "NA", "n/a", "None", "none", "", " ", "a\\", 'say ""hi"'),
@@ -31,16 +31,16 @@ def _quoted(value):
 CSV_FILES = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     " \n\r\n",
     "onlyInThisHeader,memo",
-    f"﻿{_HEADER}\r\n{_ROW}\r\n\r\n \t\r\n{_ROW}",
+    f"\ufeff{_HEADER}\r\n{_ROW}\r\n\r\n \t\r\n{_ROW}",
     f"\n\n{_HEADER}\n{_ROW}\n1,2023-09-05 14:03:09\n,,,,\n\"\"\n",
     f"{_HEADER}\n{_ROW}\n{_ROW},\n",
     f'{_HEADER}\n{_ROW}\n1,,,"cut off\n{_ROW}\n',
     f'{_HEADER}\n1,,,"ends in a doubled quote""\n',
     f'"{_HEADER}\n',
-    f'{_HEADER}\n1,,,"a,b\r\n\n ""c"" $1 \\",false\r\n2,,,5" nail,true\n3,,,before after,\n4,,,"""",\n',
+    f'{_HEADER}\n1,,,"a,b\r\n\n ""c"" $1 \\",false\r\n2,,,5" nail,true\n3,,,before\u2028after,\n4,,,"""",\n',
     "memo,AccountNumber,memo,batchRef\nfirst,1,second,B1\n",
     f"memo,accountNumber\n{_quoted('long, \"very\" long\n' * 20_000)},7\n",
     ",".join(_TYPED) + "".join("\n" + ",".join([_quoted(value)] * len(_TYPED)) for value in _VALUES),
@@ -53,7 +53,7 @@ _NOT_ONE_OBJECT = [
     *(_OBJECT + "]", _OBJECT + "] x", f"{_OBJECT},{_OBJECT}] x", _OBJECT + ',{"a": [1', '{"a": [1', '{"a": 1]'),
     *('{"memo": "a\t, "isFraud": false}', '{"accountNumber": {]"a": null}, "isFraud": false}'),
     *('{"memo": "\\q"}', '{"memo": [1,]}', '{"memo": tru}', '{"memo": 1 "a": 2}', "{,}", '{"memo":}'),
-    *("﻿" + _OBJECT, _OBJECT + "\r" + _OBJECT, '{"memo":\n1}', "\f", "export finished"),
+    *("\ufeff" + _OBJECT, _OBJECT + "\r" + _OBJECT, '{"memo":\n1}', "\f", "export finished"),
 ]
 _BARE_NUMBERS = ["5", "-0", "5.0", "1e3", "1.005", "0.00499999999999999999999", "9999999999999999.99", "1e999", "9" * 25]
 
@@ -62,7 +62,7 @@ JSON_FILES = [
     "",
     " \t\r\n\n",
     f"{_OBJECT}\r\n \r\n\t{_OBJECT} \n{{}}\n{_REVERSAL}",
-    '{"memo": "before after \\u00e9 \\"q\\" \\\\", "Memo": 1, "a.b": null, "": true, "it\'s": "\'"}',
+    '{"memo": "before\u2028after \\u00e9 \\"q\\" \\\\", "Memo": 1, "a.b": null, "": true, "it\'s": "\'"}',
     '{"accountNumber": "x", "accountNumber": 2, "memo": "first", "memo": null}',
     '{"terminal": {"lane": 5, "memo": "x", "lane": 6, "deep": {"v": [1.5, null]}}, "tags": [], "accountNumber": [1]}',
     '{"terminal": "till \\"7\\"", "tags": 5}\n{"terminal": null, "tags": true}\n{"terminal": "", "tags": "[1]"}',

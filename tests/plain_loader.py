@@ -28,7 +28,7 @@ class JsonNumber(str):
 
 def csv_table(content):
     """The header and the records."""
-    lines = io.StringIO(content.removeprefix("﻿"), newline="\n").readlines()
+    lines = io.StringIO(content.removeprefix("\ufeff"), newline="\n").readlines()
     reader = csv.reader(lines, strict=True)
     try:
         rows = [row for row in reader if lines[reader.line_num - 1].strip()]

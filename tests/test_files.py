@@ -56,6 +56,16 @@ def test_archives_give_their_first_member_or_all(spark, tmp_path):
     assert sorted(row.id for row in read_archives(spark, str(tmp_path), all_members=True).collect()) == [1, 2, 3, 4]
 
 
+def test_one_large_member_is_parsed_on_several_cores(spark, tmp_path):
+    lines = "\n".join(f'{{"id": {number}, "note": "é"}}' for number in range(300_000))
+    (tmp_path / "a.zip").write_bytes(archive({"a.txt": lines}))
+    rows = read_archives(spark, str(tmp_path), T.StructType.fromDDL("id long, note string"))
+    summary = rows.selectExpr("*", "spark_partition_id() AS task").selectExpr(
+        "count(*)", "count(DISTINCT id)", "collect_set(note)", "count(DISTINCT task) > 1"
+    )
+    assert summary.first() == (300_000, 300_000, ["é"], True)
+
+
 def test_an_unreadable_archive_is_an_error_or_is_set_aside(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -9,18 +9,30 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cardtrail.plans import charges, loading, streams
 from cardtrail.plans.settings import ACCOUNT, AMOUNT, ESSENTIALS, MATCH_KEY, PAIR, TIME
 from cardtrail.schema import RECORD
+from cardtrail.sources import splitting
+from cardtrail.sources.deliveries import decode_csv
 from cardtrail.sources.landing import Landing
-from cardtrail.storage.files import SharedPath
+from cardtrail.storage.files import SharedFolder
 from tests import plain_loader as plain
-from tests.support import assert_same_rows, table_rows
+from tests.awkward_files import delivery_table
+from tests.support import assert_same_rows, session_settings, table_rows
 
 TABLES = {"csv": "csv_files", "json": "json_files", "zip": "zip_archives"}
 
 
+@pytest.fixture(params=["sample", "awkward", "awkward_in_pieces"])
+def any_dir(request, spark, monkeypatch):
+    if request.param == "awkward_in_pieces":
+        monkeypatch.setattr(splitting, "_size_limit", lambda files: 2)
+        monkeypatch.setattr(splitting, "RECORDS_PER_PIECE", 1)
+    return request.getfixturevalue("data_dir" if request.param == "sample" else "awkward_dir")
+
+
 def files(data_dir, source):
     for row in table_rows(data_dir, TABLES[source]):
         yield row["file_id"], *plain.read(plain.READERS[source], row["content"])
@@ -179,7 +191,7 @@ def test_ingestion_resumes_after_a_stop_and_keeps_its_row_ids(spark, data_dir, t
         raise ConnectionError("stopped after the data was written")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(SharedPath, "create", stop)
+        patch.setattr(SharedFolder, "commit", stop)
         loading.ingest_all_sources(spark, data_dir, store)
     assert Landing(spark, f"{store}/landing").records().count() == len(first)
 
@@ -195,6 +207,18 @@ def test_ingestion_resumes_after_a_stop_and_keeps_its_row_ids(spark, data_dir, t
     assert landing.receipts().count() == sum(len(table_rows(data_dir, table)) for table in TABLES.values())
 
 
+def test_one_huge_file_is_parsed_on_all_cores(spark):
+    lines = [f"{number},1.00" for number in range(100_000)]
+    contents = ["\n".join(["accountNumber,transactionAmount", *some]) for some in (lines, lines[:10], [*lines, "1,2,3"])]
+    with session_settings(spark, {splitting.MIN_OVERSIZED_BYTES_SETTING: "1000"}):
+        decoded = decode_csv(spark.createDataFrame(delivery_table(contents)))
+    receipts = decoded.where("record_no = 0").orderBy("file_id").select("record_count", "reason").collect()
+    assert receipts == [(100_000, None), (10, None), (None, "record 100001 has more fields than the header")]
+    tasks = decoded.where("record_no = account_number + 1").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in tasks) == 100_010
+    assert max(count for _, count in tasks) <= 200_000 / spark.sparkContext.defaultParallelism
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="csv_files"):
         loading.load_csv_files(spark, str(tmp_path))

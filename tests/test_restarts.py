@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from cardtrail.operators.refresh import add_entity_windows
 from cardtrail.plans import loading, streams, streams_sql, updates, updates_sql
 from cardtrail.plans.settings import ESSENTIALS, TXN_ID
-from cardtrail.storage.files import SharedPath
+from cardtrail.storage.files import SharedFolder
 from cardtrail.storage.table import StoredTable
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -41,17 +41,16 @@ def arrivals(source_dir, target_dir, table, shares=(0.5, 0.95, 1.0)):
 
 def run_with_stops(monkeypatch, job):
     """Stop the job just before its first commit, and then right after every commit, until it gets through."""
-    create = SharedPath.create
+    commit = SharedFolder.commit
     for attempt in count():
 
-        def commit_and_stop(path, text=""):
-            if text or attempt:
-                create(path, text)
-            if not text:
-                raise Stopped
+        def commit_and_stop(folder, name):
+            if attempt:
+                commit(folder, name)
+            raise Stopped
 
         with monkeypatch.context() as patch:
-            patch.setattr(SharedPath, "create", commit_and_stop)
+            patch.setattr(SharedFolder, "commit", commit_and_stop)
             try:
                 result = job()
             except (Stopped, StreamingQueryException) as error:

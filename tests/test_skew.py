@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardtrail import Roles
@@ -125,10 +126,6 @@ def _running(rows):
     return running_totals(rows, ["t", "id"], {"so_far": F.col("v")}, ["k"], {"in_all": F.col("v")})
 
 
-def _running_over_everything(rows):
-    return running_totals(rows, ["k", "t", "id"], {"so_far": F.col("v")})
-
-
 def _looked_up(rows):
     return look_up(rows, rows.groupBy("k").agg(F.sum("v").alias("sum")), ["k"], "id")
 
@@ -138,7 +135,7 @@ def _paired(rows):
     return full_outer_pairs(rows, few, ["k"], "id", "other", Census(rows))
 
 
-@pytest.mark.parametrize("work", [_trailing, _previous, _running, _running_over_everything, _looked_up, _paired])
+@pytest.mark.parametrize("work", [_trailing, _previous, _running, _looked_up, _paired])
 def test_a_busy_key_is_shared_out_and_the_result_stays_the_same(spark, lopsided, work):
     def run(min_busy_rows):
         plain_shuffles = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -153,6 +150,15 @@ def test_a_busy_key_is_shared_out_and_the_result_stays_the_same(spark, lopsided,
     assert share_after < 0.1
 
 
+def test_a_total_over_the_whole_table_is_shared_out_and_equals_a_plain_window(lopsided):
+    summed = running_totals(lopsided, ["k", "t", "id"], {"so_far": F.col("v")})
+    assert summed.exceptAll(lopsided.withColumn("so_far", F.sum("v").over(Window.orderBy("k", "t", "id")))).isEmpty()
+    with session_settings(lopsided.sparkSession, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        summed = running_totals(lopsided, ["k", "t", "id"], {"so_far": F.col("v")})
+        tasks = [count for _, count in summed.groupBy(F.spark_partition_id()).agg(F.count("so_far")).collect()]
+    assert sum(tasks) == lopsided.count() and max(tasks) < 0.1 * sum(tasks)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, sliced, how):
     rows = small_frame(spark, [(i, [None, 1, 2, i][i % 4]) for i in range(200)], "id long, k long")

@@ -73,9 +73,9 @@ def test_strict_encoding_refuses_unseen_values(letters):
     assert model.encode_strictly(rows.where("id != 2"), "id").encoded.count() == 2
 
 
-@pytest.mark.parametrize("name", ["one_hot_apply", "one_hot_unknown_values"])
-def test_a_vocabulary_too_large_to_broadcast_gives_the_same(spark, awkward_dir, sliced, monkeypatch, name):
-    monkeypatch.setattr(encoding, "MAX_BROADCAST_BYTES", 0)
+@pytest.mark.parametrize("name", ["one_hot_fit", "one_hot_apply", "one_hot_unknown_values"])
+def test_a_vocabulary_too_large_to_inline_gives_the_same(spark, awkward_dir, sliced, monkeypatch, name):
+    monkeypatch.setattr(encoding, "MAX_INLINE_CATEGORIES", 3)
     assert_matches_sql(getattr(preparation, name)(spark, awkward_dir), getattr(preparation_sql, name.upper()), awkward_dir)
 
 
