@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL spells it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column called exactly ``name``, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(quoted(name))
 
 
 def array_of(values: Iterable[float | str | None], element_type: str = "double") -> Column:
@@ -58,7 +63,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the columns is null."""
-    return all_of(named(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
 def total_type(data_type: T.DataType) -> T.DataType:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cardtrail.functions.columns import quoted
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of parameters or fitted statistics. Going through Arrow spares starting Python workers for it."""
@@ -19,6 +21,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def only(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The columns with exactly these names, each once."""
+    return rows.selectExpr(*map(quoted, dict.fromkeys(names)))
+
+
 def stacked(values: Mapping[str | int, Column], name: str, value: str) -> Column:
     """A generator that yields one row per entry of ``values``, with the key in ``name`` and the value in ``value``."""
     cells = [cell for key, column in values.items() for cell in (F.lit(key), column)]
@@ -33,7 +40,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Read a scan in no more tasks than keep the cluster busy, which bounds the partial results to be merged."""
     spark = rows.sparkSession
-    return rows.coalesce(max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions))
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardtrail.functions.columns import quoted
+
 
 def decision(score: Column | str, threshold: float) -> Column:
     """1 where the score is at least the threshold, otherwise 0, also for a null or NaN score."""
@@ -14,13 +16,14 @@ def decision(score: Column | str, threshold: float) -> Column:
     return F.when((score >= threshold) & ~F.isnan(score), 1).otherwise(0)
 
 
-def thresholds_reached(value: Column, thresholds: Sequence[float]) -> Column:
-    """How many of the ascending ``thresholds`` are at most ``value``, by bisection; 0 for null and NaN."""
+def thresholds_reached(name: str, thresholds: Sequence[float]) -> Column:
+    """How many of the ascending ``thresholds`` are at most a column's value, by bisection; 0 for null and NaN."""
+    value = quoted(name)
 
-    def among(low: int, high: int) -> Column:
+    def among(low: int, high: int) -> str:
         if low == high:
-            return F.lit(low)
+            return str(low)
         middle = (low + high) // 2
-        return F.when(value >= thresholds[middle], among(middle + 1, high)).otherwise(among(low, middle))
+        return f"if({value} >= double('{float(thresholds[middle])}'), {among(middle + 1, high)}, {among(low, middle)})"
 
-    return F.when(F.isnan(value), 0).otherwise(among(0, len(thresholds)))
+    return F.expr(f"if(isnan({value}), 0, {among(0, len(thresholds))})")

@@ -12,14 +12,14 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardtrail.functions.columns import array_of, named
 from cardtrail.functions.frames import small_frame, stacked
-from cardtrail.ml.stage import Stage, setting
+from cardtrail.ml.stage import Stage, StageWriter, setting
 from cardtrail.skew.census import Census
 from cardtrail.skew.joins import join_on, look_up
 from cardtrail.skew.running import add_position, nulls_last
@@ -30,6 +30,7 @@ MAX_INLINE_CATEGORIES = 200
 _MAX_NAMED_COLUMNS = 5_000
 
 _VOCABULARY = "slot int, column_name string, category string"
+_SLOT_COUNT = "slots"
 
 
 class StrictEncoding(NamedTuple):
@@ -58,7 +59,8 @@ class CategoryEncoder(_EncoderSettings, Estimator):
         order = [F.array_position(array_of(columns, "string"), F.col("column_name")), *nulls_last("category")]
         first = categories.orderBy(*order).take(MAX_INLINE_CATEGORIES + 1)
         if len(first) <= MAX_INLINE_CATEGORIES:
-            vocabulary = small_frame(dataset.sparkSession, [(slot, *row) for slot, row in enumerate(first)], _VOCABULARY)
+            entries = [(slot, *row) for slot, row in enumerate(first)]
+            vocabulary = small_frame(dataset.sparkSession, entries, _VOCABULARY)
             sizes, inline = Counter(row.column_name for row in first), [row.category for row in first]
         else:
             numbered = add_position(materialize(categories), order, "slot")
@@ -93,7 +95,7 @@ class CategoryEncoderModel(_EncoderSettings, Model):
         unknown = materialize(self.unknown_values(rows, row_id))
         return StrictEncoding(unknown, self.transform(rows) if unknown.isEmpty() else None)
 
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> StageWriter:
         """Saves the vocabulary beside the parameters."""
         return _VocabularyWriter(self)
 
@@ -140,12 +142,16 @@ class CategoryEncoderModel(_EncoderSettings, Model):
     def _as_array(self, slots: Sequence[Column]) -> list[Column]:
         blocks = []
         for slot, (start, size) in zip(slots, self._blocks()):
-            one_hot = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), slot - start + 1, 1.0)
-            blocks.append(F.when(slot.isNotNull(), one_hot).otherwise(F.array_repeat(F.lit(0.0), size)))
+            # Every block, the one of all zeros too, is a stretch of the same constant array.
+            zeros = F.array_repeat(F.lit(0.0), size)
+            first = F.coalesce(size + 1 - (slot - start), F.lit(1))
+            blocks.append(F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), first, size))
         return [F.concat(*blocks).alias(self["outputCol"])]
 
     def _as_slots(self, slots: Sequence[Column]) -> list[Column]:
-        return [F.array_compact(F.array(*slots)).alias(self["outputCol"])]
+        # Spark would interpret array_compact, and with it the whole projection.
+        known = F.array_remove(F.array(*(F.coalesce(slot, F.lit(-1)) for slot in slots)), -1)
+        return [known.alias(self["outputCol"], metadata={_SLOT_COUNT: sum(self["sizes"])})]
 
     def _as_columns(self, slots: Sequence[Column]) -> list[Column]:
         if sum(self["sizes"]) > _MAX_NAMED_COLUMNS:
@@ -161,7 +167,15 @@ class CategoryEncoderModel(_EncoderSettings, Model):
         ]
 
 
-class _VocabularyWriter(DefaultParamsWriter):
+def slot_count(rows: DataFrame, name: str) -> int:
+    """The number of indicators that a column in the layout ``slots`` stands for."""
+    metadata = rows.schema[name].metadata
+    if _SLOT_COUNT not in metadata:
+        raise ValueError(f"{name} does not come from a CategoryEncoder with the layout 'slots'")
+    return metadata[_SLOT_COUNT]
+
+
+class _VocabularyWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
         self.instance.vocabulary.write.parquet(f"{path}/vocabulary")
         super().saveImpl(path)
@@ -175,7 +189,8 @@ class _VocabularyReader(DefaultParamsReader):
 
 
 def _categories(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
-    return rows.select(*keep, stacked({name: named(name).cast("string") for name in columns}, "column_name", "category"))
+    texts = {name: named(name).cast("string") for name in columns}
+    return rows.select(*keep, stacked(texts, "column_name", "category"))
 
 
 def _refusal(name: str) -> Column:

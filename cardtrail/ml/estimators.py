@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtrail.functions.columns import finite, named
+from cardtrail.functions.columns import finite, named, quoted
+from cardtrail.ml.encoding import slot_count
 from cardtrail.ml.polynomial import terms
 from cardtrail.schema import Roles
 
@@ -24,30 +25,48 @@ def fit_and_score(
     test: DataFrame,
     features: Sequence[str],
     degree: int = 1,
-    extra: str | None = None,
+    indicators: str | None = None,
     weight: str | None = None,
     probability: bool = True,
     roles: Roles = Roles(),
 ) -> DataFrame:
-    """Fit on the terms of ``features`` and the array ``extra`` in ``train``, and add ``score`` to ``test``.
+    """Fit on the terms of ``features`` and any ``indicators`` in the layout ``slots``, and add ``score`` to ``test``.
 
-    The score is the prediction or, where ``probability`` is asked for and the model has one, that of fraud.
+    ``weight`` names a column of whole numbers that says how often each row of ``train`` counts. The score is the
+    prediction or, where ``probability`` is asked for and the model has one, that of fraud.
     """
-    values = F.array(*terms([F.coalesce(finite(name), F.lit(0.0)) for name in features], degree)[1:])
-    vector = array_to_vector(F.concat(values, extra) if extra else values).alias("_features")
-    columns = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
+    values = terms([F.coalesce(finite(name), F.lit(0.0)) for name in features], degree)[1:]
+    if indicators:
+        slots = range(slot_count(train, indicators))
+        values += [F.expr(f"double(array_contains({quoted(indicators)}, {slot}))") for slot in slots]
+    vector = array_to_vector(F.array(*values)).alias("_features")
+    model = _fit(estimator, train, vector, weight, roles)
+
+    score = F.col("_prediction")
+    if probability and model.hasParam("probabilityCol"):
+        # A model that has seen no fraud knows only one class.
+        score = F.coalesce(F.get(vector_to_array(F.col(model.getProbabilityCol())), 1), F.lit(0.0))
+    return model.transform(test.select("*", vector)).select(*map(named, test.columns), score.alias("score"))
+
+
+def _fit(estimator: Estimator, train: DataFrame, vector: Column, weight: str | None, roles: Roles) -> Model:
+    columns = {"featuresCol": "_features", "labelCol": "_label"}
     if weight:
-        columns["weightCol"] = weight
         train = train.where(F.col(weight) > 0)
 
     # Ensembles draw their samples by partition and position, so both are made to depend on the rows alone.
     partitions = max(math.ceil(train.count() / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
     arranged = train.repartition(partitions, roles.row_id).sortWithinPartitions(roles.row_id)
-    examples = arranged.select(vector, F.col(roles.label).cast("double").alias("_label"), *filter(None, [weight]))
-    model = estimator.fit(examples, {estimator.getParam(name): column for name, column in columns.items()})
+    if weight and estimator.hasParam("weightCol"):
+        columns["weightCol"] = weight
+    elif weight:
+        arranged = arranged.withColumn("_copy", F.explode(F.sequence(F.lit(1), weight)))
 
-    score = F.col("_prediction")
-    if probability and model.hasParam("probabilityCol"):
-        # A model that has seen no fraud knows only one class.
-        score = F.coalesce(F.get(vector_to_array(F.col(model.getProbabilityCol())), 1), F.lit(0.0))
-    return model.transform(test.select("*", vector)).select(*map(named, test.columns), score.alias("score"))
+    # Estimators read their input several times before they keep a copy of their own.
+    labelled = arranged.withColumns({"_features": vector, "_label": F.col(roles.label).cast("double")})
+    examples = labelled.select(*columns.values()).persist()
+    columns["predictionCol"] = "_prediction"
+    try:
+        return estimator.fit(examples, {estimator.getParam(name): column for name, column in columns.items()})
+    finally:
+        examples.unpersist()

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtrail.functions.columns import finite
@@ -58,13 +58,16 @@ def fit_scales(
     return [{name: fitted.get((fold, name), ColumnScale()) for name in columns} for fold in range(folds or 1)]
 
 
-def scale_by_fold(samples: DataFrame, scales: Sequence[Scales]) -> DataFrame:
-    """Fill and scale each row by the statistics of its own fold."""
-
-    def of_fold(name: str, statistic: str) -> Column:
-        return F.get(F.array(*(F.lit(getattr(fold[name], statistic)).cast("double") for fold in scales)), FOLD)
-
-    return samples.withColumns({n: _scaled(n, of_fold(n, "median"), of_fold(n, "scale")) for n in scales[0]})
+def fill_and_scale(rows: DataFrame, scales: Scales, with_scaling: bool = True) -> DataFrame:
+    """Replace each column by its filled values, centred and scaled unless that is off. A dropped one becomes null."""
+    columns = {}
+    for name, fitted in scales.items():
+        if fitted.dropped:
+            columns[name] = F.lit(None).cast("double")
+        else:
+            filled = F.coalesce(finite(name), F.lit(fitted.median))
+            columns[name] = (filled - fitted.median) / fitted.scale if with_scaling else filled
+    return rows.withColumns(columns)
 
 
 def scales_report(spark: SparkSession, scales: Sequence[Scales]) -> DataFrame:
@@ -109,16 +112,7 @@ class MedianScalerModel(_ScalerSettings, Model):
         return [name for name, scale in self.scales().items() if scale.dropped]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        columns = {}
-        for name, fitted in self.scales().items():
-            median, scale = F.lit(fitted.median).cast("double"), F.lit(fitted.scale).cast("double")
-            filled = F.when(median.isNotNull(), F.coalesce(finite(name), median))
-            columns[name] = _scaled(name, median, scale) if self["withScaling"] else filled
-        return dataset.withColumns(columns)
-
-
-def _scaled(name: str, median: Column, scale: Column) -> Column:
-    return (F.coalesce(finite(name), median) - median) / scale
+        return fill_and_scale(dataset, self.scales(), self["withScaling"])
 
 
 def _rank_before_filling(rank: int, present: int, missing: int) -> int | None:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from typing import Any
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWriter, MLWritable
+
+from cardtrail.storage.files import SharedFolder
 
 
 def setting(name: str, meaning: str) -> Param:
@@ -13,7 +16,7 @@ def setting(name: str, meaning: str) -> Param:
     return Param(Params._dummy(), name, meaning)
 
 
-class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+class Stage(Params, DefaultParamsReadable, MLWritable):
     """A stage that takes its parameters as keywords and is saved and loaded with them."""
 
     defaults: dict[str, Any] = {}
@@ -29,3 +32,22 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     def settings(self) -> dict[str, Any]:
         """The values of all parameters, by name."""
         return {param.name: value for param, value in self.extractParamMap().items()}
+
+    def write(self) -> StageWriter:
+        """Saves the parameters."""
+        return StageWriter(self)
+
+
+class StageWriter(DefaultParamsWriter):
+    """Writes Spark's one-line metadata file directly, where Spark would start a job and Python workers for it."""
+
+    def saveImpl(self, path: str) -> None:
+        stage = self.instance
+        metadata = {
+            "class": f"{type(stage).__module__}.{type(stage).__name__}",
+            "sparkVersion": self.sparkSession.version,
+            "uid": stage.uid,
+            "paramMap": stage.settings(),
+            "defaultParamMap": {},
+        }
+        SharedFolder(self.sparkSession, path).write_text("metadata/part-00000", json.dumps(metadata))

@@ -1,4 +1,12 @@
-"""Train and test folds that keep all rows of a customer, or of another entity, on one side."""
+"""Train and test folds that keep all rows of a customer, or of another entity, on one side.
+
+A row can be in many folds, but a table of *samples* holds it once, with two more columns:
+
+* ``tested_in``: the fold that tests the row, or null;
+* ``copies``: per fold, how often the row counts in training, or null if it is not a training row of that fold.
+
+Oversampling and the model search take such a table, so they also work on folds that were made in another way.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +19,7 @@ from cardtrail.skew.joins import look_up
 from cardtrail.skew.running import add_position, nulls_last
 from cardtrail.storage.scratch import materialize
 
+TESTED_IN, COPIES = "tested_in", "copies"
 FOLD, ROLE = "fold", "role"
 TRAIN, TEST = "train", "test"
 
@@ -22,12 +31,36 @@ def in_role(role: str) -> Column:
     return F.col(ROLE) == role
 
 
+def copies_in(fold: int) -> Column:
+    """How often a sample counts in the training of a fold."""
+    return F.get(COPIES, fold)
+
+
+def in_use() -> Column:
+    """False for a sample that no fold tests or trains on, as happens to most after oversampling."""
+    return F.col(TESTED_IN).isNotNull() | F.coalesce(F.array_max(COPIES) > 0, F.lit(False))
+
+
+def per_fold(samples: DataFrame) -> DataFrame:
+    """Each sample once for every fold that it is in, with ``fold``, ``role`` and its ``copies`` there: 1 if tested."""
+    role = F.when(F.col(FOLD) == F.col(TESTED_IN), TEST).when(F.col("_copies").isNotNull(), TRAIN)
+    return (
+        samples.select("*", F.posexplode(COPIES).alias(FOLD, "_copies"))
+        .withColumns({ROLE: role, COPIES: F.coalesce("_copies", F.lit(1))})
+        .where(F.col(ROLE).isNotNull())
+        .drop("_copies", TESTED_IN)
+    )
+
+
 class ExpandingFolds:
     """Folds over the U non-null entities, ranked by their first transaction and then by id.
 
     With s = U // (count + 1), the last ``count * s`` entities form ``count`` consecutive test sets. Each fold trains on
     every entity ranked before its test set. With a ``seed`` the ranking is random instead. Entities are kept apart,
-    but their transactions may overlap in time. The methods take the same rows again, or some of them, with any columns.
+    but their transactions may overlap in time.
+
+    The methods take the same rows again, or some of them, with any columns. With ``reuse`` they store their join, so
+    that the result is cheap to read many times.
     """
 
     def __init__(self, rows: DataFrame, entity: str, count: int = 3, seed: int | None = None, roles: Roles = Roles()):
@@ -35,25 +68,27 @@ class ExpandingFolds:
             raise ValueError("there must be at least one fold")
         self.entity = entity
         self.count = count
-        self._rows = rows
-        self._roles = roles
-        known = rows.where(F.col(entity).isNotNull())
-        entities = materialize(known.groupBy(entity).agg(F.min(roles.time).alias("first_seen")))
-        census = Census(entities)
+        self._row_id = roles.row_id
+
+        entities = materialize(rows.groupBy(entity).agg(F.min(roles.time).alias("first_seen"), F.count("*").alias("n")))
+        self.entity_count, row_count, largest = entities.agg(F.count(entity), F.sum("n"), F.max("n")).first()
+        self._census = Census(rows, row_count or 0).note_largest([entity], largest or 0)
+
+        known = entities.where(F.col(entity).isNotNull()).drop("n")
         order = nulls_last("first_seen") if seed is None else [F.xxhash64(F.lit(seed), entity)]
-        self.entity_count = census.count
-        self.ranked = add_position(entities, [*order, entity], "entity_rank", census=census)
+        self.ranked = add_position(known, [*order, entity], "entity_rank", census=Census(known, self.entity_count))
 
     def assignments(self) -> DataFrame:
         """One row per fold and entity in it, with its ``role``, ``entity_rank`` and ``first_seen``."""
-        return self._per_fold(self.ranked.withColumn(_BLOCK, self._block()))
+        return per_fold(self._as_samples(self.ranked.withColumn(_BLOCK, self._block()))).drop(COPIES)
 
-    def assign(self, rows: DataFrame, reuse: bool = False) -> DataFrame:
-        """Each row once for every fold that its entity is in, with ``fold`` and ``role``.
+    def samples(self, rows: DataFrame, reuse: bool = False) -> DataFrame:
+        """The rows that have an entity, each once, with ``tested_in`` and ``copies``."""
+        return self._as_samples(self._with_block(rows, "inner", reuse))
 
-        With ``reuse`` the join is stored, once for all folds, so that the result is cheap to read many times.
-        """
-        return self._per_fold(self._with_block(rows, "inner", reuse))
+    def assign(self, rows: DataFrame, reuse: bool = False) -> DataFrame:
+        """Each row once for every fold that its entity is in, with ``fold`` and ``role``."""
+        return per_fold(self.samples(rows, reuse)).drop(COPIES)
 
     def hold_out(self, rows: DataFrame, reuse: bool = False) -> DataFrame:
         """All rows with their ``role`` in the last fold, which is null for a row without an entity."""
@@ -61,21 +96,19 @@ class ExpandingFolds:
         return self._with_block(rows, "left", reuse).withColumn(ROLE, role).drop(_BLOCK)
 
     def _block(self) -> Column:
-        """0 for the entities that are never tested, otherwise one more than the fold that tests them."""
+        """The first fold that trains on an entity, which is one more than the fold that tests it."""
         size = self.entity_count // (self.count + 1)
         beyond = F.col("entity_rank") - (self.entity_count - self.count * size)
         return F.when(beyond < 0, 0).otherwise(F.call_function("div", beyond, F.lit(max(size, 1))) + 1).cast("int")
 
     def _with_block(self, rows: DataFrame, how: str, reuse: bool) -> DataFrame:
         blocks = self.ranked.select(self.entity, self._block().alias(_BLOCK))
-        census = Census(self._rows)
-        joined = look_up(rows, blocks, [self.entity], self._roles.row_id, how, census)
-        return materialize(joined, census.count) if reuse else joined
+        joined = look_up(rows, blocks, [self.entity], self._row_id, how, self._census)
+        return materialize(joined, self._census.count) if reuse else joined
 
-    def _per_fold(self, rows: DataFrame) -> DataFrame:
+    def _as_samples(self, rows: DataFrame) -> DataFrame:
         if self.entity_count <= self.count:
             raise ValueError(f"{self.count} folds need more than {self.entity_count} values of {self.entity}")
-        tested_in = F.col(_BLOCK) - 1
-        folds = F.explode(F.sequence(F.greatest(tested_in, F.lit(0)), F.lit(self.count - 1)))
-        role = F.when(F.col(FOLD) == tested_in, TEST).otherwise(TRAIN)
-        return rows.withColumn(FOLD, folds).withColumn(ROLE, role).drop(_BLOCK)
+        block = F.col(_BLOCK)
+        copies = F.array(*(F.when(block <= fold, F.lit(1).cast("long")) for fold in range(self.count)))
+        return rows.withColumns({TESTED_IN: F.when(block > 0, block - 1), COPIES: copies}).drop(_BLOCK)

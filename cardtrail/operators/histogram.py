@@ -67,7 +67,9 @@ def _sum_by_bin(rows: DataFrame, columns: Sequence[str], bins: int, measures: Ma
         ],
         "feature string, bin int, lower_edge double, upper_edge double",
     )
-    numbers = {name: _bin(named(name), rows.schema[name].dataType, *ranges.get(name, (0.0, 1.0)), bins) for name in columns}
+    numbers = {
+        name: _bin(named(name), rows.schema[name].dataType, *ranges.get(name, (0.0, 1.0)), bins) for name in columns
+    }
     cells = rows.select(stacked(numbers, "feature", "bin"), *(value.alias(name) for name, value in measures.items()))
     sums = [total(name, cells.schema[name].dataType).alias(name) for name in measures]
     filled = cells.where(F.col("bin").isNotNull()).groupBy("feature", "bin").agg(*sums)

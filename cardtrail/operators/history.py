@@ -14,12 +14,12 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from cardtrail.functions.columns import named
+from cardtrail.functions.frames import only
 from cardtrail.operators.calendar import add_calendar
 from cardtrail.operators.ordering import separate_simultaneous
 from cardtrail.schema import Roles
 from cardtrail.skew.census import Census
-from cardtrail.skew.timeline import Timeline, Trailing, Width
+from cardtrail.skew.timeline import Timeline, Trailing, Width, timelines_of
 
 # The name of the entity that is made of all other entities together.
 COMBINED = "d2"
@@ -119,15 +119,14 @@ def add_history(rows: DataFrame, spec: HistorySpec, roles: Roles = Roles(), cens
     columns = [*rows.columns, *spec.columns()]
     if clashes := [name for name, uses in Counter(map(str.lower, columns)).items() if uses > 1]:
         raise ValueError(f"the naming gives several columns the same name: {', '.join(clashes)}")
-    census = census or Census(rows)
-    timelines = {entity: Timeline(rows, keys, spec.widths, roles, census) for entity, keys in spec.keys.items()}
+    timelines = timelines_of(rows, spec.keys, spec.widths, roles, census)
     # The combined entity needs no shuffle of its own right after an entity whose keys are not sliced.
     order = sorted(spec.entities, key=lambda entity: timelines[entity].is_sliced)
     if spec.combined:
         order.insert(1, COMBINED)
     for entity in order:
         rows = timelines[entity].add_trailing(rows, spec.first_layer(entity), spec.second_layer(entity))
-    return rows.select(*map(named, columns))
+    return only(rows, columns)
 
 
 def add_cross_history(
@@ -144,8 +143,7 @@ def add_cross_history(
     ``ENTITY_OUTCOME`` is the entity's own sum over the window ``inner``. Every other entity then adds the sum and count
     of that column over each window in ``outer``.
     """
-    census = Census(rows)
-    timelines = {entity: Timeline(rows, keys, [inner, *outer], roles, census) for entity, keys in entities.items()}
+    timelines = timelines_of(rows, entities, [inner, *outer], roles)
 
     def across(entity: str, others: Sequence[str]) -> list[Trailing]:
         sums = [f"{other}_{value}" for other in others for value in outcomes]

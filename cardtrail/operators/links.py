@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardtrail.schema import Roles
-from cardtrail.skew.census import Census
-from cardtrail.skew.timeline import Timeline, Trailing
+from cardtrail.skew.timeline import Trailing, timelines_of
 
 
 def add_link_distance(
@@ -21,8 +20,7 @@ def add_link_distance(
     are never listed, as a busy merchant has quadratically many. Each hop instead asks every row whether its trailing
     window holds a fraud or a row that was reached before.
     """
-    census = Census(rows)
-    timelines = {f"_leads{i}": Timeline(rows, keys, [within], roles, census) for i, keys in enumerate(entities)}
+    timelines = timelines_of(rows, {f"_leads{i}": keys for i, keys in enumerate(entities)}, [within], roles)
     names = list(timelines)
     is_lead = F.col(roles.label).cast("boolean").eqNullSafe(True) | F.col("hops").isNotNull()
     rows = rows.withColumn("hops", F.lit(None).cast("int"))

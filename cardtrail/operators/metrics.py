@@ -12,7 +12,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtrail.functions.columns import finite, share, total
+from cardtrail.functions.columns import array_of, finite, share, total
 from cardtrail.functions.frames import small_frame, stacked, union_all
 from cardtrail.functions.thresholds import thresholds_reached
 from cardtrail.operators.folds import FOLD
@@ -57,12 +57,12 @@ def evaluate_scores(
     """
     thresholds = sorted(set(map(float, thresholds)))
     folded = rows if folds else rows.withColumn(FOLD, F.lit(0))
-    reached = thresholds_reached(F.col("score"), thresholds).alias("reached")
+    reached = thresholds_reached("score", thresholds).alias("reached")
     bands = _labelled_scores(folded, scorers, roles, FOLD).groupBy(FOLD, "scorer", "fraud", reached).count()
     everything = small_frame(rows.sparkSession, product(range(folds or 1), scorers), f"{FOLD} int, scorer string")
     counts = (
         union_all([bands, everything])
-        .select("*", F.posexplode(F.lit(thresholds)).alias("place", "threshold"))
+        .select("*", F.posexplode(array_of(thresholds)).alias("place", "threshold"))
         .groupBy(FOLD, "scorer", "threshold")
         .agg(*confusion(F.col("place") < F.col("reached"), F.col("fraud"), F.col("count")))
     )
@@ -80,7 +80,8 @@ def threshold_curve(rows: DataFrame, scorers: Mapping[str, str], roles: Roles =
     threshold = F.col("threshold")
     is_step = finite(threshold).isNotNull()
     running = {"step": is_step.cast("int"), "flagged": F.col("rows"), "tp": F.col("frauds")}
-    curve = running_totals(levels, [threshold.isNull(), -threshold], running, ["scorer"], {"all_frauds": F.col("frauds")})
+    overall = {"all_frauds": F.col("frauds")}
+    curve = running_totals(levels, [threshold.isNull(), -threshold], running, ["scorer"], overall)
     tp, flagged = F.col("tp"), F.col("flagged")
     return curve.where(is_step).select(
         "scorer",
@@ -117,5 +118,5 @@ def best_settings(means: DataFrame, by: Sequence[str], prefer: Sequence[str]) ->
 
 def _labelled_scores(rows: DataFrame, scorers: Mapping[str, str], roles: Roles, *keep: str) -> DataFrame:
     scores = {name: F.col(column).cast("double") for name, column in scorers.items()}
-    fraud = F.col(roles.label).cast("boolean")
-    return rows.where(F.col(roles.label).isNotNull()).select(*keep, fraud.alias("fraud"), stacked(scores, "scorer", "score"))
+    fraud = F.col(roles.label).cast("boolean").alias("fraud")
+    return rows.where(F.col(roles.label).isNotNull()).select(*keep, fraud, stacked(scores, "scorer", "score"))

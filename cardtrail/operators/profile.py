@@ -5,23 +5,34 @@ Columns are chosen by type. Text compares exactly, and NaN and infinities count
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardtrail.functions.columns import categorical_columns, finite, named, numeric_columns, total
-from cardtrail.functions.frames import in_few_tasks, small_frame, stacked, union_all
-from cardtrail.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles
+from cardtrail.functions.columns import (
+    array_of,
+    categorical_columns,
+    finite,
+    is_floating,
+    named,
+    numeric_columns,
+    total,
+)
+from cardtrail.functions.frames import small_frame, stacked, union_all
+from cardtrail.operators.quantiles import QUARTILES, OrderStatistics
 from cardtrail.schema import Roles
+from cardtrail.storage.scratch import materialize
+
+QUARTILE_NAMES = ("q25", "q50", "q75")
 
-_QUARTILE_NAMES = ("q25", "q50", "q75")
 _COUNTS = ("row_count", "value_count", "distinct_count", "missing_count")
-_TEXT_PROFILE = (*_COUNTS, "top_value", "top_count")
-_NUMBER_PROFILE = (*_COUNTS, "mean", "std", "min_value", *_QUARTILE_NAMES, "max_value")
+TEXT_PROFILE = (*_COUNTS, "top_value", "top_count")
+NUMBER_PROFILE = (*_COUNTS, "mean", "std", "min_value", *QUARTILE_NAMES, "max_value")
 
-# Sketch sizes. Frequencies are off by at most 0.05% of the values, and distinct counts by about 0.6%.
-_TRACKED_VALUES = 10_000
-_DISTINCT_LOG_REGISTERS = 15
+# A double tells apart any two numbers of up to this many digits.
+_DOUBLE_DIGITS = 15
 
 
 def preview(rows: DataFrame, size: int = 10, seed: int = 0, roles: Roles = Roles()) -> DataFrame:
@@ -40,7 +51,7 @@ def describe(rows: DataFrame) -> DataFrame:
     """Both exact profiles in one report, with each column's ``kind``."""
     profiles = {"categorical": profile_categorical(rows), "numeric": profile_numeric(rows)}
     report = union_all(profile.withColumn("kind", F.lit(kind)) for kind, profile in profiles.items())
-    return report.select("column_name", "kind", *dict.fromkeys(_TEXT_PROFILE + _NUMBER_PROFILE))
+    return report.select("column_name", "kind", *dict.fromkeys(TEXT_PROFILE + NUMBER_PROFILE))
 
 
 def profile_categorical(rows: DataFrame) -> DataFrame:
@@ -51,7 +62,7 @@ def profile_categorical(rows: DataFrame) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
     profile = (
-        _text_values(rows)
+        rows.select(stacked(dict(enumerate(text_values(rows))), "column", "value"))
         .groupBy("column", "value")
         .count()
         .groupBy("column")
@@ -64,102 +75,97 @@ def profile_categorical(rows: DataFrame) -> DataFrame:
             (-commonest["rarity"]).alias("top_count"),
         )
     )
-    return _for_every_column(profile, categorical_columns(rows))
+    return gather_report(profile, categorical_columns(rows), TEXT_PROFILE)
 
 
 def profile_numeric(rows: DataFrame) -> DataFrame:
-    """Counts, mean, sample standard deviation, extremes and exact quartiles of each number column."""
+    """Counts, mean, sample standard deviation, extremes and exact quartiles of each number column.
+
+    The table is read once, to count its distinct values. All statistics then come from those counts.
+    """
     columns = numeric_columns(rows)
-    quartiles = exact_quantiles(rows, columns) if columns else {}
-    known = small_frame(
-        rows.sparkSession,
-        [(columns.index(name), *values) for name, values in quartiles.items()],
-        "column int, q25 double, q50 double, q75 double",
+    counts = materialize(_number_cells(rows, columns).groupBy("column", "value", "digits").count())
+    order = OrderStatistics(counts, ["value"], by="column", weight="count")
+    quartiles = {column: values for (column, _), values in order.quantiles(QUARTILES).items()}
+    known = [(column, *values) for column, values in quartiles.items()]
+
+    # The mean is within one standard deviation of the median, so sums of deviations from that lose no digits.
+    median = F.get(array_of(quartiles[i][1] if i in quartiles else None for i in range(len(columns))), "column")
+    value, count = F.col("value"), F.col("count")
+    present = total(F.when(value.isNotNull(), count))
+    drift = F.try_divide(F.sum(count * (value - median)), present)
+    squares = F.sum(count * (value - median) * (value - median)) - present * drift * drift
+    moments = counts.groupBy("column").agg(
+        total(count).alias("row_count"),
+        present.alias("value_count"),
+        F.count(value).alias("distinct_count"),
+        (total(count) - present).alias("missing_count"),
+        (median + drift).alias("mean"),
+        F.sqrt(F.try_divide(squares, present - 1)).alias("std"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
     )
-    exact = _number_values(rows)
-    moments = exact.groupBy("column").agg(*_moments(), F.stddev_samp("value").alias("std"))
-    distinct = exact.where(F.col("value").isNotNull()).drop("value").distinct()
-    distinct = distinct.groupBy("column").agg(F.count("*").alias("distinct_count"))
-    return _for_every_column(union_all([moments, distinct, known]), columns).select("column_name", *_NUMBER_PROFILE)
-
-
-def sketch_categorical(rows: DataFrame) -> DataFrame:
-    """``profile_categorical`` from fixed-size sketches: one scan, and no value is shuffled."""
-    value = F.col("value")
-    top = F.get(F.expr(f"approx_top_k(value, 1, {_TRACKED_VALUES}) FILTER (WHERE value IS NOT NULL)"), 0)
-    # The sketch names no value if none stands out, and then each is within the error of being the commonest.
-    profile = (
-        _text_values(in_few_tasks(rows))
-        .groupBy("column")
+    schema = "column int, q25 double, q50 double, q75 double"
+    return gather_report(union_all([moments, small_frame(rows.sparkSession, known, schema)]), columns, NUMBER_PROFILE)
+
+
+def pool_profiles(parts: DataFrame, key: Sequence[str], *further: Column) -> DataFrame:
+    """Combine the counts, means, deviations and extremes of separate values per ``key``, beside ``further`` aggregates.
+
+    Going by deviations from the common mean keeps large values from cancelling out.
+    """
+    count, mean = F.col("value_count"), F.col("mean")
+    together = Window.partitionBy(*key)
+    pooled_mean = F.try_divide(F.sum(count * mean).over(together), F.sum(count).over(together))
+    squares = F.coalesce((count - 1) * F.col("std") ** 2, F.lit(0.0)) + count * (mean - F.col("pooled_mean")) ** 2
+    return (
+        parts.withColumn("pooled_mean", pooled_mean)
+        .groupBy(*key)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count(value).alias("value_count"),
-            _estimated_distinct(value, value).alias("distinct_count"),
-            F.count_if(value.isNull() | (value == "")).alias("missing_count"),
-            F.coalesce(top["item"], F.min(value)).alias("top_value"),
-            F.coalesce(top["count"], F.when(F.count(value) > 0, 1)).alias("top_count"),
+            F.sum(count).alias("value_count"),
+            F.sum("missing_count").alias("missing_count"),
+            F.max("pooled_mean").alias("mean"),
+            F.sqrt(F.try_divide(F.sum(squares), F.sum(count) - 1)).alias("std"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            *further,
         )
     )
-    return _for_every_column(profile, categorical_columns(rows))
-
-
-def sketch_numeric(rows: DataFrame) -> DataFrame:
-    """``profile_numeric`` with estimated quartiles and distinct counts: one scan, and no value is shuffled."""
-    values = _number_values(in_few_tasks(rows))
-    quartiles = estimated_quantiles("value", QUARTILES)
-    profile = values.groupBy("column").agg(
-        *_moments(),
-        F.stddev_samp("value").alias("std"),
-        _estimated_distinct(F.col("value"), *values.drop("column", "value").columns).alias("distinct_count"),
-        *(quartiles[i].alias(name) for i, name in enumerate(_QUARTILE_NAMES)),
-    )
-    return _for_every_column(profile, numeric_columns(rows)).select("column_name", *_NUMBER_PROFILE)
 
 
-def _moments() -> list[Column]:
-    return [
-        F.count("*").alias("row_count"),
-        F.count("value").alias("value_count"),
-        F.count_if(F.col("value").isNull()).alias("missing_count"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
+def text_values(rows: DataFrame) -> list[Column]:
+    """The text and flag columns as text. A table without any gets a stand-in, which reports leave out."""
+    return [named(name).cast("string") for name in categorical_columns(rows)] or [F.lit(None).cast("string")]
+
+
+def with_column_names(parts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a row with the ``column_name`` of each numbered ``column``, so that even an empty table lists them all."""
+    return union_all([parts, small_frame(parts.sparkSession, enumerate(columns), "column int, column_name string")])
 
 
-def _estimated_distinct(value: Column, *identity: Column | str) -> Column:
-    hashed = F.when(value.isNotNull(), F.xxhash64(*identity))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _DISTINCT_LOG_REGISTERS))
+def as_report(profile: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The ``measures`` of each named column, with 0 for the counts of one without rows."""
+    return profile.where(F.col("column_name").isNotNull()).select("column_name", *measures).fillna(0, list(_COUNTS))
 
 
-def _text_values(rows: DataFrame) -> DataFrame:
-    """One row per cell of the text and flag columns: the column's number and the ``value`` as text."""
-    cells = {i: named(name).cast("string") for i, name in enumerate(categorical_columns(rows))}
-    if not cells:
-        return small_frame(rows.sparkSession, [], "column int, value string")
-    return rows.select(stacked(cells, "column", "value"))
+def gather_report(parts: DataFrame, columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """One row per column, from rows that each hold some of its measures."""
+    by_column = with_column_names(parts, columns).groupBy("column")
+    return as_report(by_column.agg(*(F.max(name).alias(name) for name in ["column_name", *measures])), measures)
 
 
-def _number_values(rows: DataFrame) -> DataFrame:
-    """One row per cell of the number columns: the column's number and the finite ``value`` as a double.
+def _number_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per cell: the column's number and the finite ``value`` as a double.
 
-    Large ids and amounts that differ can be equal as doubles, so each cell also keeps its own type in a further column.
+    Long ids and amounts that differ can be equal as doubles, so those also keep their ``digits``.
     """
-    fields = [rows.schema[name] for name in numeric_columns(rows)]
-    if not fields:
-        return small_frame(rows.sparkSession, [], "column int, value double, exact0 double")
-    types = list(dict.fromkeys(field.dataType for field in fields))
+    if not columns:
+        return small_frame(rows.sparkSession, [], "column int, value double, digits string")
     cells = []
-    for i, field in enumerate(fields):
-        exact = (named(field.name) if kind == field.dataType else F.lit(None).cast(kind) for kind in types)
-        cells += [F.lit(i), finite(field.name), *exact]
-    names = ["column", "value", *(f"exact{i}" for i in range(len(types)))]
-    return rows.select(F.stack(F.lit(len(fields)), *cells).alias(*names))
-
-
-def _for_every_column(parts: DataFrame, columns: list[str]) -> DataFrame:
-    """Gather the statistics of each numbered column in one named row, also if the table has no rows."""
-    names = small_frame(parts.sparkSession, enumerate(columns), "column int, column_name string")
-    measures = ["column_name", *parts.drop("column").columns]
-    gathered = union_all([parts, names]).groupBy("column").agg(*(F.max(name).alias(name) for name in measures))
-    return gathered.drop("column").fillna(0, list(_COUNTS))
+    for i, name in enumerate(columns):
+        data_type, digits = rows.schema[name].dataType, F.lit("")
+        if not is_floating(data_type):
+            limit = 10.0 ** (_DOUBLE_DIGITS - getattr(data_type, "scale", 0))
+            digits = F.when(F.abs(finite(name)) >= limit, named(name).cast("string")).otherwise(digits)
+        cells += [F.lit(i), finite(name), digits]
+    return rows.select(F.stack(F.lit(len(columns)), *cells).alias("column", "value", "digits"))

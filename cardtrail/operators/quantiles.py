@@ -27,7 +27,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 Series = tuple[int, str]
 
 # The ranks of a KLL sketch this large are off by less than 0.02% of the values, with 99% confidence.
-_SKETCH_SIZE = 16_384
+SKETCH_SIZE = 16_384
 _SKETCH_STEPS = 4_000
 
 _CELLS_PER_DOUBLING = 32
@@ -52,7 +52,7 @@ class _Cell(NamedTuple):
 class OrderStatistics:
     """The sorted finite values of each column, separately for each value of the integer column ``by``.
 
-    Without ``by`` everything is group 0. ``weight`` names a column of whole numbers that says how often each row counts.
+    Without ``by`` everything is group 0. ``weight`` names a column of whole numbers: how often each row counts.
     ``present`` and ``missing`` hold the number of finite and of other values in each series that has rows.
     """
 
@@ -90,6 +90,12 @@ class OrderStatistics:
             ]
         return found
 
+    def quantiles(self, shares: Sequence[float]) -> dict[Series, list[float]]:
+        """The interpolated quantiles of each series that has values."""
+        sizes = {series: count for series, count in self.present.items() if count}
+        values = self.at({s: [r for share in shares for r in ranks_around(share, n)] for s, n in sizes.items()})
+        return {s: [interpolate(values[s].__getitem__, share, n) for share in shares] for s, n in sizes.items()}
+
     def _subdivide(self, cells: Sequence[tuple[Series, _Cell]]) -> dict[tuple[Series, _Cell], pd.DataFrame]:
         if not cells:
             return {}
@@ -113,8 +119,11 @@ class SketchedOrder:
         values = _series_values(in_few_tasks(rows), columns, by, weight)
         if weight:
             values = values.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight")))
-        steps = estimated_quantiles("value", [step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1)])
-        sketches = values.groupBy("group", "column").agg(F.count("*"), F.count("value"), steps.alias("steps"))
+        shares = array_of(step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1))
+        estimates = F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double("value", SKETCH_SIZE), shares)
+        sketches = values.groupBy("group", "column").agg(
+            F.count("*"), F.count("value"), F.when(F.count("value") > 0, estimates).alias("steps")
+        )
         self.present: dict[Series, int] = {}
         self.missing: dict[Series, int] = {}
         self._steps: dict[Series, list[float]] = {}
@@ -148,16 +157,7 @@ def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[float] = QUARTILES
 ) -> dict[str, list[float]]:
     """The interpolated quantiles of the finite values of each column that has any."""
-    order = OrderStatistics(rows, columns)
-    sizes = {series: count for series, count in order.present.items() if count}
-    values = order.at({s: [r for share in shares for r in ranks_around(share, n)] for s, n in sizes.items()})
-    return {s[1]: [interpolate(values[s].__getitem__, share, n) for share in shares] for s, n in sizes.items()}
-
-
-def estimated_quantiles(value: str, shares: Sequence[float]) -> Column:
-    """An aggregate that gives an array of estimated quantiles of a column of doubles, or null if it has no values."""
-    sketch = F.kll_sketch_agg_double(value, _SKETCH_SIZE)
-    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_double(sketch, array_of(shares)))
+    return {name: values for (_, name), values in OrderStatistics(rows, columns).quantiles(shares).items()}
 
 
 def _series_values(rows: DataFrame, columns: Sequence[str], by: str | None, weight: str | None) -> DataFrame:

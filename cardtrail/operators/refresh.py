@@ -50,13 +50,15 @@ def mark_surroundings(
         .agg(F.bool_or(F.col("_step") >= 0).alias(mark))
     )
     census = census or Census(rows)
-    census = census.anew(census.rows.withColumn(_PERIOD, period(census.rows)))
-    return look_up(rows.withColumn(_PERIOD, period(rows)), periods, [*keys, _PERIOD], roles.row_id, how, census).drop(_PERIOD)
+    census = Census(census.rows.withColumn(_PERIOD, period(census.rows)), census.count)
+    marked = look_up(rows.withColumn(_PERIOD, period(rows)), periods, [*keys, _PERIOD], roles.row_id, how, census)
+    return marked.drop(_PERIOD)
 
 
 def add_entity_windows(rows: DataFrame, windows: EntityWindows, roles: Roles = Roles()) -> DataFrame:
     """Build the features from scratch."""
     census = Census(rows)
+    census.find_busy(windows)
     for keys, stats in windows.items():
         timeline = Timeline(census.rows, keys, [stat.width for stat in stats], roles, census)
         rows = timeline.add_trailing(rows, stats)
@@ -94,7 +96,7 @@ def refresh_features(table: StoredTable, feed: DataFrame, windows: EntityWindows
 
     # A recomputed value is right only if the row's whole window was fetched, or if it has no window.
     current = {
-        name: F.when(F.col(marks[keys]) | ~all_present([*keys, roles.time]), named(name)).otherwise(F.col(REPLACED)[name])
+        name: F.when(F.col(marks[keys]) | ~all_present([*keys, roles.time]), named(name)).otherwise(_before(name))
         for keys, names in outputs.items()
         for name in names
     }
@@ -113,5 +115,9 @@ def output_columns(stats: Sequence[Trailing]) -> list[str]:
     return [name for stat in stats for name in stat.columns()]
 
 
+def _before(name: str) -> Column:
+    return F.col(REPLACED)[name]
+
+
 def _unchanged(columns: Sequence[str]) -> Column:
-    return all_of(named(name).eqNullSafe(F.col(REPLACED)[name]) for name in columns)
+    return all_of(named(name).eqNullSafe(_before(name)) for name in columns)

@@ -56,7 +56,7 @@ def sweep_thresholds(
 ) -> DataFrame:
     """The number and amount of repeats at each threshold in seconds, from one pass however many there are."""
     thresholds = sorted(set(thresholds))
-    exceeded = thresholds_reached(F.col("time_diff"), thresholds).alias("exceeded")
+    exceeded = thresholds_reached("time_diff", thresholds).alias("exceeded")
     bands = (
         compare_with_previous(rows, keys, roles)
         .where(is_repeat(max(thresholds, default=0)))

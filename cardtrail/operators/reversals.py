@@ -57,7 +57,8 @@ def match_reversals(rows: DataFrame, keys: Sequence[str], roles: Roles = Roles()
         .when(F.col(roles.row_id).isNull(), REVERSAL_ONLY)
         .otherwise(MATCHED)
     )
-    return full_outer_pairs(charges, reversals, keys, roles.row_id, reversal_id, Census(rows)).withColumn(STATUS, status)
+    pairs = full_outer_pairs(charges, reversals, keys, roles.row_id, reversal_id, Census(rows))
+    return pairs.withColumn(STATUS, status)
 
 
 def split_matches(matches: DataFrame) -> Reconciliation:
@@ -89,15 +90,21 @@ def summarize_reversals(rows: DataFrame, keys: Sequence[str], by: Sequence[str],
 
     The status is ``reversed`` or ``unreversed`` for a charge, ``matched_reversal`` or ``unmatched_reversal`` for a
     reversal and otherwise ``verification``. ``pair_count`` adds up the rows' numbers of matches. ``by`` should be part
-    of the keys or coarse, like a month: a key is reduced to one row per value of it before the sides are compared.
+    of the keys or coarse, like a month: a key is reduced to one row per value of it before its charges are added up.
     """
-    sides = rows.groupBy(
-        *dict.fromkeys([*keys, *by]), is_charge(roles).alias("_charge"), is_reversal(roles).alias("_reversal")
+    counted = look_up(rows, reversals_per_key(rows, keys, roles), keys, roles.row_id)
+    # Few keys have reversals. The rows of all others are summed by ``by`` alone, before they are shuffled.
+    has_reversals = F.col("reversal_count").isNotNull()
+    sides = counted.groupBy(
+        *by,
+        F.when(has_reversals, F.struct(*keys)).alias("_key"),
+        F.coalesce("reversal_count", F.lit(0)).alias("_reversals"),
+        is_charge(roles).alias("_charge"),
+        is_reversal(roles).alias("_reversal"),
     ).agg(F.count("*").alias("_rows"), F.sum(roles.amount).alias("_amount"))
     charge, reversal, count = F.col("_charge"), F.col("_reversal"), F.col("_rows")
-
-    def on_key(side: Column) -> Column:
-        return F.sum(F.when(side, count).otherwise(0)).over(Window.partitionBy(*keys))
+    same_key = Window.partitionBy("_key", F.when(F.col("_key").isNull(), F.xxhash64(F.lit(0), *by)))
+    charges = F.sum(F.when(charge, count).otherwise(0)).over(same_key)
 
     matches = F.col("_matches")
     status = (
@@ -106,7 +113,7 @@ def summarize_reversals(rows: DataFrame, keys: Sequence[str], by: Sequence[str],
         .otherwise("verification")
     )
     return (
-        sides.withColumn("_matches", F.when(charge, on_key(reversal)).when(reversal, on_key(charge)).otherwise(0))
+        sides.withColumn("_matches", F.when(charge, F.col("_reversals")).when(reversal, charges).otherwise(0))
         .groupBy(*by, status.alias("status"))
         .agg(
             F.sum(count).alias("txn_count"),

@@ -8,27 +8,26 @@ on how these are ordered or partitioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtrail.functions.columns import named
-from cardtrail.functions.frames import union_all
-from cardtrail.operators.folds import FOLD, TRAIN, in_role
+from cardtrail.functions.frames import only, stacked, union_all
+from cardtrail.operators.folds import COPIES, copies_in
 from cardtrail.schema import Roles
 from cardtrail.skew.census import Census
 from cardtrail.skew.joins import look_up
 from cardtrail.skew.running import running_totals
 from cardtrail.storage.scratch import materialize
 
-COPIES = "copies"
-
 _URN = "_urn"
 
 # Chances become whole numbers of tickets, whose sums do not depend on the order of addition. An urn holds at most
 # about this many, so that taking a 64-bit hash modulo their number has no bias to speak of.
 _MAX_TICKETS = 2**52
+_ROWS_PER_LOT = 4
 _MAX_LOTS_PER_PIECE = 100_000
 
 
@@ -53,88 +52,123 @@ def target_rates(rows: DataFrame, entity: str, within: Sequence[str] = (), roles
 def add_sampling_weights(rows: DataFrame, entity: str, roles: Roles = Roles()) -> DataFrame:
     """Add the entity's fraud rate as ``weight``, and ``draw_chance``, which is null throughout if there is no fraud."""
     rates = materialize(target_rates(rows, entity, roles=roles))
-    mass = rates.agg(F.sum(F.col("txn_count") * F.col("fraud_rate"))).first()[0]
+    (mass,) = rates.agg(F.sum(F.col("txn_count") * F.col("fraud_rate"))).first()
     weighted = look_up(rows, rates.select(entity, F.col("fraud_rate").alias("weight")), [entity], roles.row_id)
     return weighted.withColumn("draw_chance", F.try_divide(F.coalesce("weight", F.lit(0.0)), F.lit(mass or 0.0)))
 
 
 def resample(rows: DataFrame, entity: str, seed: int = 0, roles: Roles = Roles()) -> DataFrame:
     """One row per draw: ``draw_no`` from 0 and all columns of the drawn row."""
-    draws, urns = _draw(rows.withColumn(_URN, F.lit(0)), entity, seed, roles)
-    if not urns:
+    lottery = _Lottery(rows, [F.lit(True)], entity, roles)
+    if not lottery.urns:
         raise NothingToDraw(f"no {entity} has a fraud, so no row can be drawn")
-    return draws.select("draw_no", *map(named, rows.columns))
+    return only(lottery.draw(seed, rows.columns), ["draw_no", *rows.columns])
 
 
 def oversample_training(
     samples: DataFrame, entity: str, folds: int, seed: int = 0, strict: bool = True, roles: Roles = Roles()
 ) -> DataFrame:
-    """Add ``copies`` to the rows of ``folds`` folds: how often a training row was drawn, and 1 for a test row.
+    """Replace the ``copies`` of the samples of ``folds`` folds by how often each training row is drawn.
 
     Each fold draws from its own training rows at the rates found in them. A fold with nothing to draw is an error, or
-    keeps one copy of each row if not ``strict``.
+    stays as it is if not ``strict``.
     """
-    training = samples.where(in_role(TRAIN)).select(F.col(FOLD).alias(_URN), roles.row_id, entity, roles.label)
-    draws, urns = _draw(training, entity, seed, roles)
-    if strict and (barren := sorted(set(range(folds)) - set(urns))):
+    copies = [copies_in(fold) for fold in range(folds)]
+    lottery = _Lottery(samples, [count.isNotNull() for count in copies], entity, roles)
+    if strict and (barren := [fold for fold in range(folds) if fold not in lottery.urns]):
         raise NothingToDraw(f"no {entity} has a fraud in the training rows of the folds {barren}")
-    hits = draws.groupBy(F.col(_URN).alias(FOLD), roles.row_id).agg(F.count("*").alias(COPIES))
-    undrawn = F.when(in_role(TRAIN) & F.col(FOLD).isin(urns), 0).otherwise(1)
-    return samples.join(hits, [FOLD, roles.row_id], "left").withColumn(COPIES, F.coalesce(COPIES, undrawn))
+    if not lottery.urns:
+        return samples
 
+    per_urn = F.array(*(F.count_if(F.col(_URN) == fold) for fold in range(folds)))
+    hits = lottery.draw(seed, [roles.row_id]).groupBy(roles.row_id).agg(per_urn.alias("_hits"))
+    for fold in lottery.urns:
+        copies[fold] = F.when(copies[fold].isNotNull(), F.coalesce(F.get("_hits", fold), F.lit(0)))
+    return samples.join(hits, roles.row_id, "left").withColumn(COPIES, F.array(*copies)).drop("_hits")
 
-def _draw(rows: DataFrame, entity: str, seed: int, roles: Roles) -> tuple[DataFrame, list[int]]:
-    """Draw from each urn as often as it has rows. Also returns the urns that have anything to draw.
 
-    The rows of an urn hold consecutive ranges of tickets, and each draw is one hashed ticket. The tickets are divided
-    into equal lots, about one per row, so that an equi-join on the lot finds the holder among two rows on average.
-    """
-    # Rows without an entity cannot be drawn, but they count towards the number of draws.
-    known_rate = F.when(F.col(entity).isNotNull(), F.avg(F.col(roles.label).cast("int")))
-    entities = materialize(rows.groupBy(_URN, entity).agg(F.count("*").alias("_rows"), known_rate.alias("_rate")))
-    size, rate = F.col("_rows"), F.col("_rate")
-
-    # The rounded-up mass is a whole number too, so the scale of the tickets is reproducible.
-    urns = entities.groupBy(_URN).agg(F.sum(size), F.sum(F.ceil(size * rate))).collect()
-    draw_counts = {urn: count for urn, count, mass in urns if mass}
-    scale = _per_urn({urn: _MAX_TICKETS // mass for urn, _, mass in urns if mass})
-    holders = entities.where(rate > 0).withColumn("_tickets", F.greatest(F.floor(rate * scale), F.lit(1)))
-    stocks = holders.groupBy(_URN).agg(F.sum(size), F.sum(size * F.col("_tickets"))).collect()
-
-    census = Census(rows)
-    drawable = look_up(rows, holders.select(_URN, entity, "_tickets"), [_URN, entity], roles.row_id, "inner", census)
-    ranges = running_totals(materialize(drawable), [roles.row_id], {"_end": F.col("_tickets")}, [_URN])
-    first, last, ticket = F.col("_end") - F.col("_tickets"), F.col("_end") - 1, F.col("_ticket")
-
-    # Where a few rows take all the draws, having more lots than rows keeps the join spread over the cluster.
-    lot_sizes = {urn: math.ceil(stock / max(holding, census.max_slices)) for urn, holding, stock in stocks}
-    most_lots_per_row = max((_MAX_TICKETS // mass // lot_sizes[urn] for urn, _, mass in urns if mass), default=0)
-
-    def lot_of(number: Column) -> Column:
-        return F.call_function("div", number, _per_urn(lot_sizes))
-
-    numbers = (rows.sparkSession.range(n).withColumn(_URN, F.lit(urn)) for urn, n in (draw_counts or {0: 0}).items())
-    stock = _per_urn({urn: stock for urn, _, stock in stocks})
-    drawn = (
-        union_all(numbers)
-        .select(_URN, F.col("id").alias("draw_no"), F.pmod(F.xxhash64(F.lit(seed), _URN, "id"), stock).alias("_ticket"))
-        .withColumn("_lot", lot_of(ticket))
-        .join(_in_every_lot(ranges, lot_of(first), lot_of(last), most_lots_per_row), [_URN, "_lot"])
-        .where(ticket.between(first, last))
-    )
-    return drawn, sorted(draw_counts)
+class _Urn(NamedTuple):
+    """How often an urn is drawn from, and how many tickets it gives to a row of an entity with nothing but fraud."""
 
+    draws: int
+    most_tickets: int
 
-def _per_urn(numbers: Mapping[int, int]) -> Column:
-    """The number that belongs to the row's urn."""
-    listed = (F.lit(numbers.get(urn, 1)).cast("long") for urn in range(max(numbers, default=0) + 1))
-    return F.get(F.array(*listed), _URN)
 
+class _Lottery:
+    """Draws from several urns at once. ``members`` has, for each urn, the condition that its rows meet.
 
-def _in_every_lot(rows: DataFrame, first: Column, last: Column, most_lots_per_row: int) -> DataFrame:
-    """Each row once per lot from ``first`` to ``last``. Very long runs of lots are dealt out to several tasks."""
-    if most_lots_per_row > _MAX_LOTS_PER_PIECE:
-        pieces = F.sequence(first, last, F.lit(_MAX_LOTS_PER_PIECE))
-        rows = rows.withColumn("_piece", F.explode(pieces)).repartition("_piece")
-        first, last = F.col("_piece"), F.least(F.col("_piece") + _MAX_LOTS_PER_PIECE - 1, last)
-    return rows.withColumn("_lot", F.explode(F.sequence(first, last)))
+    The rows of an urn hold consecutive ranges of tickets, and each draw is one hashed ticket. The tickets are divided
+    into equal lots, so that an equi-join on the lot finds the holder among a few rows. ``urns`` has those from which
+    anything can be drawn.
+    """
+
+    def __init__(self, rows: DataFrame, members: Sequence[Column], entity: str, roles: Roles):
+        self._rows, self._members, self._entity, self._row_id = rows, members, entity, roles.row_id
+        # Rows without an entity cannot be drawn, but they count towards the number of draws.
+        label = F.when(F.col(entity).isNotNull(), F.col(roles.label).cast("int"))
+        self._entities = materialize(
+            rows.groupBy(entity).agg(
+                F.count("*").alias("_rows"),
+                *(F.count_if(member).alias(f"_size{urn}") for urn, member in enumerate(members)),
+                *(F.avg(F.when(member, label)).alias(f"_rate{urn}") for urn, member in enumerate(members)),
+            )
+        )
+        # The rounded-up mass is a whole number too, so the scale of the tickets is reproducible.
+        sums = (F.expr(f"array(sum(_size{urn}), sum(ceil(_size{urn} * _rate{urn})))") for urn in range(len(members)))
+        count, largest, *masses = self._entities.agg(F.sum("_rows"), F.max("_rows"), *sums).first()
+        self._census = Census(rows, count or 0).note_largest([entity], largest or 0)
+        self.urns = {urn: _Urn(draws, _MAX_TICKETS // mass) for urn, (draws, mass) in enumerate(masses) if mass}
+
+    def draw(self, seed: int, columns: Sequence[str]) -> DataFrame:
+        """One row per urn and ``draw_no`` with these columns, the row id among them, of the row that is drawn."""
+        holders = self._holders()
+        totals = (F.expr(f"sum(_size{urn} * _tickets{urn})") for urn in self.urns)
+        holding, *totals = holders.agg(F.sum("_rows"), *totals).first()
+        stocks = dict(zip(self.urns, totals))
+        # Where a few rows take all the draws, having more lots than rows keeps the join spread over the cluster.
+        lots = max(holding // _ROWS_PER_LOT, self._census.max_slices)
+        lot_sizes = {urn: math.ceil(stock / lots) for urn, stock in stocks.items()}
+
+        def draws_from(urn: int) -> DataFrame:
+            ticket = F.pmod(F.xxhash64(F.lit(seed), F.lit(urn), "draw_no"), F.lit(stocks[urn]))
+            lot = F.call_function("div", ticket, F.lit(lot_sizes[urn]))
+            numbers = self._rows.sparkSession.range(self.urns[urn].draws).toDF("draw_no")
+            return numbers.withColumns({_URN: F.lit(urn), "_ticket": ticket, "_lot": lot})
+
+        ranges = self._in_every_lot(self._ranges(holders, holding, columns), lot_sizes)
+        draws = union_all(map(draws_from, self.urns))
+        return draws.join(ranges, [_URN, "_lot"]).where("_ticket BETWEEN _range.first AND _range.last")
+
+    def _holders(self) -> DataFrame:
+        """The entities that can be drawn, with the tickets that each of their rows holds in each urn."""
+        tickets = {
+            f"_tickets{urn}": F.expr(f"if(_rate{urn} > 0, greatest(floor(_rate{urn} * {most}), 1), 0)")
+            for urn, (_, most) in self.urns.items()
+        }
+        return self._entities.withColumns(tickets).where(F.greatest(F.lit(0), *tickets) > 0)
+
+    def _ranges(self, holders: DataFrame, holding: int, columns: Sequence[str]) -> DataFrame:
+        """The ``holding`` rows of these entities, with their number of tickets in each urn and where those end."""
+        names = {urn: f"_tickets{urn}" for urn in self.urns}
+        own = {name: F.when(self._members[urn], F.col(name)).otherwise(0) for urn, name in names.items()}
+        holders = holders.select(self._entity, *own)
+        rows = look_up(self._rows, holders, [self._entity], self._row_id, "inner", self._census)
+        rows = materialize(only(rows.withColumns(own), [*columns, *own]), holding)
+        # In a shuffled order no lot gathers a long run of rows with few tickets each.
+        order = [F.xxhash64(self._row_id), self._row_id]
+        ends = {f"_end{urn}": F.col(name) for urn, name in names.items()}
+        return running_totals(rows, order, ends, census=Census(rows, holding))
+
+    def _in_every_lot(self, ranges: DataFrame, lot_sizes: dict[int, int]) -> DataFrame:
+        """Each row once per urn and lot that its ``_range`` touches. Very long runs of lots go to several tasks."""
+        per_urn = {
+            urn: F.expr(f"named_struct('first', _end{urn} - _tickets{urn}, 'last', _end{urn} - 1, 'lot', {size}L)")
+            for urn, size in lot_sizes.items()
+        }
+        rows = ranges.select("*", stacked(per_urn, _URN, "_range")).where("_range.first <= _range.last")
+        first, last = F.expr("_range.first div _range.lot"), F.expr("_range.last div _range.lot")
+        if any(self.urns[urn].most_tickets // size > _MAX_LOTS_PER_PIECE for urn, size in lot_sizes.items()):
+            pieces = F.sequence(first, last, F.lit(_MAX_LOTS_PER_PIECE))
+            rows = rows.withColumn("_piece", F.explode(pieces)).repartition("_piece")
+            first, last = F.col("_piece"), F.least(F.col("_piece") + _MAX_LOTS_PER_PIECE - 1, last)
+        return rows.withColumn("_lot", F.explode(F.sequence(first, last)))

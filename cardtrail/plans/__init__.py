@@ -1,8 +1,8 @@
 """Ready-made jobs: the operators applied to the card tables with the team's keys and settings.
 
 Every job takes a session and a folder with the tables ``card_txns``, ``txn_feed``, ``csv_files``, ``json_files`` and
-``zip_archives``, and returns a DataFrame. A job that keeps something also takes a ``store`` folder and resumes from what
-it finds there; without one it starts afresh in a new folder under ``spark.checkpoint.dir``.
+``zip_archives``, and returns a DataFrame. A job that keeps something also takes a ``store`` folder and resumes from
+what it finds there; without one it starts afresh in a new folder under ``spark.checkpoint.dir``.
 
 The ``*_sql`` modules state the same results in plain DuckDB SQL, which the tests compare the jobs with.
 """

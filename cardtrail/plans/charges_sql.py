@@ -16,7 +16,8 @@ RECONCILE_REVERSALS = f"""
            c.transaction_date_time, c.transaction_type, c.is_fraud
     FROM charges c FULL JOIN reversals r ON {MATCH}"""
 
-REVERSED_TRANSACTIONS = f"WITH {SIDES} SELECT c.*, r.txn_id AS reversal_txn_id FROM charges c JOIN reversals r ON {MATCH}"
+REVERSED_TRANSACTIONS = f"""
+    WITH {SIDES} SELECT c.*, r.txn_id AS reversal_txn_id FROM charges c JOIN reversals r ON {MATCH}"""
 
 UNMATCHED_REVERSALS = f"WITH {SIDES} SELECT * FROM reversals r WHERE NOT EXISTS (SELECT 1 FROM charges c WHERE {MATCH})"
 

@@ -83,7 +83,7 @@ def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def second_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows of windows: how the recent spending and activity of an account or merchant have themselves been running."""
+    """Windows of windows: how the recent spending and activity of an account or merchant have been running."""
     naming = Naming("{stat}{width}_of_{value}_{entity}", "{stat}{width}")
     spec = HistorySpec(_SPENDING, ENTITIES, time_windows=["2d", "7d"], second_order=True, naming=naming)
     windows = (w for entity in ENTITIES for width in spec.widths for w in spec.second_layer(entity) if w.width == width)
@@ -111,7 +111,7 @@ def cross_entity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_link_distance(spark: SparkSession, data_dir: str, max_hops: int = 4) -> DataFrame:
-    """How many links through shared accounts and merchants, up to four, separate a transaction from an earlier fraud."""
+    """How many links through shared accounts and merchants, up to four, lead from a transaction back to a fraud."""
     rows = transactions(spark, data_dir).select(TXN_ID, TIME, LABEL, *PAIR)
     return add_link_distance(rows, list(ENTITIES.values()), max_hops=max_hops).select(TXN_ID, "hops")
 

@@ -18,7 +18,8 @@ def _stepwise(steps: list[_Step], select: str, start: str = "card_txns", time: s
         added = window(f"step{i}", _KEYS[entity], value, width, time)
         tables.append(
             f"""step{i + 1} AS MATERIALIZED (
-                SELECT step{i}.*, w.s::{kind} AS {total}, w.n AS {count} FROM step{i} LEFT JOIN {added} w USING (txn_id))"""
+                SELECT step{i}.*, w.s::{kind} AS {total}, w.n AS {count}
+                FROM step{i} LEFT JOIN {added} w USING (txn_id))"""
         )
     return f"WITH {', '.join(tables)} SELECT txn_id, {select} FROM step{len(steps)}"
 
@@ -54,7 +55,11 @@ _INNER = [(e, *_VALUES["amount"], f"{d} DAY", f"rw{d}d_{e}", f"rwn{d}d_{e}") for
 _OUTER = [
     (e, f"{inner}{days}d_{e}", kind, width, f"{total}_of_{inner}{days}d_{e}", f"{count}_of_{inner}{days}d_{e}")
     for e in _SINGLE
-    for total, count, width, days in [("ma3", "man3", 3, 7), ("rw2d", "rwn2d", "2 DAY", 2), ("rw7d", "rwn7d", "7 DAY", 7)]
+    for total, count, width, days in [
+        ("ma3", "man3", 3, 7),
+        ("rw2d", "rwn2d", "2 DAY", 2),
+        ("rw7d", "rwn7d", "7 DAY", 7),
+    ]
     for inner, kind in [("rw", _MONEY), ("rwn", _COUNT)]
 ]
 _ACROSS = [
@@ -85,7 +90,8 @@ SORT_ENTITY_TIME = """
 
 SEPARATE_SIMULTANEOUS = f"""
     SELECT txn_id, sequence, simultaneous_trans, shifted_time,
-           CASE WHEN placed THEN row_number() OVER (PARTITION BY account_number, placed ORDER BY shifted_time, txn_id) - 1
+           CASE WHEN placed
+                THEN row_number() OVER (PARTITION BY account_number, placed ORDER BY shifted_time, txn_id) - 1
            END AS account_position
     FROM {_SEPARATED}"""
 

@@ -76,7 +76,7 @@ def one_hot_fit(spark: SparkSession, data_dir: str, store: str | None = None) ->
 
 
 def one_hot_apply(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Encode the feed with the stored encoder, fitting that on the history if there is none. Unseen values are zeros."""
+    """Encode the feed with the stored encoder, or one newly fitted on the history. Unseen values are all zeros."""
     encoded = _stored_encoder(spark, data_dir, store).transform(feed(spark, data_dir))
     return encoded.select(MESSAGE_ID, TXN_ID, "indicators")
 
@@ -89,6 +89,16 @@ def one_hot_unknown_values(spark: SparkSession, data_dir: str, store: str | None
     return unknown.withColumnsRenamed({"id_count": "message_count", "first_id": "first_message_id"})
 
 
+def encode_merchant_names(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Encode a column with too many values for dense indicators: the slot of each message's merchant name, if known."""
+    encoder = CategoryEncoder(inputCols=["merchant_name"], layout="slots")
+    encoders = ModelStore(spark, store_path(spark, store, "merchant_encoder"))
+    model = encoders.load_or_fit(CategoryEncoderModel, lambda: encoder.fit(transactions(spark, data_dir)))
+    return model.transform(feed(spark, data_dir).select(MESSAGE_ID, TXN_ID, "merchant_name")).select(
+        MESSAGE_ID, TXN_ID, F.get("indicators", 0).alias("slot")
+    )
+
+
 def _fit_on_training_customers(
     spark: SparkSession, data_dir: str, path: str, with_scaling: bool = True
 ) -> tuple[DataFrame, MedianScalerModel]:
@@ -99,7 +109,9 @@ def _fit_on_training_customers(
     return rows, model
 
 
-def _stored_encoder(spark: SparkSession, data_dir: str, store: str | None, refit: bool = False) -> CategoryEncoderModel:
+def _stored_encoder(
+    spark: SparkSession, data_dir: str, store: str | None, refit: bool = False
+) -> CategoryEncoderModel:
     encoders = ModelStore(spark, store_path(spark, store, "encoder"))
     if refit or not encoders.exists():
         encoders.save(CategoryEncoder(inputCols=CATEGORIES).fit(transactions(spark, data_dir)))

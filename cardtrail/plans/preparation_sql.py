@@ -61,9 +61,16 @@ ONE_HOT_APPLY = f"""
            ) AS indicators
     FROM txn_feed, vocabulary"""
 
+ENCODE_MERCHANT_NAMES = """
+    WITH vocabulary AS (
+        SELECT merchant_name AS category, (row_number() OVER (ORDER BY merchant_name NULLS LAST) - 1)::INT AS slot
+        FROM card_txns GROUP BY merchant_name)
+    SELECT message_id, txn_id, slot FROM txn_feed LEFT JOIN vocabulary ON merchant_name IS NOT DISTINCT FROM category"""
+
 ONE_HOT_UNKNOWN_VALUES = f"""
     SELECT column_name, category, count(*) AS message_count, min(message_id) AS first_message_id
     FROM ({_categories("txn_feed", "message_id,")}) f
     WHERE NOT EXISTS (
-        SELECT 1 FROM ({ONE_HOT_FIT}) v WHERE v.column_name = f.column_name AND v.category IS NOT DISTINCT FROM f.category)
+        SELECT 1 FROM ({ONE_HOT_FIT}) v
+        WHERE v.column_name = f.column_name AND v.category IS NOT DISTINCT FROM f.category)
     GROUP BY ALL"""

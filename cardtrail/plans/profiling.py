@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtrail.operators import calendar, density, histogram, profile
+from cardtrail.operators import calendar, density, histogram, profile, sketches
 from cardtrail.plans.settings import AMOUNT, FEATURES, SEED, transactions
 
 # Amounts have a long tail; all above this share the last bin.
@@ -16,16 +16,26 @@ def describe_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe(transactions(spark, data_dir))
 
 
+def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An exact profile of the number columns alone, which reads none of the long text columns."""
+    return profile.profile_numeric(transactions(spark, data_dir))
+
+
+def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An exact profile of the text and flag columns alone, which takes a single scan."""
+    return profile.profile_categorical(transactions(spark, data_dir))
+
+
 def approx_profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-scan profile of the number columns, with estimated quartiles and distinct counts."""
     exact = ("column_name", "value_count", "missing_count", "mean", "min_value", "max_value")
-    return profile.sketch_numeric(transactions(spark, data_dir)).select(*exact, "distinct_count", "q25", "q50", "q75")
+    return sketches.sketch_numeric(transactions(spark, data_dir)).select(*exact, "distinct_count", "q25", "q50", "q75")
 
 
 def approx_profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-scan profile of the text and flag columns, with estimated distinct counts and commonest values."""
     columns = ("column_name", "value_count", "missing_count", "distinct_count", "top_value", "top_count")
-    return profile.sketch_categorical(transactions(spark, data_dir)).select(*columns)
+    return sketches.sketch_categorical(transactions(spark, data_dir)).select(*columns)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -30,7 +30,8 @@ def histogram(values: str, unit: int) -> str:
     return f"""
         WITH cells AS ({values}),
         bounds AS (
-            SELECT min(v) - if(min(v) = max(v), {unit // 2}, 0) AS lo, max(v) + if(min(v) = max(v), {unit // 2}, 0) AS hi
+            SELECT min(v) - if(min(v) = max(v), {unit // 2}, 0) AS lo,
+                   max(v) + if(min(v) = max(v), {unit // 2}, 0) AS hi
             FROM cells HAVING count(v) > 0),
         binned AS (SELECT *, least(30 * (v - lo) // (hi - lo), 29) AS bin FROM cells, bounds),
         bins AS (
@@ -49,9 +50,14 @@ def _amounts(cap: str) -> str:
         FROM card_txns WHERE transaction_amount IS NOT NULL"""
 
 
-DESCRIBE_DATASET = " UNION ALL BY NAME ".join(
-    [*map(_text_profile, (*CATEGORIES, "merchant_name", "memo", "is_fraud")), *map(_number_profile, (*IDS, *NUMBERS))]
-)
+_TEXT_PROFILES = " UNION ALL ".join(map(_text_profile, (*CATEGORIES, "merchant_name", "memo", "is_fraud")))
+_NUMBER_PROFILES = " UNION ALL ".join(map(_number_profile, (*IDS, *NUMBERS)))
+
+DESCRIBE_DATASET = f"({_TEXT_PROFILES}) UNION ALL BY NAME ({_NUMBER_PROFILES})"
+
+PROFILE_CATEGORICAL = f"SELECT * EXCLUDE (kind) FROM ({_TEXT_PROFILES})"
+
+PROFILE_NUMERIC = f"SELECT * EXCLUDE (kind) FROM ({_NUMBER_PROFILES})"
 
 AMOUNT_HISTOGRAM = f"SELECT * EXCLUDE (total_amount, overflow) FROM ({histogram(_amounts('NULL'), 100)})"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.columns import finite
 from cardtrail.operators import sampling
-from cardtrail.operators.folds import FOLD, ROLE, ExpandingFolds
+from cardtrail.operators.folds import COPIES, FOLD, ROLE, ExpandingFolds, per_fold
 from cardtrail.plans.settings import ACCOUNT, AMOUNT, CUSTOMER, FEATURES, FOLDS, LABEL, SEED, TXN_ID, transactions
 
 
@@ -51,6 +51,6 @@ def split_and_oversample(
     """Split customers into expanding folds and oversample each training set, leaving the test sets untouched."""
     rows = transactions(spark, data_dir)
     keys = dict.fromkeys([entity, weight_key])
-    samples = ExpandingFolds(rows, entity, folds).assign(rows.select(TXN_ID, *keys, LABEL), reuse=True)
+    samples = ExpandingFolds(rows, entity, folds).samples(rows.select(TXN_ID, *keys, LABEL), reuse=True)
     oversampled = sampling.oversample_training(samples, weight_key, folds, seed)
-    return oversampled.select(FOLD, TXN_ID, ROLE, *keys, sampling.COPIES)
+    return per_fold(oversampled).select(FOLD, TXN_ID, ROLE, *keys, COPIES)

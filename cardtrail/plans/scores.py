@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.thresholds import decision
 from cardtrail.operators import metrics
-from cardtrail.operators.folds import TEST, ExpandingFolds, in_role
+from cardtrail.operators.folds import FOLD, TESTED_IN, ExpandingFolds
 from cardtrail.operators.metrics import EVALUATION_THRESHOLD, SEARCH_THRESHOLD
 from cardtrail.plans.settings import CUSTOMER, FOLDS, SCORERS, TXN_ID, transactions
 
@@ -48,7 +48,8 @@ def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_means(rows: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-    tested = ExpandingFolds(rows, CUSTOMER, FOLDS).assign(rows).where(in_role(TEST))
+    samples = ExpandingFolds(rows, CUSTOMER, FOLDS).samples(rows)
+    tested = samples.where(F.col(TESTED_IN).isNotNull()).withColumnRenamed(TESTED_IN, FOLD)
     results = metrics.evaluate_scores(tested, SCORERS, thresholds, FOLDS)
     return _in_hundredths(metrics.mean_over_folds(results, ["scorer", "threshold"]))
 

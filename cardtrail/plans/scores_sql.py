@@ -32,7 +32,8 @@ THRESHOLD_SCORES = f"""
            {flagged("network_score", "0.05")}::INT AS flag_loose
     FROM card_txns"""
 
-PRECISION_F1 = f"SELECT scorer, threshold, {CONFUSION} FROM {_decisions('card_txns', _USUAL)} GROUP BY scorer, threshold"
+PRECISION_F1 = f"""
+    SELECT scorer, threshold, {CONFUSION} FROM {_decisions("card_txns", _USUAL)} GROUP BY scorer, threshold"""
 
 CV_MEAN_METRICS = _fold_means(_USUAL)
 

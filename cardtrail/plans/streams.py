@@ -34,7 +34,8 @@ from cardtrail.streaming.transactions import RepeatStream, ReversalStream, Trail
 def stream_ingest_archives(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Keep loading zipped exports as they arrive, each exactly once, setting unreadable ones aside."""
     job = LandingStream(spark, store_path(spark, store, "archive_stream"), "zip")
-    return job.catch_up(stream_table(spark, data_dir, "zip_archives", ARCHIVES)).select("file_id", RECORD_NO, *ESSENTIALS)
+    records = job.catch_up(stream_table(spark, data_dir, "zip_archives", ARCHIVES))
+    return records.select("file_id", RECORD_NO, *ESSENTIALS)
 
 
 def stream_flag_repeats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

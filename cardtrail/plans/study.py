@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cardtrail.ml.encoding import CategoryEncoder
 from cardtrail.ml.linear import LOGISTIC, PolynomialRegression
 from cardtrail.ml.search import GridSearch, best_grid_points
-from cardtrail.operators.folds import ExpandingFolds
+from cardtrail.operators.folds import ExpandingFolds, in_use
 from cardtrail.operators.history import HistorySpec, Naming, feature_table
 from cardtrail.operators.repeats import flag_repeats
 from cardtrail.operators.reversals import unreversed_charges
-from cardtrail.operators.sampling import COPIES, oversample_training
+from cardtrail.operators.sampling import oversample_training
 from cardtrail.plans.loading import load_zip_archives
 from cardtrail.plans.settings import (
     ACCOUNT,
@@ -34,15 +34,15 @@ from cardtrail.storage.table import StoredTable
 # A record is identified by its place in its archive, so that ties and draws come out the same in every run.
 _ROLES = Roles(row_id="place")
 
-_HISTORY = HistorySpec({"amount": AMOUNT, "fraud": LABEL}, ENTITIES, combined=True, naming=Naming("{stat}_{value}_{entity}"))
+_OUTCOMES = {"amount": AMOUNT, "fraud": LABEL}
+_HISTORY = HistorySpec(_OUTCOMES, ENTITIES, combined=True, naming=Naming("{stat}_{value}_{entity}"))
 _CATEGORIES = ("merchant_category", "entry_mode", "card_present", "repeated", "weekday")
 
 _SEARCH = GridSearch(
     (*FEATURES, "rw_amount_account", "ma_fraud_account", "rw_fraud_account", "rw_fraud_merchant", "man_amount_d2"),
     models={"linear": PolynomialRegression(), "logistic": PolynomialRegression(loss=LOGISTIC, degree=1)},
     grids={"linear": {"degree": (1, 2), "l2": (0.001, 0.1)}, "logistic": {"l2": (0.001, 0.01, 0.1)}},
-    extra="indicators",
-    weight=COPIES,
+    indicators="indicators",
     roles=_ROLES,
 )
 
@@ -63,12 +63,12 @@ def archives_to_selected_model(
     rows = features.read()
     examples = rows.where(F.col(LABEL).isNotNull())
     examples = examples.select(_ROLES.row_id, CUSTOMER, ACCOUNT, LABEL, *_SEARCH.features, *_CATEGORIES)
-    samples = ExpandingFolds(rows, CUSTOMER, folds, roles=_ROLES).assign(examples, reuse=True)
+    samples = ExpandingFolds(rows, CUSTOMER, folds, roles=_ROLES).samples(examples, reuse=True)
     # An early fold of a short history may hold no fraud. It then trains on its rows as they are.
     samples = oversample_training(samples, ACCOUNT, folds, seed, strict=False, roles=_ROLES)
 
     # One vocabulary serves all folds: the penalty holds a category at zero in a fold that has not trained on it.
-    encoder = CategoryEncoder(inputCols=_CATEGORIES).fit(examples)
+    encoder = CategoryEncoder(inputCols=_CATEGORIES, layout="slots").fit(examples)
     results = StoredTable(spark, store_path(spark, store, "study_results"))
-    results.replace(_SEARCH.run(materialize(encoder.transform(samples.where(F.col(COPIES) > 0))), folds))
+    results.replace(_SEARCH.run(materialize(encoder.transform(samples.where(in_use()))), folds))
     return best_grid_points(results.read()).select("model", "metric", "best_score", "params")

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardtrail.operators.refresh import output_columns, refresh_features, store_features
 from cardtrail.operators.versions import MESSAGE_ID, ORIGIN, merge_feed, store_history
-from cardtrail.plans.settings import ACCOUNT, AMOUNT, ESSENTIALS, LABEL, MERCHANT, TXN_ID, feed, store_path, transactions
+from cardtrail.plans.settings import (
+    ACCOUNT,
+    AMOUNT,
+    ESSENTIALS,
+    LABEL,
+    MERCHANT,
+    TXN_ID,
+    feed,
+    store_path,
+    transactions,
+)
 from cardtrail.schema import RECORD
 from cardtrail.skew.timeline import Trailing
 from cardtrail.storage.table import StoredTable
@@ -26,7 +36,7 @@ def merge_feed_into_history(spark: SparkSession, data_dir: str, store: str | Non
 
 
 def refresh_rolling_features(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Update the stored features after new, late and corrected transactions, and list the rows whose features changed."""
+    """Update the stored features after new, late and corrected transactions, and list the rows that changed."""
     table = StoredTable(spark, store_path(spark, store, "live_features"), key=[TXN_ID])
     store_features(table, transactions(spark, data_dir).select(TXN_ID, *ESSENTIALS), LIVE_WINDOWS)
     features = [name for windows in LIVE_WINDOWS.values() for name in output_columns(windows)]

@@ -21,5 +21,6 @@ def _features(table: str) -> str:
 
 REFRESH_ROLLING_FEATURES = f"""
     WITH merged AS ({MERGE_FEED_INTO_HISTORY})
-    SELECT txn_id, if(txn_id IN (SELECT txn_id FROM card_txns), 'updated', 'inserted') AS change_kind, * EXCLUDE (txn_id)
+    SELECT txn_id, if(txn_id IN (SELECT txn_id FROM card_txns), 'updated', 'inserted') AS change_kind,
+           * EXCLUDE (txn_id)
     FROM ({_features("merged")} EXCEPT {_features("card_txns")})"""

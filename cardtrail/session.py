@@ -6,6 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles more pieces of code than Spark keeps by default, and many of them come up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Windows do much work per shuffled byte, so even small shuffles are worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs of this library.
@@ -13,7 +23,5 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     Any other session works as well: no result depends on the time zone or on another setting. On a cluster, leave
     ``master`` to ``spark-submit`` and point ``spark.checkpoint.dir`` at shared storage.
     """
-    builder = SparkSession.builder.appName("cardtrail").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("cardtrail").config(map=_DEFAULTS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

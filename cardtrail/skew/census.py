@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import copy
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardtrail.functions.frames import stacked
+
 # No group of up to this many rows is divided. The session setting overrides the default.
 MIN_BUSY_ROWS_SETTING = "spark.cardtrail.minBusyRows"
 MIN_BUSY_ROWS = 50_000
@@ -25,47 +26,52 @@ class Census:
     """The size of a frame, and which of its keys are busy.
 
     A key is busy if it holds more rows than an average shuffle partition. Null is a key like any other.
-    The frame is read once to count it and once per key to sample it, so it should be a scan or close to one. Its
-    census also serves for frames derived from it that have the same keys and no more rows.
+    The frame is read to count it, unless its rough ``count`` is given, and again to sample it, so it should be a scan
+    or close to one. Its census also serves for frames derived from it that have the same keys and no more rows.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, count: int | None = None):
         settings = rows.sparkSession.conf
         partitions = min(int(settings.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
         self.rows = rows
-        self.count = rows.count()
+        self.count = rows.count() if count is None else count
         self.limit = max(int(settings.get(MIN_BUSY_ROWS_SETTING, str(MIN_BUSY_ROWS))), self.count // partitions)
         self.slice_rows = math.ceil(self.limit / SLICES_PER_LIMIT)
         self.max_slices = partitions * SLICES_PER_LIMIT
         self._busy: dict[tuple[str, ...], dict[int, int]] = {}
 
-    def anew(self, rows: DataFrame) -> Census:
-        """A census of a frame with about as many rows but other keys. Saves counting them again."""
-        fresh = copy.copy(self)
-        fresh.rows, fresh._busy = rows, {}
-        return fresh
-
     def fraction(self, points_per_slice: int = POINTS_PER_SLICE) -> float:
         """The share of rows to sample so that each slice is represented by about this many."""
         return min(1.0, points_per_slice / self.slice_rows)
 
     def busy(self, keys: Sequence[str]) -> dict[int, int]:
         """The estimated row count of each busy key, by the key's hash."""
-        keys = tuple(keys)
-        if keys not in self._busy:
-            self._busy[keys] = self._find_busy(keys)
-        return self._busy[keys]
+        self.find_busy([keys])
+        return self._busy.get(tuple(keys), {})
 
     def is_busy(self, keys: Sequence[str]) -> Column:
         """True in the rows of busy keys."""
         busy = self.busy(keys)
         return F.xxhash64(*keys).isin(list(busy)) if busy else F.lit(False)
 
-    def _find_busy(self, keys: tuple[str, ...]) -> dict[int, int]:
-        part_is_quiet = any(not busy and set(known) <= set(keys) for known, busy in self._busy.items())
-        if self.count <= self.limit or part_is_quiet:
-            return {}
+    def note_largest(self, keys: Sequence[str], rows: int) -> Census:
+        """Spare the sample where the size of the largest group is known already, and is small."""
+        if rows <= self.limit:
+            self._busy[tuple(keys)] = {}
+        return self
+
+    def find_busy(self, key_lists: Iterable[Sequence[str]]) -> None:
+        """Examine several lists of key columns with one sample, ahead of asking about each."""
+        wanted = [keys for keys in map(tuple, key_lists) if keys not in self._busy and not self._is_quiet(keys)]
+        if not wanted:
+            return
         fraction = self.fraction()
-        sizes = self.rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
-        busy = sizes.where(F.col("count") > self.limit * fraction).collect()
-        return {key: round(points / fraction) for key, points in busy}
+        hashes = stacked({place: F.xxhash64(*keys) for place, keys in enumerate(wanted)}, "place", "key")
+        sizes = self.rows.sample(fraction, seed=0).select(hashes).groupBy("place", "key").count()
+        found = sizes.where(F.col("count") > self.limit * fraction).collect()
+        for place, keys in enumerate(wanted):
+            self._busy[keys] = {row.key: round(row["count"] / fraction) for row in found if row.place == place}
+
+    def _is_quiet(self, keys: Sequence[str]) -> bool:
+        """More key columns only divide groups further."""
+        return self.count <= self.limit or any(not busy and set(part) <= set(keys) for part, busy in self._busy.items())

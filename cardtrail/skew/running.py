@@ -31,7 +31,7 @@ def running_totals(
     """Add sums within each group of ``by``: ``running`` up to and including the row, ``overall`` of all its rows.
 
     ``order`` ascends with nulls first and must have no ties. The values must be whole numbers and not null. A busy
-    group, and a table without groups, is summed slice by slice. Each slice then adds what its group's other slices hold.
+    group, and a table without groups, is summed slice by slice. Each slice then adds what its group holds elsewhere.
     """
     overall = overall or {}
     census = census or Census(rows)
@@ -45,7 +45,8 @@ def running_totals(
     for values, end in ((running, Window.currentRow), (overall, Window.unboundedFollowing)):
         frame = ordered.rowsBetween(Window.unboundedPreceding, end)
         sums |= {name: F.sum(value).over(frame) for name, value in values.items()}
-    return rows.withColumns(sums).withColumns({name: F.col(name) + rest for name, rest in elsewhere.items()}).drop(_SLICE)
+    completed = {name: F.col(name) + rest for name, rest in elsewhere.items()}
+    return rows.withColumns(sums).withColumns(completed).drop(_SLICE)
 
 
 def add_position(

@@ -1,50 +1,31 @@
 """Looking back along each key's rows in time order, at a constant cost per row however busy the key is.
 
-The sum over a time window is the running sum of everything that has entered it minus the running sum of everything
-that has left. Spark keeps both up to date row by row, whereas it would add up a sliding frame afresh for every row.
-
-A busy key is cut into slices that run in separate tasks. Three things give a slice the past that it needs:
-
-* its *lead-in*: copies of the last rows before it, for windows that count rows;
-* copies of the earlier rows that *expire* from a time window while the slice lasts;
-* one *carried* total of the earlier rows that stay in the window from the slice's start to its end.
-
-Cuts are spaced evenly over both the rows and their expiries, and may fall between rows of the same instant, so even a
-burst of simultaneous rows is shared out when it arrives and again when it expires.
+The sum over a window is the running sum of everything that has entered it minus the running sum of everything that has
+left. Spark keeps both up to date row by row, whereas it would add up a sliding frame afresh for every row. A key that
+is too busy for one task is cut into ``Slices`` first.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardtrail.functions.columns import all_present, array_of, finite, is_floating, named, total_type
+from cardtrail.functions.columns import all_present, finite, is_floating, named, total_type
+from cardtrail.functions.frames import only
 from cardtrail.functions.times import duration_micros, epoch_micros
 from cardtrail.schema import Roles
-from cardtrail.skew.census import POINTS_PER_SLICE, Census
-from cardtrail.skew.cuts import POSITION, Cuts, as_cut, in_order, position, position_array
-from cardtrail.skew.joins import join_on
+from cardtrail.skew.census import Census
+from cardtrail.skew.slices import AT, SLICE, Slices
 from cardtrail.storage.scratch import materialize
 
 Width = int | str
 
-_AT = "_at"
-_HOME = "_home"
-_REACH = "_reach"
-_SLICE = "_slice"
-
-# At one instant, old rows leave a window before new ones enter it.
-_LEAVES, _ENTERS = 0, 1
-
-# A lead-in is measured in sampled rows. This many of them per row of look-back keep it to a sixteenth of a slice.
-_POINTS_PER_LEAD_IN_ROW = 16
+_TALLIES = {"sum": F.sum, "count": F.count}
 
 # Floating-point values are summed in fixed point, where taking one running sum from another loses nothing.
 _FIXED_POINT = T.DecimalType(25, 9)
@@ -60,6 +41,8 @@ class Trailing:
     * ``earlier``: the sum without this row, which is null if this row's value is;
     * ``count``: the number of non-null values, with this row;
     * ``total``: the sum with this row.
+
+    Flags count as 0 and 1. Doubles are rounded to nine decimals and must stay below 1e16; NaN and infinities are null.
     """
 
     value: str
@@ -73,6 +56,13 @@ class Trailing:
         return [name for name in (self.earlier, self.count, self.total) if name]
 
 
+class _Series(NamedTuple):
+    """The values that enter a window. All windows of a column share them, except those with a carried total."""
+
+    value: str
+    carried_span: int | None
+
+
 class Timeline:
     """The rows of each key, ordered by time and then row id, prepared for windows of the given widths.
 
@@ -88,239 +78,139 @@ class Timeline:
         roles: Roles = Roles(),
         census: Census | None = None,
     ):
-        self.keys = list(keys)
         self._widths = set(widths)
-        if isinstance(keys, str) or not self.keys:
+        if isinstance(keys, str) or not keys:
             raise ValueError("keys must be a non-empty list of column names")
         if any(isinstance(width, int) and width < 1 for width in self._widths):
             raise ValueError("a window holds at least one row")
-        self._source = rows
-        self._roles = roles
-        self._look_back = max((width - 1 for width in self._widths if isinstance(width, int)), default=0)
-        self._spans = sorted({duration_micros(width) for width in self._widths if isinstance(width, str)})
-        self._placed = all_present([*self.keys, _AT])
+        self._time = roles.time
+        self._source = self._timed(rows)
+        self._is_placed = all_present([*keys, AT])
 
         census = census or Census(rows)
-        self.is_sliced = bool(census.busy(self.keys))
-        self._is_busy = census.is_busy(self.keys)
-        self._carried_spans: set[int] = set()
-        if self.is_sliced:
-            self._cut(census)
-        self._window = Window.partitionBy(*self.keys, *([_SLICE] if self.is_sliced else []))
-        self._in_order = self._window.orderBy(_AT, roles.row_id)
+        self._slices = None
+        if census.busy(keys):
+            self._slices = Slices(
+                self._source, keys, roles.row_id, _look_back(self._widths), _spans(self._widths), census
+            )
+        group = Window.partitionBy(*keys, *([SLICE] if self._slices else []))
+        self._in_order, self._in_time = group.orderBy(AT, roles.row_id), group.orderBy(AT)
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any key is busy."""
+        return self._slices is not None
 
     def add_trailing(self, rows: DataFrame, *layers: Sequence[Trailing]) -> DataFrame:
         """Add the requested sums and counts. Each layer may run over the columns of the layers before it."""
         rows = self._timed(rows)
         for layer in filter(None, layers):
-            self._require(stat.width for stat in layer)
             rows = self._add_layer(rows, layer)
-        return rows.drop(_AT)
+        return rows.drop(AT)
 
     def add_previous(self, rows: DataFrame, gap: str, previous: Mapping[str, str]) -> DataFrame:
         """Add the microseconds since the key's previous row as ``gap``, and that row's columns under new names."""
-        self._require([2])
-        before = F.lag(_AT).over(self._in_order)
-        follows = self._placed & before.isNotNull()
-        added = [F.when(follows, F.col(_AT) - before).alias(gap)]
-        added += [F.when(follows, F.lag(named(c)).over(self._in_order)).alias(name) for name, c in previous.items()]
-        spread = self._spread(self._timed(rows), previous.values(), spans=[], lead_in=True)
-        return self._originals(spread, rows.columns, added)
-
-    def _require(self, widths: Iterable[Width]) -> None:
-        if unknown := set(widths) - self._widths:
-            raise ValueError(f"the timeline was not prepared for the widths {unknown}")
+        before = F.lag(AT).over(self._in_order)
+        follows = self._is_placed & before.isNotNull()
+        added = {gap: F.when(follows, F.col(AT) - before)}
+        added |= {name: F.when(follows, F.lag(named(c)).over(self._in_order)) for name, c in previous.items()}
+        return self._originals(self._spread(self._timed(rows), previous.values(), [2]), rows.columns, added)
 
     def _timed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_AT, epoch_micros(rows, self._roles.time))
+        return rows.withColumn(AT, epoch_micros(rows, self._time))
 
     def _add_layer(self, rows: DataFrame, layer: Sequence[Trailing]) -> DataFrame:
-        spans = {i: duration_micros(stat.width) for i, stat in enumerate(layer) if isinstance(stat.width, str)}
-        carried = {i: (layer[i].value, span) for i, span in spans.items() if span in self._carried_spans}
-        from_source = all(value in self._source.columns for value, _ in carried.values())
-        if not from_source:
-            rows = materialize(rows)
-
-        values = {stat.value: _summable(rows, stat.value) for stat in layer}
-        spread = self._spread(rows, values, sorted(set(spans.values())), lead_in=len(spans) < len(layer))
-        tallies = {}
+        names = {series: f"_value{i}" for i, series in enumerate(dict.fromkeys(map(self._series, layer)))}
+        carried = [series for series in names if series.carried_span]
+        source = self._source
+        if any(series.value not in source.columns for series in carried):
+            # The carried totals take a pass of their own, which must not compute the earlier layers again.
+            source = rows = materialize(rows)
+
+        spread = self._spread(rows, [stat.value for stat in layer], [stat.width for stat in layer])
+        entered = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running, added = {}, {}
         for i, stat in enumerate(layer):
-            value = values[stat.value]
-            tally = self._over_time(value, spans[i]) if i in spans else self._over_rows(value, stat.width)
-            tallies[f"_sum{i}"], tallies[f"_count{i}"] = tally
-        tallied = spread.withColumns(tallies)
-
+            series = self._series(stat)
+            value, inside = names[series], {}
+            for kind, tally in _TALLIES.items():
+                running[f"{value}_entered_{kind}"] = tally(value).over(entered)
+                running[f"_left{i}_{kind}"] = tally(value).over(self._left(stat.width))
+                inside[kind] = f"coalesce({value}_entered_{kind}, 0) - coalesce(_left{i}_{kind}, 0)"
+                if series.carried_span:
+                    inside[kind] += f" + coalesce({value}_carried_{kind}, 0)"
+            added |= self._results(stat, rows.schema[stat.value].dataType, value, inside["sum"], inside["count"])
+
+        tallied = spread.withColumns({name: self._values(rows, s) for s, name in names.items()}).withColumns(running)
         if carried:
-            totals = self._carried_totals(self._timed(self._source) if from_source else rows, carried)
-            # There is one row per slice of a busy key, and the census bounds their number.
-            tallied = join_on(tallied, F.broadcast(totals), [*self.keys, _SLICE], "left")
-            names = [f"_{tally}{i}" for i in carried for tally in ("sum", "count")]
-            tallied = tallied.withColumns({name: F.col(name) + _or_zero(F.col(f"_carried{name}")) for name in names})
-
-        added = []
-        for i, stat in enumerate(layer):
-            result_type = total_type(rows.schema[stat.value].dataType)
-            results = (
-                (stat.earlier, (F.col(f"_sum{i}") - values[stat.value]).cast(result_type)),
-                (stat.count, F.col(f"_count{i}")),
-                (stat.total, F.col(f"_sum{i}").cast(result_type)),
-            )
-            added += [F.when(self._placed, result).alias(name) for name, result in results if name]
+            totals = {
+                f"{names[series]}_carried_{kind}": (tally(_summable(rows, series.value)), series.carried_span)
+                for series in carried
+                for kind, tally in _TALLIES.items()
+            }
+            tallied = self._slices.add_carried(tallied, source, totals)
         return self._originals(tallied, rows.columns, added)
 
-    def _over_rows(self, value: Column, width: int) -> tuple[Column, Column]:
-        frame = self._in_order.rowsBetween(1 - width, Window.currentRow)
-        value = F.when(F.col(_AT).isNotNull(), value)
-        return _or_zero(F.sum(value).over(frame)), F.count(value).over(frame)
-
-    def _over_time(self, value: Column, span: int) -> tuple[Column, Column]:
-        # Rows without a time sort first, so they are in both frames and cancel out.
-        entered = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        left = self._window.orderBy(_AT).rangeBetween(Window.unboundedPreceding, -span)
-        if self.is_sliced:
-            # Any other copy has either expired already or is part of the carried total.
-            value = F.when(F.col(_SLICE).isin(F.col(_HOME), F.col(_expiry(span))), value)
-        return (
-            _or_zero(F.sum(value).over(entered)) - _or_zero(F.sum(value).over(left)),
-            F.count(value).over(entered) - F.count(value).over(left),
-        )
-
-    def _position(self, span: int | None = None) -> Column:
-        """Where a row stands in the order of events, or where it expires from a window of ``span``."""
-        at, event = (F.col(_AT), _ENTERS) if span is None else (F.col(_AT) + span, _LEAVES)
-        return position(*self.keys, at, F.lit(event), self._roles.row_id)
-
-    def _cut(self, census: Census) -> None:
-        """Choose the cuts from a sample, and for each one a position far enough back to start its lead-in."""
-        fraction = census.fraction(max(POINTS_PER_SLICE, _POINTS_PER_LEAD_IN_ROW * self._look_back))
-        row_id = self._source.schema[self._roles.row_id]
-        sample = self._timed(self._source).where(self._is_busy).select(*self.keys, _AT, row_id.name)
-        sample = sample.sample(fraction, seed=0)
-
-        # Sampled rows are real rows, so going back n of them goes back at least n rows.
-        by_key = Window.partitionBy(*self.keys)
-        start = position(*self.keys, F.lit(None).cast("long"), F.lit(_LEAVES), F.lit(None).cast(row_id.dataType))
-        back = F.coalesce(F.lag(self._position(), self._look_back).over(by_key.orderBy(_AT, row_id.name)), start)
-        places = F.array(self._position(), *map(self._position, self._spans))
-        events = sample.withColumn("_back", back).select("*", F.posexplode(places).alias("_event", POSITION))
-        is_row = F.col("_event") == 0
-        so_far = by_key.orderBy(POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        events = events.withColumns(
-            {
-                "_lead_in": F.max(F.when(is_row, F.col("_back")).otherwise(start)).over(so_far),
-                "_events": F.count("*").over(so_far),
-                "_rows": F.count_if(is_row).over(so_far),
-                "_instant": F.col(_AT) + F.lit([0, *self._spans])[F.col("_event")],
-            }
-        )
-        events_per_slice = max(round(fraction * census.slice_rows), 1) * (1 + len(self._spans))
-        cuts = in_order(events.where(F.col("_events") % events_per_slice == 0)).select(
-            as_cut(POSITION).alias("cut"),
-            as_cut("_lead_in").alias("lead_in"),
-            as_cut(position(*self.keys)).alias("key"),
-            F.col("_instant").alias("at"),
-            F.col("_rows").alias("rows"),
-        )
-        chosen = cuts.collect()
-        position_type = events.schema[POSITION].dataType
-        self._cuts = Cuts([row.cut for row in chosen], position_type)
-        self._lead_ins = position_array([row.lead_in for row in chosen], position_type)
-        self._reaches = array_of(_reaches([(row.key, row.rows) for row in chosen], self._look_back), "int")
-
-        # A row can outlast a slice only if that is no longer than the window.
-        lengths = [b.at - a.at for a, b in pairwise(chosen) if a.key == b.key and a.at is not None]
-        self._carried_spans = {span for span in self._spans if lengths and min(lengths) <= span}
-
-    def _located(self, rows: DataFrame, spans: Iterable[int]) -> DataFrame:
-        """Add each row's own slice and, per span, the slice in which it expires."""
-        places = {_HOME: self._position()} | {_expiry(span): self._position(span) for span in spans}
-        return self._cuts.locate(rows, {name: F.when(self._is_busy, place) for name, place in places.items()})
-
-    def _spread(self, rows: DataFrame, values: Iterable[str], spans: Sequence[int], lead_in: bool) -> DataFrame:
-        """Send each row to its slice, and a copy of its ``values`` to every later slice that needs them."""
-        if not self.is_sliced:
-            return rows
-        home = F.col(_HOME)
-        reach = home
-        if lead_in:
-            leads_in = self._is_busy & (self._position() > F.get(self._lead_ins, home))
-            reach = F.when(leads_in, F.get(self._reaches, home)).otherwise(home)
-        expiries = [F.col(_expiry(span)) for span in spans]
-        travels = self._placed & (F.greatest(_REACH, home, *expiries) > home)
-        everywhere = F.array_union(F.sequence(home, _REACH), F.array(home, *expiries))
-        slices = F.explode(F.when(travels, everywhere).otherwise(F.array(home)))
-        spread = self._located(rows, spans).withColumn(_REACH, reach).withColumn(_SLICE, slices)
-        needed = {*self.keys, _AT, self._roles.row_id, *values}
-        at_home = F.col(_SLICE) == home
-        return spread.withColumns({name: F.when(at_home, named(name)) for name in rows.columns if name not in needed})
-
-    def _originals(self, spread: DataFrame, columns: Sequence[str], added: Sequence[Column]) -> DataFrame:
-        """Compute the added columns and then drop the copies."""
-        if not self.is_sliced:
-            return spread.select(*map(named, columns), *added)
-        is_original = (F.col(_SLICE) == F.col(_HOME)).alias("_original")
-        return spread.select(*map(named, columns), *added, is_original).where("_original").drop("_original")
-
-    def _carried_totals(self, rows: DataFrame, stats: Mapping[int, tuple[str, int]]) -> DataFrame:
-        """Per slice, the sums and counts of the values that entered before it and expire after it."""
-        expiries = sorted({_expiry(span) for _, span in stats.values()})
-        tallies = {
-            f"_{name}{i}": (tally(_summable(rows, value)), F.col(_expiry(span)))
-            for i, (value, span) in stats.items()
-            for name, tally in (("sum", F.sum), ("count", F.count))
+    def _series(self, stat: Trailing) -> _Series:
+        span = duration_micros(stat.width) if isinstance(stat.width, str) else None
+        return _Series(stat.value, span if self._slices and span in self._slices.carried_spans else None)
+
+    def _values(self, rows: DataFrame, series: _Series) -> Column:
+        counts = self._is_placed
+        if series.carried_span:
+            counts &= self._slices.enters_or_expires(series.carried_span)
+        return F.when(counts, _summable(rows, series.value))
+
+    def _left(self, width: Width) -> WindowSpec:
+        """The rows that have left a window of this width."""
+        if isinstance(width, int):
+            return self._in_order.rowsBetween(Window.unboundedPreceding, -width)
+        return self._in_time.rangeBetween(Window.unboundedPreceding, -duration_micros(width))
+
+    def _results(self, stat: Trailing, value_type: T.DataType, own: str, total: str, count: str) -> dict[str, Column]:
+        """The requested columns, from SQL for the row's ``own`` value and for its window's ``total`` and ``count``."""
+        sum_type = total_type(value_type).simpleString()
+        results = {
+            stat.earlier: f"CAST({total} - {own} AS {sum_type})",
+            stat.count: count,
+            stat.total: f"CAST({total} AS {sum_type})",
         }
-        home, here = F.col(_HOME), F.col(_SLICE)
-        journeys = (
-            self._located(rows.where(self._is_busy & self._placed), {span for _, span in stats.values()})
-            .groupBy(*self.keys, _HOME, *expiries)
-            .agg(*(F.when(expiry > home, tally).alias(name) for name, (tally, expiry) in tallies.items()))
-        )
-        ledger = (
-            journeys.repartition(*self.keys)
-            .withColumn(_SLICE, F.explode(F.array_distinct(F.array(_HOME, *expiries))))
-            .groupBy(*self.keys, _SLICE)
-            .agg(
-                *(_or_zero(F.sum(F.when(here == home, F.col(name)))).alias(f"_in{name}") for name in tallies),
-                *(
-                    _or_zero(F.sum(F.when(here == expiry, F.col(name)))).alias(f"_out{name}")
-                    for name, (_, expiry) in tallies.items()
-                ),
-            )
-        )
-        by_slice = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-        so_far = by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.when(self._is_placed, F.expr(result)) for name, result in results.items() if name}
 
-        def staying(name: str) -> Column:
-            kind = journeys.schema[name].dataType
-            entered, left = F.sum(f"_in{name}").over(before), F.sum(f"_out{name}").over(so_far)
-            return (_or_zero(entered).cast(kind) - left.cast(kind)).cast(kind).alias(f"_carried{name}")
-
-        return ledger.select(*self.keys, _SLICE, *map(staying, tallies))
+    def _spread(self, rows: DataFrame, values: Iterable[str], widths: Sequence[Width]) -> DataFrame:
+        if unknown := set(widths) - self._widths:
+            raise ValueError(f"the timeline was not prepared for the widths {unknown}")
+        return self._slices.spread(rows, values, _spans(widths), _look_back(widths) > 0) if self._slices else rows
 
+    def _originals(self, spread: DataFrame, columns: Sequence[str], added: Mapping[str, Column]) -> DataFrame:
+        """Compute the added columns and then drop the copies."""
+        spread = spread.withColumns(added)
+        return only(spread.where(self._slices.is_original()) if self._slices else spread, [*columns, *added])
 
-def _reaches(cuts: Sequence[tuple[str, int]], look_back: int) -> list[int]:
-    """For the slice that ends at each cut, the last slice whose lead-in starts in it or earlier.
 
-    A cut is given by its key and the number of the key's sampled rows up to it.
-    """
-    reaches = []
-    for _, of_key in groupby(cuts, key=itemgetter(0)):
-        first, counts = len(reaches), [rows for _, rows in of_key]
-        reaches += [first + bisect_right(counts, rows + look_back) for rows in counts]
-    return reaches
+def timelines_of[Name: Hashable](
+    rows: DataFrame,
+    entities: Mapping[Name, Sequence[str]],
+    widths: Sequence[Width],
+    roles: Roles = Roles(),
+    census: Census | None = None,
+) -> dict[Name, Timeline]:
+    """A timeline for the keys of each entity. One sample finds the busy keys of them all."""
+    census = census or Census(rows)
+    census.find_busy(entities.values())
+    return {name: Timeline(rows, keys, widths, roles, census) for name, keys in entities.items()}
 
 
-def _expiry(span: int) -> str:
-    return f"_expiry{span}"
+def _look_back(widths: Iterable[Width]) -> int:
+    return max((width - 1 for width in widths if isinstance(width, int)), default=0)
 
 
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0))
+def _spans(widths: Iterable[Width]) -> list[int]:
+    return sorted({duration_micros(width) for width in widths if isinstance(width, str)})
 
 
 def _summable(rows: DataFrame, name: str) -> Column:
-    """A column in a type that sums exactly. Flags count as 0 and 1; NaN and infinities are missing."""
+    """A column in a type that sums exactly."""
     data_type = rows.schema[name].dataType
     if is_floating(data_type):
         return finite(name).cast(_FIXED_POINT)

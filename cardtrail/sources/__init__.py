@@ -1,6 +1,6 @@
 """Getting transactions in: Parquet tables, files in cluster storage, and tables of delivered files.
 
-A *delivery* is one row with a ``file_id``, a ``file_name`` and the whole file as ``content``. Each is decoded and judged
-in the task that reads it, so loading many files needs no shuffle. All parsing runs in the JVM; Python only unpacks
-archives.
+A *delivery* is one row with a ``file_id``, a ``file_name`` and the whole file as ``content``. Each is decoded and
+judged in the task that reads it, so loading many files needs no shuffle. All parsing runs in the JVM; Python only
+fetches and unpacks archives.
 """

@@ -52,7 +52,8 @@ class CsvText:
         places = F.transform(array_of(self.names, "string"), lambda name: F.array_position(header, name) - 1)
         return (
             files.withColumn("_lines", lines)
-            .withColumns({"_table": F.transform("_lines", _fields), "_is_open": F.array_contains("_lines", _OPEN_QUOTE)})
+            .withColumn("_table", F.transform("_lines", _fields))
+            .withColumn("_is_open", F.array_contains("_lines", _OPEN_QUOTE))
             .withColumns({"header": F.get(table, 0), "records": F.slice(table, 2, F.size(table))})
             .withColumn("flawed", F.when(is_open, F.size("records")).otherwise(too_long))
             .withColumns({"flaw": flaw, "_places": places.cast("array<int>")})

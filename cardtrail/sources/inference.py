@@ -28,7 +28,7 @@ def infer_csv_fields(files: DataFrame, csv: CsvText = CsvText()) -> DataFrame:
     # A null record stands for the header, so that the names of a file without records are listed too.
     entries = F.when(is_readable(), F.array_prepend("records", F.lit(None).cast("array<string>")))
     names = F.array_distinct("header")
-    places = F.transform(names, lambda name: F.struct(name.alias("field"), F.array_position("header", name).alias("at")))
+    places = F.transform(names, lambda n: F.struct(n.alias("field"), F.array_position("header", n).alias("at")))
     records = split.withColumn("_columns", places).select("_columns", F.explode(entries).alias("record"))
     # For a plain explode Spark would add a filter on the array's size, and parse each file again to evaluate it.
     cells = records.select("record", F.posexplode_outer("_columns").alias("place", "column"))
@@ -43,7 +43,8 @@ def infer_csv_fields(files: DataFrame, csv: CsvText = CsvText()) -> DataFrame:
     )
     starts_record = F.col("record").isNotNull() & (F.col("place") == 0)
     classes = ("integer", "number", "boolean", "text")
-    return _tally(cells.select("column.field", kind.alias("kind"), starts_record.alias("first")), "missing", classes, "double")
+    classified = cells.select("column.field", kind.alias("kind"), starts_record.alias("first"))
+    return _tally(classified, "missing", classes, "double")
 
 
 def infer_json_fields(files: DataFrame) -> DataFrame:

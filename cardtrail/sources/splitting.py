@@ -12,7 +12,6 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardtrail.functions.frames import on_all_cores
 from cardtrail.skew.joins import join_on
 from cardtrail.sources.status import BAD_RECORD, EMPTY, MISSING, OK, READABLE
 from cardtrail.storage.scratch import materialize
@@ -25,7 +24,7 @@ RECORDS_PER_PIECE = 2_000
 VERDICT = ("status", "reason", "record_count")
 OFFSET = "records_before"
 
-# A cell holds at most 2 GB, or about this many partitions of a scan.
+# A cell holds at most 2 GB, or about this many partitions. With as many for each core, no file can hold up a scan.
 _PARTITIONS_PER_CELL = 16
 
 
@@ -49,10 +48,15 @@ def split_files(
     ``records_before`` is 0 except in later pieces. ``status``, ``reason`` and ``record_count`` are those of the whole
     file. ``unpack`` turns the files into text, and may fail some by giving them a ``status`` and a ``reason``.
     """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= _PARTITIONS_PER_CELL * cores:
+        return split_whole(unpack(files), text_format)
+
+    # A smaller scan may have its rows in a few of its partitions, and moving text costs far less than parsing it.
     if (limit := _size_limit(files)) is None:
-        return split_whole(unpack(on_all_cores(files)), text_format)
+        return split_whole(unpack(files.repartition(cores)), text_format)
     is_oversized = F.coalesce(F.octet_length("content") > limit, F.lit(False))
-    ordinary = split_whole(unpack(on_all_cores(files.where(~is_oversized))), text_format)
+    ordinary = split_whole(unpack(files.where(~is_oversized).repartition(cores)), text_format)
     return ordinary.unionByName(_split_in_pieces(unpack(files.where(is_oversized)), text_format))
 
 
@@ -71,8 +75,6 @@ def _size_limit(files: DataFrame) -> int | None:
     """One core's share of all bytes, or None if no file is larger than that."""
     spark = files.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= _PARTITIONS_PER_CELL * cores:
-        return None
     size = F.coalesce(F.octet_length("content"), F.lit(0))
     in_all, largest = files.agg(F.sum(size), F.max(size)).first()
     limit = max(int(spark.conf.get(MIN_OVERSIZED_BYTES_SETTING, str(MIN_OVERSIZED_BYTES))), (in_all or 0) // cores)
@@ -105,7 +107,8 @@ def _split_in_pieces(files: DataFrame, text_format: TextFormat) -> DataFrame:
 
 
 def _with_status(files: DataFrame) -> DataFrame:
-    return files.withColumns({name: F.lit(None).cast("string") for name in ("status", "reason") if name not in files.columns})
+    absent = (name for name in ("status", "reason") if name not in files.columns)
+    return files.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
 
 def _judged(parsed: DataFrame) -> DataFrame:
@@ -114,4 +117,5 @@ def _judged(parsed: DataFrame) -> DataFrame:
     culprit = F.when(F.col("flawed") == 0, "the header").otherwise(F.format_string("record %d", "flawed"))
     reason = F.when(missing, "the transfer delivered no content").when(flawed, F.concat_ws(" ", culprit, "flaw"))
     judged = parsed.withColumns({"status": F.coalesce("status", status), "reason": F.coalesce("reason", reason)})
-    return judged.withColumn("record_count", F.when(is_readable(), count.cast("long"))).drop("content", "flawed", "flaw")
+    counted = judged.withColumn("record_count", F.when(is_readable(), count.cast("long")))
+    return counted.drop("content", "flawed", "flaw")

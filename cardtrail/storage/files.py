@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _MARKER = "_COMMITTED"
@@ -19,6 +21,10 @@ class SharedFolder:
         """Whether there is anything by this name, or the folder itself."""
         return self._system.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
     def write_text(self, name: str, text: str) -> None:
         """Write a new small file. Fails if there is one already."""
         stream = self._system.create(self._at(name), False)
@@ -45,12 +51,19 @@ class SharedFolder:
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if self.exists(f"{name}/{_MARKER}"))
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(SharedFolder):
+    """A new folder with a random name inside ``parent``. It is removed on request, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/cardtrail-scratch-{uuid.uuid4().hex}")
         self._system.mkdirs(self._at(""))
         self._system.deleteOnExit(self._at(""))
 
-    def _at(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._system.delete(self._at(""), True)
+        self._system.cancelDeleteOnExit(self._at(""))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.ml.util import MLReadable, MLWritable
@@ -36,3 +37,9 @@ class ModelStore:
         if not (versions := self._folder.committed()):
             raise FileNotFoundError(f"no model is saved at {self._folder.path}")
         return kind.read().session(self._spark).load(f"{self._folder.path}/{versions[-1]}")
+
+    def load_or_fit(self, kind: type[M], fit: Callable[[], MLWritable]) -> M:
+        """The latest version, after saving the result of ``fit`` if there is none. It always comes from storage."""
+        if not self.exists():
+            self.save(fit())
+        return self.load(kind)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardtrail.storage.files import SharedFolder
+from cardtrail.storage.files import TemporaryFolder
 
 _MIN_ROWS_PER_FILE = 25_000
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -30,14 +35,23 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, expected_rows: int = 0) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the result, which lasts until the application ends.
+    """Compute ``rows`` once and return a scan of the result. It lasts as long as the ``scratch_scope`` or application.
 
     Unlike ``checkpoint()`` the copy is columnar, so counting it is nearly free and later passes read only the columns
     they need. Given ``expected_rows``, it has enough files for those passes to use every core.
     """
     spark = rows.sparkSession
-    folder = new_path(spark, "scratch")
-    SharedFolder(spark, folder).create_temporary()
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
     rows_per_file = expected_rows and max(expected_rows // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate results of a block at its end. Frames that were built in it cannot be read after it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -12,25 +12,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardtrail.functions.columns import all_of, named
+from cardtrail.functions.frames import only
+from cardtrail.skew.joins import join_on
 from cardtrail.storage.files import SharedFolder
 
 WITHDRAWN = "withdrawn"
 
+# Folders are gathered into one as soon as there are this many of about the same size.
+FOLDERS_PER_GATHERING = 16
+
 _COMMIT = "commit"
 _SCHEMA = "_schema.json"
 
 
 class _Commit(NamedTuple):
+    """A complete subfolder. It stands for the writes from ``since`` to its own ``number``."""
+
     folder: str
     number: int
-    mode: str
+    since: int
     label: str
 
     @classmethod
     def of(cls, folder: str) -> _Commit:
-        number, mode, label, _ = folder.removeprefix(f"{_COMMIT}=").split(".")
-        return cls(folder, int(number), mode, label)
+        number, since, label, _ = folder.removeprefix(f"{_COMMIT}=").split(".")
+        return cls(folder, int(number), int(since), label)
 
 
 class StoredTable:
@@ -38,8 +44,9 @@ class StoredTable:
 
     A write counts only once its marker file exists, so one that stops halfway is invisible. A write may carry a
     label, and writing the same label again does nothing; this makes replayed micro-batches harmless. An upsert stores
-    only the changed rows and readers merge them in, so its cost does not depend on the size of the table. Nothing is
-    ever overwritten or deleted. There must be one writer at a time.
+    only the changed rows and readers merge them in, so its cost does not depend on the size of the table. Small
+    subfolders are gathered now and then, so reading stays cheap however many writes there were. Nothing is ever
+    overwritten or deleted. There must be one writer at a time.
 
     A table with a ``key`` takes ``upsert``, one without takes ``append``, and both take ``replace``.
     """
@@ -64,93 +71,118 @@ class StoredTable:
         """Add rows."""
         if self.key:
             raise ValueError("a table with a key takes upserts, not appends")
-        self._write(rows, "append", label)
+        self._extend(rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Insert or replace one row per key. A row whose optional ``withdrawn`` column is true removes its key."""
         if not self.key:
             raise ValueError("only a table with a key takes upserts")
-        self._write(rows, "upsert", label)
+        self._extend(rows, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table. Readers see the old content until the write is complete."""
-        self._write(rows, "replace", label)
+        if self._is_due(label):
+            self._write(rows, label, since=0)
 
     def compact(self) -> list[str]:
-        """Rewrite the table as one folder, and return the folders that are no longer needed."""
+        """Rewrite the table as one folder, and return the ``obsolete`` ones."""
         self.replace(self.read())
-        return self._paths(self._commits[:-1])
+        return self.obsolete()
+
+    def obsolete(self) -> list[str]:
+        """The folders that later ones stand for. They may be deleted while no job uses the table."""
+        return self._paths(sorted(set(self._commits) - set(self._live())))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were ahead of the write labelled ``before``."""
         commits = self._live(before)
         if not commits:
             raise FileNotFoundError(f"no table is stored at {self.path}")
-        schema = self._schema(commits[-1])
-        if self.key and len(commits) > 1:
-            rows = self._merged(self._scan(commits[:1], schema), self._scan(commits[1:], schema))
-        else:
-            rows = self._scan(commits, schema)
-        return self._visible(rows, schema)
+        if not self.key or len(commits) == 1:
+            return self._visible(self._scan(commits))
+        # The first folder is mostly far larger than the others, and need not be sorted or even shuffled.
+        base, changes = self._scan(commits[:1]), self._scan(commits[1:])
+        unchanged = join_on(base, changes.select(*self.key), self.key, "left_anti")
+        return self._visible(unchanged.unionByName(self._newest(changes)))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the write with this label added or changed."""
-        commits = [commit for commit in self._commits if commit.label == label]
-        if not commits:
+        if not self.has(label):
             raise KeyError(f"{self.path} has no write labelled {label!r}")
-        schema = self._schema(commits[-1])
-        return self._visible(self._scan(commits, schema), schema)
+        return self._visible(self._scan([commit for commit in self._commits if commit.label == label]))
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+    def _is_due(self, label: str) -> bool:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', unlike {label!r}")
-        if label and self.has(label):
+        return not (label and self.has(label))
+
+    def _extend(self, rows: DataFrame, label: str) -> None:
+        if not self._is_due(label):
+            return
+        if self._commits:
+            stored, given = _types(self._schema(self._commits[-1])), _types(self._columns(rows))
+            if stored != given:
+                raise ValueError(f"{self.path} has the columns {stored}, not {given}")
+        # Gathering comes first, so that a replayed write still finds the table as it was before it.
+        self._gather()
+        self._write(rows, label)
+
+    def _gather(self) -> None:
+        """Rewrite the newest folders as one, if none outweighs the rest. So a row is rewritten at most log n times."""
+        live = self._live()
+        if len(live) < FOLDERS_PER_GATHERING:
             return
-        schema = (rows.drop(WITHDRAWN) if self.key else rows).schema
-        extends = mode != "replace" and self.exists()
-        if extends and _types(schema) != (stored := _types(self._schema(self._commits[-1]))):
-            raise ValueError(f"{self.path} has the columns {stored}, not {_types(schema)}")
+        sizes = [self._root.size(commit.folder) for commit in live]
+        for start in range(len(live) - FOLDERS_PER_GATHERING + 1):
+            if 2 * max(sizes[start:]) <= sum(sizes[start:]):
+                rows = self._scan(live[start:])
+                self._write((self._newest(rows) if self.key else rows).drop(_COMMIT), since=live[start].since)
+                return
+
+    def _write(self, rows: DataFrame, label: str = "", since: int | None = None) -> None:
         number = self._commits[-1].number + 1 if self._commits else 0
-        folder = f"{_COMMIT}={number:010d}.{mode}.{label}.{uuid.uuid4().hex}"
+        folder = f"{_COMMIT}={number:010d}.{number if since is None else since}.{label}.{uuid.uuid4().hex}"
+        schema = self._columns(rows)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
-        if extends and not label and self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").isEmpty():
+        only_adds = number and since is None and not label
+        if only_adds and self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").isEmpty():
             return
         self._root.write_text(f"{folder}/{_SCHEMA}", schema.json())
         self._root.commit(folder)
         self._commits.append(_Commit.of(folder))
 
-    def _live(self, before: str | None) -> list[_Commit]:
+    def _live(self, before: str | None = None) -> list[_Commit]:
         live = []
         for commit in self._commits:
             if before and commit.label == before:
                 break
-            if commit.mode == "replace":
-                live.clear()
-            live.append(commit)
+            live = [*(earlier for earlier in live if earlier.number < commit.since), commit]
         return live
 
     def _paths(self, commits: Sequence[_Commit]) -> list[str]:
         return [f"{self.path}/{commit.folder}" for commit in commits]
 
+    def _columns(self, rows: DataFrame) -> T.StructType:
+        return (rows.drop(WITHDRAWN) if self.key else rows).schema
+
     def _schema(self, commit: _Commit) -> T.StructType:
         return T.StructType.fromJson(json.loads(self._root.read_text(f"{commit.folder}/{_SCHEMA}")))
 
-    def _scan(self, commits: Sequence[_Commit], schema: T.StructType) -> DataFrame:
-        stored = T.StructType(list(schema)).add(_COMMIT, T.StringType())
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        schema = self._schema(commits[-1]).add(_COMMIT, T.StringType())
         if self.key:
-            stored.add(WITHDRAWN, T.BooleanType())
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*self._paths(commits))
+            schema.add(WITHDRAWN, T.BooleanType())
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return only(reader.parquet(*self._paths(commits)), schema.names)
 
-    def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        unchanged = base.join(changes, all_of(base[k].eqNullSafe(changes[k]) for k in self.key), "left_anti")
-        return unchanged.unionByName(newest)
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
-    def _visible(self, rows: DataFrame, schema: T.StructType) -> DataFrame:
+    def _visible(self, rows: DataFrame) -> DataFrame:
         if self.key:
-            rows = rows.where(~F.col(WITHDRAWN).eqNullSafe(True))
-        return rows.select(*map(named, schema.names))
+            rows = rows.where(~F.col(WITHDRAWN).eqNullSafe(True)).drop(WITHDRAWN)
+        return rows.drop(_COMMIT)
 
 
 def _types(schema: T.StructType) -> dict[str, str]:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtrail.functions.columns import all_present, finite, total
 from cardtrail.functions.frames import stacked, union_all
 from cardtrail.functions.thresholds import decision
 from cardtrail.operators.metrics import CELLS, SEARCH_THRESHOLD, add_precision_f1, confusion
+from cardtrail.operators.profile import pool_profiles
 from cardtrail.operators.versions import MESSAGE_ID, SENT_AT, latest_versions, winning
 from cardtrail.schema import Roles
 from cardtrail.skew.joins import restrict_to
@@ -75,7 +76,7 @@ class DailyProfileStream(StreamJob):
             F.max("value").alias("max_value"),
         )
         if stored := _stored(self._profile, profile, label):
-            profile = _pooled(union_all([profile, *stored]), key)
+            profile = pool_profiles(union_all([profile, *stored]), key)
         self._profile.upsert(profile, label)
 
     def result(self) -> DataFrame:
@@ -137,10 +138,7 @@ class ScoringStream(StreamJob):
     ):
         super().__init__(spark, store)
         self._threshold, self._row_id = threshold, roles.row_id
-        models = ModelStore(spark, f"{self.store}/model")
-        if not models.exists():
-            models.save(fit())
-        self._model = models.load(PipelineModel)
+        self._model = ModelStore(spark, f"{self.store}/model").load_or_fit(PipelineModel, fit)
         self._decisions = MessageLog(spark, f"{self.store}/decisions")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -159,23 +157,3 @@ def _stored(table: StoredTable, touched: DataFrame, label: str) -> list[DataFram
     if not table.exists(before=label):
         return []
     return [restrict_to(table.read(before=label), touched, table.key)]
-
-
-def _pooled(parts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Combine profiles of separate values. Going by deviations from the mean keeps large values from cancelling out."""
-    count, mean = F.col("value_count"), F.col("mean")
-    together = Window.partitionBy(*key)
-    pooled_mean = F.try_divide(F.sum(count * mean).over(together), F.sum(count).over(together))
-    squares = F.coalesce((count - 1) * F.col("std") ** 2, F.lit(0.0)) + count * (mean - F.col("pooled_mean")) ** 2
-    return (
-        parts.withColumn("pooled_mean", pooled_mean)
-        .groupBy(*key)
-        .agg(
-            F.sum(count).alias("value_count"),
-            F.sum("missing_count").alias("missing_count"),
-            F.max("pooled_mean").alias("mean"),
-            F.sqrt(F.try_divide(F.sum(squares), F.sum(count) - 1)).alias("std"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-        )
-    )

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardtrail.storage.scratch import scratch_scope
 from cardtrail.storage.table import StoredTable
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -16,8 +17,8 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 class StreamJob(ABC):
     """Keeps its checkpoint and all its tables under ``store``, and resumes from there.
 
-    Every write of a micro-batch carries the batch's label. When Spark replays a batch after a stop, the writes that were
-    completed are skipped and the others are made from the same inputs as before.
+    Every write of a micro-batch carries the batch's label. When Spark replays a batch after a stop, the writes that
+    were completed are skipped and the others are made from the same inputs as before.
     """
 
     def __init__(self, spark: SparkSession, store: str):
@@ -66,6 +67,7 @@ class StreamJob(ABC):
         for_stream = settings.get(_ADAPTIVE)
         settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
         try:
-            self.process(batch, f"batch-{number}")
+            with scratch_scope():
+                self.process(batch, f"batch-{number}")
         finally:
             settings.set(_ADAPTIVE, for_stream)

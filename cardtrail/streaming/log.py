@@ -36,13 +36,13 @@ class _WeeklyLog:
     def _near(self, rows: DataFrame, margin: int = 0) -> DataFrame:
         """The stored weeks that come within ``margin`` microseconds of one of ``rows``."""
         at = epoch_micros(rows, self._time)
-        spans = rows.select(F.sequence(period_number(at - margin, WEEK), period_number(at + margin, WEEK)).alias("weeks"))
-        weeks = [week for (week,) in spans.select(F.explode("weeks")).distinct().collect()]
+        first, last = period_number(at - margin, WEEK), period_number(at + margin, WEEK)
+        weeks = [week for (week,) in rows.select(F.explode(F.sequence(first, last))).distinct().collect()]
         return self._table.read().where(F.col(_WEEK).isin(weeks)).drop(_WEEK)
 
 
 class MessageLog(_WeeklyLog):
-    """Each distinct message once. Copies of a message have the same ``sent_at``, so one week is all there is to check."""
+    """Each distinct message once. Copies of a message have the same ``sent_at``, so only its week is checked."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SENT_AT)
@@ -65,7 +65,7 @@ class TransactionLog(_WeeklyLog):
         self._roles = roles
 
     def admit(self, batch: DataFrame, label: str, keys: Sequence[str], span: str) -> DataFrame:
-        """Store the batch. Return it and the older rows that it can change as ``affected``, with their windows' rows."""
+        """Store the batch. Return it and the older rows it can change as ``affected``, with their windows' rows."""
         added = self._append(batch, label)
         if not self._table.exists(before=label):
             return added.withColumn(AFFECTED, F.lit(True))

@@ -26,7 +26,12 @@ class RepeatStream(StreamJob):
     """Keeps the list of repeated charges. A late row that falls between two others can add, change or withdraw one."""
 
     def __init__(
-        self, spark: SparkSession, store: str, keys: Sequence[str], seconds: int = REPEAT_SECONDS, roles: Roles = Roles()
+        self,
+        spark: SparkSession,
+        store: str,
+        keys: Sequence[str],
+        seconds: int = REPEAT_SECONDS,
+        roles: Roles = Roles(),
     ):
         super().__init__(spark, store)
         self._keys, self._seconds, self._roles = list(keys), seconds, roles
@@ -95,7 +100,8 @@ class ReversalStream(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         keys, roles, first_charge = self._keys, self._roles, self._first_charge
         charges = batch.where(is_charge(roles)).groupBy(*keys)
-        self._charges.append(charges.agg(F.count("*").alias("charge_count"), F.min(roles.row_id).alias(first_charge)), label)
+        tallies = F.count("*").alias("charge_count"), F.min(roles.row_id).alias(first_charge)
+        self._charges.append(charges.agg(*tallies), label)
 
         reversals = batch.where(is_reversal(roles)).select(F.col(roles.row_id).alias(self._reversal_id), *keys)
         if self._statuses.exists(before=label):

@@ -17,7 +17,8 @@ from cardtrail.schema import FEED, TRANSACTIONS
 
 START = datetime(2024, 3, 6, 2, 30)
 
-_OFFSETS = [timedelta(seconds=s) for s in (0, 0, 0, 0.000001, -0.000001, 0.001, 0.002, 30, 179.999999, 180, 600, 40_000)]
+_SECONDS = (0, 0, 0, 0.000001, -0.000001, 0.001, 0.002, 30, 179.999999, 180, 600, 40_000)
+_OFFSETS = [timedelta(seconds=seconds) for seconds in _SECONDS]
 _AMOUNTS = [Decimal(a) for a in ("9.99", "9.99", "0.00", "-5.00", "20.00", "500.00", "500.01", "1234.56")]
 _TYPES = ["PURCHASE"] * 6 + ["REVERSAL", "REVERSAL", "ADDRESS_VERIFICATION", "reversal", "REVERSAL ", ""]
 _TEXTS = ["fuel", "Fuel", "fuel ", "", " ", "null", "café", "cafe\u0301", "\uffee", "\U0001f381", "a.b`c"]

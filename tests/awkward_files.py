@@ -9,12 +9,15 @@ import pyarrow.parquet as pq
 
 _HEADER = "accountNumber,transactionDateTime,transactionAmount,memo,isFraud"
 _ROW = "1,2023-09-05 14:03:09,9.99,plain,true"
-_OBJECT = '{"accountNumber": 1, "merchantId": 2, "transactionDateTime": "2023-09-05T14:03:09", "transactionAmount": 9.99}'
+_OBJECT = json.dumps(
+    {"accountNumber": 1, "merchantId": 2, "transactionDateTime": "2023-09-05T14:03:09", "transactionAmount": 9.99}
+)
 _REVERSAL = _OBJECT.replace("{", '{"transactionType": "REVERSAL", ')
 
 _TYPED = ("accountNumber", "transactionDateTime", "transactionAmount", "distanceKm", "isFraud", "memo")
 _VALUES = [
-    *("5", "-5", "+5", "05", " 5", "5 ", "5\n", "5.0", "5.", ".5", "-", ".", "1e3", "1E-2", "1d", "0x1A", "1_0", "\u0665"),
+    *("5", "-5", "+5", "05", " 5", "5 ", "5\n", "5.0", "5.", ".5", "-", "."),
+    *("1e3", "1E-2", "1d", "0x1A", "1_0", "٥"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "1e999", "1e-999999999", "1e999999999"),
     *("1.005", "-1.005", "0.00499999999999999999999", "9999999999999999.99", "9999999999999999.995", "12,50", "void"),
     *("Infinity", "inf", "NAN", "TRUE", "False", "yes", "t", "NA", "n/a", "None", "none", "", " ", "a\\", 'say ""hi"'),
@@ -55,7 +58,10 @@ _NOT_ONE_OBJECT = [
     *('{"memo": "\\q"}', '{"memo": [1,]}', '{"memo": tru}', '{"memo": 1 "a": 2}', "{,}", '{"memo":}'),
     *("\ufeff" + _OBJECT, _OBJECT + "\r" + _OBJECT, '{"memo":\n1}', "\f", "export finished"),
 ]
-_BARE_NUMBERS = ["5", "-0", "5.0", "1e3", "1.005", "0.00499999999999999999999", "9999999999999999.99", "1e999", "9" * 25]
+_BARE_NUMBERS = [
+    *("5", "-0", "5.0", "1e3", "1.005"),
+    *("0.00499999999999999999999", "9999999999999999.99", "1e999", "9" * 25),
+]
 
 JSON_FILES = [
     None,
@@ -67,7 +73,9 @@ JSON_FILES = [
     '{"terminal": {"lane": 5, "memo": "x", "lane": 6, "deep": {"v": [1.5, null]}}, "tags": [], "accountNumber": [1]}',
     '{"terminal": "till \\"7\\"", "tags": 5}\n{"terminal": null, "tags": true}\n{"terminal": "", "tags": "[1]"}',
     "\n".join(json.dumps(dict.fromkeys(_TYPED, value)) for value in _VALUES),
-    "\n".join(f'{{"accountNumber": {n}, "transactionAmount": {n}, "distanceKm": {n}, "isFraud": {n}}}' for n in _BARE_NUMBERS),
+    "\n".join(
+        f'{{"accountNumber": {n}, "transactionAmount": {n}, "distanceKm": {n}, "isFraud": {n}}}' for n in _BARE_NUMBERS
+    ),
     json.dumps({"memo": 'long, "very" long\n' * 20_000}),
     *(f"{_OBJECT}\n{line}\n{_OBJECT}\n" for line in _NOT_ONE_OBJECT),
 ]

@@ -64,7 +64,8 @@ def logistic(x, y, penalty):
     for _ in range(60):
         p = probability(x @ best)
         step = np.linalg.solve((x.T * p * (1 - p)) @ x / len(y) + shrink, x.T @ (p - y) / len(y) + shrink @ best)
-        best = min((best - size * step for size in (1, 0.3, 0.1, 0.01, 1e-4, 0)), key=lambda b: log_loss(x, y, b, penalty))
+        trials = (best - size * step for size in (1, 0.3, 0.1, 0.01, 1e-4, 0))
+        best = min(trials, key=lambda trial: log_loss(x, y, trial, penalty))
     return best
 
 

@@ -13,7 +13,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_writes_its_result_and_never_overwrites_one(spark, awkward_dir, tmp_path):
-    arguments = ["run", "clean_charges", "--data", awkward_dir, "--store", f"{tmp_path}/store", "--output", f"{tmp_path}/out"]
+    folders = ["--data", awkward_dir, "--store", f"{tmp_path}/store", "--output", f"{tmp_path}/out"]
+    arguments = ["run", "clean_charges", *folders]
     main(arguments)
     assert spark.read.parquet(f"{tmp_path}/out").count() > 0
     assert (tmp_path / "store" / "clean_charges").is_dir()

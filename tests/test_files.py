@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
+from cardtrail.functions.frames import small_frame
+from cardtrail.sources.download import download
 from cardtrail.sources.files import read_archives, read_csv, read_deliveries, read_json_lines
 from cardtrail.sources.landing import Landing
 from tests.awkward_files import archive
@@ -77,3 +79,21 @@ def test_an_unreadable_archive_is_an_error_or_is_set_aside(spark, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing")).load({"zip": read_deliveries(spark, str(inbox), binary=True)})
     assert [row.account_number for row in landing.records().collect()] == [1]
     assert [row.status for row in landing.set_aside().collect()] == ["bad_archive"]
+
+
+def test_each_address_is_fetched_once_and_a_failed_transfer_is_set_aside(spark, tmp_path):
+    export = tmp_path / "export.zip"
+    export.write_bytes(archive({"a.txt": '{"accountNumber": 1}'}))
+    absent = (tmp_path / "absent.zip").as_uri()
+    addresses = small_frame(spark, zip([export.as_uri(), export.as_uri(), absent, None]), "url string")
+    deliveries = download(addresses, binary=True, schemes=["file"], attempts=1)
+    export.write_bytes(b"changed after the transfer")
+
+    landing = Landing(spark, str(tmp_path / "landing")).load({"zip": deliveries})
+    assert [row.account_number for row in landing.records().collect()] == [1]
+    assert [(row.file_name, row.status) for row in landing.set_aside().collect()] == [(absent, "missing")]
+
+
+def test_local_files_are_not_fetched_unless_asked_for(spark, tmp_path):
+    with pytest.raises(Exception, match="one of the schemes"):
+        download(small_frame(spark, [(tmp_path.as_uri(),)], "url string"))

@@ -69,7 +69,8 @@ def test_fraud_at_a_merchant_reaches_its_other_customers(small):
 def test_only_the_second_of_two_simultaneous_rows_moves(small):
     result = separate_simultaneous(small, ["account"], roles=ROLES)
     assert column(result, "simultaneous_trans") == [2, 2] + [1] * 10
-    assert result.select("id", "ts").exceptAll(small.select("id", "ts")).collect() == [(2, datetime(2024, 1, 1, 0, 0, 0, 1000))]
+    moved = result.select("id", "ts").exceptAll(small.select("id", "ts"))
+    assert moved.collect() == [(2, datetime(2024, 1, 1, 0, 0, 0, 1000))]
 
 
 def test_sorting_puts_nulls_last(small):
@@ -81,7 +82,8 @@ def test_one_reversal_matches_two_charges_and_null_keys_match(small):
     outcome = split_matches(match_reversals(small, ["account", "merchant", "amount"], ROLES))
     assert column(outcome.reversed_charges, "id") == [1, 2, 9]
     assert column(outcome.unreversed_charges, "id") == [4, 5, 6, 11, 12]
-    assert outcome.unmatched_reversals.select("reversal_id", "account", "merchant", "amount").collect() == [(8, 2, "m1", 99)]
+    unmatched = outcome.unmatched_reversals.select("reversal_id", "account", "merchant", "amount")
+    assert unmatched.collect() == [(8, 2, "m1", 99)]
     assert set(small.columns) < set(outcome.reversed_charges.columns)
 
 
@@ -116,7 +118,8 @@ def test_the_new_columns_are_announced_in_order(small):
 
 def test_without_time_windows_there_is_no_second_layer(small):
     spec = HistorySpec({"amount": "amount"}, {"account": ["account"]}, time_windows=[], second_order=True)
-    assert add_history(small, spec, ROLES).columns[-2:] == spec.columns() == ["ma_amount_account_3", "man_amount_account_3"]
+    added = add_history(small, spec, ROLES).columns[-2:]
+    assert added == spec.columns() == ["ma_amount_account_3", "man_amount_account_3"]
 
 
 def test_names_follow_the_naming_and_may_not_clash(small):

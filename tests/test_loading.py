@@ -49,10 +49,11 @@ def essentials(record):
 
 
 @pytest.mark.parametrize(
-    "source, job", [("csv", loading.load_csv_files), ("json", loading.load_json_files), ("zip", loading.load_zip_archives)]
+    "source, job",
+    [("csv", loading.load_csv_files), ("json", loading.load_json_files), ("zip", loading.load_zip_archives)],
 )
 def test_records_are_typed_like_the_plain_loader_types_them(spark, any_dir, source, job):
-    expected = [(file_id, number, *plain.typed(record).values()) for file_id, number, record in records(any_dir, source)]
+    expected = [(file_id, n, *plain.typed(record).values()) for file_id, n, record in records(any_dir, source)]
     assert_same_rows(job(spark, any_dir).drop("terminal", "tags").collect(), expected, tolerance=0)
 
 
@@ -76,7 +77,8 @@ def test_every_readable_member_loads_and_the_others_are_reported(spark, any_dir,
             skipped.add((row["file_id"], None))
         for member, name in enumerate(names, start=1):
             status, raw = plain.read(partial(plain.member_records, number=member), row["content"])
-            expected += [(row["file_id"], member, n, name, *plain.typed(r).values()) for n, r in enumerate(raw, start=1)]
+            for number, record in enumerate(raw, start=1):
+                expected.append((row["file_id"], member, number, name, *plain.typed(record).values()))
             if status not in ("ok", "empty"):
                 skipped.add((row["file_id"], member))
 
@@ -90,7 +92,7 @@ def test_verdicts(spark, any_dir):
     expected = []
     for source in TABLES:
         for file_id, status, raw in files(any_dir, source):
-            incomplete = sum(any(row[name] is None for name in (ACCOUNT, TIME, AMOUNT)) for row in map(plain.typed, raw))
+            incomplete = sum(None in (row[ACCOUNT], row[TIME], row[AMOUNT]) for row in map(plain.typed, raw))
             counts = (len(raw), incomplete) if status in ("ok", "empty") else (None, None)
             expected.append((source, file_id, status, *counts))
     assert_same_rows(loading.validate_raw_files(spark, any_dir).collect(), expected)
@@ -174,8 +176,16 @@ def test_archive_audit(spark, any_dir, either_way):
             findings[row[ACCOUNT]]["again"].append(row[AMOUNT])
 
     expected = [
-        (a, len(f["all"]), len(f["reversed"]), sum(f["reversed"]), len(f["unmatched"]), len(f["again"]), sum(f["again"]))
-        for a, f in findings.items()
+        (
+            account,
+            len(found["all"]),
+            len(found["reversed"]),
+            sum(found["reversed"]),
+            len(found["unmatched"]),
+            len(found["again"]),
+            sum(found["again"]),
+        )
+        for account, found in findings.items()
     ]
     assert set(charges.audit_archived_charges(spark, any_dir).collect()) == set(expected)
 
@@ -209,7 +219,8 @@ def test_ingestion_resumes_after_a_stop_and_keeps_its_row_ids(spark, data_dir, t
 
 def test_one_huge_file_is_parsed_on_all_cores(spark):
     lines = [f"{number},1.00" for number in range(100_000)]
-    contents = ["\n".join(["accountNumber,transactionAmount", *some]) for some in (lines, lines[:10], [*lines, "1,2,3"])]
+    header = "accountNumber,transactionAmount"
+    contents = ["\n".join([header, *some]) for some in (lines, lines[:10], [*lines, "1,2,3"])]
     with session_settings(spark, {splitting.MIN_OVERSIZED_BYTES_SETTING: "1000"}):
         decoded = decode_csv(spark.createDataFrame(delivery_table(contents)))
     receipts = decoded.where("record_no = 0").orderBy("file_id").select("record_count", "reason").collect()

@@ -3,20 +3,34 @@
 import json
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
+from cardtrail.ml.estimators import fit_and_score
 from cardtrail.ml.linear import LOGISTIC, PolynomialRegression, scaled_regression
 from cardtrail.ml.search import GridSearch
-from cardtrail.operators.folds import ExpandingFolds
+from cardtrail.operators.folds import ExpandingFolds, per_fold
 from cardtrail.operators.sampling import oversample_training
 from cardtrail.plans import models, streams, study
-from cardtrail.plans.settings import ACCOUNT, AMOUNT, CATEGORIES, CUSTOMER, ENTITIES, FEATURES, LABEL, SEED, TIME, transactions
+from cardtrail.plans.settings import (
+    ACCOUNT,
+    AMOUNT,
+    CATEGORIES,
+    CUSTOMER,
+    ENTITIES,
+    FEATURES,
+    LABEL,
+    SEED,
+    TIME,
+    transactions,
+)
 from cardtrail.storage.table import StoredTable
 from tests import plain_models as plain
 from tests.support import assert_same_rows, table_rows
@@ -30,6 +44,11 @@ def with_int_labels(rows):
     return [row | {LABEL: int(row[LABEL])} for row in rows]
 
 
+def current_versions(data_dir):
+    messages = sorted(table_rows(data_dir, "txn_feed"), key=lambda row: (row["sent_at"], row["message_id"]))
+    return list({row["txn_id"]: row for row in messages}.values())
+
+
 def test_least_squares_on_held_out_customers(spark, any_dir):
     train, test = plain.fold(table_rows(any_dir, "card_txns"), 2)
     scores = plain.design(train, test) @ plain.ridge(plain.design(train, train), plain.labels(train))
@@ -54,7 +73,8 @@ def test_the_history_model_counts_only_earlier_labels(spark, awkward_dir, either
 
     features = [AMOUNT, "account_frauds", "account_labelled", "merchant_frauds", "merchant_labelled"]
     train, test = plain.fold(rows, 2)
-    scores = plain.design(train, test, features) @ plain.ridge(plain.design(train, train, features), plain.labels(train))
+    fitted = plain.ridge(plain.design(train, train, features), plain.labels(train))
+    scores = plain.design(train, test, features) @ fitted
     expected = decisions(with_int_labels(test), scores, "txn_id", LABEL, "account_frauds", "merchant_frauds")
     assert_same_rows(models.history_feature_model(spark, awkward_dir).collect(), expected, tolerance=1e-7)
 
@@ -98,18 +118,19 @@ def test_a_sparse_logistic_fit_reaches_the_minimum(spark, data_dir):
 
 def test_the_saved_model_scores_the_feed_without_the_history(spark, any_dir, tmp_path):
     train = plain.labelled(table_rows(any_dir, "card_txns"))
-    messages = sorted(table_rows(any_dir, "txn_feed"), key=lambda row: (row["sent_at"], row["message_id"]))
-    current = list({row["txn_id"]: row for row in messages}.values())
+    current = current_versions(any_dir)
     categories = list({(name, row[name]) for row in train for name in CATEGORIES})
 
     def terms(rows):
-        return np.hstack([plain.design(train, rows), [[row[name] == value for name, value in categories] for row in rows]])
+        indicators = [[row[name] == value for name, value in categories] for row in rows]
+        return np.hstack([plain.design(train, rows), indicators])
 
     scores = terms(current) @ plain.ridge(terms(train), plain.labels(train), 0.001)
     expected = decisions(current, scores, "txn_id", "message_id")
     pq.write_table(pq.read_table(f"{any_dir}/txn_feed.parquet"), tmp_path / "txn_feed.parquet")
     for folder in (any_dir, str(tmp_path)):
-        assert_same_rows(models.score_feed_with_saved_model(spark, folder, f"{tmp_path}/store").collect(), expected, 1e-7)
+        scored = models.score_feed_with_saved_model(spark, folder, f"{tmp_path}/store")
+        assert_same_rows(scored.collect(), expected, tolerance=1e-7)
 
 
 def test_the_stream_scores_each_message_once(spark, any_dir):
@@ -126,12 +147,14 @@ def test_the_search_scores_every_grid_point_and_names_the_best(spark, any_dir, t
         train, test = plain.fold(table_rows(any_dir, "card_txns"), fold)
         fraud = plain.labels(test)
         for degree in (1, 2):
-            x, y, unseen = plain.design(train, train, degree=degree), plain.labels(train), plain.design(train, test, degree=degree)
+            x, y = plain.design(train, train, degree=degree), plain.labels(train)
+            unseen = plain.design(train, test, degree=degree)
             scores = {("linear", alpha): unseen @ plain.ridge(x, y, alpha) for alpha in (0.0, 0.1)}
             scores |= {("logistic", a): plain.probability(unseen @ plain.logistic(x, y, a)) for a in (0.001, 0.1)}
             for (model, alpha), score in scores.items():
                 metrics = plain.precision_and_f1(score >= 0.05, fraud)
-                expected.append((model, degree, f"{alpha:.3f}", fold, len(test), int(fraud.sum()), *map(float, metrics)))
+                sizes = len(test), int(fraud.sum())
+                expected.append((model, degree, f"{alpha:.3f}", fold, *sizes, *map(float, metrics)))
                 for metric, value in zip(("precision", "f1"), metrics):
                     means[model, metric, degree, f"{alpha:.3f}"] += value / 3
 
@@ -145,6 +168,47 @@ def test_the_search_scores_every_grid_point_and_names_the_best(spark, any_dir, t
     assert StoredTable(spark, f"{tmp_path}/search_results").read().count() == len(expected)
 
 
+def test_the_winner_of_the_search_is_refitted_on_the_whole_history(spark, data_dir):
+    rows = table_rows(data_dir, "card_txns")
+
+    def scores(train, unseen, l2):
+        fitted = plain.ridge(plain.design(train, train), plain.labels(train), l2)
+        return plain.design(train, unseen) @ fitted
+
+    def summed_f1(l2):
+        folds = (plain.fold(rows, fold) for fold in range(3))
+        return sum(plain.precision_and_f1(scores(*sides, l2) >= 0.05, plain.labels(sides[1]))[1] for sides in folds)
+
+    penalties = (1e4, 0.001, 30.0)
+    search = GridSearch(FEATURES, {"linear": PolynomialRegression()}, {"linear": {"l2": penalties}})
+    current = current_versions(data_dir)
+    best = scores(plain.labelled(rows), current, max(penalties, key=summed_f1))
+    scored = models.score_feed_with_best_model(spark, data_dir, search=search)
+    assert_same_rows(scored.collect(), decisions(current, best, "txn_id", "message_id"), tolerance=1e-7)
+
+
+def test_the_search_takes_folds_that_were_made_in_another_way(spark, awkward_dir):
+    rows = plain.labelled(table_rows(awkward_dir, "card_txns"))
+    expected = []
+    for fold in range(2):
+        test, train = ([row for row in rows if (row["txn_id"] % 2 == fold) == side] for side in (True, False))
+        flagged = plain.design(train, test) @ plain.ridge(plain.design(train, train), plain.labels(train)) >= 0.05
+        expected.append((fold, *map(float, plain.precision_and_f1(flagged, plain.labels(test)))))
+
+    half = F.pmod("txn_id", F.lit(2))
+    halves = {"tested_in": half, "copies": F.array(F.when(half == 1, 1), F.when(half == 0, 1))}
+    search = GridSearch(FEATURES, {"linear": PolynomialRegression()})
+    results = search.run(transactions(spark, awkward_dir).withColumns(halves), 2)
+    assert_same_rows(results.select("fold", "precision", "f1").collect(), expected)
+
+
+@pytest.mark.parametrize("takes_weights", [True, False])
+def test_copies_count_whether_or_not_an_estimator_takes_weights(spark, takes_weights):
+    rows = spark.range(10_000).selectExpr("id AS txn_id", "1.0 AS x", "id % 2 = 0 AS is_fraud", "3 - id % 2 * 2 AS n")
+    estimator = DecisionTreeClassifier() if takes_weights else MultilayerPerceptronClassifier(layers=[1, 2], seed=1)
+    assert fit_and_score(estimator, rows, rows, ["x"], weight="n").first().score == pytest.approx(0.75, abs=0.01)
+
+
 def test_any_spark_estimator_can_take_part(spark, data_dir):
     rows = transactions(spark, data_dir).select("txn_id", CUSTOMER, TIME, LABEL, *FEATURES)
     search = GridSearch(
@@ -152,7 +216,7 @@ def test_any_spark_estimator_can_take_part(spark, data_dir):
         {"own": PolynomialRegression(), "builtin": LinearRegression(), "tree": DecisionTreeClassifier()},
         {"tree": {"degree": [1], "maxDepth": [0, 4]}},
     )
-    results = search.run(ExpandingFolds(rows, CUSTOMER, 2).assign(rows, reuse=True), 2).collect()
+    results = search.run(ExpandingFolds(rows, CUSTOMER, 2).samples(rows, reuse=True), 2).collect()
     counts = {(row.model, row.grid_index, row.fold): (row.tp, row.fp) for row in results}
     assert len(counts) == 8
     for fold in range(2):
@@ -163,7 +227,8 @@ def test_any_spark_estimator_can_take_part(spark, data_dir):
 def test_cross_validation_trains_on_the_draws(spark, data_dir):
     rows = table_rows(data_dir, "card_txns")
     frame = transactions(spark, data_dir)
-    draws = oversample_training(ExpandingFolds(frame, CUSTOMER).assign(frame.dropna(subset=LABEL)), ACCOUNT, 3, SEED)
+    samples = ExpandingFolds(frame, CUSTOMER).samples(frame.dropna(subset=LABEL))
+    draws = per_fold(oversample_training(samples, ACCOUNT, 3, SEED))
     copies = {(fold, txn_id): count for fold, txn_id, count in draws.select("fold", "txn_id", "copies").collect()}
     expected = []
     for fold in range(3):
@@ -171,7 +236,8 @@ def test_cross_validation_trains_on_the_draws(spark, data_dir):
         drawn = [row for row in train for _ in range(copies[fold, row["txn_id"]])]
         flagged = plain.design(drawn, test) @ plain.ridge(plain.design(drawn, drawn), plain.labels(drawn)) >= 0.05
         fraud = plain.labels(test)
-        counts = len(train), len(test), fraud.sum(), plain.labels(drawn).sum(), fraud[flagged].sum(), (1 - fraud[flagged]).sum()
+        tp, fp = fraud[flagged].sum(), (1 - fraud[flagged]).sum()
+        counts = len(train), len(test), fraud.sum(), plain.labels(drawn).sum(), tp, fp
         expected.append((fold, *map(int, counts), *map(float, plain.precision_and_f1(flagged, fraud))))
     assert_same_rows(models.cross_validate_oversampled(spark, data_dir).collect(), expected)
 
@@ -185,7 +251,7 @@ def test_the_forest_ranks_held_out_fraud_high_and_never_sees_test_labels(spark,
     frauds, others = (np.array([row.score for row in scored if row.label == label]) for label in (1, 0))
     assert np.mean(frauds[:, None] > others) > 0.7
 
-    switched = [row | {LABEL: not row[LABEL]} if row["txn_id"] in tested else row for row in reversed(table.to_pylist())]
+    switched = [row | {LABEL: not row[LABEL]} if row["txn_id"] in tested else row for row in table.to_pylist()[::-1]]
     pq.write_table(pa.Table.from_pylist(switched, table.schema), tmp_path / "card_txns.parquet")
     again = models.tree_ensemble_scores(spark, str(tmp_path)).collect()
     assert {row.txn_id: row.score for row in again} == {row.txn_id: row.score for row in scored}
@@ -194,7 +260,7 @@ def test_the_forest_ranks_held_out_fraud_high_and_never_sees_test_labels(spark,
 def test_the_study_beats_chance_and_agrees_with_its_stored_results(spark, data_dir, tmp_path):
     best = study.archives_to_selected_model(spark, data_dir, str(tmp_path)).collect()
     results = StoredTable(spark, f"{tmp_path}/study_results").read().collect()
-    assert sorted(row[:2] for row in best) == [(m, metric) for m in ("linear", "logistic") for metric in ("f1", "precision")]
+    assert sorted(row[:2] for row in best) == list(product(("linear", "logistic"), ("f1", "precision")))
     for choice in best:
         folds = defaultdict(list)
         for row in results:

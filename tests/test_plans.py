@@ -4,9 +4,9 @@ import re
 
 import pytest
 
+from cardtrail.operators.history import feature_table
 from cardtrail.plans import charges, features, preparation, profiling, samples, scores
 from cardtrail.plans.settings import ACCOUNT, transactions
-from cardtrail.operators.history import feature_table
 from cardtrail.sources.deliveries import decode_csv, decode_json_lines
 from cardtrail.sources.tables import read_table
 from tests.support import physical_plan, session_settings
@@ -43,7 +43,8 @@ def test_the_feature_table_takes_one_shuffle_per_entity(spark, data_dir):
 
 
 def test_only_the_needed_columns_are_read(spark, awkward_dir, either_way):
-    (columns,) = set(re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(features.rolling_rows(spark, awkward_dir))))
+    plan = physical_plan(features.rolling_rows(spark, awkward_dir))
+    (columns,) = set(re.findall(r"FileScan parquet \[(.*?)\]", plan))
     assert re.findall(r"(\w+)#", columns) == ["txn_id", ACCOUNT, "transaction_date_time", "transaction_amount"]
 
 
@@ -60,7 +61,8 @@ def test_nothing_runs_in_one_task_or_as_a_cross_join(spark, data_dir, job):
 
 
 @pytest.mark.parametrize(
-    "decoder, table, parser", [(decode_csv, "csv_files", "StartsWith(content"), (decode_json_lines, "json_files", "from_json(")]
+    "decoder, table, parser",
+    [(decode_csv, "csv_files", "StartsWith(content"), (decode_json_lines, "json_files", "from_json(")],
 )
 def test_a_file_is_parsed_once(spark, data_dir, decoder, table, parser):
     assert physical_plan(decoder(read_table(spark, data_dir, table))).count(parser) == 1

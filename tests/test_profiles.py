@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from cardtrail.functions.frames import small_frame
 from cardtrail.operators.density import density_curve
 from cardtrail.operators.histogram import histogram
-from cardtrail.operators.profile import describe, preview, sketch_categorical, sketch_numeric
+from cardtrail.operators.profile import describe, preview
 from cardtrail.operators.quantiles import OrderStatistics, exact_quantiles
+from cardtrail.operators.sketches import sketch_categorical, sketch_numeric
 from cardtrail.plans import preparation, profiling
 from tests.support import assert_same_rows, finite_values, table_rows
 
@@ -37,7 +38,8 @@ def test_ranks_are_exact_for_any_shape_of_data(spark):
 
 
 def test_quantiles_interpolate_and_skip_missing_values(spark):
-    rows = small_frame(spark, [(v, None) for v in (1.0, 2.0, 4.0, 10.0, None, math.nan, math.inf)], "x double, none double")
+    values = (1.0, 2.0, 4.0, 10.0, None, math.nan, math.inf)
+    rows = small_frame(spark, [(value, None) for value in values], "x double, none double")
     assert exact_quantiles(rows, ["x", "none"]) == {"x": [1.75, 3.0, 5.5]}
 
 
@@ -58,7 +60,8 @@ def test_sketched_numbers_stay_within_their_error(spark, any_dir):
         if not len(values):
             assert column.mean is column.min_value is column.q50 is None
             continue
-        assert (column.mean, column.min_value, column.max_value) == pytest.approx((values.mean(), min(values), max(values)))
+        exact = (values.mean(), min(values), max(values))
+        assert (column.mean, column.min_value, column.max_value) == pytest.approx(exact)
         for share, estimate in {0.25: column.q25, 0.5: column.q50, 0.75: column.q75}.items():
             assert_close_in_rank(estimate, values, share)
 
@@ -78,7 +81,8 @@ def test_sketched_text_stays_within_its_error(spark, any_dir):
 
 def test_the_sketch_names_a_value_even_if_all_differ(spark):
     text = F.col("id").cast("string")
-    rows = spark.range(200_000).select(text.alias("unique"), F.when(F.col("id") % 400 == 0, "x").otherwise(text).alias("rare"))
+    rare = F.when(F.col("id") % 400 == 0, "x").otherwise(text)
+    rows = spark.range(200_000).select(text.alias("unique"), rare.alias("rare"))
     profile = {row.column_name: row for row in sketch_categorical(rows).collect()}
     assert int(profile["unique"].top_value) in range(200_000) and profile["unique"].top_count <= 200
     assert profile["rare"].top_value == "x" and abs(profile["rare"].top_count - 500) <= 200
@@ -104,7 +108,8 @@ def test_binned_curves_follow_the_exact_ones(spark, any_dir):
     for (feature, label), curve in curves.groupby(["feature", "is_fraud"]):
         values = finite_values([row for row in rows if row["is_fraud"] == label], feature)
         bandwidth, x = values.std(ddof=1) * len(values) ** -0.2, np.linspace(values.min(), values.max(), 200)
-        exact = np.exp(-(((x[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+        kernels = np.exp(-(((x[:, None] - values) / bandwidth) ** 2) / 2)
+        exact = kernels.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
         assert np.allclose(curve.x, x) and np.allclose(curve.bandwidth, bandwidth)
         assert np.abs(curve.density - exact).max() < 0.001 * exact.max()
 
@@ -134,7 +139,8 @@ def test_capped_values_are_binned_at_the_cap_but_summed_in_full(spark, kind, num
         (2, 20, 30, 1, 20, False),
         (3, 30, 40, 3, 339, True),
     ]
-    assert sorted(histogram(rows, "amount", bins=2, cap=0).collect()) == [(0, -0.5, 0, 0, 0, False), (1, 0, 0.5, 11, 408, True)]
+    all_capped = histogram(rows, "amount", bins=2, cap=0)
+    assert sorted(all_capped.collect()) == [(0, -0.5, 0, 0, 0, False), (1, 0, 0.5, 11, 408, True)]
 
 
 def test_bin_edges_are_judged_exactly(spark):
@@ -154,6 +160,18 @@ def test_ids_that_are_equal_as_doubles_stay_distinct(spark, profile):
     assert profile(small_frame(spark, [(2**62,), (2**62 + 1,)], "id long")).first().distinct_count == 2
 
 
+def test_an_empty_table_is_still_sketched(spark):
+    rows = small_frame(spark, [], "`a.b` string, n double")
+    assert sketch_categorical(rows).collect() == [("a.b", 0, 0, 0, 0, None, None)]
+    assert sketch_numeric(rows).collect() == [("n", 0, 0, 0, 0, *[None] * 7)]
+
+
+@pytest.mark.parametrize("profile", [describe, sketch_numeric, sketch_categorical])
+def test_a_table_of_nothing_but_times_has_no_profile(spark, profile):
+    assert profile(small_frame(spark, [(None,)], "at timestamp_ntz")).collect() == []
+
+
 def test_an_empty_table_is_still_described(spark):
     report = describe(small_frame(spark, [], "`a.b` string, n double, at timestamp_ntz"))
-    assert sorted(report.collect()) == [(name, kind, 0, 0, 0, 0, *[None] * 9) for name, kind in [("a.b", "categorical"), ("n", "numeric")]]
+    nothing = (0, 0, 0, 0, *[None] * 9)
+    assert sorted(report.collect()) == [("a.b", "categorical", *nothing), ("n", "numeric", *nothing)]

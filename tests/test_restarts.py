@@ -1,7 +1,10 @@
 """Streams and updates end up right whatever the batches are, and wherever they are stopped."""
 
 import shutil
+from functools import partial
 from itertools import count
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +13,13 @@ from pyspark.errors import StreamingQueryException
 from cardtrail.operators.refresh import add_entity_windows
 from cardtrail.plans import loading, streams, streams_sql, updates, updates_sql
 from cardtrail.plans.settings import ESSENTIALS, TXN_ID
+from cardtrail.schema import FEED
+from cardtrail.sources.tables import stream_table
+from cardtrail.storage import table as stored_tables
 from cardtrail.storage.files import SharedFolder
+from cardtrail.storage.scratch import shared_folder
 from cardtrail.storage.table import StoredTable
+from cardtrail.streaming.feed import DailyMetricsStream
 from tests.support import assert_matches_sql, assert_same_rows
 
 STREAMS = {
@@ -81,16 +89,34 @@ def test_a_stream_may_start_before_anything_has_arrived(spark, awkward_dir, tmp_
         assert_matches_sql(result, getattr(streams_sql, name.upper()), tmp_path)
 
 
+def test_a_long_running_stream_gathers_its_tables_and_leaves_no_scratch(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "FOLDERS_PER_GATHERING", 3)
+    files = list(arrivals(awkward_dir, tmp_path, "txn_feed", (0.2, 0.4, 0.6, 0.8, 1.0)))
+    scratch = Path(urlsplit(shared_folder(spark)).path)
+    before = set(scratch.iterdir())
+
+    job = DailyMetricsStream(spark, f"{tmp_path}/store", "network_score")
+    query = job.start(stream_table(spark, str(tmp_path), "txn_feed", FEED, max_batch_bytes=1), every="1 second")
+    query.processAllAvailable()
+    query.stop()
+
+    assert job.table("current").has(f"batch-{files[-1]}") and job.table("current").obsolete()
+    assert_matches_sql(job.result(), streams_sql.STREAM_DAILY_PRECISION_F1, tmp_path)
+    assert set(scratch.iterdir()) == before
+
+
 def test_archives_load_once_across_batches_and_stops(spark, awkward_dir, tmp_path, monkeypatch):
     for _ in arrivals(awkward_dir, tmp_path, "zip_archives", (0.2, 0.6, 1.0)):
-        loaded = run_with_stops(monkeypatch, lambda: streams.stream_ingest_archives(spark, str(tmp_path), f"{tmp_path}/store"))
+        job = partial(streams.stream_ingest_archives, spark, str(tmp_path), f"{tmp_path}/store")
+        loaded = run_with_stops(monkeypatch, job)
     assert_same_rows(loaded.collect(), loading.load_zip_archives(spark, awkward_dir).select(*loaded.columns).collect())
 
 
 def test_scoring_keeps_its_first_model_across_restarts(spark, awkward_dir, data_dir, tmp_path, monkeypatch):
     for batch in arrivals(awkward_dir, tmp_path, "txn_feed"):
         shutil.copyfile(f"{data_dir if batch else awkward_dir}/card_txns.parquet", tmp_path / "card_txns.parquet")
-        scored = run_with_stops(monkeypatch, lambda: streams.stream_score_feed(spark, str(tmp_path), f"{tmp_path}/store"))
+        job = partial(streams.stream_score_feed, spark, str(tmp_path), f"{tmp_path}/store")
+        scored = run_with_stops(monkeypatch, job)
     assert_same_rows(scored.collect(), streams.stream_score_feed(spark, awkward_dir).collect())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.frames import small_frame
 from cardtrail.operators import sampling
-from cardtrail.operators.folds import ExpandingFolds
+from cardtrail.operators.folds import ExpandingFolds, per_fold
 from cardtrail.operators.sampling import NothingToDraw, oversample_training, resample
 from cardtrail.plans import samples, samples_sql
 from cardtrail.plans.settings import ACCOUNT, CUSTOMER, LABEL, SEED, TIME, transactions
@@ -72,7 +72,8 @@ def test_each_fold_oversamples_its_own_training_rows(spark, any_dir):
 
 def _customers(spark, count, frauds=()):
     rows = [(i, i, i, None, i in frauds) for i in range(count)]
-    return small_frame(spark, rows, f"txn_id long, {CUSTOMER} long, {ACCOUNT} long, {TIME} timestamp_ntz, {LABEL} boolean")
+    schema = f"txn_id long, {CUSTOMER} long, {ACCOUNT} long, {TIME} timestamp_ntz, {LABEL} boolean"
+    return small_frame(spark, rows, schema)
 
 
 def test_one_drawable_row_takes_all_draws(spark):
@@ -82,16 +83,18 @@ def test_one_drawable_row_takes_all_draws(spark):
 def test_nothing_to_draw_is_an_error(spark):
     with pytest.raises(NothingToDraw):
         resample(_customers(spark, 10), ACCOUNT)
-    assert {row.draw_chance for row in sampling.add_sampling_weights(_customers(spark, 10), ACCOUNT).collect()} == {None}
+    weighted = sampling.add_sampling_weights(_customers(spark, 10), ACCOUNT)
+    assert {row.draw_chance for row in weighted.collect()} == {None}
 
 
 def test_a_fold_without_fraud_is_an_error_or_stays_as_it_is(spark):
     rows = _customers(spark, 10, frauds=[5])
-    folded = ExpandingFolds(rows, CUSTOMER).assign(rows)
+    folded = ExpandingFolds(rows, CUSTOMER).samples(rows)
     with pytest.raises(NothingToDraw, match=r"\[0\]"):
         oversample_training(folded, ACCOUNT, 3)
-    kept = oversample_training(folded, ACCOUNT, 3, strict=False).where("role = 'train' AND copies > 0")
-    assert sorted(kept.select("fold", "txn_id", "copies").collect()) == [*((0, i, 1) for i in range(4)), (1, 5, 6), (2, 5, 8)]
+    kept = per_fold(oversample_training(folded, ACCOUNT, 3, strict=False)).where("role = 'train' AND copies > 0")
+    undrawn = [(0, txn_id, 1) for txn_id in range(4)]
+    assert sorted(kept.select("fold", "txn_id", "copies").collect()) == [*undrawn, (1, 5, 6), (2, 5, 8)]
 
 
 def test_the_remainder_of_the_customers_is_never_tested(spark):
@@ -104,7 +107,8 @@ def test_the_remainder_of_the_customers_is_never_tested(spark):
 
 def test_a_seed_ranks_customers_at_random(spark):
     def order(seed):
-        return [row[CUSTOMER] for row in ExpandingFolds(_customers(spark, 20), CUSTOMER, seed=seed).ranked.orderBy("entity_rank").collect()]
+        ranked = ExpandingFolds(_customers(spark, 20), CUSTOMER, seed=seed).ranked
+        return [row[CUSTOMER] for row in ranked.orderBy("entity_rank").collect()]
 
     assert order(1) == order(1) != order(2)
     assert sorted(order(1)) == order(None) == list(range(20))

@@ -23,6 +23,7 @@ from tests.support import assert_same_rows, session_settings
 
 ROLES = Roles(row_id="id", time="t")
 START = datetime(1969, 12, 31, 23, 59, 40)
+WIDTHS = [1, 2, 3, 25, 500, "1s", "2s", "7s", "1min", "1d"]
 
 
 def windows_by_hand(rows, width):
@@ -56,7 +57,7 @@ def assert_windows_right(spark, rows, widths, schema="id long, k string, t times
 @given(
     seed=st.integers(0, 10**6),
     instants=st.sampled_from([1, 3, 40, 400]),
-    widths=st.lists(st.sampled_from([1, 2, 3, 25, 500, "1s", "2s", "7s", "1min", "1d"]), min_size=1, max_size=4, unique=True),
+    widths=st.lists(st.sampled_from(WIDTHS), min_size=1, max_size=4, unique=True),
 )
 def test_sliced_windows_equal_windows_by_hand(spark, sliced, seed, instants, widths):
     rng = random.Random(seed)
@@ -104,7 +105,8 @@ def test_doubles_leave_no_residue_once_they_expire(spark):
 @pytest.fixture(scope="module")
 def lopsided(spark):
     """Half of the rows have key 0, and two thirds of those share one instant."""
-    second = F.when((F.col("id") % 2 == 0) & (F.col("id") % 3 > 0), 30_000).otherwise(F.pmod(F.hash("id"), F.lit(100_000)))
+    in_burst = (F.col("id") % 2 == 0) & (F.col("id") % 3 > 0)
+    second = F.when(in_burst, 30_000).otherwise(F.pmod(F.hash("id"), F.lit(100_000)))
     return spark.range(120_000).select(
         "id",
         F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5_000).alias("k"),
@@ -139,7 +141,8 @@ def _paired(rows):
 def test_a_busy_key_is_shared_out_and_the_result_stays_the_same(spark, lopsided, work):
     def run(min_busy_rows):
         plain_shuffles = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-        with session_settings(spark, {**plain_shuffles, "spark.sql.shuffle.partitions": "32", MIN_BUSY_ROWS_SETTING: min_busy_rows}):
+        sizes = {"spark.sql.shuffle.partitions": "32", MIN_BUSY_ROWS_SETTING: min_busy_rows}
+        with session_settings(spark, plain_shuffles | sizes):
             tasks = work(lopsided).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.hash("*"))).collect()
         rows = sum(task[1] for task in tasks)
         return max(task[1] for task in tasks) / rows, (rows, sum(task[2] for task in tasks))
@@ -153,7 +156,8 @@ def test_a_busy_key_is_shared_out_and_the_result_stays_the_same(spark, lopsided,
 def test_a_total_over_the_whole_table_is_shared_out_and_equals_a_plain_window(lopsided):
     summed = running_totals(lopsided, ["k", "t", "id"], {"so_far": F.col("v")})
     assert summed.exceptAll(lopsided.withColumn("so_far", F.sum("v").over(Window.orderBy("k", "t", "id")))).isEmpty()
-    with session_settings(lopsided.sparkSession, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    plain_shuffles = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with session_settings(lopsided.sparkSession, plain_shuffles):
         summed = running_totals(lopsided, ["k", "t", "id"], {"so_far": F.col("v")})
         tasks = [count for _, count in summed.groupBy(F.spark_partition_id()).agg(F.count("so_far")).collect()]
     assert sum(tasks) == lopsided.count() and max(tasks) < 0.1 * sum(tasks)
@@ -167,7 +171,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, sliced, how):
 
 
 def test_tiled_pairs_keep_rows_without_partners_once(spark, sliced):
-    sizes = {"both": (40, 30), "left": (50, 0), "right": (0, 50), "tall": (60, 1), "wide": (1, 60), None: (20, 2), "few": (1, 1)}
+    sizes = {"both": (40, 30), "left": (50, 0), "right": (0, 50), "tall": (60, 1), "wide": (1, 60)}
+    sizes |= {None: (20, 2), "few": (1, 1)}
     sides = defaultdict(list)
     for key, counts in sizes.items():
         for side, count in zip("ab", counts):

@@ -26,7 +26,8 @@ def test_scaling_keeps_rare_values_and_drops_empty_columns(spark, tmp_path):
     store.save(MedianScaler(inputCols=rows.columns).fit(rows))
     model = store.load(MedianScalerModel)
     assert (model.kept(), model.dropped()) == (["x", "rare"], ["empty"])
-    assert model.transform(rows).collect() == [(-1, 0, None), (-0.5, 0, None), (0.5, 0, None), (3.5, 0, None), (0, 4, None)]
+    scaled = [(-1, 0, None), (-0.5, 0, None), (0.5, 0, None), (3.5, 0, None), (0, 4, None)]
+    assert model.transform(rows).collect() == scaled
 
 
 def test_quartiles_after_filling_for_every_mix_of_present_and_missing(spark):
@@ -51,7 +52,8 @@ def test_terms_are_ordered_by_degree(spark):
 @pytest.fixture(scope="module")
 def letters(spark):
     known = small_frame(spark, [(1, "b"), (2, "a"), (3, None), (4, "A"), (5, "a.b")], "id long, c string")
-    return CategoryEncoder(inputCols=["c"]).fit(known), small_frame(spark, [(1, "a"), (2, "z"), (3, None)], "id long, c string")
+    new = small_frame(spark, [(1, "a"), (2, "z"), (3, None)], "id long, c string")
+    return CategoryEncoder(inputCols=["c"]).fit(known), new
 
 
 def test_unseen_values_are_all_zeros_in_every_layout(letters):
@@ -76,7 +78,8 @@ def test_strict_encoding_refuses_unseen_values(letters):
 @pytest.mark.parametrize("name", ["one_hot_fit", "one_hot_apply", "one_hot_unknown_values"])
 def test_a_vocabulary_too_large_to_inline_gives_the_same(spark, awkward_dir, sliced, monkeypatch, name):
     monkeypatch.setattr(encoding, "MAX_INLINE_CATEGORIES", 3)
-    assert_matches_sql(getattr(preparation, name)(spark, awkward_dir), getattr(preparation_sql, name.upper()), awkward_dir)
+    job, sql = getattr(preparation, name), getattr(preparation_sql, name.upper())
+    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 
 
 def test_a_stored_encoder_is_applied_without_refitting(spark, data_dir, awkward_dir, tmp_path):
@@ -103,14 +106,16 @@ def test_a_logistic_fit_ends_on_one_label_and_on_separable_labels(spark, labels)
 def test_a_score_on_the_threshold_is_flagged_and_empty_ratios_are_zero(spark):
     rows = small_frame(spark, [(0.9, 1), (0.5, 0), (0.4, 1), (0.05, 1), (0.01, 0), (math.nan, 0)], "s double, y int")
     results = evaluate_scores(rows, {"s": "s"}, [0.05, 0.5, 0.95], roles=Roles(label="y"))
-    assert sorted(results.select("threshold", "precision", "f1").collect()) == [(0.05, 0.75, 6 / 7), (0.5, 0.5, 0.4), (0.95, 0, 0)]
+    expected = [(0.05, 0.75, 6 / 7), (0.5, 0.5, 0.4), (0.95, 0, 0)]
+    assert sorted(results.select("threshold", "precision", "f1").collect()) == expected
     nothing = evaluate_scores(rows.limit(0), {"s": "s"}, roles=Roles(label="y"))
     assert nothing.collect() == [("s", 0.5, 0, 0, 0, 0, 0, 0)]
 
 
 def test_each_model_and_metric_has_its_own_best_and_the_first_wins_ties(spark):
     results = [("p", 0, "a", 0.8, 0.3), ("p", 1, "b", 0.5, 0.6), ("q", 1, "b", 0.4, 0.2), ("q", 0, "a", 0.4, 0.4)]
-    best = best_grid_points(small_frame(spark, results, "model string, grid_index int, params string, precision double, f1 double"))
+    schema = "model string, grid_index int, params string, precision double, f1 double"
+    best = best_grid_points(small_frame(spark, results, schema))
     assert sorted(best.select("model", "metric", "params", "best_score").collect()) == [
         ("p", "f1", "b", 0.6),
         ("p", "precision", "a", 0.8),

@@ -1,9 +1,13 @@
 """Stored and scratch tables."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
 from cardtrail.functions.frames import small_frame
-from cardtrail.storage.scratch import materialize, shared_folder
+from cardtrail.storage import table as stored_tables
+from cardtrail.storage.scratch import materialize, scratch_scope, shared_folder
 from cardtrail.storage.table import StoredTable
 
 
@@ -34,6 +38,34 @@ def test_a_label_is_written_once_even_after_compaction(spark, tmp_path, rows):
     assert sorted(table.read().collect()) == [(1, "one", None), (1, "two", None)]
 
 
+def folders_read(frame):
+    return {next(part for part in path.split("/") if part.startswith("commit=")) for path in frame.inputFiles()}
+
+
+def test_many_appends_are_gathered_and_lose_no_row(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored_tables, "FOLDERS_PER_GATHERING", 3)
+    written = [(number, "ab"[number % 2], None) for number in range(11)]
+    for row in [*written, written[0]]:
+        StoredTable(spark, str(tmp_path), partition_by=["value"]).append(rows(row), f"batch-{row[0]}")
+    table = StoredTable(spark, str(tmp_path))
+    assert sorted(table.read().collect()) == written
+    assert len(folders_read(table.read())) <= 4
+    assert not folders_read(table.read()) & {Path(path).name for path in table.obsolete()}
+
+
+def test_gathering_upserts_keeps_withdrawals_and_leaves_a_large_base_alone(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(stored_tables, "FOLDERS_PER_GATHERING", 3)
+    table = StoredTable(spark, str(tmp_path), key=["id"])
+    table.replace(spark.range(5_000).selectExpr("id", "if(id < 5, 'base', sha1(string(id))) AS value"))
+    base, expected = folders_read(table.read()), dict.fromkeys(range(5), "base")
+    for number, (key, withdrawn) in enumerate([(0, True), (1, False), (1, False), (2, True), (0, False), (1, True)]):
+        table.upsert(rows((key, str(number), withdrawn)), f"batch-{number}")
+        assert dict(table.read(before=f"batch-{number}").where("id < 5").collect()) == expected
+        expected = {k: v for k, v in (expected | {key: str(number)}).items() if not (withdrawn and k == key)}
+    assert dict(table.read().where("id < 5").collect()) == expected
+    assert table.obsolete() and base < folders_read(table.read())
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path))
     table.replace(rows((1, "a", None)))
@@ -55,3 +87,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     copy = materialize(spark.range(10))
     assert copy.count() == 10
     assert all(shared_folder(spark).removeprefix("file:") in path for path in copy.inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def file_of(copy):
+        return Path(urlsplit(copy.inputFiles()[0]).path)
+
+    before = file_of(materialize(spark.range(1)))
+    with scratch_scope():
+        inside = file_of(materialize(spark.range(1)))
+        assert inside.exists()
+    after = file_of(materialize(spark.range(1)))
+    assert (before.exists(), inside.exists(), after.exists()) == (True, False, True)
