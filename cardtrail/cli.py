@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -45,16 +48,40 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = jobs()[options.job]
-    if options.store and "store" not in inspect.signature(job).parameters:
-        parser.error(f"{options.job} stores nothing; use --output to keep its result")
-    result = job(get_spark(options.master), options.data, **({"store": options.store} if options.store else {}))
+    job, settings = jobs()[options.job], dict(options.settings)
+    if unknown := settings.keys() - _settings_of(job):
+        offered = ", ".join(_settings_of(job)) or "none"
+        parser.error(f"{options.job} has no setting {', '.join(sorted(unknown))}; it has {offered}")
+    if options.store:
+        if "store" not in inspect.signature(job).parameters:
+            parser.error(f"{options.job} stores nothing; use --output to keep its result")
+        settings["store"] = options.store
+
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    result = job(get_spark(options.master), options.data, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=40)
 
 
+def _settings_of(job: Callable[..., DataFrame]) -> list[str]:
+    """The parameters whose values can be written as text or JSON."""
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter.name for parameter in parameters if isinstance(parameter.default, (int, float, Sequence))]
+
+
+def _setting(text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardtrail", description="Card-transaction analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -64,6 +91,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder with the input tables")
     run.add_argument("--store", help="the folder in which the job keeps its tables and models, and resumes from")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it the result is shown")
+    run.add_argument(
+        "--set",
+        dest="settings",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="change a setting of the job, such as width=7d or folds=5; lists are written as JSON",
+    )
     run.add_argument("--rows", type=int, default=30, help="how many rows to show (default: %(default)s)")
     run.add_argument("--master", help="the Spark master, such as local[8], unless spark-submit sets it")
     return parser

@@ -32,9 +32,19 @@ from cardtrail.storage.table import StoredTable
 LONGEST_GAP_SECONDS = 600
 
 
-def reconcile_reversals(spark: SparkSession, data_dir: str, keys: Sequence[str] = MATCH_KEY) -> DataFrame:
-    """Match reversals with charges: reversed charges, reversals without a charge, and charges that stand."""
+def reconcile_reversals(
+    spark: SparkSession, data_dir: str, store: str | None = None, keys: Sequence[str] = MATCH_KEY
+) -> DataFrame:
+    """Match reversals with charges: reversed charges, reversals without a charge, and charges that stand.
+
+    Returns an overview of all three. With a ``store`` they are also kept with all the charges' columns, as three
+    partitions of one table. The next three jobs each return one of them in full.
+    """
     matches = reversals.match_reversals(transactions(spark, data_dir), keys)
+    if store:
+        table = StoredTable(spark, store_path(spark, store, "reconciliation"), partition_by=[reversals.STATUS])
+        table.replace(matches)
+        matches = table.read()
     details = dict.fromkeys([*keys, TIME, Roles.kind, LABEL])
     return matches.select(F.col(TXN_ID).alias("charge_txn_id"), "reversal_txn_id", reversals.STATUS, *details)
 
@@ -99,7 +109,7 @@ def clean_charges(spark: SparkSession, data_dir: str, store: str | None = None)
 def audit_archived_charges(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the zipped exports and audit each account's reversed and repeated charges.
 
-    Archives that cannot be read are reported in the receipts of the stored landing table.
+    Archives that cannot be read are counted in a warning, and listed with their reasons in the stored landing table.
     """
     records = load_zip_archives(spark, data_dir, store).withColumn("place", F.struct("file_id", RECORD_NO))
     return audit.audit_charges(records, PAIR, ACCOUNT, roles=Roles(row_id="place"))

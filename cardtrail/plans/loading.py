@@ -22,7 +22,7 @@ _TABLES = {"csv": "csv_files", "json": "json_files", "zip": "zip_archives"}
 def load_csv_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the CSV exports into one stored, typed table, setting unreadable files aside."""
     landing = Landing(spark, store_path(spark, store, "csv_landing")).load(_deliveries(spark, data_dir, "csv"))
-    return landing.records().select("file_id", RECORD_NO, *RECORD.names)
+    return landing.report().records().select("file_id", RECORD_NO, *RECORD.names)
 
 
 def load_json_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -33,20 +33,20 @@ def load_json_files(spark: SparkSession, data_dir: str, store: str | None = None
     schema = T.StructType(list(RECORD)).add("terminal", T.StringType()).add("tags", T.StringType())
     landing = Landing(spark, store_path(spark, store, "json_landing"))
     landing.load(_deliveries(spark, data_dir, "json"), {"json": partial(decode_json_lines, schema=schema)})
-    return landing.records().select("file_id", RECORD_NO, *schema.names)
+    return landing.report().records().select("file_id", RECORD_NO, *schema.names)
 
 
 def load_zip_archives(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the first member of each zipped export into one stored, typed table, setting unreadable archives aside."""
     landing = Landing(spark, store_path(spark, store, "zip_landing")).load(_deliveries(spark, data_dir, "zip"))
-    return landing.records().select("file_id", RECORD_NO, *RECORD.names)
+    return landing.report().records().select("file_id", RECORD_NO, *RECORD.names)
 
 
 def load_zip_all_members(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load every readable member of each archive, and store a reason for each archive or member that is skipped."""
     landing = Landing(spark, store_path(spark, store, "member_landing"))
     landing.load(_deliveries(spark, data_dir, "zip"), {"zip": partial(decode_archives, all_members=True)})
-    return landing.records().select("file_id", "member_no", RECORD_NO, "member_name", *RECORD.names)
+    return landing.report().records().select("file_id", "member_no", RECORD_NO, "member_name", *RECORD.names)
 
 
 def ingest_all_sources(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -84,4 +84,4 @@ def _deliveries(spark: SparkSession, data_dir: str, *sources: str) -> dict[str,
 
 
 def _ingest(spark: SparkSession, data_dir: str, store: str | None) -> Landing:
-    return Landing(spark, store_path(spark, store, "landing")).load(_deliveries(spark, data_dir, *_TABLES))
+    return Landing(spark, store_path(spark, store, "landing")).load(_deliveries(spark, data_dir, *_TABLES)).report()

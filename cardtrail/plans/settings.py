@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardtrail.schema import Roles
@@ -36,5 +38,7 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_path(spark: SparkSession, store: str | None, name: str) -> str:
-    """Where a job keeps the table or model called ``name``."""
-    return f"{(store or new_path(spark, 'store')).rstrip('/')}/{name}"
+    """Where a job keeps the table or model called ``name``. Without a ``store`` that is a new folder each time."""
+    path = f"{(store or new_path(spark, 'store')).rstrip('/')}/{name}"
+    logging.getLogger(__name__).info("keeping %s at %s", name, path)
+    return path

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.frames import stacked
 
-# No group of up to this many rows is divided. The session setting overrides the default.
+# No group of up to this many rows is divided, as that takes seconds of its own. Without the session setting it is
+# one core's share of the rows, within these bounds.
 MIN_BUSY_ROWS_SETTING = "spark.cardtrail.minBusyRows"
-MIN_BUSY_ROWS = 50_000
+_ALWAYS_WHOLE, _ALWAYS_WORTH_DIVIDING = 50_000, 1_000_000
 
 # A busy group is divided into slices of this fraction of the limit, so that they spread evenly over the tasks.
 SLICES_PER_LIMIT = 8
@@ -35,7 +36,9 @@ class Census:
         partitions = min(int(settings.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
         self.rows = rows
         self.count = rows.count() if count is None else count
-        self.limit = max(int(settings.get(MIN_BUSY_ROWS_SETTING, str(MIN_BUSY_ROWS))), self.count // partitions)
+        per_core = self.count // rows.sparkSession.sparkContext.defaultParallelism
+        least = min(max(per_core, _ALWAYS_WHOLE), _ALWAYS_WORTH_DIVIDING)
+        self.limit = max(int(settings.get(MIN_BUSY_ROWS_SETTING, str(least))), self.count // partitions)
         self.slice_rows = math.ceil(self.limit / SLICES_PER_LIMIT)
         self.max_slices = partitions * SLICES_PER_LIMIT
         self._busy: dict[tuple[str, ...], dict[int, int]] = {}

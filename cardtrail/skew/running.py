@@ -69,7 +69,8 @@ def _slice(
     place = F.when(is_busy, position(*by, *order))
     fraction = census.fraction() if by else min(1.0, POINTS_PER_SLICE * census.max_slices / max(census.count, 1))
     sample = rows.where(is_busy).select(place.alias(POSITION), key.alias("key")).sample(fraction, seed=0)
-    chosen = in_order(sample).select(as_cut(POSITION), as_cut("key")).collect()[::POINTS_PER_SLICE]
+    evenly_spaced = in_order(sample).where(F.monotonically_increasing_id() % POINTS_PER_SLICE == 0)
+    chosen = evenly_spaced.select(as_cut(POSITION), as_cut("key")).collect()
     rows = Cuts([cut for cut, _ in chosen], sample.schema[POSITION].dataType).locate(rows, {_SLICE: place})
 
     # Only the group at either end of a slice can go on in the slice next to it.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,13 @@ class Landing:
         """The receipts of everything that could not be read."""
         return self.receipts().where(~is_readable()).drop("record_count")
 
+    def report(self) -> Landing:
+        """Log a warning with the number of files that were set aside, by status, if there are any."""
+        if counts := sorted(self.set_aside().groupBy("status").count().collect()):
+            summary = ", ".join(f"{count} {status}" for status, count in counts)
+            logging.getLogger(__name__).warning("set aside %s; the reasons are kept in %s", summary, self._table.path)
+        return self
+
     def _entries(self, kind: str) -> DataFrame:
         return self._table.read().where(F.col(_ENTRY) == kind).drop(_ENTRY)
 

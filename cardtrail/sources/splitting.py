@@ -27,6 +27,8 @@ OFFSET = "records_before"
 # A cell holds at most 2 GB, or about this many partitions. With as many for each core, no file can hold up a scan.
 _PARTITIONS_PER_CELL = 16
 
+_MAX_BROADCAST_FLAWS = 50_000
+
 
 class TextFormat(Protocol):
     """A format in which a file is some header lines and then one record after the other."""
@@ -101,8 +103,10 @@ def _split_in_pieces(files: DataFrame, text_format: TextFormat) -> DataFrame:
     first_flaw = F.min(F.struct((F.col(OFFSET) + F.col("flawed")).alias("flawed"), "flaw")).alias("first")
     # Filtering only after storing keeps Spark from parsing once for the filter and once more for the result.
     checked = materialize(parsed.groupBy(*labels, F.col("flaw").isNotNull().alias("has_flaw")).agg(first_flaw))
-    # Fewer files than there are cores can be oversized.
-    flaws = F.broadcast(checked.where("has_flaw").select(*labels, "first.*"))
+    flaws = checked.where("has_flaw").select(*labels, "first.*")
+    # Fewer files than there are cores can be oversized, but an archive can have any number of members.
+    if flaws.count() <= _MAX_BROADCAST_FLAWS:
+        flaws = F.broadcast(flaws)
     return _judged(join_on(parsed.drop("flawed", "flaw"), flaws, labels, "left"))
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import count, takewhile
 from typing import TypeVar
 
-from pyspark.ml.util import MLReadable, MLWritable
+from pyspark.ml import PipelineModel
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLWritable
 from pyspark.sql import SparkSession
 
 from cardtrail.storage.files import SharedFolder
@@ -15,7 +17,10 @@ M = TypeVar("M", bound=MLReadable)
 
 
 class ModelStore:
-    """A folder with one subfolder per saved version of a model. Nothing is overwritten."""
+    """A folder with one subfolder per saved version of a model. Nothing is overwritten.
+
+    The stages of a ``PipelineModel`` are saved side by side, each in Spark's format.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -29,14 +34,19 @@ class ModelStore:
         """Save a new version."""
         number = max((int(name.partition(".")[0]) + 1 for name in self._folder.committed()), default=0)
         version = f"{number:06d}.{uuid.uuid4().hex}"
-        model.write().session(self._spark).save(f"{self._folder.path}/{version}")
+        for place, stage in enumerate(model.stages if isinstance(model, PipelineModel) else [model]):
+            stage.write().session(self._spark).save(f"{self._folder.path}/{version}/stage-{place}")
         self._folder.commit(version)
 
     def load(self, kind: type[M]) -> M:
         """The latest version."""
         if not (versions := self._folder.committed()):
             raise FileNotFoundError(f"no model is saved at {self._folder.path}")
-        return kind.read().session(self._spark).load(f"{self._folder.path}/{versions[-1]}")
+        stages = takewhile(self._folder.exists, (f"{versions[-1]}/stage-{place}" for place in count()))
+        paths = [f"{self._folder.path}/{stage}" for stage in stages]
+        if kind is PipelineModel:
+            return PipelineModel([DefaultParamsReader.loadParamsInstance(path, self._spark) for path in paths])
+        return kind.read().session(self._spark).load(paths[0])
 
     def load_or_fit(self, kind: type[M], fit: Callable[[], MLWritable]) -> M:
         """The latest version, after saving the result of ``fit`` if there is none. It always comes from storage."""

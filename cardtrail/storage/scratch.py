@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardtrail.storage.files import TemporaryFolder
 
+_FILES_PER_CORE = 3
 _MIN_ROWS_PER_FILE = 25_000
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -44,7 +45,8 @@ def materialize(rows: DataFrame, expected_rows: int = 0) -> DataFrame:
     folder = TemporaryFolder(spark, shared_folder(spark))
     if (scope := _scope.get()) is not None:
         scope.callback(folder.remove)
-    rows_per_file = expected_rows and max(expected_rows // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
+    files = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    rows_per_file = expected_rows and max(expected_rows // files, _MIN_ROWS_PER_FILE)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 

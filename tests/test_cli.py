@@ -22,6 +22,18 @@ def test_a_job_writes_its_result_and_never_overwrites_one(spark, awkward_dir, tm
         main(arguments)
 
 
+def test_settings_reach_the_job(spark, awkward_dir, tmp_path):
+    settings = ["--set", "thresholds=[5, 60]", "--set", 'keys=["account_number"]']
+    main(["run", "repeat_threshold_sweep", "--data", awkward_dir, "--output", f"{tmp_path}/out", *settings])
+    assert sorted(row.threshold_seconds for row in spark.read.parquet(f"{tmp_path}/out").collect()) == [5, 60]
+
+
+def test_an_unknown_setting_is_refused_and_the_known_ones_are_named(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "rolling_time", "--data", "tables", "--set", "span=7d"])
+    assert "has no setting span; it has width" in capsys.readouterr().err
+
+
 def test_a_store_is_refused_for_a_job_that_stores_nothing(capsys):
     with pytest.raises(SystemExit):
         main(["run", "flag_repeats", "--data", "tables", "--store", "store"])

@@ -68,7 +68,7 @@ def test_one_large_member_is_parsed_on_several_cores(spark, tmp_path):
     assert summary.first() == (300_000, 300_000, ["é"], True)
 
 
-def test_an_unreadable_archive_is_an_error_or_is_set_aside(spark, tmp_path):
+def test_an_unreadable_archive_is_an_error_or_is_set_aside(spark, tmp_path, caplog):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "good.zip").write_bytes(archive({"a.txt": '{"accountNumber": 1}'}))
@@ -79,6 +79,8 @@ def test_an_unreadable_archive_is_an_error_or_is_set_aside(spark, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing")).load({"zip": read_deliveries(spark, str(inbox), binary=True)})
     assert [row.account_number for row in landing.records().collect()] == [1]
     assert [row.status for row in landing.set_aside().collect()] == ["bad_archive"]
+    landing.report()
+    assert "set aside 1 bad_archive" in caplog.text
 
 
 def test_each_address_is_fetched_once_and_a_failed_transfer_is_set_aside(spark, tmp_path):

@@ -13,11 +13,11 @@ from cardtrail.operators.links import add_link_distance
 from cardtrail.operators.ordering import separate_simultaneous, sort_by_entity_time
 from cardtrail.operators.repeats import flag_repeats, sweep_thresholds
 from cardtrail.operators.reversals import match_reversals, split_matches
-from cardtrail.plans import features
+from cardtrail.plans import charges, charges_sql, features
 from cardtrail.schema import TRANSACTIONS
 from cardtrail.skew.timeline import Trailing
 from cardtrail.storage.table import StoredTable
-from tests.support import table_rows
+from tests.support import assert_matches_sql, table_rows
 
 ROLES = Roles(row_id="id", time="ts", amount="amount", kind="type", label="label")
 ENTITIES = {"account": ["account"], "merchant": ["merchant"]}
@@ -87,6 +87,13 @@ def test_one_reversal_matches_two_charges_and_null_keys_match(small):
     assert set(small.columns) < set(outcome.reversed_charges.columns)
 
 
+def test_a_stored_reconciliation_holds_the_charges_with_all_their_columns(spark, awkward_dir, tmp_path):
+    overview = charges.reconcile_reversals(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(overview, charges_sql.RECONCILE_REVERSALS, awkward_dir)
+    outcome = split_matches(StoredTable(spark, f"{tmp_path}/reconciliation").read())
+    assert_matches_sql(outcome.reversed_charges.drop("merge_reversal"), charges_sql.REVERSED_TRANSACTIONS, awkward_dir)
+
+
 def test_a_repeat_must_be_strictly_within_the_threshold(small):
     swept = sweep_thresholds(small, ["account"], [61, 0, 30, 60], ROLES)
     assert sorted(swept.collect()) == [(0, 0, 0), (30, 1, 10), (60, 2, 17), (61, 3, 27)]

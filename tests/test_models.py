@@ -88,6 +88,16 @@ def test_the_logistic_fit_reaches_the_minimum(spark, any_dir):
     assert objective == pytest.approx(plain.log_loss(x, y, plain.logistic(x, y, 0.001), 0.001), rel=1e-7)
 
 
+def test_one_far_outlier_does_not_stop_the_logistic_fit_early(spark):
+    rng = np.random.default_rng(0)
+    values = rng.normal(size=200)
+    frauds = rng.random(200) < plain.probability(2 * values - 1)
+    rows = spark.createDataFrame(pa.table({"x": [*values, 1e12], LABEL: [*frauds.tolist(), True]})).coalesce(1)
+    model = PolynomialRegression(inputCols=["x"], degree=1, loss=LOGISTIC).fit(rows)
+    without_outlier = plain.logistic(np.column_stack([np.ones(200), values]), frauds, 0)
+    assert model["coefficients"] == pytest.approx(without_outlier, rel=1e-3)
+
+
 def assert_sparse_optimum(gradient, coefficients, penalty):
     """The conditions that hold at the minimum, and only there."""
     used = coefficients != 0
