@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from cardtrail.operators.ordering import separate_simultaneous
 from cardtrail.schema import Roles
 from cardtrail.skew.census import Census
 from cardtrail.skew.timeline import Timeline, Trailing, Width, timelines_of
+from cardtrail.storage.scratch import materialize
 
 # The name of the entity that is made of all other entities together.
 COMBINED = "d2"
@@ -120,13 +122,22 @@ def add_history(rows: DataFrame, spec: HistorySpec, roles: Roles = Roles(), cens
     if clashes := [name for name, uses in Counter(map(str.lower, columns)).items() if uses > 1]:
         raise ValueError(f"the naming gives several columns the same name: {', '.join(clashes)}")
     timelines = timelines_of(rows, spec.keys, spec.widths, roles, census)
+
+    def with_features(frame: DataFrame, entity: str) -> DataFrame:
+        return timelines[entity].add_trailing(frame, spec.first_layer(entity), spec.second_layer(entity))
+
+    if sum(timeline.is_sliced for timeline in timelines.values()) > 1:
+        # Every layer of a sliced entity is a shuffle. Joining afterwards keeps all other columns out of those.
+        inputs = only(rows, [roles.row_id, roles.time, *spec.inputs()])
+        for entity in timelines:
+            rows = rows.join(with_features(inputs, entity).drop(*inputs.columns[1:]), roles.row_id)
+        return only(rows, columns)
+
     # The combined entity needs no shuffle of its own right after an entity whose keys are not sliced.
     order = sorted(spec.entities, key=lambda entity: timelines[entity].is_sliced)
     if spec.combined:
         order.insert(1, COMBINED)
-    for entity in order:
-        rows = timelines[entity].add_trailing(rows, spec.first_layer(entity), spec.second_layer(entity))
-    return only(rows, columns)
+    return only(reduce(with_features, order, rows), columns)
 
 
 def add_cross_history(
@@ -162,5 +173,9 @@ def add_cross_history(
 def feature_table(rows: DataFrame, spec: HistorySpec, tie_keys: Sequence[str], roles: Roles = Roles()) -> DataFrame:
     """Separate the simultaneous rows of ``tie_keys``, then add history and calendar features on ``shifted_time``."""
     census = Census(rows)
+    census.find_busy([tie_keys, *spec.keys.values()])
     separated = separate_simultaneous(rows, tie_keys, SHIFTED_TIME, roles, census)
+    if any(map(census.busy, spec.keys.values())):
+        # Slicing a busy key reads its rows several times.
+        separated = materialize(separated, census.count)
     return add_calendar(add_history(separated, spec, replace(roles, time=SHIFTED_TIME), census), SHIFTED_TIME)

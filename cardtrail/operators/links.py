@@ -1,4 +1,9 @@
-"""How closely each transaction is linked to an earlier fraud through shared entities."""
+"""How closely each transaction is linked to an earlier fraud through shared entities.
+
+The links are never listed, as a busy merchant has quadratically many. Time is divided into periods as long as a link
+can be. A row then links to one of some *targets* on its key if it comes after the first of them in its own period, or
+soon enough after the last of them in the period before. Two values per key and period thus stand for all targets.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardtrail.functions.columns import all_present
+from cardtrail.functions.frames import only, union_all
+from cardtrail.functions.times import duration_micros, epoch_micros, period_number
 from cardtrail.schema import Roles
-from cardtrail.skew.timeline import Trailing, timelines_of
+from cardtrail.skew.census import Census
+from cardtrail.skew.joins import look_up
+from cardtrail.storage.scratch import materialize
+
+_AT, _PERIOD = "_at", "_period"
 
 
 def add_link_distance(
@@ -16,20 +28,38 @@ def add_link_distance(
 ) -> DataFrame:
     """Add ``hops``: the fewest links that lead from a row back to a fraud, or null if ``max_hops`` links reach none.
 
-    A row links to every earlier row that shares one of the ``entities`` and is less than ``within`` older. The links
-    are never listed, as a busy merchant has quadratically many. Each hop instead asks every row whether its trailing
-    window holds a fraud or a row that was reached before.
+    A row links to every earlier row that shares one of the ``entities`` and is less than ``within`` older. Each hop
+    compares only the rows that are still open with those that the hop before has reached.
     """
-    timelines = timelines_of(rows, {f"_leads{i}": keys for i, keys in enumerate(entities)}, [within], roles)
-    names = list(timelines)
-    is_lead = F.col(roles.label).cast("boolean").eqNullSafe(True) | F.col("hops").isNotNull()
-    rows = rows.withColumn("hops", F.lit(None).cast("int"))
+    span = duration_micros(within)
+    timed = rows.withColumn(_AT, epoch_micros(rows, roles.time))
+    still_open = timed.withColumns({_PERIOD: period_number(F.col(_AT), span), "hops": F.lit(None).cast("int")})
+    census = Census(still_open)
+    census.find_busy([*keys, _PERIOD] for keys in entities)
+
+    is_linked = (F.col("_first") < F.struct(_AT, roles.row_id)) | (F.col("_last_before") > F.col(_AT) - span)
+    targets, reached = still_open.where(F.col(roles.label).cast("boolean")), []
     for hop in range(1, max_hops + 1):
-        rows = rows.withColumn("_lead", is_lead)
-        for name in names:
-            rows = timelines[name].add_trailing(rows, [Trailing("_lead", within, earlier=name)])
-        reached = F.greatest(F.lit(0), *names) > 0
-        rows = rows.withColumn("hops", F.coalesce("hops", F.when(reached, hop))).drop("_lead", *names)
-        # The next hop starts with the entity by which the rows are partitioned now.
-        names.reverse()
-    return rows
+        hops = F.coalesce("hops", F.when(is_linked, hop))
+        for keys in entities:
+            marked = look_up(still_open, _bounds(targets, keys, roles), [*keys, _PERIOD], roles.row_id, census=census)
+            still_open = marked.withColumn("hops", hops).drop("_first", "_last_before")
+        if hop < max_hops:
+            judged = materialize(still_open, census.count)
+            targets, still_open = judged.where("hops IS NOT NULL"), judged.where("hops IS NULL")
+            reached.append(targets)
+    return only(union_all([*reached, still_open]), [*rows.columns, "hops"])
+
+
+def _bounds(targets: DataFrame, keys: Sequence[str], roles: Roles) -> DataFrame:
+    """Per key and period: the time and id of its ``_first`` target, and the time of the last in the period before."""
+    is_own = F.col("_later") == 0
+    return (
+        targets.where(all_present([*keys, _AT]))
+        .withColumn("_later", F.explode(F.lit([0, 1])))
+        .groupBy(*keys, (F.col(_PERIOD) + F.col("_later")).alias(_PERIOD))
+        .agg(
+            F.min(F.when(is_own, F.struct(_AT, roles.row_id))).alias("_first"),
+            F.max(F.when(~is_own, F.col(_AT))).alias("_last_before"),
+        )
+    )

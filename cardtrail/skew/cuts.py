@@ -36,23 +36,25 @@ class Cuts:
     def __init__(self, positions: Sequence[str], position_type: T.DataType):
         # The levels of a binary search tree: the middle cut, then the middles of both halves, and so on.
         strides = [2**bit for bit in reversed(range(max(len(positions), 1).bit_length()))]
-        self._levels = [position_array(positions[stride - 1 :: 2 * stride], position_type) for stride in strides]
+        self._levels = {
+            f"_level{stride}": position_array(positions[stride - 1 :: 2 * stride], position_type) for stride in strides
+        }
 
     def locate(self, rows: DataFrame, places: Mapping[str, Column]) -> DataFrame:
         """Add under each name the slice of a position: the number of cuts strictly before it, or 0 if it is null.
 
         The search is unrolled into projections because Spark compiles those, whereas it would interpret a loop.
         """
-        held = {name: f"{name}_place" for name in places}
-        rows = rows.withColumns({held[name]: place for name, place in places.items()})
-        nodes = dict.fromkeys(places, F.lit(0))
+        held = self._levels | {f"{name}_place": place for name, place in places.items()}
+        rows = rows.withColumns(held)
+        nodes = dict.fromkeys(places, "0")
         for levels in batched(self._levels, _LEVELS_PER_PROJECTION):
             for level, name in product(levels, places):
-                beyond = (F.col(held[name]) > F.get(level, nodes[name])).eqNullSafe(True)
-                nodes[name] = F.shiftleft(nodes[name], 1).bitwiseOR(beyond.cast("int"))
-            rows = rows.withColumns(nodes)
-            nodes = {name: F.col(name) for name in places}
-        return rows.drop(*held.values())
+                is_beyond = f"({name}_place > get({level}, {nodes[name]})) IS TRUE"
+                nodes[name] = f"shiftleft({nodes[name]}, 1) | int({is_beyond})"
+            rows = rows.withColumns({name: F.expr(node) for name, node in nodes.items()})
+            nodes = {name: name for name in places}
+        return rows.drop(*held)
 
 
 def position_array(positions: Sequence[str], position_type: T.DataType) -> Column:

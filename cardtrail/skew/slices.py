@@ -52,10 +52,13 @@ class Slices:
         self._keys, self._row_id = list(keys), row_id
         self._is_busy = census.is_busy(keys)
         self._is_placed = all_present([*keys, AT])
+        # Where a row stands in the order of events, and where it expires from a window of each span.
+        self._entry = position(*keys, AT, F.lit(_ENTERS), row_id)
+        self._exits = {span: position(*keys, F.col(AT) + span, F.lit(_LEAVES), row_id) for span in spans}
 
         fraction = census.fraction(max(POINTS_PER_SLICE, _POINTS_PER_LEAD_IN_ROW * look_back))
         sample = rows.where(self._is_busy).select(*keys, AT, row_id).sample(fraction, seed=0)
-        events = self._events(sample, look_back, spans)
+        events = self._events(sample, look_back)
         events_per_slice = max(round(fraction * census.slice_rows), 1) * (1 + len(spans))
         texts = {"cut": as_cut(POSITION), "lead_in": as_cut("lead_in"), "key": as_cut("key")}
         cuts = in_order(events.where(F.col("events") % events_per_slice == 0)).withColumns(texts).drop(POSITION)
@@ -72,7 +75,7 @@ class Slices:
         """Give each row its ``SLICE``, and add a copy of its ``values`` for every later slice that needs them."""
         home = reach = F.col(_HOME)
         if lead_in:
-            leads_in = self._is_busy & (self._position() > F.get(self._lead_ins, home))
+            leads_in = self._is_busy & (self._entry > F.get(self._lead_ins, home))
             reach = F.when(leads_in, F.get(self._reaches, home)).otherwise(home)
         expiries = [_expiry(span) for span in spans]
         travels = self._is_placed & (F.greatest(_REACH, home, *expiries) > home)
@@ -121,17 +124,12 @@ class Slices:
         # There is one row per slice of a busy key, and the census bounds their number.
         return join_on(spread, F.broadcast(carried), [*self._keys, SLICE], "left")
 
-    def _position(self, span: int | None = None) -> Column:
-        """Where a row stands in the order of events, or where it expires from a window of ``span``."""
-        at, event = (F.col(AT), _ENTERS) if span is None else (F.col(AT) + span, _LEAVES)
-        return position(*self._keys, at, F.lit(event), self._row_id)
-
     def _located(self, rows: DataFrame, spans: Iterable[int]) -> DataFrame:
         """Add each row's own slice and, per span, the slice in which it expires."""
-        places = {_HOME: self._position()} | {_expiry(span): self._position(span) for span in spans}
+        places = {_HOME: self._entry} | {_expiry(span): self._exits[span] for span in spans}
         return self._cuts.locate(rows, {name: F.when(self._is_busy, place) for name, place in places.items()})
 
-    def _events(self, sample: DataFrame, look_back: int, spans: Sequence[int]) -> DataFrame:
+    def _events(self, sample: DataFrame, look_back: int) -> DataFrame:
         """The entries and expiries of the sampled rows, any of which can serve as a cut.
 
         Each has its ``key``, its instant ``at``, the numbers of the key's sampled ``events`` and ``rows`` up to it, and
@@ -141,8 +139,8 @@ class Slices:
         no_id = F.lit(None).cast(sample.schema[self._row_id].dataType)
         beginning = position(*self._keys, F.lit(None).cast("long"), F.lit(_LEAVES), no_id)
         # Sampled rows are real rows, so going back n of them goes back at least n rows.
-        back = F.coalesce(F.lag(self._position(), look_back).over(by_key.orderBy(AT, self._row_id)), beginning)
-        places = F.array(self._position(), *map(self._position, spans))
+        back = F.coalesce(F.lag(self._entry, look_back).over(by_key.orderBy(AT, self._row_id)), beginning)
+        places = F.array(self._entry, *self._exits.values())
         events = sample.withColumn("_back", back).select("*", F.posexplode(places).alias("_event", POSITION))
 
         is_row = F.col("_event") == 0
@@ -150,7 +148,7 @@ class Slices:
         return events.select(
             POSITION,
             position(*self._keys).alias("key"),
-            (F.col(AT) + F.get(array_of([0, *spans], "long"), "_event")).alias("at"),
+            (F.col(AT) + F.get(array_of([0, *self._exits], "long"), "_event")).alias("at"),
             F.count("*").over(so_far).alias("events"),
             F.count_if(is_row).over(so_far).alias("rows"),
             F.max(F.when(is_row, F.col("_back")).otherwise(beginning)).over(so_far).alias("lead_in"),

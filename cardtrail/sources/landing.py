@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtrail.functions.frames import union_all
@@ -21,6 +21,9 @@ SOURCE = "source"
 _ENTRY = "entry"
 _RECEIPT, _RECORD = "receipt", "record"
 
+# Far more tasks than Spark can run in one job.
+_MAX_TASKS = 2**23
+
 
 class Landing:
     """Holds the typed records of all loaded files and, in a partition of their own, the files' receipts.
@@ -48,7 +51,7 @@ class Landing:
             for source, files in deliveries.items()
         )
         added = {
-            self._row_id: F.monotonically_increasing_id() + self._next_id(),
+            self._row_id: self._new_ids(),
             _ENTRY: F.when(is_receipt(), _RECEIPT).otherwise(_RECORD),
         }
         self._table.append(decoded.withColumns(added), label)
@@ -84,9 +87,18 @@ class Landing:
         new = files.select("file_id").join(self.receipts().where(F.col(SOURCE) == source), "file_id", "left_anti")
         return materialize(restrict_to(files, materialize(new), ["file_id"]))
 
-    def _next_id(self) -> int:
-        """A file's records take the ids right after its receipt's, so the receipts tell the highest one in use."""
+    def _new_ids(self) -> Column:
+        """Unique ids above all that are in use.
+
+        Spark's own ids would use up 2 ** 33 for every task of every load. Interleaving the tasks lasts far longer.
+        """
+        place_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+        return self._highest_id() + 1 + place_in_task * _MAX_TASKS + F.spark_partition_id()
+
+    def _highest_id(self) -> int:
         if not self._table.exists():
-            return 0
-        last = F.col(self._row_id) + F.coalesce("record_count", F.lit(0))
-        return self._entries(_RECEIPT).agg(F.coalesce(F.max(last) + 1, F.lit(0))).first()[0]
+            return -1
+        highest = F.coalesce(F.max(self._row_id), F.lit(-1))
+        # The highest receipt is from the latest load, so the scan of the records skips all earlier ones.
+        (of_receipts,) = self._entries(_RECEIPT).agg(highest).first()
+        return self._table.read().where(F.col(self._row_id) >= of_receipts).agg(highest).first()[0]

@@ -7,8 +7,8 @@ from pyspark.sql import types as T
 
 from cardtrail.storage.files import SharedFolder
 
-# Keeps the first micro-batch over a large backlog to a size that is cheap to run again.
-MAX_BATCH_BYTES = 64 * 2**30
+# Every micro-batch looks into the stored past, so a backlog should take few of them, yet each cheap to run again.
+BATCH_BYTES_PER_CORE = 4 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,10 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """The same table as a stream, to which each new file in its folder is new data."""
     _existing(spark, data_dir, name)
+    max_batch_bytes = max_batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # A file stream takes a folder or a pattern, and the braces make a pattern that fits a single file too.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)

@@ -230,6 +230,18 @@ def test_one_huge_file_is_parsed_on_all_cores(spark):
     assert max(count for _, count in tasks) <= 200_000 / spark.sparkContext.defaultParallelism
 
 
+def test_row_ids_keep_rising_after_a_file_was_cut_into_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(splitting, "_size_limit", lambda files: 2)
+    monkeypatch.setattr(splitting, "RECORDS_PER_PIECE", 1)
+    landing = Landing(spark, str(tmp_path))
+    for file_id in range(3):
+        content = "\n".join(["accountNumber", *map(str, range(40 + file_id))])
+        landing.load({"csv": spark.createDataFrame(delivery_table([content], file_id))})
+    loaded = landing.records().orderBy("txn_id").collect()
+    assert [row.file_id for row in loaded] == [0] * 40 + [1] * 41 + [2] * 42
+    assert len({row.txn_id for row in loaded}) == len(loaded)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="csv_files"):
         loading.load_csv_files(spark, str(tmp_path))

@@ -23,7 +23,6 @@ LONGEST_COMPILED_METHOD = 8_000
         (features.entity_features, 2),
         (features.rolling_feature_set, 2),
         (features.cross_entity_features, 3),
-        (features.fraud_link_distance, 5),
         (charges.flag_repeats, 1),
         (charges.reconcile_reversals, 2),
         (profiling.approx_profile_numeric, 2),
@@ -37,6 +36,12 @@ def test_shuffles_are_few_and_python_stays_out(spark, data_dir, job, shuffles):
     assert not re.search("Python|InArrow|InPandas", plan)
 
 
+def test_a_hop_shuffles_only_its_targets_once_per_entity(spark, data_dir):
+    plan = physical_plan(features.fraud_link_distance(spark, data_dir, max_hops=1))
+    assert plan.count("Exchange hashpartitioning") == plan.count("partial_min") == 2
+    assert not re.search("Window|Python|InArrow|InPandas", plan)
+
+
 def test_the_feature_table_takes_one_shuffle_per_entity(spark, data_dir):
     table = feature_table(transactions(spark, data_dir), features.SPENDING_HISTORY, [ACCOUNT])
     assert physical_plan(table).count("Exchange") == 2
