@@ -1,12 +1,13 @@
 """Profiles from fixed-size sketches: one scan, and no value is shuffled.
 
-Each task sketches all columns side by side. The sketches are merged in two steps, first within groups of tasks and then
-per column, so that no task has to read those of all the others.
+They pay off where columns have very many different values; with few, the exact profiles are as cheap. Each task
+sketches all columns side by side. The sketches are merged in two steps, first within groups of tasks and then per
+column, so that no task has to read those of all the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from cardtrail.operators.profile import (
     TEXT_PROFILE,
     as_report,
     gather_report,
-    pool_profiles,
     text_values,
     with_column_names,
 )
@@ -31,67 +31,86 @@ _DISTINCT_LOG_REGISTERS = 15
 
 _MERGE_GROUPS = 64
 
-# What a task keeps of one column, given as ``{value}`` and as a ``{hash}`` that tells its values apart.
-_DISTINCT = f"hll_sketch_agg(if({{value}} IS NULL, NULL, {{hash}}), {_DISTINCT_LOG_REGISTERS}) AS hashes"
-_NUMBER_SUMMARY = f"""struct(
-    count({{value}}) AS value_count, count(*) - count({{value}}) AS missing_count,
-    avg({{value}}) AS mean, stddev_samp({{value}}) AS std, min({{value}}) AS min_value, max({{value}}) AS max_value,
-    kll_sketch_agg_double({{value}}, {SKETCH_SIZE}) AS ranks, {_DISTINCT})"""
-_TEXT_SUMMARY = f"""struct(
-    count(*) AS row_count, count({{value}}) AS value_count, count(*) - count_if({{value}} != '') AS missing_count,
-    min({{value}}) AS least_value, {_DISTINCT},
-    approx_top_k_accumulate({{value}}, {_TRACKED_VALUES}) FILTER (WHERE {{value}} IS NOT NULL) AS frequencies)"""
-
 
 def sketch_numeric(rows: DataFrame) -> DataFrame:
-    """``profile_numeric`` with estimated quartiles and distinct counts."""
+    """``profile_numeric`` with estimated quartiles and distinct counts, and without the standard deviation."""
+
+    def summary(value: str) -> str:
+        return f"""
+            sum({value}) AS total, min({value}) AS min_value, max({value}) AS max_value,
+            kll_sketch_agg_double({value}, {SKETCH_SIZE}) AS ranks"""
+
     columns = numeric_columns(rows)
     numbers = [named(name) for name in columns] or [F.lit(None)]
     ranks = F.kll_merge_agg_double("ranks", SKETCH_SIZE)
     quartiles = F.when(F.sum("value_count") > 0, F.kll_sketch_get_quantile_double(ranks, array_of(QUARTILES)))
-    profile = pool_profiles(
-        with_column_names(_summaries(rows, numbers, list(map(finite, numbers)), _NUMBER_SUMMARY), columns),
-        ["column"],
-        F.max("column_name").alias("column_name"),
-        _distinct_count(),
-        *(quartiles[i].alias(name) for i, name in enumerate(QUARTILE_NAMES)),
+    merged = (
+        with_column_names(_summaries(rows, numbers, list(map(finite, numbers)), summary), columns)
+        .groupBy("column")
+        .agg(
+            *_merged_counts(),
+            (F.sum("row_count") - F.sum("value_count")).alias("missing_count"),
+            F.try_divide(F.sum("total"), F.sum("value_count")).alias("mean"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.max("column_name").alias("column_name"),
+            quartiles.alias("quartiles"),
+        )
     )
-    return as_report(profile.withColumn("row_count", F.col("value_count") + F.col("missing_count")), NUMBER_PROFILE)
+    profile = merged.withColumns({name: F.get("quartiles", i) for i, name in enumerate(QUARTILE_NAMES)})
+    return as_report(profile, [name for name in NUMBER_PROFILE if name != "std"])
 
 
 def sketch_categorical(rows: DataFrame) -> DataFrame:
     """``profile_categorical`` with estimated distinct counts and commonest values."""
+
+    def summary(value: str) -> str:
+        return f"""
+            count_if({value} != '') AS filled_count, min({value}) AS least_value,
+            approx_top_k_accumulate({value}, {_TRACKED_VALUES}) FILTER (WHERE {value} IS NOT NULL) AS frequencies"""
+
     texts = text_values(rows)
+    top = F.expr("get(approx_top_k_estimate(approx_top_k_combine(frequencies), 1), 0)")
+    # The sketch names no value if none stands out, and then each is within the error of being the commonest.
     merged = (
-        _summaries(rows, texts, texts, _TEXT_SUMMARY)
+        _summaries(rows, texts, texts, summary)
         .groupBy("column")
         .agg(
-            *(F.sum(name).alias(name) for name in ("row_count", "value_count", "missing_count")),
-            F.min("least_value").alias("least_value"),
-            _distinct_count(),
-            F.expr("get(approx_top_k_estimate(approx_top_k_combine(frequencies), 1), 0)").alias("top"),
+            *_merged_counts(),
+            (F.sum("row_count") - F.sum("filled_count")).alias("missing_count"),
+            F.coalesce(top["item"], F.min("least_value")).alias("top_value"),
+            F.coalesce(top["count"], F.when(F.sum("value_count") > 0, 1)).alias("top_count"),
         )
     )
-    # The sketch names no value if none stands out, and then each is within the error of being the commonest.
-    commonest = {
-        "top_value": F.coalesce("top.item", "least_value"),
-        "top_count": F.coalesce("top.count", F.when(F.col("value_count") > 0, 1)),
-    }
-    return gather_report(merged.withColumns(commonest), categorical_columns(rows), TEXT_PROFILE)
-
-
-def _summaries(rows: DataFrame, columns: Sequence[Column], values: Sequence[Column], summary: str) -> DataFrame:
-    """One row per group of tasks and number of a ``column``, with the fields of the ``summary`` of its ``values``."""
-    cells = in_few_tasks(rows).select(
-        (F.spark_partition_id() % _MERGE_GROUPS).alias("tasks"),
-        *(value.alias(f"value{i}") for i, value in enumerate(values)),
-        *(F.xxhash64(column).alias(f"hash{i}") for i, column in enumerate(columns)),
+    return gather_report(merged, categorical_columns(rows), TEXT_PROFILE)
+
+
+def _summaries(
+    rows: DataFrame, columns: Sequence[Column], values: Sequence[Column], summary: Callable[[str], str]
+) -> DataFrame:
+    """One row per group of tasks and number of a ``column``: its counts, and the SQL aggregates of ``summary``.
+
+    These describe the ``values``. The ``columns`` that they come from tell them apart, even where a double would not.
+    """
+    cells = {"tasks": F.spark_partition_id() % _MERGE_GROUPS}
+    summaries = {}
+    for i, (column, value) in enumerate(zip(columns, values)):
+        cells |= {f"value{i}": value, f"hash{i}": F.when(value.isNotNull(), F.xxhash64(column))}
+        counts = f"count(value{i}) AS value_count, hll_sketch_agg(hash{i}, {_DISTINCT_LOG_REGISTERS}) AS hashes"
+        summaries[f"summary{i}"] = F.expr(f"struct({counts}, {summary(f'value{i}')})")
+    return (
+        in_few_tasks(rows)
+        .select(*(cell.alias(name) for name, cell in cells.items()))
+        .groupBy("tasks")
+        .agg(F.count("*").alias("row_count"), *(aggregates.alias(name) for name, aggregates in summaries.items()))
+        .select("row_count", stacked(dict(enumerate(map(F.col, summaries))), "column", "summary"))
+        .select("column", "row_count", "summary.*")
     )
-    summaries = {f"summary{i}": summary.format(value=f"value{i}", hash=f"hash{i}") for i in range(len(columns))}
-    side_by_side = cells.groupBy("tasks").agg(*(F.expr(sql).alias(name) for name, sql in summaries.items()))
-    numbered = stacked(dict(enumerate(map(F.col, summaries))), "column", "summary")
-    return side_by_side.select(numbered).select("column", "summary.*")
 
 
-def _distinct_count() -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg("hashes")).alias("distinct_count")
+def _merged_counts() -> list[Column]:
+    return [
+        F.sum("row_count").alias("row_count"),
+        F.sum("value_count").alias("value_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("hashes")).alias("distinct_count"),
+    ]

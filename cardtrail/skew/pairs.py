@@ -54,12 +54,14 @@ def _tiles(many: DataFrame, few: DataFrame, keys: Sequence[str], census: Census)
     width = F.greatest(F.count_if(~F.col("_sampled")), F.lit(1))
     sizes = union_all(sides).groupBy(*keys).agg(height.alias("_height"), width.alias("_width"))
     height, width = F.col("_height"), F.col("_width")
+    # The sample can miss about 1 / fraction rows of a key, which matters where each of them has many partners.
+    area = F.greatest(height, F.least(width, F.lit(1 / fraction))) * width
     # Tiles are as square as the rectangle allows, which copies the fewest rows.
-    count = F.least(height * width / census.slice_rows, F.lit(census.max_slices))
+    count = F.least(area / census.slice_rows, F.lit(census.max_slices))
     down = F.least(F.ceil(F.sqrt(count * height / width)), F.ceil(count))
     crowded = (
-        sizes.where(height * width > census.limit)
-        .orderBy(F.desc(height * width))
+        sizes.where(area > census.limit)
+        .orderBy(F.desc(area))
         .limit(_MAX_TILED_KEYS)
         .select(*keys, down.alias("_bands_down"), F.ceil(count / down).alias("_bands_across"))
         .toArrow()

@@ -163,7 +163,7 @@ def test_ids_that_are_equal_as_doubles_stay_distinct(spark, profile):
 def test_an_empty_table_is_still_sketched(spark):
     rows = small_frame(spark, [], "`a.b` string, n double")
     assert sketch_categorical(rows).collect() == [("a.b", 0, 0, 0, 0, None, None)]
-    assert sketch_numeric(rows).collect() == [("n", 0, 0, 0, 0, *[None] * 7)]
+    assert sketch_numeric(rows).collect() == [("n", 0, 0, 0, 0, *[None] * 6)]
 
 
 @pytest.mark.parametrize("profile", [describe, sketch_numeric, sketch_categorical])

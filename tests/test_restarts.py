@@ -1,4 +1,4 @@
-"""Streams and updates end up right whatever the batches are, and wherever they are stopped."""
+"""Jobs end up right whatever the batches are, wherever they are stopped, and if executors are lost."""
 
 import shutil
 from functools import partial
@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardtrail.operators.refresh import add_entity_windows
-from cardtrail.plans import loading, streams, streams_sql, updates, updates_sql
+from cardtrail.plans import features, loading, samples, streams, streams_sql, updates, updates_sql
 from cardtrail.plans.settings import ESSENTIALS, TXN_ID
 from cardtrail.schema import FEED
 from cardtrail.sources.tables import stream_table
@@ -120,6 +120,16 @@ def test_scoring_keeps_its_first_model_across_restarts(spark, awkward_dir, data_
     assert_same_rows(scored.collect(), streams.stream_score_feed(spark, awkward_dir).collect())
 
 
+@pytest.mark.parametrize("job", [features.rolling_time, features.sort_entity_time, samples.weighted_resample])
+def test_lost_shuffle_output_is_computed_again_with_the_same_result(spark, awkward_dir, sliced, job):
+    result = job(spark, awkward_dir)
+    before = result.collect()
+    # This is what Spark does when it loses an executor.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 def feeds(awkward_dir, tmp_path):
     """Folders with the whole history and one part of the feed each."""
     messages = pq.read_table(f"{awkward_dir}/txn_feed.parquet")

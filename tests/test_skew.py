@@ -170,6 +170,18 @@ def test_a_salted_lookup_equals_a_plain_join(spark, sliced, how):
     assert_same_rows(look_up(rows, lookup, ["k"], "id", how).collect(), join_on(rows, lookup, ["k"], how).collect())
 
 
+def test_a_key_that_the_sample_misses_is_tiled_if_it_has_many_partners(spark):
+    many = spark.range(200_000).select(F.col("id").alias("a"), F.greatest("id", F.lit(9)).alias("k"))
+    few = spark.range(8_000).select(F.col("id").alias("b"), (9 - F.col("id") % 2 * 10).alias("k"))
+    plain_shuffles = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with session_settings(spark, plain_shuffles):
+        pairs = full_outer_pairs(many, few, ["k"], "a", "b", Census(many))
+        matched = F.col("a").isNotNull() & F.col("b").isNotNull()
+        tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count_if(matched), F.count_if(~matched)).collect()
+    assert (sum(task[1] for task in tasks), sum(task[2] for task in tasks)) == (10 * 4_000, 199_990 + 4_000)
+    assert max(task[1] for task in tasks) < 10 * 4_000 / 4
+
+
 def test_tiled_pairs_keep_rows_without_partners_once(spark, sliced):
     sizes = {"both": (40, 30), "left": (50, 0), "right": (0, 50), "tall": (60, 1), "wide": (1, 60)}
     sizes |= {None: (20, 2), "few": (1, 1)}
