@@ -17,6 +17,7 @@ from cardtrail.schema import Roles
 
 _ROWS_PER_PARTITION = 1_000_000
 _MIN_PARTITIONS = 8
+_MAX_LISTED_INDICATORS = 200
 
 
 def fit_and_score(
@@ -35,11 +36,10 @@ def fit_and_score(
     ``weight`` names a column of whole numbers that says how often each row of ``train`` counts. The score is the
     prediction or, where ``probability`` is asked for and the model has one, that of fraud.
     """
-    values = terms([F.coalesce(finite(name), F.lit(0.0)) for name in features], degree)[1:]
+    values = F.array(*terms([F.coalesce(finite(name), F.lit(0.0)) for name in features], degree)[1:])
     if indicators:
-        slots = range(slot_count(train, indicators))
-        values += [F.expr(f"double(array_contains({quoted(indicators)}, {slot}))") for slot in slots]
-    vector = array_to_vector(F.array(*values)).alias("_features")
+        values = F.concat(values, _dense(indicators, slot_count(train, indicators)))
+    vector = array_to_vector(values).alias("_features")
     model = _fit(estimator, train, vector, weight, roles)
 
     score = F.col("_prediction")
@@ -49,13 +49,22 @@ def fit_and_score(
     return model.transform(test.select("*", vector)).select(*map(named, test.columns), score.alias("score"))
 
 
+def _dense(slots: str, count: int) -> Column:
+    """All ``count`` indicators as an array. Spark compiles a list of them but interprets a loop, which has no limit."""
+    if count <= _MAX_LISTED_INDICATORS:
+        return F.array(*(F.expr(f"double(array_contains({quoted(slots)}, {slot}))") for slot in range(count)))
+    return F.expr(f"transform(sequence(0, {count - 1}), _slot -> double(array_contains({quoted(slots)}, _slot)))")
+
+
 def _fit(estimator: Estimator, train: DataFrame, vector: Column, weight: str | None, roles: Roles) -> Model:
     columns = {"featuresCol": "_features", "labelCol": "_label"}
     if weight:
         train = train.where(F.col(weight) > 0)
+    if not (count := train.count()):
+        raise ValueError("there are no rows to train on")
 
     # Ensembles draw their samples by partition and position, so both are made to depend on the rows alone.
-    partitions = max(math.ceil(train.count() / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
+    partitions = max(math.ceil(count / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
     arranged = train.repartition(partitions, roles.row_id).sortWithinPartitions(roles.row_id)
     if weight and estimator.hasParam("weightCol"):
         columns["weightCol"] = weight

@@ -13,6 +13,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptr
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from cardtrail.ml.encoding import CategoryEncoder
 from cardtrail.ml.estimators import fit_and_score
 from cardtrail.ml.linear import LOGISTIC, PolynomialRegression, scaled_regression
 from cardtrail.ml.search import GridSearch
@@ -219,6 +220,16 @@ def test_copies_count_whether_or_not_an_estimator_takes_weights(spark, takes_wei
     assert fit_and_score(estimator, rows, rows, ["x"], weight="n").first().score == pytest.approx(0.75, abs=0.01)
 
 
+@pytest.mark.parametrize("categories", [9, 300])
+def test_a_tree_finds_the_one_fraudulent_category_among_few_or_many(spark, categories):
+    rows = spark.range(600).selectExpr("id AS txn_id", "1.0 AS x", f"id % {categories} AS c", "c = 7 AS is_fraud")
+    encoded = CategoryEncoder(inputCols=["c"], layout="slots").fit(rows).transform(rows)
+    scored = fit_and_score(DecisionTreeClassifier(maxDepth=1), encoded, encoded, ["x"], indicators="indicators")
+    assert {(row.is_fraud, row.score) for row in scored.collect()} == {(True, 1), (False, 0)}
+    with pytest.raises(ValueError, match="no rows to train on"):
+        fit_and_score(DecisionTreeClassifier(), encoded.limit(0), encoded, ["x"])
+
+
 def test_any_spark_estimator_can_take_part(spark, data_dir):
     rows = transactions(spark, data_dir).select("txn_id", CUSTOMER, TIME, LABEL, *FEATURES)
     search = GridSearch(
