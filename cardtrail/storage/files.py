@@ -17,6 +17,10 @@ class SharedFolder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._at("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same place on every machine."""
+        return self._system.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether there is anything by this name, or the folder itself."""
         return self._system.exists(self._at(name))
@@ -26,10 +30,14 @@ class SharedFolder:
         return self._system.getContentSummary(self._at(name)).getLength()
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a new small text file. Fails if there is one already."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new small file. Fails if there is one already."""
         stream = self._system.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

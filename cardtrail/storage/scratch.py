@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from cardtrail.storage.files import TemporaryFolder
 
 _FILES_PER_CORE = 3
 _MIN_ROWS_PER_FILE = 25_000
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -41,19 +43,39 @@ def materialize(rows: DataFrame, expected_rows: int = 0) -> DataFrame:
     Unlike ``checkpoint()`` the copy is columnar, so counting it is nearly free and later passes read only the columns
     they need. Given ``expected_rows``, it has enough files for those passes to use every core.
     """
+    return _materialize_in(_scope.get(), rows, expected_rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the intermediate results of a block at its end. Frames that were built in it cannot be read after it.
+
+    It yields a function that materializes the block's result, so that this alone outlasts the block.
+    """
+    keep = partial(_materialize_in, _scope.get())
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield keep
+
+
+def _materialize_in(scope: ExitStack | None, rows: DataFrame, expected_rows: int = 0) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
-    if (scope := _scope.get()) is not None:
+    if scope is not None:
         scope.callback(folder.remove)
     files = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
     rows_per_file = expected_rows and max(expected_rows // files, _MIN_ROWS_PER_FILE)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder.path}/rows")
+    with _releasing_shuffles(spark):
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the intermediate results of a block at its end. Frames that were built in it cannot be read after it."""
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a written table again, so Spark need not keep them until it collects garbage."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
         yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -67,6 +67,10 @@ class StoredTable:
         """Whether a write with this label was completed."""
         return any(commit.label == label for commit in self._commits)
 
+    def labels(self) -> list[str]:
+        """The labels of the completed writes, oldest first."""
+        return [commit.label for commit in self._commits if commit.label]
+
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
         if self.key:
