@@ -13,10 +13,14 @@ from typing import NamedTuple
 import numpy as np
 
 _STEPS = 400
-_LEARNING_RATE = 0.1
+_LEARNING_RATE = 0.05
+
+# The sigmoid loss is flat where a positive scores near 0, so the search starts with every feature speaking for it.
+_FIRST_SLOPE = 3.0
 
 # The decay rates of the Adam optimiser's two averages.
 _MOMENTUM, _MEMORY = 0.9, 0.999
+_LEAST_SCALE = 1e-12
 
 
 class SparseRows(NamedTuple):
@@ -43,10 +47,13 @@ class SparseRows(NamedTuple):
 def fit_non_negative(
     positive: SparseRows, unlabelled: SparseRows, n_features: int, prior: float, penalty: float
 ) -> np.ndarray:
-    """The weights, intercept last, that minimise the non-negative risk plus ``penalty`` / 2 times the squared slopes."""
-    weights = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
+    """The weights, intercept last, that minimise the non-negative risk plus ``penalty`` / 2 times the squared slopes.
+
+    Features are taken to be signs of the positive class, so no slope goes below 0.
+    """
+    weights = np.append(np.full(n_features, _FIRST_SLOPE), np.log(prior / (1 - prior)))
     penalties = np.append(np.full(n_features, penalty), 0)
-    direction, scale = np.zeros_like(weights), 0.0
+    direction, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         on_positive, positive_gradient = positive.mean_score(weights)
         on_unlabelled, unlabelled_gradient = unlabelled.mean_score(weights)
@@ -56,8 +63,8 @@ def fit_non_negative(
         else:
             gradient = penalties * weights - negative_gradient
         direction += (1 - _MOMENTUM) * (gradient - direction)
-        # One scale for all weights. With one each, a word seen twice would be learned as fast as one seen everywhere.
-        scale += (1 - _MEMORY) * (np.abs(gradient).max() ** 2 - scale)
-        size = np.sqrt(scale / (1 - _MEMORY**step)) + np.finfo(float).tiny
+        scale += (1 - _MEMORY) * (gradient**2 - scale)
+        size = np.sqrt(scale / (1 - _MEMORY**step)) + _LEAST_SCALE
         weights -= _LEARNING_RATE * direction / (1 - _MOMENTUM**step) / size
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights

@@ -30,6 +30,9 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_PRECISION = 0.5
 
+# Among many thousands of harmless words, some reach about this log-likelihood ratio by chance.
+_CHANCE_EVIDENCE = 7
+
 # Counts are damped by the length of the text, relative to this many words, so that long texts collect no more noise.
 _TYPICAL_WORDS = 200
 
@@ -45,7 +48,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
-        """For each row ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` up and else 0.
+        """For each row ``doc_id``, a ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` up, else 0.
 
         The score depends on the text alone. A null text scores like an empty one, and ids are just passed through.
         """
@@ -75,7 +78,7 @@ def fit_toxicity(
     max_positives: int = 10_000,
     max_unlabelled: int = 30_000,
     max_features: int = 1024,
-    penalty: float = 1e-5,
+    penalty: float = 1e-6,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` is ``confirmed`` toxic, and from all ``docs`` taken as unlabelled.
@@ -98,12 +101,12 @@ def fit_toxicity(
         n_positive, n_unlabelled = sample.agg(F.count_if("is_positive"), F.count_if(~F.col("is_positive"))).first()
         if not n_positive or not n_unlabelled:
             return ToxicityModel(np.zeros(0, np.uint64), np.array([np.log(prior / (1 - prior))]))
-        features, evidence = _telling_features(sample, n_positive / n_unlabelled, prior, max_features)
+        features, trust = _telling_features(sample, n_positive / n_unlabelled, prior, max_features)
         schema = "is_positive boolean, identity long, columns array<int>, values array<float>"
         rows = map_batches(sample, _reduce, schema, features=features).toArrow().sort_by("identity")
-    positive, unlabelled = (_matrix(rows, side, evidence) for side in (True, False))
+    positive, unlabelled = (_matrix(rows, side, trust) for side in (True, False))
     weights = fit_non_negative(positive, unlabelled, len(features), prior, penalty)
-    return ToxicityModel(features, weights * np.append(evidence, 1))
+    return ToxicityModel(features, weights * np.append(trust, 1))
 
 
 def _drawn(ids: DataFrame, count: int, seed: int, is_positive: bool) -> DataFrame:
@@ -112,9 +115,9 @@ def _drawn(ids: DataFrame, count: int, seed: int, is_positive: bool) -> DataFram
 
 
 def _telling_features(sample: DataFrame, ratio: float, prior: float, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features most in excess among toxic texts, and the strength of that evidence relative to the strongest.
+    """The features most in excess among toxic texts, and how far to trust each, from 0 to 1.
 
-    Values are scaled by this strength, so that the penalty bears hardest on what may be mere chance.
+    Values are scaled by this trust, so that what may be mere chance cannot do much.
     """
     partial = map_batches(sample, _document_frequencies, "feature long, found long, elsewhere long")
     totals = partial.groupBy("feature").agg(F.sum("found").alias("found"), F.sum("elsewhere").alias("elsewhere"))
@@ -124,8 +127,7 @@ def _telling_features(sample: DataFrame, ratio: float, prior: float, count: int)
     ranked = telling.select("feature", (found * F.log(found / expected) - found + expected).alias("evidence"))
     best = ranked.orderBy(F.desc("evidence"), "feature").limit(count).toArrow()
     features, order = sort_hashes(best["feature"].to_numpy().view(np.uint64))
-    evidence = np.sqrt(best["evidence"].to_numpy()[order])
-    return features, evidence / evidence.max(initial=np.finfo(float).tiny)
+    return features, 1 / (1 + (_CHANCE_EVIDENCE / best["evidence"].to_numpy()[order]) ** 4)
 
 
 def _words(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
@@ -174,8 +176,8 @@ def _reduce(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iterator
         yield pa.record_batch({"is_positive": docs["is_positive"], "identity": identity} | lists)
 
 
-def _matrix(rows: pa.Table, is_positive: bool, evidence: np.ndarray) -> SparseRows:
+def _matrix(rows: pa.Table, is_positive: bool, trust: np.ndarray) -> SparseRows:
     side = rows.filter(rows["is_positive"].to_numpy() == is_positive)
     columns, values = (side[name].combine_chunks() for name in ("columns", "values"))
     owners, columns = owners_of(columns.value_lengths().to_numpy()), columns.flatten().to_numpy()
-    return SparseRows(len(side), owners, columns, values.flatten().to_numpy() * evidence[columns])
+    return SparseRows(len(side), owners, columns, values.flatten().to_numpy() * trust[columns])

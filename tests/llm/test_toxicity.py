@@ -61,5 +61,6 @@ def test_the_job_is_accurate_on_held_out_labels_and_never_reads_them(spark, data
 
     jobs.documents(spark, data_dir).write.parquet(str(tmp_path / "documents.parquet"))
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
-    spark.read.parquet(f"{data_dir}/labels.parquet").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    altered = spark.read.parquet(f"{data_dir}/labels.parquet").withColumn("toxic", flipped)
+    altered.write.parquet(str(tmp_path / "labels.parquet"))
     assert {row.doc_id: row for row in jobs.toxicity_scores(spark, str(tmp_path)).collect()} == found
