@@ -49,10 +49,11 @@ def find_contamination(
 ) -> DataFrame:
     """Say for each row of ``docs`` whether it holds an item of ``benchmark``, a table of ``item_id`` and ``text``.
 
-    It does if consistent matches of ``window`` tokens cover ``min_tokens`` of the item, or all of a shorter item. An item
-    shorter than the window is matched as a whole; one below ``min_item_tokens`` cannot be told from chance and is ignored.
-    The result has ``doc_id``, ``contaminated``, ``n_items``, and for the best covered item its ``item_id``, ``coverage`` and
-    whether it was ``reparameterised``. Ties, and items with equal texts, go to the smallest ``item_id``.
+    It does if consistent matches of ``window`` tokens cover ``min_tokens`` of the item, or all of a shorter item. An
+    item shorter than the window is matched as a whole; one below ``min_item_tokens`` cannot be told from chance and is
+    ignored. The result has ``doc_id``, ``contaminated``, ``n_items``, and for the best covered item its ``item_id``,
+    ``coverage`` and whether it was ``reparameterised``. Ties, and items with equal texts, go to the smallest
+    ``item_id``.
 
     A null or blank text matches nothing. Every row is judged by its own text, so null and repeated ids do no harm.
     """
@@ -98,7 +99,12 @@ def _any_of(words: Sequence[str]) -> str:
 
 
 def _leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int, min_item_tokens: int, max_broadcast_windows: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int,
+    min_tokens: int,
+    min_item_tokens: int,
+    max_broadcast_windows: int,
 ) -> DataFrame:
     """One row for each contaminated document."""
     if not 1 <= min_item_tokens <= window:

@@ -60,10 +60,11 @@ def similar_documents(
 ) -> DataFrame:
     """Link all documents whose sets of shingles have at least this Jaccard ``similarity``.
 
-    Each document gives ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own included)
-    and ``n_links`` (the other documents it links with directly). Letters A to Z are taken in lower case, and shingles
-    are identified by hashes. A text with fewer than ``shingle_words`` words is a single shingle; a null or blank one has
-    none and links with nothing. Rows without an id are left out, and of rows that share an id the greatest text counts.
+    Each document gives ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
+    included) and ``n_links`` (the other documents it links with directly). Letters A to Z are taken in lower case, and
+    shingles are identified by hashes. A text with fewer than ``shingle_words`` words is a single shingle; a null or
+    blank one has none and links with nothing. Rows without an id are left out, and of rows that share an id the
+    greatest text counts.
 
     Equal sets cost nothing however many they are. A group of different sets that are all alike is spread over tiles of
     about ``cell_volume`` tokens a side, but counting its links exactly takes work that grows with its square.
@@ -77,7 +78,8 @@ def similar_documents(
         classes = shared.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         members = materialize(shared.select("doc_id", "fingerprint").join(materialize(classes), "fingerprint"))
         leaders = members.where("doc_id = node").select("doc_id", "copies")
-        found = _join(materialize(shared.join(leaders, "doc_id").where("top_frequency > copies")), threshold, cell_volume)
+        distinct = materialize(shared.join(leaders, "doc_id").where("top_frequency > copies"))
+        found = _join(distinct, threshold, cell_volume)
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         roots = connected_components(found.where("node != root"))

@@ -108,7 +108,7 @@ def token_counts(docs: DataFrame) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from the documents that ``labels`` marks as ``toxic``. The other labels serve only to estimate the prior."""
+    """A model from the documents that ``labels`` marks as ``toxic``. Other labels only serve to estimate the prior."""
     is_toxic = F.col("toxic").cast("int") == 1
     prior = labels.agg(F.avg(is_toxic.cast("double"))).first()[0] or 0.0
     return fit_toxicity(docs, labels.where(is_toxic), prior)
@@ -128,7 +128,8 @@ def export_tokens(docs: DataFrame, store: str | None = None) -> DataFrame:
     """Write token files, and return the place, length and checksum of every document in them."""
     path = store_path(docs.sparkSession, store, "tokens")
     write_token_files(docs, path, tokenizer_path(TOKENIZER), END_ID)
-    return read_token_files(docs.sparkSession, path).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    encoded = read_token_files(docs.sparkSession, path)
+    return encoded.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def _fold(folds: int) -> Column:

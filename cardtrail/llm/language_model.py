@@ -90,7 +90,8 @@ def _count(blocks: DataFrame, order: int) -> tuple[DataFrame, _Training]:
     """Add to every block the training counts of its n-grams."""
     trains, n_tokens = ~F.col("held_out"), F.col("lengths") + 1
     each = blocks.select(F.inline(F.arrays_zip("held_out", "lengths")))
-    documents, tokens, all_tokens = each.agg(F.count_if(trains), total(F.when(trains, n_tokens)), total(n_tokens)).first()
+    sizes = each.agg(F.count_if(trains), total(F.when(trains, n_tokens)), total(n_tokens))
+    documents, tokens, all_tokens = sizes.first()
     # One order at a time, the largest first, keeps the least data on disk at once.
     totals = {n: tally(blocks, partial(_local_counts, width=n), all_tokens) for n in range(order, 0, -1)}
     counted = blocks
@@ -171,7 +172,8 @@ def _count_cells(batches: Iterable[pa.RecordBatch], training: _Training) -> Iter
         ordered, places = sort_hashes(scramble(cells.view(np.uint64)))
         starts, repeats = runs(ordered)
         found = {"bucket": buckets[places[starts]], "cell": cells[places[starts]], "tokens": repeats}
-        yield pa.record_batch(found | {f"ratio_{n}": run_sums(ratio[places], repeats) for n, ratio in enumerate(ratios)})
+        sums = {f"ratio_{order}": run_sums(ratio[places], repeats) for order, ratio in enumerate(ratios)}
+        yield pa.record_batch(found | sums)
 
 
 def _fit_weights(cells: pa.Table, order: int) -> np.ndarray:

@@ -32,8 +32,8 @@ _PLAN_ROW_BYTES = 64
 class Mix:
     """What to take of each source.
 
-    The ``plan`` has a row per ``share`` and ``source`` with the ``source_size`` and ``target``, the whole ``epochs`` that every
-    document gives, and the ``threshold`` below which it gives one more.
+    The ``plan`` has a row per ``share`` and ``source`` with the ``source_size`` and ``target``, the whole ``epochs``
+    that every document gives, and the ``threshold`` below which it gives one more.
     """
 
     plan: DataFrame
@@ -63,11 +63,11 @@ class Mix:
 def plan_mix(
     sizes: DataFrame, weights: DataFrame, shares: Sequence[float] = (1.0,), max_epochs: float = 3, seed: int = 0
 ) -> Mix:
-    """Plan a mix of documents, given as ``doc_id``, ``source`` and ``size``, by ``weights`` of ``source`` and ``weight``.
+    """Plan a mix of documents (``doc_id``, ``source``, ``size``) by ``weights`` (``source``, ``weight``).
 
-    Each of the ``shares`` is a budget, as a multiple of the sum of all sizes. Sources divide it by weight, but none gives
-    more than ``max_epochs`` times its size; what it cannot give goes to the others by weight. What is taken of a source
-    misses its target by at most half of the document at the threshold. ``sizes`` is read three times.
+    Each of the ``shares`` is a budget, as a multiple of the sum of all sizes. Sources divide it by weight, but none
+    gives more than ``max_epochs`` times its size; what it cannot give goes to the others by weight. What is taken of a
+    source misses its target by at most half of the document at the threshold. ``sizes`` is read three times.
 
     Null is a source like any other. A null size counts as 0, and so does a null, negative or missing weight; repeated
     weights add up. Rows that share an id, or have none, are taken or left together.
@@ -126,7 +126,8 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
         histogram = rows.groupBy("source", F.col("bucket").alias("finer")).agg(*sums)
         histogram = histogram.withColumn("bucket", F.shiftright("finer", _BUCKET_BITS))
         open_ends = boundaries.select("share", "source", "needed", "bucket")
-        summed = join_on(histogram, open_ends, ["source", "bucket"], "inner").withColumn("before", so_far - F.col("size"))
+        inside = join_on(histogram, open_ends, ["source", "bucket"], "inner")
+        summed = inside.withColumn("before", so_far - F.col("size"))
         crossed = summed.where("before < needed AND needed <= before + size")
         boundaries = materialize(crossed.withColumns({"needed": F.expr("needed - before"), "bucket": F.col("finer")}))
         if boundaries.where("first < last").isEmpty():

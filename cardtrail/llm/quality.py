@@ -1,7 +1,7 @@
 """Quality rules in a short-circuit cascade: a document meets a rule only if all earlier rules let it pass.
 
-The order is fitted on a sample. Every measure is timed, and the next rule is always the one that rejects the most of the
-remaining documents per second of measures that are still to be computed. The order changes the cost, and which rule
+The order is fitted on a sample. Every measure is timed, and the next rule is always the one that rejects the most of
+the remaining documents per second of measures that are still to be computed. The order changes the cost, and which rule
 gets the blame, but never whether a document is kept. Everything is a Spark SQL expression.
 """
 
@@ -51,7 +51,7 @@ class Cascade:
     measures: Mapping[str, Measure]
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """For each row ``doc_id``, the reported measures, whether it is ``kept``, and else which rule it is ``rejected_by``.
+        """For each row ``doc_id``, the reported measures, whether it is ``kept``, and the rule it is ``rejected_by``.
 
         A null text is empty. Rows are judged one by one, so null and repeated ids do no harm.
         """
@@ -106,8 +106,9 @@ def order_rules(
 ) -> tuple[Rule, ...]:
     """Order rules greedily by rejections per cost, cheaper ones first on ties.
 
-    ``outcomes`` counts documents by which of the ``rules`` reject them, and ``costs`` holds the seconds of each measure.
-    A rule gets no credit for documents that are gone by its turn, and pays for no measure that is known by then.
+    ``outcomes`` counts documents by which of the ``rules`` reject them, and ``costs`` holds the seconds of each
+    measure. A rule gets no credit for documents that are gone by its turn, and pays for no measure that is known by
+    then.
     """
     waiting, unpaid, ordered = list(range(len(rules))), dict(costs), []
 

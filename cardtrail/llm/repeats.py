@@ -55,10 +55,10 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out each byte that lies in a string of ``min_bytes`` which also starts earlier in the corpus.
 
-    Earlier means in a document with a smaller id, or further up in the same one, so the first copy always stays. Matches
-    are compared byte by byte, may overlap, and never cross documents. Each row gives ``doc_id``, ``n_bytes``, the maximal
-    removed ``spans`` as (``start``, ``end``) in UTF-8 bytes, the remaining bytes as ``kept``, and these as ``text``, where
-    a character that was cut in two becomes U+FFFD.
+    Earlier means in a document with a smaller id, or further up in the same one, so the first copy always stays.
+    Matches are compared byte by byte, may overlap, and never cross documents. Each row gives ``doc_id``, ``n_bytes``,
+    the maximal removed ``spans`` as (``start``, ``end``) in UTF-8 bytes, the remaining bytes as ``kept``, and these as
+    ``text``, where a character that was cut in two becomes U+FFFD.
 
     A null text is empty. Rows without an id come last, and rows that share an id are taken in the order of the input.
     A task holds a block of ``block_bytes`` plus one document, or a few times ``shard_windows`` suffixes.

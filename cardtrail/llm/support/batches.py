@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from cardtrail.llm.support.arrays import offsets_of, slices_by_weight
 from cardtrail.storage.shipping import ship_library
@@ -19,7 +21,9 @@ BLOCK_BYTES = 4 * 2**20
 _ROW_BYTES = 64
 
 
-def map_batches(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str, **settings) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: T.StructType | str, **settings: Any
+) -> DataFrame:
     """``mapInArrow`` for a function of this library that takes the batches and then ``settings``."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(partial(function, **settings), schema)

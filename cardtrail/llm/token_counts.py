@@ -56,10 +56,11 @@ class TokenLedger:
     def commit(self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Apply a batch, and say whether it was new.
 
-        A row of ``counts`` (``doc_id``, ``source``, ``lang``, ``tokenizer_version``, ``n_tokens``) inserts or revises a document
-        under that version, and may move it to another source or language. A ``doc_id`` in ``deleted`` is removed under all
-        versions, even if the batch also counts it; an unknown one is ignored. Rows without an id are left out. Of rows
-        that share id and version the greatest count stands. A null count is 0, and null is a group like any other.
+        A row of ``counts`` (``doc_id``, ``source``, ``lang``, ``tokenizer_version``, ``n_tokens``) inserts or revises a
+        document under that version, and may move it to another source or language. A ``doc_id`` in ``deleted`` is
+        removed under all versions, even if the batch also counts it; an unknown one is ignored. Rows without an id are
+        left out. Of rows that share id and version the greatest count stands. A null count is 0, and null is a group
+        like any other.
         """
         if not batch_id:
             raise ValueError("a batch needs an id")
@@ -83,7 +84,7 @@ class TokenLedger:
 
     def _entries(self, counts: DataFrame, deleted: DataFrame) -> DataFrame:
         gone = materialize(deleted.selectExpr("bigint(doc_id)").dropna().distinct())
-        state = "struct(coalesce(bigint(n_tokens), 0) AS n_tokens, string(source) AS source, string(lang) AS lang) AS state"
+        state = F.expr("struct(coalesce(bigint(n_tokens), 0) n_tokens, string(source) source, string(lang) lang) state")
         offered = counts.selectExpr("bigint(doc_id)", "string(tokenizer_version)", state).dropna(subset="doc_id")
         chosen = offered.groupBy(*_KEY).agg(F.max("state").alias("state")).selectExpr(*_KEY, "state.*", "1L AS n_docs")
         entries = added = materialize(chosen.join(gone, "doc_id", "left_anti"))

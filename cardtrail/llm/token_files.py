@@ -58,7 +58,8 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     by_id = F.asc_nulls_last("doc_id")
     ordered = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
-    settings = {"folder": BlobFolder.at(spark, path), "tokenizer": tokenizer, "end_id": end_id, "file_tokens": file_tokens}
+    folder = BlobFolder.at(spark, path)
+    settings = {"folder": folder, "tokenizer": tokenizer, "end_id": end_id, "file_tokens": file_tokens}
     with scratch_scope():
         files = materialize(map_batches(ordered, _write_files, "file string, n_docs long, n_tokens long", **settings))
         placed = running_totals(files, ["file"], {"end": F.col("n_tokens")})
@@ -72,7 +73,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's ``doc_id``, ``start`` in the whole corpus, ``n_tokens``, and ``ids`` as little-endian 32-bit bytes."""
+    """Each document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``, as little-endian 32-bit words."""
     manifest = read_manifest(spark, path)
     files = manifest.repartition(max(manifest.count(), 1))
     schema = "doc_id long, start long, n_tokens long, ids binary"
@@ -135,7 +136,8 @@ def _write_files(
 def _trailer(doc_ids: np.ndarray, lengths: np.ndarray, width: int) -> bytes:
     first_id = int(doc_ids[0]) if len(doc_ids) else 0
     boundaries, names = elias_fano.encode(offsets_of(lengths)), elias_fano.encode((doc_ids - first_id).view(np.uint64))
-    return boundaries + names + _FOOTER.pack(lengths.sum() * width, len(boundaries), len(names), first_id, width, _MAGIC)
+    footer = _FOOTER.pack(lengths.sum() * width, len(boundaries), len(names), first_id, width, _MAGIC)
+    return boundaries + names + footer
 
 
 def _read_files(batches: Iterable[pa.RecordBatch], folder: BlobFolder) -> Iterator[pa.RecordBatch]:

@@ -63,7 +63,8 @@ def write_archive(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", ["html", "url"])
     rows = rows.selectExpr("bigint(page_id)", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload")
-    settings = {"folder": BlobFolder.at(spark, path), "date": date, "frame_bytes": frame_bytes, "bundle_bytes": bundle_bytes}
+    folder = BlobFolder.at(spark, path)
+    settings = {"folder": folder, "date": date, "frame_bytes": frame_bytes, "bundle_bytes": bundle_bytes}
     with scratch_scope():
         planned = on_all_cores(rows).join(_revisits(rows, min_revisit_bytes), "page_id", "left")
         map_batches(planned, _write_bundles, from_arrow_schema(_INDEX), **settings).write.parquet(f"{path}/index")
@@ -71,12 +72,12 @@ def write_archive(
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """For each record its ``record_id``, ``page_id``, ``bundle`` and ``frame``, and its ``offset`` and ``length`` there."""
+    """Each record's ``record_id``, ``page_id``, ``bundle`` and ``frame``, and its ``offset`` and ``length`` there."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{path}/index")
 
 
 def read_records(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
-    """All records of an archive, or those whose ``record_id`` is ``wanted``, with the fields of ``warc_records.Record``.
+    """All records of an archive, or those whose ``record_id`` is ``wanted``, as rows of ``warc_records.Record``.
 
     Only the frames that hold them are read, each once. A damaged frame or payload fails the job.
     """

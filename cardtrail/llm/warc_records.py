@@ -14,7 +14,7 @@ _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
 class Record(NamedTuple):
-    """A page as its record describes it. A revisit has no ``payload``, but states the size and digest of the full one."""
+    """A page as its record describes it. A revisit has no ``payload``, but states the full one's size and digest."""
 
     record_id: str
     page_id: int

@@ -21,7 +21,7 @@ ITEMS = [(1, ORIGINAL), (9, ORIGINAL), (2, GERMAN), (None, SHORT), (4, NUMBERS),
 LEAKS = {
     ORIGINAL: (1, False),
     QUESTION.format("Eve", "80", "pounds", "Dan", "7", "pounds", "Eve"): (1, True),
-    QUESTION.format("Eve", 1, "g", "Dan", 1, "g", "Eve") + QUESTION.format("Al", 2, "oz", "Jo", 3, "oz", "Al"): (1, True),
+    QUESTION.format("Ed", 1, "g", "Di", 1, "g", "Ed") + QUESTION.format("Al", 2, "oz", "Jo", 3, "oz", "Al"): (1, True),
     ORIGINAL.lower().replace(" ", "\n"): (1, False),
     f"{prose(random.Random(0), 50_000)} {GERMAN.upper()} and so on": (2, False),
     GERMAN.title(): (2, False),

@@ -58,7 +58,8 @@ def test_the_mixed_corpus_repeats_whole_rows(spark, monkeypatch, broadcast_bytes
 
 def test_weights_go_round_in_code_point_order(spark):
     ordered = ["", "B", "a", "é", "￿", "😀", None]
-    weights = cycling_weights(spark.createDataFrame([(source,) for source in ordered[::-1] * 2], "source string"), (1, 2, 3))
+    sources = spark.createDataFrame([(source,) for source in ordered[::-1] * 2], "source string")
+    weights = cycling_weights(sources, (1, 2, 3))
     assert dict(weights.collect()) == dict(zip(ordered, [1, 2, 3, 1, 2, 3, 1]))
 
 

@@ -40,7 +40,8 @@ def test_measures_equal_plain_counting(spark):
     loops = ["a " * 7, "a " * 8, "a " * 9, "a b c " * 20_000, "x\n\n \nx\nx\r\n \n", " ".join(rng.choices("ab", k=90))]
     rows = [*numbered([*mixed_texts(count=10), *JUNK.values(), *loops]), (None, GOOD), (None, GOOD)]
     judged = Cascade(RULES, BASE, MEASURES).judge(documents(spark, rows))
-    assert_same_rows(judged.select("doc_id", *BASE).collect(), [(doc_id, *plain_measures(text)) for doc_id, text in rows])
+    expected = [(doc_id, *plain_measures(text)) for doc_id, text in rows]
+    assert_same_rows(judged.select("doc_id", *BASE).collect(), expected)
 
 
 def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
@@ -65,7 +66,7 @@ def test_texts_are_split_once_and_without_python(spark, data_dir):
 
 def test_rules_are_ordered_by_remaining_rejections_per_remaining_cost():
     measures = {name: Measure(("text",), F.length) for name in "abc"}
-    rules = [Rule("slow", ("a",), ""), Rule("cheap", ("b",), ""), Rule("shadowed", ("c",), ""), Rule("free", ("b",), "")]
+    rules = [Rule(name, (need,), "") for name, need in zip(["slow", "cheap", "shadowed", "free"], "abcb")]
     outcomes = {(True, True, True, False): 50, (True, False, False, False): 40, (False, False, False, True): 1}
     ordered = order_rules(rules, outcomes, {"a": 10.0, "b": 1.0, "c": 1.5}, measures)
     assert [rule.name for rule in ordered] == ["cheap", "free", "slow", "shadowed"]

@@ -28,11 +28,9 @@ def plain_totals(state):
 def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
     rng, state = random.Random(8), {}
     for batch in range(4):
-        keys = {(rng.randrange(40), rng.choice(["v1", "v2", None])) for _ in range(50)}
-        rows = {
-            key: (key[0], rng.choice(["web", None]), rng.choice(["en", "fr", None]), key[1], rng.choice([None, 0, 7, 90]))
-            for key in keys
-        }
+        keys = [(rng.randrange(40), rng.choice(["v1", "v2", None])) for _ in range(50)]
+        sources, langs, sizes = ["web", None], ["en", "fr", None], [None, 0, 7, 90]
+        rows = {key: (key[0], rng.choice(sources), rng.choice(langs), key[1], rng.choice(sizes)) for key in keys}
         deleted = [*rng.choices(range(45), k=10), None]
         ledger = TokenLedger(spark, str(tmp_path))
         gone = spark.createDataFrame([(doc_id,) for doc_id in deleted], "doc_id long")
@@ -42,7 +40,7 @@ def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
 
 
 def test_a_batch_counts_once_even_after_a_stop(spark, tmp_path, monkeypatch):
-    first = counts(spark, [(1, "a", "en", "v", 10), (1, "a", "en", "v", 10), (1, "b", "en", "v", 4), (None, "a", "en", "v", 5)])
+    first = counts(spark, [*[(1, "a", "en", "v", 10)] * 2, (1, "b", "en", "v", 4), (None, "a", "en", "v", 5)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(StoredTable, "replace", lambda *_: 1 / 0)
         TokenLedger(spark, str(tmp_path)).commit("first", first)

@@ -62,7 +62,8 @@ def test_the_encoder_gives_the_tokenizers_ids(name, is_wordwise):
 @pytest.mark.parametrize("name, end_id", [(jobs.TOKENIZER, 1), ("byte_bpe_50k.json", 70_000)])
 def test_round_trip(spark, tmp_path, name, end_id):
     rows = numbered(mixed_texts())
-    rows += [rows[0], (rows[0][0], "the same id"), (None, "no id"), (None, None), (-(2**63), "first"), (2**63 - 1, "last")]
+    rows += [rows[0], (rows[0][0], "the same id"), (None, "no id"), (None, None)]
+    rows += [(-(2**63), "first"), (2**63 - 1, "last")]
     path = str(tmp_path / "with space")
     manifest = write_token_files(documents(spark, rows), path, tokenizer_path(name), end_id, file_tokens=3000)
     # What a task that was lost halfway would leave behind.
@@ -79,7 +80,8 @@ def test_a_file_gives_single_documents_and_notices_being_cut(spark, tmp_path):
     (entry,) = write_token_files(documents(spark, rows), str(tmp_path), tokenizer_path(jobs.TOKENIZER), 1).collect()
     content = (tmp_path / entry.file).read_bytes()
     file = TokenFile(pa.BufferReader(content))
-    assert [file.tokens(i).astype("<u4").tobytes() for i in range(len(file))] == [row[3] for row in plain_encoding(rows)]
+    expected = [ids for *_, ids in plain_encoding(rows)]
+    assert [file.tokens(i).astype("<u4").tobytes() for i in range(len(file))] == expected
     for broken in (content[:-1], content[2:], b""):
         with pytest.raises(ValueError):
             TokenFile(pa.BufferReader(broken))
