@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder. Each result is written as Parquet for the next stage to read."""
+    """Apply all stages to the documents of a data folder. Each result is written as Parquet for the next to read."""
     docs = jobs.documents(spark, sf_dir)
     with scratch_scope() as keep_result:
         for _, stage in STAGES[:-1]:
