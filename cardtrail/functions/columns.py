@@ -39,6 +39,11 @@ def categorical_columns(rows: DataFrame) -> list[str]:
     return [f.name for f in rows.schema if isinstance(f.dataType, (T.StringType, T.BooleanType))]
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """Tells rows apart well enough to salt by, without knowing which column is their id."""
+    return F.xxhash64(F.lit(0), *(named(f.name) for f in rows.schema if isinstance(f.dataType, T.AtomicType)))
+
+
 def is_floating(data_type: T.DataType) -> bool:
     """Whether values of this type can be NaN or infinite."""
     return isinstance(data_type, (T.FloatType, T.DoubleType))

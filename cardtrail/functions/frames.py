@@ -37,11 +37,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def few_tasks(spark: SparkSession) -> int:
+    """No more tasks than keep the cluster busy."""
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read a scan in no more tasks than keep the cluster busy, which bounds the partial results to be merged."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions))
+    """Read a scan in ``few_tasks``, which bounds the partial results to be merged."""
+    return rows.coalesce(few_tasks(rows.sparkSession))
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -12,14 +12,12 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
-from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cardtrail.functions.columns import array_of, named
+from cardtrail.functions.columns import array_of, named, row_hash
 from cardtrail.functions.frames import small_frame, stacked
-from cardtrail.ml.stage import Stage, StageWriter, setting
+from cardtrail.ml.stage import Stage, setting
 from cardtrail.skew.census import Census
 from cardtrail.skew.joins import join_on, look_up
 from cardtrail.skew.running import add_position, nulls_last
@@ -27,10 +25,20 @@ from cardtrail.storage.scratch import materialize
 
 # A vocabulary of up to this many categories becomes a constant of the plan. A larger one is joined.
 MAX_INLINE_CATEGORIES = 200
-_MAX_NAMED_COLUMNS = 5_000
 
 _VOCABULARY = "slot int, column_name string, category string"
-_SLOT_COUNT = "slots"
+_BLOCK_SIZES = "slots"
+
+
+class SlotBlock(NamedTuple):
+    """The slots of one encoded column."""
+
+    start: int
+    size: int
+
+    def slot_in(self, slots: str) -> Column:
+        """The one of them that is among a row's ``slots``, or null."""
+        return F.get(F.filter(named(slots), lambda slot: slot.between(self.start, self.start + self.size - 1)), 0)
 
 
 class StrictEncoding(NamedTuple):
@@ -79,6 +87,7 @@ class CategoryEncoderModel(_EncoderSettings, Model):
 
     sizes = setting("sizes", "the number of categories of each column")
     inline = setting("inline", "all categories in the order of their slots, if there are few")
+    tables = {"vocabulary": _VOCABULARY}
     vocabulary: DataFrame
 
     def unknown_values(self, rows: DataFrame, row_id: str) -> DataFrame:
@@ -95,15 +104,6 @@ class CategoryEncoderModel(_EncoderSettings, Model):
         unknown = materialize(self.unknown_values(rows, row_id))
         return StrictEncoding(unknown, self.transform(rows) if unknown.isEmpty() else None)
 
-    def write(self) -> StageWriter:
-        """Saves the vocabulary beside the parameters."""
-        return _VocabularyWriter(self)
-
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        """Loads what ``write`` saved."""
-        return _VocabularyReader(cls)
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         layouts = {"array": self._as_array, "slots": self._as_slots, "columns": self._as_columns}
         if self["layout"] not in layouts or self["handleUnknown"] not in ("ignore", "error"):
@@ -114,13 +114,9 @@ class CategoryEncoderModel(_EncoderSettings, Model):
             slots = [F.coalesce(slot, _refusal(name)) for slot, name in zip(slots, self["inputCols"])]
         return rows.select(*map(named, dataset.drop(*self["inputCols"]).columns), *layouts[self["layout"]](slots))
 
-    def _blocks(self) -> list[tuple[int, int]]:
-        """Each column's first slot and number of slots."""
-        return list(zip(accumulate(self["sizes"], initial=0), self["sizes"]))
-
     def _inline_slots(self, rows: DataFrame) -> DataFrame:
         slots = {}
-        for i, (name, (start, size)) in enumerate(zip(self["inputCols"], self._blocks())):
+        for i, (name, (start, size)) in enumerate(zip(self["inputCols"], _blocks_of(self["sizes"]))):
             known = self["inline"][start : start + size]
             place = F.array_position(array_of(known, "string"), named(name).cast("string")).cast("int")
             by_place = array_of([None, *range(start, start + size)], "int")
@@ -128,9 +124,7 @@ class CategoryEncoderModel(_EncoderSettings, Model):
         return rows.withColumns(slots)
 
     def _joined_slots(self, dataset: DataFrame) -> DataFrame:
-        # Tells rows apart well enough to salt by, without knowing which column is their id.
-        content = F.xxhash64(*(named(f.name) for f in dataset.schema if isinstance(f.dataType, T.AtomicType)))
-        rows = dataset.withColumn("_content", content)
+        rows = dataset.withColumn("_content", row_hash(dataset))
         for i, name in enumerate(self["inputCols"]):
             category = named(name).cast("string")
             known = self.vocabulary.where(F.col("column_name") == name)
@@ -141,7 +135,7 @@ class CategoryEncoderModel(_EncoderSettings, Model):
 
     def _as_array(self, slots: Sequence[Column]) -> list[Column]:
         blocks = []
-        for slot, (start, size) in zip(slots, self._blocks()):
+        for slot, (start, size) in zip(slots, _blocks_of(self["sizes"])):
             # Every block, the one of all zeros too, is a stretch of the same constant array.
             zeros = F.array_repeat(F.lit(0.0), size)
             first = F.coalesce(size + 1 - (slot - start), F.lit(1))
@@ -151,11 +145,9 @@ class CategoryEncoderModel(_EncoderSettings, Model):
     def _as_slots(self, slots: Sequence[Column]) -> list[Column]:
         # Spark would interpret array_compact, and with it the whole projection.
         known = F.array_remove(F.array(*(F.coalesce(slot, F.lit(-1)) for slot in slots)), -1)
-        return [known.alias(self["outputCol"], metadata={_SLOT_COUNT: sum(self["sizes"])})]
+        return [known.alias(self["outputCol"], metadata={_BLOCK_SIZES: list(self["sizes"])})]
 
     def _as_columns(self, slots: Sequence[Column]) -> list[Column]:
-        if sum(self["sizes"]) > _MAX_NAMED_COLUMNS:
-            raise ValueError(f"{sum(self['sizes'])} categories are too many for a column each; use the layout 'slots'")
         entries = sorted(self.vocabulary.collect())
         names = [f"{entry.column_name}_{'null' if entry.category is None else entry.category}" for entry in entries]
         # Spark ignores case in names, so names that would clash end in their slot.
@@ -167,25 +159,21 @@ class CategoryEncoderModel(_EncoderSettings, Model):
         ]
 
 
-def slot_count(rows: DataFrame, name: str) -> int:
-    """The number of indicators that a column in the layout ``slots`` stands for."""
+def slot_blocks(rows: DataFrame, name: str) -> list[SlotBlock]:
+    """The slots of each encoded column, for a column in the layout ``slots``."""
     metadata = rows.schema[name].metadata
-    if _SLOT_COUNT not in metadata:
+    if _BLOCK_SIZES not in metadata:
         raise ValueError(f"{name} does not come from a CategoryEncoder with the layout 'slots'")
-    return metadata[_SLOT_COUNT]
+    return _blocks_of(metadata[_BLOCK_SIZES])
 
 
-class _VocabularyWriter(StageWriter):
-    def saveImpl(self, path: str) -> None:
-        self.instance.vocabulary.write.parquet(f"{path}/vocabulary")
-        super().saveImpl(path)
+def slot_count(rows: DataFrame, name: str) -> int:
+    """The number of indicators that a column in the layout ``slots`` stands for."""
+    return sum(block.size for block in slot_blocks(rows, name))
 
 
-class _VocabularyReader(DefaultParamsReader):
-    def load(self, path: str) -> CategoryEncoderModel:
-        model = super().load(path)
-        model.vocabulary = self.sparkSession.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary")
-        return model
+def _blocks_of(sizes: Sequence[int]) -> list[SlotBlock]:
+    return list(map(SlotBlock, accumulate(sizes, initial=0), sizes))
 
 
 def _categories(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:

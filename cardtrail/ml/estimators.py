@@ -5,77 +5,123 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardtrail.functions.columns import finite, named, quoted
-from cardtrail.ml.encoding import slot_count
+from cardtrail.functions.columns import finite, quoted
+from cardtrail.ml.encoding import slot_blocks, slot_count
 from cardtrail.ml.polynomial import terms
+from cardtrail.ml.stage import Stage, setting
 from cardtrail.schema import Roles
 
 _ROWS_PER_PARTITION = 1_000_000
 _MIN_PARTITIONS = 8
 _MAX_LISTED_INDICATORS = 200
 
+_FEATURES = "_features"
+_OUTPUTS = {"predictionCol": "_prediction", "rawPredictionCol": "_raw", "probabilityCol": "_probability"}
 
-def fit_and_score(
-    estimator: Estimator,
-    train: DataFrame,
-    test: DataFrame,
-    features: Sequence[str],
-    degree: int = 1,
-    indicators: str | None = None,
-    weight: str | None = None,
-    probability: bool = True,
-    roles: Roles = Roles(),
-) -> DataFrame:
-    """Fit on the terms of ``features`` and any ``indicators`` in the layout ``slots``, and add ``score`` to ``test``.
 
-    ``weight`` names a column of whole numbers that says how often each row of ``train`` counts. The score is the
-    prediction or, where ``probability`` is asked for and the model has one, that of fraud.
+class FeatureVector(Stage, HasInputCols, Transformer):
+    """Gathers the terms of ``inputCols``, without the constant, and any indicators in one vector.
+
+    A missing input is 0. Many indicators make a sparse vector, so the cost of a row does not grow with their number.
     """
-    values = F.array(*terms([F.coalesce(finite(name), F.lit(0.0)) for name in features], degree)[1:])
-    if indicators:
-        values = F.concat(values, _dense(indicators, slot_count(train, indicators)))
-    vector = array_to_vector(values).alias("_features")
-    model = _fit(estimator, train, vector, weight, roles)
 
-    score = F.col("_prediction")
-    if probability and model.hasParam("probabilityCol"):
-        # A model that has seen no fraud knows only one class.
-        score = F.coalesce(F.get(vector_to_array(F.col(model.getProbabilityCol())), 1), F.lit(0.0))
-    return model.transform(test.select("*", vector)).select(*map(named, test.columns), score.alias("score"))
+    degree = setting("degree", "the highest number of inputs multiplied in a term")
+    interactionOnly = setting("interactionOnly", "whether to leave out the terms that use an input more than once")
+    indicatorCol = setting("indicatorCol", "optional further terms, from a CategoryEncoder with the layout 'slots'")
+    defaults = {"degree": 1, "interactionOnly": False, "indicatorCol": None}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        inputs = [F.coalesce(finite(name), F.lit(0.0)) for name in self["inputCols"]]
+        values, slots = terms(inputs, self["degree"], self["interactionOnly"])[1:], self["indicatorCol"]
+        count = slot_count(dataset, slots) if slots else 0
+        if count <= _MAX_LISTED_INDICATORS:
+            listed = (F.expr(f"double(array_contains({quoted(slots)}, {slot}))") for slot in range(count))
+            return dataset.withColumn(_FEATURES, array_to_vector(F.array(*values, *listed)))
+
+        # With the sizes given as metadata, neither encoder nor assembler has to look at the rows.
+        parts = [array_to_vector(F.array(*values)).alias("_terms", metadata={"ml_attr": {"num_attrs": len(values)}})]
+        blocks = [block for block in slot_blocks(dataset, slots) if block.size]
+        places, vectors = ([f"_{kind}{i}" for i in range(len(blocks))] for kind in ("place", "vector"))
+        for name, block in zip(places, blocks):
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": block.size + 1}}
+            place = F.coalesce(block.slot_in(slots) - block.start, F.lit(block.size))
+            parts.append(place.alias(name, metadata=nominal))
+        placed = dataset.select("*", *parts)
+        encoded = OneHotEncoder(inputCols=places, outputCols=vectors, dropLast=True).fit(placed).transform(placed)
+        assembler = VectorAssembler(inputCols=["_terms", *vectors], outputCol=_FEATURES, handleInvalid="keep")
+        return assembler.transform(encoded).drop("_terms", *places, *vectors)
 
 
-def _dense(slots: str, count: int) -> Column:
-    """All ``count`` indicators as an array. Spark compiles a list of them but interprets a loop, which has no limit."""
-    if count <= _MAX_LISTED_INDICATORS:
-        return F.array(*(F.expr(f"double(array_contains({quoted(slots)}, {slot}))") for slot in range(count)))
-    return F.expr(f"transform(sequence(0, {count - 1}), _slot -> double(array_contains({quoted(slots)}, _slot)))")
+class FraudScore(Stage, Transformer):
+    """Replaces the outputs of one of Spark's models by a ``score``."""
 
+    probability = setting("probability", "whether the score is the probability of fraud, or else the prediction")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        score = F.col(_OUTPUTS["predictionCol"])
+        if self["probability"]:
+            # A model that has seen no fraud knows only one class.
+            score = F.coalesce(F.get(vector_to_array(F.col(_OUTPUTS["probabilityCol"])), 1), F.lit(0.0))
+        return dataset.withColumn("score", score).drop(_FEATURES, *_OUTPUTS.values())
+
+
+def fit_supplied(
+    estimator: Estimator,
+    train: DataFrame,
+    vector: FeatureVector,
+    weight: str | None = None,
+    probability: bool = True,
+    roles: Roles = Roles(),
+) -> PipelineModel:
+    """Fit on the ``vector`` of each row. The result adds a ``score``, and can be saved.
 
-def _fit(estimator: Estimator, train: DataFrame, vector: Column, weight: str | None, roles: Roles) -> Model:
-    columns = {"featuresCol": "_features", "labelCol": "_label"}
+    ``weight`` names a column of whole numbers that says how often each row counts. The score is the prediction or,
+    where ``probability`` is asked for and the model has one, that of fraud.
+    """
+    columns = {"featuresCol": _FEATURES, "labelCol": "_label"}
     if weight:
         train = train.where(F.col(weight) > 0)
     if not (count := train.count()):
         raise ValueError("there are no rows to train on")
 
-    # Ensembles draw their samples by partition and position, so both are made to depend on the rows alone.
-    partitions = max(math.ceil(count / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
-    arranged = train.repartition(partitions, roles.row_id).sortWithinPartitions(roles.row_id)
+    if roles.row_id in train.columns:
+        # Ensembles draw their samples by partition and position, so both are made to depend on the rows alone.
+        partitions = max(math.ceil(count / _ROWS_PER_PARTITION), _MIN_PARTITIONS)
+        train = train.repartition(partitions, roles.row_id).sortWithinPartitions(roles.row_id)
     if weight and estimator.hasParam("weightCol"):
         columns["weightCol"] = weight
     elif weight:
-        arranged = arranged.withColumn("_copy", F.explode(F.sequence(F.lit(1), weight)))
+        train = train.withColumn("_copy", F.explode(F.sequence(F.lit(1), weight)))
 
     # Estimators read their input several times before they keep a copy of their own.
-    labelled = arranged.withColumns({"_features": vector, "_label": F.col(roles.label).cast("double")})
+    labelled = vector.transform(train).withColumn("_label", F.col(roles.label).cast("double"))
     examples = labelled.select(*columns.values()).persist()
-    columns["predictionCol"] = "_prediction"
+    columns |= {name: column for name, column in _OUTPUTS.items() if estimator.hasParam(name)}
     try:
-        return estimator.fit(examples, {estimator.getParam(name): column for name, column in columns.items()})
+        model = estimator.fit(examples, {estimator.getParam(name): column for name, column in columns.items()})
     finally:
         examples.unpersist()
+    return PipelineModel([vector, model, FraudScore(probability=probability and "probabilityCol" in columns)])
+
+
+def fit_and_score(
+    estimator: Estimator,
+    train: DataFrame,
+    test: DataFrame,
+    features: Sequence[str],
+    degree: int = 1,
+    indicators: str | None = None,
+    weight: str | None = None,
+    probability: bool = True,
+    roles: Roles = Roles(),
+) -> DataFrame:
+    """``fit_supplied`` on the terms of ``features`` and any ``indicators`` of ``train``, applied to ``test``."""
+    vector = FeatureVector(inputCols=features, degree=degree, indicatorCol=indicators)
+    return fit_supplied(estimator, train, vector, weight, probability, roles).transform(test)

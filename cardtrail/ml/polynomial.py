@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 from operator import mul
 
 from pyspark.ml import Transformer
@@ -16,22 +16,25 @@ from cardtrail.functions.columns import finite
 from cardtrail.ml.stage import Stage, setting
 
 
-def monomials(inputs: int, degree: int) -> list[tuple[int, ...]]:
+def monomials(inputs: int, degree: int, interaction_only: bool = False) -> list[tuple[int, ...]]:
     """For each term, the numbers of the inputs that it multiplies. The terms of a lower degree are a prefix."""
-    return [factors for size in range(degree + 1) for factors in combinations_with_replacement(range(inputs), size)]
+    choices = combinations if interaction_only else combinations_with_replacement
+    return [factors for size in range(degree + 1) for factors in choices(range(inputs), size)]
 
 
-def terms(values: Sequence[Column], degree: int) -> list[Column]:
-    """All products of up to ``degree`` of the values."""
-    return [reduce(mul, (values[i] for i in m)) if m else F.lit(1.0) for m in monomials(len(values), degree)]
+def terms(values: Sequence[Column], degree: int, interaction_only: bool = False) -> list[Column]:
+    """All products of up to ``degree`` of the values; with ``interaction_only`` just those of different values."""
+    basis = monomials(len(values), degree, interaction_only)
+    return [reduce(mul, (values[i] for i in factors)) if factors else F.lit(1.0) for factors in basis]
 
 
 class PolynomialTerms(Stage, HasInputCols, HasOutputCol, Transformer):
     """Adds the terms of ``inputCols`` as an array. A null, NaN or infinite input makes the terms that use it null."""
 
     degree = setting("degree", "the highest number of factors in a term")
-    defaults = {"degree": 2, "outputCol": "terms"}
+    interactionOnly = setting("interactionOnly", "whether to leave out the terms that use an input more than once")
+    defaults = {"degree": 2, "interactionOnly": False, "outputCol": "terms"}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         values = [finite(name) for name in self["inputCols"]]
-        return dataset.withColumn(self["outputCol"], F.array(*terms(values, self["degree"])))
+        return dataset.withColumn(self["outputCol"], F.array(*terms(values, self["degree"], self["interactionOnly"])))

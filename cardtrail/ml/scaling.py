@@ -1,4 +1,4 @@
-"""Filling missing numbers with the training median, and scaling by the interquartile range so outliers do not matter.
+"""Filling missing numbers, by default with the training median, and scaling by quantiles so outliers do not matter.
 
 Spark's own ``Imputer`` and ``RobustScaler`` do not interpolate, and the latter erases a column whose quartiles are
 equal, which is just what a rare warning sign looks like.
@@ -14,21 +14,31 @@ from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardtrail.functions.columns import finite
+from cardtrail.functions.columns import finite, total
 from cardtrail.functions.frames import small_frame
 from cardtrail.ml.stage import Stage, setting
 from cardtrail.operators.folds import FOLD
-from cardtrail.operators.quantiles import OrderStatistics, SketchedOrder, interpolate, ranks_around
+from cardtrail.operators.quantiles import OrderStatistics, SketchedOrder, interpolate, ranks_around, series_values
+
+MEDIAN, MEAN, MOST_FREQUENT = "median", "mean", "most_frequent"
+
+
+class Recipe(NamedTuple):
+    """What to ``fill`` missing values with, and the percentiles of the filled values whose distance is the scale."""
+
+    fill: str = MEDIAN
+    quantile_range: tuple[float, float] = (25, 75)
 
 
 class ColumnScale(NamedTuple):
-    """What was learned about one column. The quartiles are those after filling its missing values with the median."""
+    """What was learned about one column. The quantiles are those after its missing values were replaced by ``fill``."""
 
     rows: int = 0
     missing: int = 0
     median: float | None = None
-    q25: float | None = None
-    q75: float | None = None
+    low: float | None = None
+    high: float | None = None
+    fill: float | None = None
 
     @property
     def dropped(self) -> bool:
@@ -37,8 +47,12 @@ class ColumnScale(NamedTuple):
 
     @property
     def scale(self) -> float | None:
-        """The interquartile range, or 1 if that is 0."""
-        return None if self.dropped else (self.q75 - self.q25) or 1.0
+        """The distance from the low to the high quantile, or 1 if that is 0."""
+        return None if self.dropped else (self.high - self.low) or 1.0
+
+    def only_filling(self) -> ColumnScale:
+        """The same fill, but neither centring nor scaling."""
+        return self if self.dropped else self._replace(median=0.0, low=0.0, high=1.0)
 
 
 Scales = Mapping[str, ColumnScale]
@@ -47,15 +61,41 @@ Scales = Mapping[str, ColumnScale]
 def fit_scales(
     rows: DataFrame, columns: Sequence[str], folds: int | None = None, weight: str | None = None, exact: bool = True
 ) -> list[Scales]:
-    """Learn all columns in the same few scans: once for all rows, or once for each of ``folds`` folds.
-
-    Null, NaN and infinities are missing. ``weight`` names a column that says how often each row counts.
+    """``fit_recipes`` for medians and interquartile ranges."""
+    return fit_recipes(rows, columns, [Recipe()], folds, weight, exact)[Recipe()]
+
+
+def fit_recipes(
+    rows: DataFrame,
+    columns: Sequence[str],
+    recipes: Sequence[Recipe],
+    folds: int | None = None,
+    weight: str | None = None,
+    exact: bool = True,
+) -> dict[Recipe, list[Scales]]:
+    """Learn all columns under all recipes in the same few scans: for all rows, or for each of ``folds`` folds.
+
+    Null, NaN and infinities are missing. Of equally frequent values the smallest counts as the most frequent.
+    ``weight`` names a column that says how often each row counts.
     """
-    order = (OrderStatistics if exact else SketchedOrder)(rows, columns, FOLD if folds else None, weight)
-    sizes = {series: (present, order.missing[series]) for series, present in order.present.items()}
-    values = order.at({series: _needed_ranks(*size) for series, size in sizes.items()})
-    fitted = {series: _scale(*size, values[series]) for series, size in sizes.items()}
-    return [{name: fitted.get((fold, name), ColumnScale()) for name in columns} for fold in range(folds or 1)]
+    for fill, (low, high) in recipes:
+        if fill not in (MEDIAN, MEAN, MOST_FREQUENT) or not 0 <= low <= high <= 100:
+            raise ValueError(f"cannot fill with {fill!r} and scale by the percentiles {low} and {high}")
+    by = FOLD if folds else None
+    order = (OrderStatistics if exact else SketchedOrder)(rows, columns, by, weight)
+    fills = _other_fills(series_values(rows, columns, by, weight), columns, {recipe.fill for recipe in recipes})
+    filled = {
+        (recipe, series): _Filled(recipe, present, order.missing[series], *fills.get((recipe.fill, series), ()))
+        for recipe in recipes
+        for series, present in order.present.items()
+    }
+    ranks = {series: {r for recipe in recipes for r in filled[recipe, series].ranks()} for series in order.present}
+    values = order.at(ranks)
+    fitted = {(recipe, series): column.scale(values[series]) for (recipe, series), column in filled.items()}
+    return {
+        recipe: [{c: fitted.get((recipe, (fold, c)), ColumnScale()) for c in columns} for fold in range(folds or 1)]
+        for recipe in recipes
+    }
 
 
 def fill_and_scale(rows: DataFrame, scales: Scales, with_scaling: bool = True) -> DataFrame:
@@ -65,7 +105,7 @@ def fill_and_scale(rows: DataFrame, scales: Scales, with_scaling: bool = True) -
         if fitted.dropped:
             columns[name] = F.lit(None).cast("double")
         else:
-            filled = F.coalesce(finite(name), F.lit(fitted.median))
+            filled = F.coalesce(finite(name), F.lit(fitted.fill))
             columns[name] = (filled - fitted.median) / fitted.scale if with_scaling else filled
     return rows.withColumns(columns)
 
@@ -74,7 +114,11 @@ def scales_report(spark: SparkSession, scales: Sequence[Scales]) -> DataFrame:
     """The result of ``fit_scales`` as a table."""
     return small_frame(
         spark,
-        [(fold, name, *s, s.scale, s.dropped) for fold, columns in enumerate(scales) for name, s in columns.items()],
+        [
+            (fold, name, s.rows, s.missing, s.median, s.low, s.high, s.scale, s.dropped)
+            for fold, columns in enumerate(scales)
+            for name, s in columns.items()
+        ],
         f"{FOLD} int, feature string, train_rows long, missing_count long, "
         "median double, q25 double, q75 double, scale double, dropped boolean",
     )
@@ -83,14 +127,17 @@ def scales_report(spark: SparkSession, scales: Sequence[Scales]) -> DataFrame:
 class _ScalerSettings(Stage, HasInputCols):
     withScaling = setting("withScaling", "whether to centre and scale, or only to fill")
     exact = setting("exact", "whether quantiles are exact, or estimated in a single scan")
-    defaults = {"withScaling": True, "exact": True}
+    fill = setting("fill", "what replaces a missing value: the 'median', the 'mean' or the 'most_frequent' value")
+    quantileRange = setting("quantileRange", "the two percentiles whose distance is the scale")
+    defaults = {"withScaling": True, "exact": True, "fill": MEDIAN, "quantileRange": (25, 75)}
 
 
 class MedianScaler(_ScalerSettings, Estimator):
-    """Learns the median and the interquartile range of each of ``inputCols``."""
+    """Learns the fill value, the median and the range between two quantiles of each of ``inputCols``."""
 
     def _fit(self, dataset: DataFrame) -> MedianScalerModel:
-        (scales,) = fit_scales(dataset, self["inputCols"], exact=self["exact"])
+        recipe = Recipe(self["fill"], tuple(self["quantileRange"]))
+        (scales,) = fit_recipes(dataset, self["inputCols"], [recipe], exact=self["exact"])[recipe]
         return MedianScalerModel(statistics={name: list(scale) for name, scale in scales.items()}, **self.settings())
 
 
@@ -115,28 +162,59 @@ class MedianScalerModel(_ScalerSettings, Model):
         return fill_and_scale(dataset, self.scales(), self["withScaling"])
 
 
-def _rank_before_filling(rank: int, present: int, missing: int) -> int | None:
-    """Filling puts all its copies of the median in the middle of the sorted values. Those have no earlier rank."""
-    middle = present // 2
-    if rank < middle:
-        return rank
-    return None if rank < middle + missing else rank - missing
+class _Filled(NamedTuple):
+    """A column's sorted values after filling, which puts all copies of ``fill`` above the ``below`` smallest ones.
 
+    Without a fill they are copies of the median, and go in the middle.
+    """
 
-def _needed_ranks(present: int, missing: int) -> set[int]:
-    if not present:
-        return set()
-    filled = (rank for share in (0.25, 0.75) for rank in ranks_around(share, present + missing))
-    return {*ranks_around(0.5, present), *(_rank_before_filling(rank, present, missing) for rank in filled)} - {None}
-
-
-def _scale(present: int, missing: int, values: Mapping[int, float]) -> ColumnScale:
-    rows = present + missing
-    if not present:
-        return ColumnScale(rows, missing)
-    median = interpolate(values.__getitem__, 0.5, present)
-
-    def filled(rank: int) -> float:
-        return values.get(_rank_before_filling(rank, present, missing), median)
-
-    return ColumnScale(rows, missing, median, interpolate(filled, 0.25, rows), interpolate(filled, 0.75, rows))
+    recipe: Recipe
+    present: int
+    missing: int
+    fill: float | None = None
+    below: int | None = None
+
+    def ranks(self) -> set[int]:
+        """The ranks before filling whose values ``scale`` needs."""
+        if not self.present:
+            return set()
+        filled = (rank for share in self._shares() for rank in ranks_around(share, self.present + self.missing))
+        return {*ranks_around(0.5, self.present), *map(self._rank_before, filled)} - {None}
+
+    def scale(self, values: Mapping[int, float]) -> ColumnScale:
+        rows = self.present + self.missing
+        if not self.present:
+            return ColumnScale(rows, self.missing)
+        fill = interpolate(values.__getitem__, 0.5, self.present) if self.fill is None else self.fill
+
+        def filled(rank: int) -> float:
+            return values.get(self._rank_before(rank), fill)
+
+        return ColumnScale(rows, self.missing, *(interpolate(filled, share, rows) for share in self._shares()), fill)
+
+    def _shares(self) -> list[float]:
+        return [0.5, *(percentile / 100 for percentile in self.recipe.quantile_range)]
+
+    def _rank_before(self, rank: int) -> int | None:
+        below = self.present // 2 if self.below is None else self.below
+        if rank < below:
+            return rank
+        return None if rank < below + self.missing else rank - self.missing
+
+
+def _other_fills(values: DataFrame, columns: Sequence[str], kinds: set[str]) -> dict[tuple, tuple[float, int]]:
+    """For each kind of fill but the median and each series: the value, and how many values are smaller."""
+    values, series, found = values.where("value IS NOT NULL"), ["group", "column"], []
+    if MEAN in kinds:
+        mean = F.sum(F.col("value") * F.col("weight")) / F.sum("weight")
+        found += [(MEAN, *row) for row in values.groupBy(*series).agg(mean).collect()]
+    if MOST_FREQUENT in kinds:
+        counted = values.groupBy(*series, "value").agg(F.sum("weight").alias("weight"))
+        commonest = F.min_by("value", F.struct(-F.col("weight"), "value"))
+        found += [(MOST_FREQUENT, *row) for row in counted.groupBy(*series).agg(commonest).collect()]
+    if not found:
+        return {}
+    fills = F.broadcast(small_frame(values.sparkSession, found, "kind string, group int, column int, fill double"))
+    below = total(F.when(F.col("value") < F.col("fill"), F.col("weight")))
+    ranked = values.join(fills, series).groupBy("kind", *series, "fill").agg(below).collect()
+    return {(kind, (group, columns[column])): (fill, count) for kind, group, column, fill, count in ranked}

@@ -6,7 +6,7 @@ import json
 from typing import Any
 
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWriter, MLWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWriter, MLWritable
 
 from cardtrail.storage.files import SharedFolder
 
@@ -17,9 +17,13 @@ def setting(name: str, meaning: str) -> Param:
 
 
 class Stage(Params, DefaultParamsReadable, MLWritable):
-    """A stage that takes its parameters as keywords and is saved and loaded with them."""
+    """A stage that takes its parameters as keywords and is saved and loaded with them.
+
+    ``tables`` gives the schemas of any attributes that are frames. These are saved beside the parameters.
+    """
 
     defaults: dict[str, Any] = {}
+    tables: dict[str, str] = {}
 
     def __init__(self, **settings: Any):
         super().__init__()
@@ -34,15 +38,32 @@ class Stage(Params, DefaultParamsReadable, MLWritable):
         return {param.name: value for param, value in self.extractParamMap().items()}
 
     def write(self) -> StageWriter:
-        """Saves the parameters."""
+        """Saves the parameters and tables."""
         return StageWriter(self)
 
+    @classmethod
+    def read(cls) -> StageReader:
+        """Loads what ``write`` saved."""
+        return StageReader(cls)
+
+
+class StageReader(DefaultParamsReader):
+    """Reads a stage's parameters as Spark does, and then its tables."""
+
+    def load(self, path: str) -> Stage:
+        stage = super().load(path)
+        for name, schema in stage.tables.items():
+            setattr(stage, name, self.sparkSession.read.schema(schema).parquet(f"{path}/{name}"))
+        return stage
+
 
 class StageWriter(DefaultParamsWriter):
     """Writes Spark's one-line metadata file directly, where Spark would start a job and Python workers for it."""
 
     def saveImpl(self, path: str) -> None:
         stage = self.instance
+        for name in stage.tables:
+            getattr(stage, name).write.parquet(f"{path}/{name}")
         metadata = {
             "class": f"{type(stage).__module__}.{type(stage).__name__}",
             "sparkVersion": self.sparkSession.version,

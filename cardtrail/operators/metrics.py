@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.columns import array_of, finite, share, total
 from cardtrail.functions.frames import small_frame, stacked, union_all
-from cardtrail.functions.thresholds import thresholds_reached
+from cardtrail.functions.thresholds import decision, thresholds_reached
 from cardtrail.operators.folds import FOLD
 from cardtrail.schema import Roles
 from cardtrail.skew.running import running_totals
@@ -94,6 +94,28 @@ def threshold_curve(rows: DataFrame, scorers: Mapping[str, str], roles: Roles =
     )
 
 
+def score_outcomes(scored: DataFrame, by: Sequence[str], threshold: float, roles: Roles = Roles()) -> DataFrame:
+    """Per ``by``: the confusion counts of ``score`` at the threshold, its summed ``squared_error``, and its ``auc``.
+
+    That is the exact area under the ROC curve, with ties counting half. It is null without both labels.
+    """
+    counted = _labelled_scores(scored, {"score": "score"}, roles, *by).groupBy(*by, "score")
+    levels = materialize(counted.agg(F.count_if("fraud").alias("frauds"), F.count_if(~F.col("fraud")).alias("others")))
+    score, frauds, others = F.col("score"), F.col("frauds"), F.col("others")
+    flagged = decision("score", threshold) == 1
+    cells = (F.when(side, count) for side in (flagged, ~flagged) for count in (frauds, others))
+    beaten = F.sum(frauds * (F.col("others_so_far") - others / 2))
+    return (
+        running_totals(levels, ["score"], {"others_so_far": others}, by)
+        .groupBy(*by)
+        .agg(
+            *(total(cell).alias(name) for name, cell in zip(CELLS, cells)),
+            F.sum(frauds * (score - 1) ** 2 + others * score**2).alias("squared_error"),
+            F.try_divide(beaten, F.sum(frauds).cast("double") * F.sum(others)).alias("auc"),
+        )
+    )
+
+
 def mean_over_folds(results: DataFrame, by: Sequence[str]) -> DataFrame:
     """``mean_precision`` and ``mean_f1`` per ``by``. Every fold weighs the same; counts are never pooled."""
     return results.groupBy(*by).agg(*(F.avg(metric).alias(f"mean_{metric}") for metric in METRICS))

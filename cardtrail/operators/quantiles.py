@@ -58,7 +58,7 @@ class OrderStatistics:
 
     def __init__(self, rows: DataFrame, columns: Sequence[str], by: str | None = None, weight: str | None = None):
         self._columns = list(columns)
-        self._values = _series_values(rows, columns, by, weight)
+        self._values = series_values(rows, columns, by, weight)
         value = F.col("value")
         # No double is as small as 2 ** -1075, so the magnitude is positive and the sign keeps the cells in order.
         magnitude = F.floor((F.log2(F.abs(value)) + 1_075) * _CELLS_PER_DOUBLING)
@@ -116,7 +116,7 @@ class SketchedOrder:
     """``OrderStatistics`` estimated in one scan."""
 
     def __init__(self, rows: DataFrame, columns: Sequence[str], by: str | None = None, weight: str | None = None):
-        values = _series_values(in_few_tasks(rows), columns, by, weight)
+        values = series_values(in_few_tasks(rows), columns, by, weight)
         if weight:
             values = values.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight")))
         shares = array_of(step / _SKETCH_STEPS for step in range(_SKETCH_STEPS + 1))
@@ -160,7 +160,8 @@ def exact_quantiles(
     return {name: values for (_, name), values in OrderStatistics(rows, columns).quantiles(shares).items()}
 
 
-def _series_values(rows: DataFrame, columns: Sequence[str], by: str | None, weight: str | None) -> DataFrame:
+def series_values(rows: DataFrame, columns: Sequence[str], by: str | None, weight: str | None) -> DataFrame:
+    """One row per cell: its ``group``, ``weight``, the number of its ``column`` and its finite ``value`` or null."""
     return rows.select(
         (F.col(by) if by else F.lit(0)).cast("int").alias("group"),
         (F.col(weight) if weight else F.lit(1)).alias("weight"),

@@ -42,6 +42,12 @@ def as_oldest_versions(history: DataFrame) -> DataFrame:
     return history.withColumns({MESSAGE_ID: F.lit(None).cast("long"), SENT_AT: F.lit(None).cast("timestamp_ntz")})
 
 
+def current_state(history: DataFrame, feed: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """The history with each transaction of the feed inserted or replaced. Only those have a ``message_id``."""
+    latest = latest_versions(feed.select(*map(named, history.columns), MESSAGE_ID, SENT_AT), roles)
+    return as_oldest_versions(history.join(feed.select(roles.row_id), roles.row_id, "left_anti")).unionByName(latest)
+
+
 def newer_versions(stored: DataFrame, feed: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The winning messages that beat their stored row, which comes along as the struct ``replaced``, or have none."""
     affected = restrict_to(stored, feed, [roles.row_id])

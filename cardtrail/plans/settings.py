@@ -12,6 +12,7 @@ from cardtrail.storage.scratch import new_path
 
 TXN_ID, TIME, AMOUNT, LABEL = Roles.row_id, Roles.time, Roles.amount, Roles.label
 ACCOUNT, CUSTOMER, MERCHANT = "account_number", "customer_id", "merchant_id"
+MERCHANT_NAME = "merchant_name"
 
 IDS = (TXN_ID, ACCOUNT, CUSTOMER, MERCHANT)
 PAIR = (ACCOUNT, MERCHANT)

@@ -1,6 +1,8 @@
 """Preprocessing and fitting in plain NumPy, for the distributed versions to be compared with."""
 
+from collections import Counter
 from datetime import datetime
+from decimal import Decimal, localcontext
 
 import numpy as np
 
@@ -28,17 +30,21 @@ def fold(rows, number):
     return [[row for row in labelled(rows) if row[CUSTOMER] in side] for side in sides]
 
 
-def design(train, rows, features=FEATURES, degree=2):
+def design(train, rows, features=FEATURES, degree=2, fill="median", percentiles=(25, 75), interaction_only=False):
     """The terms of ``rows``, filled and scaled by ``train``."""
 
-    def matrix(some):
+    def matrix(some, fills=np.nan):
         values = np.array([[row[name] for name in features] for row in some], dtype=float)
-        return np.where(np.isfinite(values), values, np.nan)
+        return np.where(np.isfinite(values), values, fills)
 
-    median = np.nanmedian(matrix(train), axis=0)
-    low, high = np.percentile(np.where(np.isnan(matrix(train)), median, matrix(train)), [25, 75], axis=0)
-    scaled = np.nan_to_num((matrix(rows) - median) / np.where(high > low, high - low, 1)).T
-    products = [a * b for i, a in enumerate(scaled) for b in scaled[i:]] if degree == 2 else []
+    def most_frequent(values):
+        return Counter(sorted(values)).most_common(1)[0][0]
+
+    statistic = {"median": np.median, "mean": np.mean, "most_frequent": most_frequent}[fill]
+    fills = [statistic(column[~np.isnan(column)]) for column in matrix(train).T]
+    median, low, high = np.percentile(matrix(train, fills), [50, *percentiles], axis=0)
+    scaled = ((matrix(rows, fills) - median) / np.where(high > low, high - low, 1)).T
+    products = [a * b for i, a in enumerate(scaled) for b in scaled[i + interaction_only :]] if degree == 2 else []
     return np.column_stack([np.ones(len(rows)), *scaled, *products])
 
 
@@ -72,3 +78,56 @@ def logistic(x, y, penalty):
 def precision_and_f1(flagged, fraud):
     hits = np.sum(flagged & (fraud == 1))
     return hits / max(flagged.sum(), 1), 2 * hits / max(flagged.sum() + fraud.sum(), 1)
+
+
+def precise_ridge(x, y, penalty=0.0):
+    """The normal equations in 150 digits."""
+    with localcontext(prec=150):
+        x, shrink = _decimals(x), _decimals(penalty * len(y) * np.diag(np.arange(x.shape[1]) > 0))
+        return _solve(x.T @ x + shrink, x.T @ _decimals(y)).astype(float)
+
+
+def lasso_lower_bound(x, y, coefficients, penalty):
+    """A bound on mean squared error plus penalty, from the dual point that belongs to these coefficients' signs."""
+    with localcontext(prec=150):
+        used = np.append(0, 1 + np.flatnonzero(coefficients[1:]))
+        pull = _decimals(np.sign(coefficients[used]) * (used > 0)) * (limit := Decimal(penalty) * len(y) / 2)
+        x, y = _decimals(x), _decimals(y)
+        residual = y - x[:, used] @ _solve(x[:, used].T @ x[:, used], x[:, used].T @ y - pull)
+        dual = residual * min(1, limit / np.abs(residual @ x).max())
+        return float((2 * dual @ y - dual @ dual) / len(y))
+
+
+def precise_log_loss_minimum(x, y, start, penalty):
+    """Where many damped Newton steps lead from ``start``, with the far-out rows and all solving in 100 digits."""
+    is_far, sign = np.abs(x).max(axis=1) > 1e3, 2 * y[:, None] - 1
+    with localcontext(prec=100):
+        near, far, best = (sign * x)[~is_far], _decimals((sign * x)[is_far]), _decimals(start)
+        shrink = _decimals(2 * penalty * len(y) * np.diag(np.arange(x.shape[1]) > 0))
+
+        def loss(point):
+            of_far = sum(max(-margin, 0) + (1 + (-min(abs(margin), Decimal(500))).exp()).ln() for margin in far @ point)
+            return np.logaddexp(0, -near @ point.astype(float)).sum() + float(of_far + point @ shrink @ point / 2)
+
+        for _ in range(120):
+            wrong = probability(-near @ best.astype(float))
+            far_wrong = np.array([1 / (1 + min(margin, Decimal(500)).exp()) for margin in far @ best])
+            hessian = _decimals((near.T * wrong * (1 - wrong)) @ near) + (far.T * far_wrong * (1 - far_wrong)) @ far
+            step = _solve(hessian + shrink, _decimals(wrong @ near) + far_wrong @ far - shrink @ best)
+            allowed = loss(best) * (1 + 1e-14)
+            best = next(trial for trial in (best + step / 4**k for k in range(200)) if loss(trial) <= allowed)
+        return loss(best) / len(y)
+
+
+def _decimals(values):
+    return np.vectorize(Decimal, otypes=[object])(np.asarray(values, float))
+
+
+def _solve(matrix, target):
+    """Gauss-Jordan elimination, which needs no pivoting for a positive definite matrix."""
+    system = np.column_stack([matrix, target])
+    for i in range(len(target)):
+        pivot = system[i] / system[i, i]
+        system -= np.outer(system[:, i], pivot)
+        system[i] = pivot
+    return system[:, -1]

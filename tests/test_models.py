@@ -3,23 +3,27 @@
 import json
 from collections import defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from cardtrail.ml import linear, moments
 from cardtrail.ml.encoding import CategoryEncoder
 from cardtrail.ml.estimators import fit_and_score
 from cardtrail.ml.linear import LOGISTIC, PolynomialRegression, scaled_regression
 from cardtrail.ml.search import GridSearch
 from cardtrail.operators.folds import ExpandingFolds, per_fold
 from cardtrail.operators.sampling import oversample_training
-from cardtrail.plans import models, streams, study
+from cardtrail.operators.versions import latest_versions
+from cardtrail.plans import features_sql, models, streams, study
 from cardtrail.plans.settings import (
     ACCOUNT,
     AMOUNT,
@@ -30,11 +34,13 @@ from cardtrail.plans.settings import (
     LABEL,
     SEED,
     TIME,
+    feed,
     transactions,
 )
+from cardtrail.storage.models import ModelStore
 from cardtrail.storage.table import StoredTable
 from tests import plain_models as plain
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, run_sql, table_rows
 
 
 def decisions(rows, scores, *columns):
@@ -57,6 +63,38 @@ def test_least_squares_on_held_out_customers(spark, any_dir):
     assert_same_rows(models.ols_fit_predict(spark, any_dir).collect(), expected, tolerance=1e-7)
 
 
+@pytest.fixture(params=["999999999.99", "99999999999.99"])
+def outlier_dir(request, data_dir, tmp_path):
+    """The sample tables with one made-up, enormous amount among the rows that every fold trains on."""
+    table = pq.read_table(f"{data_dir}/card_txns.parquet").slice(0, 3000)
+    rows = table.to_pylist()
+    plain.fold(rows, 0)[0][0][AMOUNT] = Decimal(request.param)
+    pq.write_table(pa.Table.from_pylist(rows, table.schema), tmp_path / "card_txns.parquet")
+    return str(tmp_path)
+
+
+def test_one_enormous_amount_leaves_scores_and_metrics_exact(spark, outlier_dir):
+    expected = []
+    for fold, l2 in product(range(3), (0.1, 0.0)):
+        train, test = plain.fold(table_rows(outlier_dir, "card_txns"), fold)
+        scores = plain.design(train, test) @ plain.precise_ridge(plain.design(train, train), plain.labels(train), l2)
+        expected.append((fold, l2, *map(float, plain.precision_and_f1(scores >= 0.05, plain.labels(test)))))
+    last = decisions(with_int_labels(test), scores, "txn_id", LABEL)
+    assert_same_rows(models.ols_fit_predict(spark, outlier_dir).collect(), last, tolerance=1e-8)
+    search = GridSearch(FEATURES, {"linear": PolynomialRegression()}, {"linear": {"l2": (0.1, 0.0)}})
+    results = models.grid_search_models(spark, outlier_dir, search)
+    results = results.selectExpr("fold", "double(alpha)", "precision", "f1")
+    assert_same_rows(results.collect(), expected)
+
+
+def test_partial_results_are_merged_in_a_tree(spark, awkward_dir, monkeypatch):
+    rows = transactions(spark, awkward_dir).repartition(8)
+    regression = PolynomialRegression(inputCols=["distance_km", "failed_attempts"])
+    expected = regression.fit(rows)["coefficients"]
+    monkeypatch.setattr(moments, "_FAN_IN", 3)
+    assert regression.fit(rows)["coefficients"] == pytest.approx(expected)
+
+
 def test_the_history_model_counts_only_earlier_labels(spark, awkward_dir, either_way):
     rows = table_rows(awkward_dir, "card_txns")
     timed = [row for row in rows if row[TIME] is not None]
@@ -144,6 +182,77 @@ def test_the_saved_model_scores_the_feed_without_the_history(spark, any_dir, tmp
         assert_same_rows(scored.collect(), expected, tolerance=1e-7)
 
 
+def with_indicators(train, rows, columns):
+    """The terms and indicators of ``rows``, and the place of each category among them."""
+    numbers = plain.design(train, rows)
+    known = dict.fromkeys((name, row[name]) for name in columns for row in train)
+    places = {category: numbers.shape[1] + place for place, category in enumerate(known)}
+    terms = np.hstack([numbers, np.zeros((len(rows), len(places)))])
+    for number, row in enumerate(rows):
+        terms[number, [places[name, row[name]] for name in columns if (name, row[name]) in places]] = 1
+    return terms, places
+
+
+def test_the_merchant_name_model_equals_a_dense_fit(spark, any_dir):
+    train, test = plain.fold(table_rows(any_dir, "card_txns"), 2)
+    (x, places), (unseen, _) = (with_indicators(train, rows, ["merchant_name", *CATEGORIES]) for rows in (train, test))
+    best = np.linalg.solve(x.T @ x + 10 * np.diag(np.arange(x.shape[1]) > 0), x.T @ plain.labels(train))
+    effects = {value: float(best[place]) for (name, value), place in places.items() if name == "merchant_name"}
+    test = [row | {"effect": effects.get(row["merchant_name"])} for row in with_int_labels(test)]
+    expected = decisions(test, unseen @ best, "txn_id", LABEL, "effect")
+    assert_same_rows(models.merchant_name_model(spark, any_dir).collect(), expected, tolerance=1e-7)
+
+
+def test_the_saved_model_takes_five_thousand_categories(spark, data_dir, tmp_path):
+    for name in ("card_txns", "txn_feed"):
+        rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        rows.withColumn("entry_mode", F.expr("string(txn_id % 5000)")).write.parquet(f"{tmp_path}/{name}.parquet")
+    scored = models.score_feed_with_saved_model(spark, str(tmp_path), f"{tmp_path}/store")
+    assert scored.where("score IS NOT NULL").count() == len(current_versions(data_dir))
+
+    # At the minimum, the errors of a category's rows just balance the penalty on its slope, and so do those of a term.
+    train = transactions(spark, str(tmp_path)).dropna(subset=LABEL)
+    pipeline = ModelStore(spark, f"{tmp_path}/store/feed_model").load(PipelineModel)
+    fitted, model = pipeline.transform(train), pipeline.stages[-1]
+    errors = fitted.withColumn("error", F.expr(f"(double({LABEL}) - score) / {0.001 * train.count()}D"))
+    balances = dict(errors.withColumn("slot", F.explode("indicators")).groupBy("slot").sum("error").collect())
+    assert len(balances) > 4900
+    assert dict(model.indicator_slopes(fitted).collect()) == pytest.approx(balances, abs=1e-9)
+    by_term = errors.agg(F.sum("error"), *(F.sum(F.col("error") * F.col(name)) for name in FEATURES)).first()
+    assert list(by_term) == pytest.approx([0, *model["coefficients"][1:6]], abs=1e-9)
+
+
+@pytest.mark.parametrize("settings", [{"l2": 0.01}, {"l1": 0.003}, {"l2": 0.01, "loss": LOGISTIC}])
+def test_several_wide_columns_give_the_fit_of_dense_ones(spark, monkeypatch, settings):
+    rows = spark.range(0, 400, numPartitions=1).selectExpr(
+        "sin(id) x", "id % 7 a", "id % 2 b", "id % 5 c", "x + a / 4 - c / 3 + cos(id * id) > 0.5 AS is_fraud"
+    )
+    encoded = CategoryEncoder(inputCols=["a", "b", "c"], layout="slots").fit(rows).transform(rows)
+    regression = PolynomialRegression(inputCols=["x"], indicatorCol="indicators", **settings)
+    expected = (dense := regression.fit(encoded)).transform(encoded).collect()
+    monkeypatch.setattr(linear, "MAX_DENSE_CATEGORIES", 3)
+    assert_same_rows((wide := regression.fit(encoded)).transform(encoded).collect(), expected, tolerance=1e-5)
+    assert wide["objective"] == pytest.approx(dense["objective"])
+
+
+def test_the_feed_is_scored_with_windows_that_reach_into_the_history(spark, awkward_dir, tmp_path):
+    def with_features(rows, name):
+        (folder := tmp_path / name).mkdir()
+        pq.write_table(pa.Table.from_pylist(rows, history.schema), folder / "card_txns.parquet")
+        columns, built = run_sql(features_sql.BUILD_FEATURE_TABLE, folder)
+        by_id = {values[0]: dict(zip(columns, values)) for values in built}
+        return [row | by_id[row["txn_id"]] for row in rows], [*FEATURES, *columns[2:]]
+
+    history, current = pq.read_table(f"{awkward_dir}/card_txns.parquet"), current_versions(awkward_dir)
+    train, names = with_features(history.to_pylist(), "before")
+    merged, _ = with_features(list({row["txn_id"]: row for row in history.to_pylist() + current}.values()), "after")
+    train, fed = plain.labelled(train), [row for row in merged if "message_id" in row]
+    best = plain.ridge(plain.design(train, train, names), plain.labels(train), 0.001)
+    scores = plain.design(train, fed, names) @ best
+    expected = decisions(fed, scores, "txn_id", "message_id", "rw_amount_account", "rw_amount_merchant")
+    assert_same_rows(models.score_feed_with_history_features(spark, awkward_dir).collect(), expected, tolerance=1e-6)
+
+
 def test_the_stream_scores_each_message_once(spark, any_dir):
     train = plain.labelled(table_rows(any_dir, "card_txns"))
     messages = list({row["message_id"]: row for row in table_rows(any_dir, "txn_feed")}.values())
@@ -198,6 +307,57 @@ def test_the_winner_of_the_search_is_refitted_on_the_whole_history(spark, data_d
     assert_same_rows(scored.collect(), decisions(current, best, "txn_id", "message_id"), tolerance=1e-7)
 
 
+def test_settings_in_effect_are_reported_and_ties_go_to_the_lowest(spark, awkward_dir):
+    both = {"plain": PolynomialRegression(l2=0.5), "tuned": PolynomialRegression()}
+    # With this threshold nothing is flagged, so all points tie.
+    search = GridSearch(FEATURES, both, {"tuned": {"l2": (0.2, 0.1), "degree": (2, 1)}}, threshold=1e300)
+    best = models.select_best_models(spark, awkward_dir, search=search).selectExpr("model", "degree", "double(alpha)")
+    assert set(best.collect()) == {("plain", 2, 0.5), ("tuned", 1, 0.1)}
+    with pytest.raises(ValueError, match="tuned has no setting depth"):
+        GridSearch(FEATURES, both, {"tuned": {"depth": [1]}}).candidates()
+
+
+def test_the_preprocessing_is_tuned_in_every_fold(spark, any_dir, tmp_path):
+    rows, expected = table_rows(any_dir, "card_txns"), []
+    for fold in range(3):
+        train, test = plain.fold(rows, fold)
+        fraud = plain.labels(test)
+        for point in product(("median", "mean", "most_frequent"), ((25, 75), (10, 90)), (False, True)):
+            x, unseen = (plain.design(train, some, FEATURES, 2, *point) for some in (train, test))
+            scores = unseen @ plain.ridge(x, plain.labels(train), 0.1)
+            metrics = map(float, (np.mean((scores - fraud) ** 2), *plain.precision_and_f1(scores >= 0.05, fraud)))
+            key = point[0], "{}-{}".format(*point[1]), point[2], fold
+            expected.append((*key, len(test), int(fraud.sum()), *metrics))
+    results = models.grid_search_preprocessing(spark, any_dir, str(tmp_path))
+    assert_same_rows(results.collect(), expected, tolerance=1e-7)
+    best = StoredTable(spark, f"{tmp_path}/preprocessing_best").read().collect()
+    assert sorted(row.metric for row in best if "fill" in json.loads(row.params)) == ["f1", "precision"]
+
+
+def test_tree_models_are_searched_beside_one_without_a_grid(spark, data_dir, tmp_path):
+    results = models.grid_search_supplied_estimators(spark, data_dir, str(tmp_path)).collect()
+    points = [("tree", 5, 1), ("tree", 8, 1), *product(["forest"], (4, 8), (10, 30)), ("boosted", 3, 20)]
+    assert sorted(row[:4] for row in results) == sorted((*point, fold) for point in points for fold in range(3))
+    sides = [plain.fold(table_rows(data_dir, "card_txns"), fold) for fold in range(3)]
+    for row in results:
+        train, test = sides[row.fold]
+        assert (row.train_rows, row.test_rows, row.test_frauds) == (len(train), len(test), plain.labels(test).sum())
+        assert row.accuracy == pytest.approx(1 - (row.fp + row.test_frauds - row.tp) / row.test_rows)
+        assert row.auc > 0.6 and row.precision > row.test_frauds / row.test_rows
+    winner = max(points, key=lambda point: sum(row.f1 for row in results if row[:3] == point))
+    assert [row[:3] for row in results if row.best] == [winner] * 3
+    assert StoredTable(spark, f"{tmp_path}/estimator_best").read().count() == 6
+
+
+def test_a_tree_that_wins_is_saved_and_scores_the_feed(spark, data_dir):
+    rivals = {"constant": PolynomialRegression(degree=0), "tree": DecisionTreeClassifier(maxDepth=4, seed=1)}
+    search = GridSearch(FEATURES, rivals, categories=CATEGORIES)
+    scored = models.score_feed_with_best_model(spark, data_dir, search=search, folds=2).select("txn_id", "score")
+    refitted = search.refit(transactions(spark, data_dir), "tree", 0)
+    expected = refitted.transform(latest_versions(feed(spark, data_dir))).select("txn_id", "score")
+    assert_same_rows(scored.collect(), expected.collect())
+
+
 def test_the_search_takes_folds_that_were_made_in_another_way(spark, awkward_dir):
     rows = plain.labelled(table_rows(awkward_dir, "card_txns"))
     expected = []

@@ -13,10 +13,10 @@ from cardtrail.ml.linear import LOGISTIC, PolynomialRegression, scaled_regressio
 from cardtrail.ml.polynomial import PolynomialTerms
 from cardtrail.ml.scaling import MedianScaler, MedianScalerModel, fit_scales
 from cardtrail.ml.search import best_grid_points
-from cardtrail.operators.metrics import evaluate_scores
+from cardtrail.operators.metrics import evaluate_scores, score_outcomes
 from cardtrail.plans import preparation, preparation_sql
 from cardtrail.storage.models import ModelStore
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def test_scaling_keeps_rare_values_and_drops_empty_columns(spark, tmp_path):
@@ -37,7 +37,7 @@ def test_quartiles_after_filling_for_every_mix_of_present_and_missing(spark):
     for (present, missing), scales in zip(mixes, fitted):
         values = np.arange(present) ** 2
         filled = np.append(values, [np.median(values)] * missing)
-        assert scales["x"] == (len(filled), missing, np.median(values), *np.percentile(filled, [25, 75]))
+        assert scales["x"] == (len(filled), missing, *np.percentile(filled, [50, 25, 75]), np.median(values))
 
 
 def test_terms_are_ordered_by_degree(spark):
@@ -112,6 +112,12 @@ def test_a_score_on_the_threshold_is_flagged_and_empty_ratios_are_zero(spark):
     assert nothing.collect() == [("s", 0.5, 0, 0, 0, 0, 0, 0)]
 
 
+def test_tied_scores_count_half_in_the_area_under_the_curve(spark):
+    rows = [(0, 0.9, True), (0, 0.5, True), (0, 0.5, False), (0, 0.1, False), (0, 0.1, None), (1, 0.2, False)]
+    found = score_outcomes(small_frame(spark, rows, "run int, score double, is_fraud boolean"), ["run"], 0.5)
+    assert_same_rows(found.collect(), [(0, 2, 1, 0, 1, 0.52, 0.875), (1, 0, 0, 0, 1, 0.04, None)])
+
+
 def test_each_model_and_metric_has_its_own_best_and_the_first_wins_ties(spark):
     results = [("p", 0, "a", 0.8, 0.3), ("p", 1, "b", 0.5, 0.6), ("q", 1, "b", 0.4, 0.2), ("q", 0, "a", 0.4, 0.4)]
     schema = "model string, grid_index int, params string, precision double, f1 double"
