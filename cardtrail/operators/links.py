@@ -42,7 +42,8 @@ def add_link_distance(
     for hop in range(1, max_hops + 1):
         hops = F.coalesce("hops", F.when(is_linked, hop))
         for keys in entities:
-            marked = look_up(still_open, _bounds(targets, keys, roles), [*keys, _PERIOD], roles.row_id, census=census)
+            bounds = _bounds(targets, keys, roles)
+            marked = look_up(still_open, bounds, [*keys, _PERIOD], roles.row_id, census=census, nulls_match=False)
             still_open = marked.withColumn("hops", hops).drop("_first", "_last_before")
         if hop < max_hops:
             judged = materialize(still_open, census.count)

@@ -16,7 +16,7 @@ from cardtrail.functions.columns import total
 from cardtrail.schema import Roles
 from cardtrail.skew.census import Census
 from cardtrail.skew.joins import look_up
-from cardtrail.skew.pairs import full_outer_pairs
+from cardtrail.skew.pairs import full_outer_pairs, inner_pairs
 
 STATUS = "merge_reversal"
 MATCHED, CHARGE_ONLY, REVERSAL_ONLY = "both", "left_only", "right_only"
@@ -61,6 +61,13 @@ def match_reversals(rows: DataFrame, keys: Sequence[str], roles: Roles = Roles()
     return pairs.withColumn(STATUS, status)
 
 
+def reversed_charges(rows: DataFrame, keys: Sequence[str], roles: Roles = Roles()) -> DataFrame:
+    """Just the rows of ``match_reversals`` that have both a charge and a reversal."""
+    reversal_id = f"reversal_{roles.row_id}"
+    reversals = rows.where(is_reversal(roles)).select(*keys, F.col(roles.row_id).alias(reversal_id))
+    return inner_pairs(rows.where(is_charge(roles)), reversals, keys, roles.row_id, reversal_id, Census(rows))
+
+
 def split_matches(matches: DataFrame) -> Reconciliation:
     """Divide the result of ``match_reversals``. Store that first if more than one part will be read."""
     return Reconciliation(*(matches.where(F.col(STATUS) == status) for status in (MATCHED, REVERSAL_ONLY, CHARGE_ONLY)))

@@ -51,8 +51,7 @@ def reconcile_reversals(
 
 def reversed_transactions(spark: SparkSession, data_dir: str, keys: Sequence[str] = MATCH_KEY) -> DataFrame:
     """The reversed charges with all their columns, once for each reversal that matches."""
-    matches = reversals.match_reversals(transactions(spark, data_dir), keys)
-    return reversals.split_matches(matches).reversed_charges.drop(reversals.STATUS)
+    return reversals.reversed_charges(transactions(spark, data_dir), keys)
 
 
 def unmatched_reversals(spark: SparkSession, data_dir: str, keys: Sequence[str] = MATCH_KEY) -> DataFrame:

@@ -19,16 +19,20 @@ _ALWAYS_WHOLE, _ALWAYS_WORTH_DIVIDING = 50_000, 1_000_000
 SLICES_PER_LIMIT = 8
 POINTS_PER_SLICE = 32
 
-# Bounds everything that is collected or broadcast here: about one busy key and 8 slices per partition.
+# A key with more rows than this is busy however few partitions there are.
+MAX_WHOLE_ROWS = 16_000_000
+
+# What is collected or broadcast here is about one busy key and 8 slices for each of at most so many partitions, or for
+# every MAX_WHOLE_ROWS rows if that gives more.
 _MAX_PARTITIONS = 4_096
 
 
 class Census:
     """The size of a frame, and which of its keys are busy.
 
-    A key is busy if it holds more rows than an average shuffle partition. Null is a key like any other.
-    The frame is read to count it, unless its rough ``count`` is given, and again to sample it, so it should be a scan
-    or close to one. Its census also serves for frames derived from it that have the same keys and no more rows.
+    A key is busy if it holds more rows than an average shuffle partition, or than ``MAX_WHOLE_ROWS``. Null is a key
+    too. The frame is read to count it, unless its rough ``count`` is given, and again to sample it, so it should be a
+    scan or close to one. Its census also serves for frames derived from it that have the same keys and no more rows.
     """
 
     def __init__(self, rows: DataFrame, count: int | None = None):
@@ -38,6 +42,7 @@ class Census:
         self.count = rows.count() if count is None else count
         per_core = self.count // rows.sparkSession.sparkContext.defaultParallelism
         least = min(max(per_core, _ALWAYS_WHOLE), _ALWAYS_WORTH_DIVIDING)
+        partitions = max(partitions, math.ceil(self.count / MAX_WHOLE_ROWS))
         self.limit = max(int(settings.get(MIN_BUSY_ROWS_SETTING, str(least))), self.count // partitions)
         self.slice_rows = math.ceil(self.limit / SLICES_PER_LIMIT)
         self.max_slices = partitions * SLICES_PER_LIMIT

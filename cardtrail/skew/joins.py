@@ -5,30 +5,49 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cardtrail.functions.columns import all_of
+from cardtrail.functions.columns import all_of, named, total
 from cardtrail.skew.census import Census
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _SALT = "_salt"
 
 
-def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on equal ``keys``, where null equals null. The keys appear once."""
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark rows for broadcasting if they are measured to be small enough. They should be cheap to read."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows of plain columns take no more than ``MAX_BROADCAST_BYTES``."""
+    return rows.agg(_bytes(rows)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, nulls_match: bool = True) -> DataFrame:
+    """An inner, left, semi or anti join on equal ``keys``, where null equals null. The keys appear once.
+
+    Turn ``nulls_match`` off if ``other`` has no null key. The join can then use a partitioning that is already there.
+    """
     renamed = {key: f"_matched_{key}" for key in keys}
-    same = all_of(F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items())
+    pairs = [(F.col(key), F.col(name)) for key, name in renamed.items()]
+    same = all_of(mine.eqNullSafe(theirs) if nulls_match else mine == theirs for mine, theirs in pairs)
     return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose ``keys``, which are never null, occur in ``wanted``.
 
-    The range of the first key goes to the scan, which skips the parts of the table that lie outside it. Spark then
-    broadcasts the wanted keys, and so does not shuffle the table, if it measures them to be small.
+    The range of the first key goes to the scan, which skips the parts of the table that lie outside it. If the wanted
+    keys are few they are broadcast, so that the table is not shuffled.
     """
-    low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-    return rows.where(F.col(keys[0]).between(low, high)).join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    wanted = wanted.select(*keys)
+    low, high, size = wanted.agg(F.min(keys[0]), F.max(keys[0]), _bytes(wanted)).first()
+    wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted.distinct()
+    return rows.where(F.col(keys[0]).between(low, high)).join(wanted, list(keys), "left_semi")
 
 
 def look_up(
@@ -38,6 +57,7 @@ def look_up(
     spread_by: str,
     how: str = "left",
     census: Census | None = None,
+    nulls_match: bool = True,
 ) -> DataFrame:
     """Join ``rows`` with a table that has at most one row per key, as ``join_on`` does.
 
@@ -47,10 +67,15 @@ def look_up(
     census = census or Census(rows)
     busy = census.busy(keys)
     if not busy:
-        return join_on(rows, lookup, keys, how)
+        return join_on(rows, lookup, keys, how, nulls_match)
     salts = F.when(census.is_busy(keys), math.ceil(max(busy.values()) / census.slice_rows)).otherwise(1).cast("long")
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
     # Equal values of different types hash differently.
     alike = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copied = alike.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, copied, [*keys, _SALT], how).drop(_SALT)
+    return join_on(salted, copied, [*keys, _SALT], how, nulls_match).drop(_SALT)
+
+
+def _bytes(rows: DataFrame) -> Column:
+    texts = (named(field.name) for field in rows.schema if isinstance(field.dataType, (T.StringType, T.BinaryType)))
+    return sum((total(F.octet_length(text)) for text in texts), F.count("*") * 8 * (len(rows.columns) + 1))

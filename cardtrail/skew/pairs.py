@@ -1,4 +1,4 @@
-"""A many-to-many full outer join that shares the work of crowded keys among tasks."""
+"""A many-to-many join that shares the work of crowded keys among tasks."""
 
 from __future__ import annotations
 
@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from cardtrail.functions.columns import all_of, named
 from cardtrail.functions.frames import union_all
 from cardtrail.skew.census import Census
-from cardtrail.skew.joins import join_on
-
-# Only the most crowded keys are tiled, which bounds the broadcast. The others are joined in one piece each.
-_MAX_TILED_KEYS = 50_000
+from cardtrail.skew.joins import is_small, join_on, look_up
+from cardtrail.storage.scratch import materialize
 
 
 def full_outer_pairs(
@@ -24,17 +22,33 @@ def full_outer_pairs(
     ``many_id`` and ``few_id`` are the unique ids of the two sides, which share no other column than the keys. The pairs
     of a crowded key form a rectangle that is cut into tiles, each joined on its own: a row goes to one band of tiles.
     """
+    return _pairs(many, few, keys, many_id, few_id, census, "full_outer")
+
+
+def inner_pairs(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], many_id: str, few_id: str, census: Census
+) -> DataFrame:
+    """Only the pairs. If the hashes of the keys of ``few`` can be broadcast, no other row of ``many`` is shuffled."""
+    hashes = few.select(F.xxhash64(*(F.col(key).cast(many.schema[key].dataType) for key in keys)).alias("_hash"))
+    if is_small(hashes):
+        many = many.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return _pairs(many, few, keys, many_id, few_id, census, "inner")
+
+
+def _pairs(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], many_id: str, few_id: str, census: Census, how: str
+) -> DataFrame:
     columns = list(dict.fromkeys([*many.columns, *few.columns]))
     on = list(keys)
     tiles = _tiles(many, few, keys, census)
     if tiles is not None:
-        many = _banded(many, tiles, keys, many_id, own="_down", other="_across")
-        few = _banded(few, tiles, keys, few_id, own="_across", other="_down")
+        many = _banded(many, tiles, keys, many_id, census, own="_down", other="_across")
+        few = _banded(few, tiles, keys, few_id, census, own="_across", other="_down")
         on += ["_down", "_across"]
 
     renamed = {key: f"_matched_{key}" for key in on}
     same = all_of(F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items())
-    pairs = many.join(few.withColumnsRenamed(renamed), same, "full_outer")
+    pairs = many.join(few.withColumnsRenamed(renamed), same, how)
     if tiles is not None:
         # A row was copied only if its key is known to have partners, so a copy that met none is dropped.
         matched = F.col(many_id).isNotNull() & F.col(few_id).isNotNull()
@@ -59,23 +73,24 @@ def _tiles(many: DataFrame, few: DataFrame, keys: Sequence[str], census: Census)
     # Tiles are as square as the rectangle allows, which copies the fewest rows.
     count = F.least(area / census.slice_rows, F.lit(census.max_slices))
     down = F.least(F.ceil(F.sqrt(count * height / width)), F.ceil(count))
-    crowded = (
-        sizes.where(area > census.limit)
-        .orderBy(F.desc(area))
-        .limit(_MAX_TILED_KEYS)
-        .select(*keys, down.alias("_bands_down"), F.ceil(count / down).alias("_bands_across"))
-        .toArrow()
-    )
-    return F.broadcast(many.sparkSession.createDataFrame(crowded)) if crowded.num_rows else None
+    bands = down.alias("_bands_down"), F.ceil(count / down).alias("_bands_across")
+    crowded = materialize(sizes.where(area > census.limit).select(*keys, *bands))
+    return None if crowded.isEmpty() else crowded
 
 
-def _banded(rows: DataFrame, tiles: DataFrame, keys: Sequence[str], row_id: str, own: str, other: str) -> DataFrame:
+def _banded(
+    rows: DataFrame, tiles: DataFrame, keys: Sequence[str], row_id: str, census: Census, own: str, other: str
+) -> DataFrame:
     """Give each row one band along its ``own`` direction and copy it to all tiles of that band."""
 
     def bands(direction: str) -> Column:
         return F.coalesce(f"_bands{direction}", F.lit(1))
 
-    return join_on(rows, tiles, keys, "left").select(
+    if is_small(tiles):
+        tiled = join_on(rows, F.broadcast(tiles), keys, "left")
+    else:
+        tiled = look_up(rows, tiles, keys, row_id, census=census)
+    return tiled.select(
         *map(named, rows.columns),
         F.pmod(F.xxhash64(row_id), bands(own)).alias(own),
         F.explode(F.sequence(F.lit(0), bands(other) - 1)).alias(other),

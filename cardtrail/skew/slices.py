@@ -38,6 +38,9 @@ _LEAVES, _ENTERS = 0, 1
 # A lead-in is measured in sampled rows. This many of them per row of look-back keep it to a sixteenth of a slice.
 _POINTS_PER_LEAD_IN_ROW = 16
 
+# For a longer look-back that sample would grow too large, and lead-ins are counted exactly in a pass of their own.
+_MAX_SAMPLED_LOOK_BACK = 16
+
 
 class Slices:
     """The slices of the busy keys, for windows of up to ``look_back`` earlier rows and of ``spans`` microseconds.
@@ -56,9 +59,10 @@ class Slices:
         self._entry = position(*keys, AT, F.lit(_ENTERS), row_id)
         self._exits = {span: position(*keys, F.col(AT) + span, F.lit(_LEAVES), row_id) for span in spans}
 
-        fraction = census.fraction(max(POINTS_PER_SLICE, _POINTS_PER_LEAD_IN_ROW * look_back))
+        sampled_back = look_back if look_back <= _MAX_SAMPLED_LOOK_BACK else 0
+        fraction = census.fraction(max(POINTS_PER_SLICE, _POINTS_PER_LEAD_IN_ROW * sampled_back))
         sample = rows.where(self._is_busy).select(*keys, AT, row_id).sample(fraction, seed=0)
-        events = self._events(sample, look_back)
+        events = self._events(sample, sampled_back)
         events_per_slice = max(round(fraction * census.slice_rows), 1) * (1 + len(spans))
         texts = {"cut": as_cut(POSITION), "lead_in": as_cut("lead_in"), "key": as_cut("key")}
         cuts = in_order(events.where(F.col("events") % events_per_slice == 0)).withColumns(texts).drop(POSITION)
@@ -66,6 +70,8 @@ class Slices:
 
         position_type = events.schema[POSITION].dataType
         self._cuts = Cuts([cut.cut for cut in chosen], position_type)
+        if sampled_back < look_back:
+            chosen = self._with_counted_lead_ins(rows, chosen, look_back)
         self._lead_ins = position_array([cut.lead_in for cut in chosen], position_type)
         self._reaches = array_of(_reaches(chosen, look_back), "int")
         lengths = [b.at - a.at for a, b in pairwise(chosen) if a.key == b.key and a.at is not None]
@@ -129,15 +135,31 @@ class Slices:
         places = {_HOME: self._entry} | {_expiry(span): self._exits[span] for span in spans}
         return self._cuts.locate(rows, {name: F.when(self._is_busy, place) for name, place in places.items()})
 
+    def _with_counted_lead_ins(self, rows: DataFrame, cuts: Sequence[Row], look_back: int) -> list[Row]:
+        """The cuts with the exact number of ``rows`` up to each, and a ``lead_in`` ``look_back`` rows before it."""
+        located = self._located(rows.where(self._is_busy & self._is_placed), [])
+        backwards = Window.partitionBy(*self._keys, _HOME).orderBy(F.desc(AT), F.desc(self._row_id))
+        start = F.when(F.row_number().over(backwards) > look_back, self._entry).otherwise(self._beginning(rows))
+        slices = located.withColumn("_start", start).groupBy(as_cut(position(*self._keys)), _HOME)
+        found = {tuple(row[:2]): row[2:] for row in slices.agg(F.count("*"), as_cut(F.max("_start"))).collect()}
+        counted, so_far = [], 0
+        for number, cut in enumerate(cuts):
+            size, lead_in = found.get((cut.key, number), (0, cut.cut))
+            counted.append(Row(**cut.asDict() | {"rows": (so_far := so_far + size), "lead_in": lead_in}))
+        return counted
+
+    def _beginning(self, rows: DataFrame) -> Column:
+        """A position before all rows of a key."""
+        no_id = F.lit(None).cast(rows.schema[self._row_id].dataType)
+        return position(*self._keys, F.lit(None).cast("long"), F.lit(_LEAVES), no_id)
+
     def _events(self, sample: DataFrame, look_back: int) -> DataFrame:
         """The entries and expiries of the sampled rows, any of which can serve as a cut.
 
         Each has its ``key``, its instant ``at``, the numbers of the key's sampled ``events`` and ``rows`` up to it, and
         as ``lead_in`` a position that lies at least ``look_back`` rows before it.
         """
-        by_key = Window.partitionBy(*self._keys)
-        no_id = F.lit(None).cast(sample.schema[self._row_id].dataType)
-        beginning = position(*self._keys, F.lit(None).cast("long"), F.lit(_LEAVES), no_id)
+        by_key, beginning = Window.partitionBy(*self._keys), self._beginning(sample)
         # Sampled rows are real rows, so going back n of them goes back at least n rows.
         back = F.coalesce(F.lag(self._entry, look_back).over(by_key.orderBy(AT, self._row_id)), beginning)
         places = F.array(self._entry, *self._exits.values())

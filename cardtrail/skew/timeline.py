@@ -27,8 +27,10 @@ Width = int | str
 
 _TALLIES = {"sum": F.sum, "count": F.count}
 
-# Floating-point values are summed in fixed point, where taking one running sum from another loses nothing.
-_FIXED_POINT = T.DecimalType(25, 9)
+# Floating-point values are summed in fixed point, where taking one running sum from another loses nothing. Each band of
+# magnitudes that occurs has sums of its own, in a unit that leaves its values all their digits.
+_BAND_BITS = 24
+_FIXED_POINT = T.DecimalType(25, 16)
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Trailing:
     * ``count``: the number of non-null values, with this row;
     * ``total``: the sum with this row.
 
-    Flags count as 0 and 1. Doubles are rounded to nine decimals and must stay below 1e16; NaN and infinities are null.
+    Flags count as 0 and 1. Doubles may be of any size, but take one more pass; NaN and infinities are null.
     """
 
     value: str
@@ -105,7 +107,7 @@ class Timeline:
         """Add the requested sums and counts. Each layer may run over the columns of the layers before it."""
         rows = self._timed(rows)
         for layer in filter(None, layers):
-            rows = self._add_layer(rows, layer)
+            rows = self._add_layer_in_bands(rows, layer)
         return rows.drop(AT)
 
     def add_previous(self, rows: DataFrame, gap: str, previous: Mapping[str, str]) -> DataFrame:
@@ -119,6 +121,26 @@ class Timeline:
     def _timed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(AT, epoch_micros(rows, self._time))
 
+    def _add_layer_in_bands(self, rows: DataFrame, layer: Sequence[Trailing]) -> DataFrame:
+        """Replace each window of doubles by one window of fixed-point numbers per band, and add up their results."""
+        floating = [stat for stat in layer if is_floating(rows.schema[stat.value].dataType)]
+        if not floating:
+            return self._add_layer(rows, layer)
+        found = rows.agg(*(F.collect_set(_band(stat.value)) for stat in floating)).first()
+        parts, exact, added = {}, [stat for stat in layer if stat not in floating], {}
+        for i, (stat, bands) in enumerate(zip(floating, found)):
+            names = {band: f"_band{i}_{place}" for place, band in enumerate(sorted(bands) or [0])}
+            for band, name in names.items():
+                own = finite(stat.value) * _band(stat.value).eqNullSafe(band).cast("double")
+                parts[name] = _in_units(own, -band).cast(_FIXED_POINT)
+                exact.append(Trailing(name, stat.width, f"{name}_earlier", f"{name}_count", f"{name}_total"))
+            for result, kind in ((stat.earlier, "earlier"), (stat.total, "total")):
+                added[result] = sum(_in_units(F.col(f"{names[band]}_{kind}").cast("double"), band) for band in names)
+            added[stat.count] = F.col(exact[-1].count)
+        added.pop(None, None)
+        summed = self._add_layer(rows.withColumns(parts), exact).withColumns(added)
+        return only(summed, [*rows.columns, *(name for stat in layer for name in stat.columns())])
+
     def _add_layer(self, rows: DataFrame, layer: Sequence[Trailing]) -> DataFrame:
         names = {series: f"_value{i}" for i, series in enumerate(dict.fromkeys(map(self._series, layer)))}
         carried = [series for series in names if series.carried_span]
@@ -209,11 +231,20 @@ def _spans(widths: Iterable[Width]) -> list[int]:
     return sorted({duration_micros(width) for width in widths if isinstance(width, str)})
 
 
+def _band(name: str) -> Column:
+    """The band of a double's magnitude, or null for 0."""
+    return F.floor(F.log2(F.abs(finite(name))) / _BAND_BITS)
+
+
+def _in_units(value: Column, band: int) -> Column:
+    """The value times the unit of a band. That is a power of two, applied in halves as it may not fit a double."""
+    half = 2.0 ** (band * _BAND_BITS // 2)
+    return value * half * half
+
+
 def _summable(rows: DataFrame, name: str) -> Column:
     """A column in a type that sums exactly."""
     data_type = rows.schema[name].dataType
-    if is_floating(data_type):
-        return finite(name).cast(_FIXED_POINT)
     if isinstance(data_type, T.BooleanType):
         return named(name).cast("long")
     if not isinstance(data_type, T.NumericType):

@@ -72,7 +72,7 @@ def _materialize_in(scope: ExitStack | None, rows: DataFrame, expected_rows: int
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads the shuffles behind a written table again, so Spark need not keep them until it collects garbage."""
+    """Nothing reads the shuffles behind a written table again, so they need not wait for garbage collection."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

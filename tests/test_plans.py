@@ -4,16 +4,20 @@ import re
 
 import pytest
 
+from cardtrail.operators import links
 from cardtrail.operators.history import feature_table
 from cardtrail.plans import charges, features, preparation, profiling, samples, scores
 from cardtrail.plans.settings import ACCOUNT, transactions
 from cardtrail.sources.deliveries import decode_csv, decode_json_lines
 from cardtrail.sources.tables import read_table
+from cardtrail.storage.scratch import materialize
 from tests.support import physical_plan, session_settings
 
 # The JVM interprets any method that is longer than this many bytes.
 LONGEST_COMPILED_METHOD = 8_000
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.mark.parametrize(
     "job, shuffles",
@@ -36,10 +40,20 @@ def test_shuffles_are_few_and_python_stays_out(spark, data_dir, job, shuffles):
     assert not re.search("Python|InArrow|InPandas", plan)
 
 
-def test_a_hop_shuffles_only_its_targets_once_per_entity(spark, data_dir):
-    plan = physical_plan(features.fraud_link_distance(spark, data_dir, max_hops=1))
-    assert plan.count("Exchange hashpartitioning") == plan.count("partial_min") == 2
-    assert not re.search("Window|Python|InArrow|InPandas", plan)
+def test_each_hop_shuffles_its_open_rows_and_its_bounds_once_per_entity(spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(links, "materialize", lambda rows, _: plans.append(physical_plan(rows)) or materialize(rows))
+    with session_settings(spark, NO_BROADCASTS):
+        plans.append(physical_plan(features.fraud_link_distance(spark, data_dir)))
+    assert [(plan.count("Exchange"), plan.count("partial_min")) for plan in plans] == [(4, 2)] * 4
+    assert not re.search("Window|Python|InArrow|InPandas", "".join(plans))
+
+
+def test_only_charges_that_may_be_reversed_are_shuffled(spark, data_dir):
+    with session_settings(spark, NO_BROADCASTS):
+        plan = physical_plan(charges.reversed_transactions(spark, data_dir))
+    assert "FullOuter" not in plan and plan.count("Exchange hashpartitioning") == 2
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
 def test_the_feature_table_takes_one_shuffle_per_entity(spark, data_dir):

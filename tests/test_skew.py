@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cardtrail import Roles
 from cardtrail.functions.frames import small_frame
 from cardtrail.functions.times import duration_micros
-from cardtrail.skew.census import MIN_BUSY_ROWS_SETTING, Census
+from cardtrail.skew import dominance, joins
+from cardtrail.skew.census import MAX_WHOLE_ROWS, MIN_BUSY_ROWS_SETTING, Census
 from cardtrail.skew.joins import join_on, look_up
 from cardtrail.skew.pairs import full_outer_pairs
 from cardtrail.skew.running import running_totals
@@ -102,6 +103,19 @@ def test_doubles_leave_no_residue_once_they_expire(spark):
     assert result.orderBy("id").select("earlier", "n").collect() == [(0, 1), (1e15, 2), (None, 2), (None, 2), (0.1, 2)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_doubles_of_any_size_keep_their_digits(spark, either_way, ansi):
+    values = [4e-10, 4e-10, 4e-10, 1e17, 0.1, 0.2, 0.0, None, -1.5e308, 5e-324, 5e-324, 1e-300, 1 / 3] * 3
+    rows = [(i, "a", START + timedelta(seconds=i), v) for i, v in enumerate(values)]
+    frame = small_frame(spark, rows, "id long, k string, t timestamp_ntz, v double")
+    stats = [Trailing("v", 2, "by_rows"), Trailing("v", "2s", "by_time", total="both")]
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        found = sorted(Timeline(frame, ["k"], [2, "2s"], ROLES).add_trailing(frame, stats).collect())
+    for row, before in zip(found, [0.0, *values]):
+        assert row.by_rows == row.by_time == (None if row.v is None else before or 0)
+        assert row.both == pytest.approx((before or 0) + (row.v or 0), rel=1e-15, abs=0)
+
+
 @pytest.fixture(scope="module")
 def lopsided(spark):
     """Half of the rows have key 0, and two thirds of those share one instant."""
@@ -120,6 +134,10 @@ def _trailing(rows):
     return Timeline(rows, ["k"], [10, "10min", "10h"], ROLES).add_trailing(rows, stats, [Trailing("e", "10h", "g")])
 
 
+def _wide_rows(rows):
+    return Timeline(rows, ["k"], [10_000], ROLES).add_trailing(rows, [Trailing("v", 10_000, "a", "b")])
+
+
 def _previous(rows):
     return Timeline(rows, ["k"], [2], ROLES).add_previous(rows, "gap", {"before": "id"})
 
@@ -137,7 +155,7 @@ def _paired(rows):
     return full_outer_pairs(rows, few, ["k"], "id", "other", Census(rows))
 
 
-@pytest.mark.parametrize("work", [_trailing, _previous, _running, _looked_up, _paired])
+@pytest.mark.parametrize("work", [_trailing, _wide_rows, _previous, _running, _looked_up, _paired])
 def test_a_busy_key_is_shared_out_and_the_result_stays_the_same(spark, lopsided, work):
     def run(min_busy_rows):
         plain_shuffles = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -153,6 +171,35 @@ def test_a_busy_key_is_shared_out_and_the_result_stays_the_same(spark, lopsided,
     assert share_after < 0.1
 
 
+def test_the_sample_of_a_busy_key_does_not_grow_with_a_row_window(spark, monkeypatch):
+    rows = spark.range(600_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS k", "timestamp_seconds(id) AS t")
+    fractions, sample = [], type(rows).sample
+    monkeypatch.setattr(type(rows), "sample", lambda self, f, seed: fractions.append(f) or sample(self, f, seed=seed))
+    with session_settings(spark, {MIN_BUSY_ROWS_SETTING: "1000"}):
+        assert Timeline(rows, ["k"], [10_000], ROLES).is_sliced
+    assert max(fractions) < 0.005
+
+
+def test_no_key_beyond_a_fixed_number_of_rows_stays_whole(spark):
+    census = Census(spark.range(1), count=10**12)
+    assert census.limit <= MAX_WHOLE_ROWS and census.max_slices * census.slice_rows >= census.count
+
+
+@pytest.mark.parametrize("points_per_task", [40, 10_000])
+def test_dominance_sums_equal_comparing_all_pairs(spark, monkeypatch, points_per_task):
+    rng = random.Random(1)
+    places = [(rng.choice("aaaab"), rng.randrange(30), rng.randrange(30)) for _ in range(180)]
+    points = [(*place, rng.randrange(-3, 9), None) for place in places[60:]]
+    probes = [(*place, 0, number) for number, place in enumerate(places[:60])]
+    monkeypatch.setattr(dominance, "POINTS_PER_TASK", points_per_task)
+    rows = small_frame(spark, points + probes, "k string, x long, y long, w long, probe long")
+    found = dominance.dominance_sums(rows, ["k"], ["x"], ["y"], ["w"]).groupBy("probe").sum("w")
+    assert dict(found.collect()) == {
+        number: sum(w for k, x, y, w, _ in points if k == key and x < across and y < upward)
+        for key, across, upward, _, number in probes
+    }
+
+
 def test_a_total_over_the_whole_table_is_shared_out_and_equals_a_plain_window(lopsided):
     summed = running_totals(lopsided, ["k", "t", "id"], {"so_far": F.col("v")})
     assert summed.exceptAll(lopsided.withColumn("so_far", F.sum("v").over(Window.orderBy("k", "t", "id")))).isEmpty()
@@ -182,7 +229,9 @@ def test_a_key_that_the_sample_misses_is_tiled_if_it_has_many_partners(spark):
     assert max(task[1] for task in tasks) < 10 * 4_000 / 4
 
 
-def test_tiled_pairs_keep_rows_without_partners_once(spark, sliced):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_tiled_pairs_keep_rows_without_partners_once(spark, sliced, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     sizes = {"both": (40, 30), "left": (50, 0), "right": (0, 50), "tall": (60, 1), "wide": (1, 60)}
     sizes |= {None: (20, 2), "few": (1, 1)}
     sides = defaultdict(list)
