@@ -22,6 +22,8 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
 # A record with its line end. If none starts here a quote is open, and the rest of the file matches as an empty group.
 _RECORD = rf'(?s)\G(?:([^"\n]*+\n|{_FIELD}(?:,{_FIELD})*+\n)|.++)'
+# A text in which every quote that starts a field is closed again.
+_CLOSED = r'\A(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+\z'
 _BLANK = r"\A\s++\z"
 _QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"'
 
@@ -39,10 +41,7 @@ class CsvText:
 
     def lines(self, content: Column) -> Column:
         """The header and the records, each with its line end."""
-        text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
-        found = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_RECORD))
-        filled = F.filter(found, lambda line: ~line.rlike(_BLANK))
-        return F.transform(filled, lambda line: F.when(line == "", _OPEN_QUOTE).otherwise(line))
+        return records_of(F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content))
 
     def parse(self, files: DataFrame, lines: Column) -> DataFrame:
         """Add the ``header`` and the ``records`` as arrays of fields, and the first record that is ``flawed``."""
@@ -52,7 +51,7 @@ class CsvText:
         places = F.transform(array_of(self.names, "string"), lambda name: F.array_position(header, name) - 1)
         return (
             files.withColumn("_lines", lines)
-            .withColumn("_table", F.transform("_lines", _fields))
+            .withColumn("_table", F.transform("_lines", fields_of))
             .withColumn("_is_open", F.array_contains("_lines", _OPEN_QUOTE))
             .withColumns({"header": F.get(table, 0), "records": F.slice(table, 2, F.size(table))})
             .withColumn("flawed", F.when(is_open, F.size("records")).otherwise(too_long))
@@ -74,7 +73,20 @@ class CsvText:
         return F.array_contains(array_of(self.null_tokens, "string"), cell)
 
 
-def _fields(line: Column) -> Column:
+def records_of(text: Column) -> Column:
+    """The records of a text that are not blank, each with its line end."""
+    found = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_RECORD))
+    filled = F.filter(found, lambda line: ~line.rlike(_BLANK))
+    return F.transform(filled, lambda line: F.when(line == "", _OPEN_QUOTE).otherwise(line))
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a text that starts with a record ends within a quoted field."""
+    return text.contains('"') & ~text.rlike(_CLOSED)
+
+
+def fields_of(line: Column) -> Column:
+    """The fields of one record, without their quotes."""
     bare = F.left(line, F.length(line) - F.when(line.endswith("\r\n"), 2).otherwise(1))
     with_quotes = F.regexp_extract_all(F.concat(bare, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
     return F.when(line.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(bare, ","))

@@ -10,7 +10,6 @@ spell the columns of the declared schema in camelCase.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,7 @@ from cardtrail.functions.parsing import camel_case, parse_as
 from cardtrail.schema import RECORD
 from cardtrail.sources.csv_text import NULL_TOKENS, CsvText
 from cardtrail.sources.json_lines import JsonFields
-from cardtrail.sources.splitting import OFFSET, VERDICT, is_readable, split_files
-from cardtrail.sources.unzip import unzip
+from cardtrail.sources.splitting import OFFSET, VERDICT, is_readable, split_archives, split_files
 
 RECORD_NO = "record_no"
 FILE_LABELS = ("file_id", "file_name", "member_no", "member_name")
@@ -43,7 +41,7 @@ def decode_json_lines(files: DataFrame, schema: T.StructType = RECORD) -> DataFr
 def decode_archives(archives: DataFrame, schema: T.StructType = RECORD, all_members: bool = False) -> DataFrame:
     """The records and receipts of the JSON lines in the first member of each ZIP archive, or in all members."""
     json = _json_fields(schema)
-    return typed_entries(split_files(archives, json, partial(unzip, all_members=all_members)), json, schema)
+    return typed_entries(split_archives(archives, json, all_members), json, schema)
 
 
 DECODERS = {"csv": decode_csv, "json": decode_json_lines, "zip": decode_archives}
@@ -59,11 +57,12 @@ def typed_entries(split: DataFrame, text_format: CsvText | JsonFields, schema: T
     listed = split.select("*", F.posexplode(entries).alias("_place", "_record")).withColumns(
         {RECORD_NO: number.cast("long"), "_wanted": text_format.wanted(F.col("_record"))}
     )
-    return listed.select(
+    texts = {f"_text{i}": text_format.text(F.col("_wanted"), i) for i in range(len(schema))}
+    return listed.withColumns(texts).select(
         *(name for name in FILE_LABELS if name in split.columns),
         RECORD_NO,
         *(F.when(is_receipt(), F.col(name)).alias(name) for name in VERDICT),
-        *(parse_as(text_format.text(F.col("_wanted"), i), f.dataType).alias(f.name) for i, f in enumerate(schema)),
+        *(parse_as(F.col(text), field.dataType).alias(field.name) for text, field in zip(texts, schema)),
     )
 
 
@@ -82,4 +81,4 @@ def validate(decoded: DataFrame, file_keys: Sequence[str], required: Sequence[st
 
 
 def _json_fields(schema: T.StructType) -> JsonFields:
-    return JsonFields({camel_case(field.name): field.dataType for field in schema})
+    return JsonFields(map(camel_case, schema.names))

@@ -6,6 +6,7 @@ aside and go on, use ``read_deliveries`` with a ``Landing``.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,16 +16,15 @@ from pyspark.sql import types as T
 from cardtrail.functions.columns import named
 from cardtrail.functions.frames import on_all_cores
 from cardtrail.functions.parsing import parse_as
-from cardtrail.sources.csv_text import NULL_TOKENS
+from cardtrail.sources.csv_chunks import record_chunks
+from cardtrail.sources.csv_text import NULL_TOKENS, fields_of, records_of
 from cardtrail.sources.deliveries import is_receipt, typed_entries
 from cardtrail.sources.inference import infer_json_fields
-from cardtrail.sources.json_lines import JsonFields
+from cardtrail.sources.json_lines import LINE_END, JsonFields, is_blank, parse_object
 from cardtrail.sources.splitting import split_whole
-from cardtrail.sources.unzip import unzip
+from cardtrail.sources.unzip import PIECE_BYTES, unzip
 from cardtrail.storage.scratch import materialize
 
-PIECE_BYTES = 2**19
-
 _INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType())
 
 
@@ -34,15 +34,22 @@ def read_csv(
     schema: T.StructType | None = None,
     times: Sequence[str] = (),
     null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = True,
 ) -> DataFrame:
     """CSV files that share one header. Types come from ``schema``, by name, or are inferred from all values.
 
-    The columns in ``times`` are parsed as wall-clock times. Turn ``multiline`` off if no field holds a line break:
-    Spark can then split a large file among tasks.
+    The columns in ``times`` are parsed as wall-clock times. A record may be short, but one with more fields than the
+    header is an error, and so is an open quote, whichever columns are read.
     """
-    raw = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    text = raw.select(*(F.when(~named(c).isin(list(null_tokens)), named(c)).alias(c) for c in raw.columns))
+    chunks = record_chunks(spark, path)
+    names = _header(chunks)
+    lines = chunks.select("file", "has_header", F.posexplode(records_of(F.col("content"))).alias("place", "line"))
+    records = lines.where("place > 0 OR NOT has_header").select("file", fields_of(F.col("line")).alias("fields"))
+    failure = F.raise_error(F.format_string("%s cannot be read: a record has more fields than the header", "file"))
+    fields = F.when(F.size("fields") > len(names), failure).otherwise(F.col("fields"))
+    checked = records.select(_always(fields, "fields"))
+
+    cells = {name: F.get("fields", place) for place, name in enumerate(names)}
+    text = checked.select(*(F.when(~cell.isin(list(null_tokens)), cell).alias(name) for name, cell in cells.items()))
     types = {field.name: field.dataType for field in schema} if schema else _infer_types(text)
     types |= dict.fromkeys(times, T.TimestampNTZType())
     return text.select(*(parse_as(named(name), kind).alias(name) for name, kind in types.items()))
@@ -51,8 +58,14 @@ def read_csv(
 def read_json_lines(
     spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, times: Sequence[str] = ()
 ) -> DataFrame:
-    """JSON-lines files. Without a ``schema`` the columns are the union of all keys. A malformed line is an error."""
-    rows = spark.read.json(path, schema=schema, mode="FAILFAST", lineSep="\n")
+    """JSON-lines files. Without a ``schema`` the columns are the union of all keys.
+
+    A line that is neither blank nor exactly one object is an error, whichever columns are read.
+    """
+    lines = spark.read.text(path, lineSep="\n").where(~is_blank(F.col("value")))
+    parsed = parse_object(F.col("value"), schema or spark.read.json(path, mode="DROPMALFORMED", lineSep="\n").schema)
+    failure = F.raise_error(F.format_string("%s cannot be read: a line is malformed", "_metadata.file_path"))
+    rows = lines.select(_always(F.coalesce(parsed, failure), "object")).select("object.*").drop(LINE_END)
     return rows.withColumns({name: parse_as(named(name), T.TimestampNTZType()) for name in times})
 
 
@@ -87,6 +100,21 @@ def read_deliveries(spark: SparkSession, path: str | list[str], binary: bool = F
     return files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), content)
 
 
+def _always(value: Column, name: str) -> Column:
+    """A value that is computed, and so checked, even if nothing reads it. Spark never leaves out a generator."""
+    return F.explode(F.array(value)).alias(name)
+
+
+def _header(chunks: DataFrame) -> list[str]:
+    """The names of the columns. As in Spark's own reader, one that is empty or repeated is told apart by its place."""
+    first = chunks.where("has_header").select(F.get(records_of(F.col("content")), 0).alias("line"))
+    headers = [header for (header,) in first.select(fields_of(F.col("line"))).distinct().take(2)]
+    if len(headers) != 1:
+        raise ValueError(f"the files must share one header, but they have {headers or 'none'}")
+    uses = Counter(map(str.lower, headers[0]))
+    return [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{i}" for i, name in enumerate(headers[0])]
+
+
 def _infer_types(text: DataFrame) -> dict[str, T.DataType]:
     """The first type that all values of a column fit; a double if it has no values, and text if none fits."""
 

@@ -5,7 +5,8 @@ Only LF ends a line. Lines of nothing but spaces, tabs and CR are skipped; every
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,32 +19,52 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 # Spark's parser ignores whatever follows the first value. So each line is put in an array ahead of an object with this
-# key, which comes out second only if the line is exactly one value.
-_LINE_END = "cardtrail_line_end"
+# key, which comes out second only if the line is exactly one value. It is random so that no line can imitate it.
+LINE_END = f"end{uuid.uuid4().hex[:12]}"
+
+# Spark reads a number with a fraction or exponent as a double, even where it is asked for text. So one that could lose
+# digits that way is first turned into a string that starts with this mark. The pattern passes over whole strings.
+_NUMBER_MARK = f"exact{uuid.uuid4().hex[:12]}"
+_MAY_LOSE_DIGITS = r"[0-9](?:[eE]|[0-9.]{15})"
+_LONG_NUMBER = r"(?=[-0-9.]*+[eE]|-?[0-9.]{16})-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_UP_TO_LONG_NUMBER = (
+    rf'\G((?:[^-"0-9]++|"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[-0-9][-+0-9.eE]*+)*+)({_LONG_NUMBER})(?=\s*+[,\]}}])'
+)
+
+
+def is_blank(line: Column) -> Column:
+    """True for the lines that are skipped."""
+    return line.rlike(_BLANK)
+
+
+def parse_object(line: Column, object_type: T.StructType | T.MapType) -> Column:
+    """The object on a line, or null unless the line is exactly one object of this type. A struct gains ``LINE_END``."""
+    if isinstance(object_type, T.StructType):
+        object_type = T.StructType([*object_type, T.StructField(LINE_END, T.StringType())])
+    wrapper = T.StructType().add("values", T.ArrayType(object_type)).add("corrupt", T.StringType())
+    wrapped = F.concat(F.lit('{"values":['), line, F.lit(',{"' + LINE_END + '":""}]}'))
+
+    def unwrap(parsed: Column) -> Column:
+        first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
+        return F.when(parsed["corrupt"].isNull() & second[LINE_END].isNotNull(), first)
+
+    # Passing the parsed line to a function keeps Spark from parsing it again for each use.
+    return F.get(F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), unwrap), 0)
 
 
 class _JsonLines:
     header_lines = 0
-    _object_type: T.DataType
+    _object_type: T.StructType | T.MapType
 
     def lines(self, content: Column) -> Column:
         """The lines that are not blank."""
-        return F.filter(F.split(content, "\n"), lambda line: ~line.rlike(_BLANK))
+        return F.filter(F.split(content, "\n"), lambda line: ~is_blank(line))
 
     def parse(self, files: DataFrame, lines: Column) -> DataFrame:
         """Add the objects as ``records``, and the first line that is ``flawed``."""
-        wrapper = T.StructType().add("values", T.ArrayType(self._object_type)).add("corrupt", T.StringType())
-
-        def parse_wrapped(line: Column) -> Column:
-            wrapped = F.concat(F.lit('{"values":['), self._prepared(line), F.lit(',{"' + _LINE_END + '":""}]}'))
-            return F.from_json(wrapped, wrapper, _STRICT)
-
-        def unwrap(parsed: Column) -> Column:
-            first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
-            return F.when(parsed["corrupt"].isNull() & second[_LINE_END].isNotNull(), first)
-
+        records = F.transform(lines, lambda line: parse_object(self._prepared(line), self._object_type))
         return (
-            files.withColumn("records", F.transform(F.transform(lines, parse_wrapped), unwrap))
+            files.withColumn("records", records)
             .withColumn("flawed", F.array_position(F.transform("records", lambda record: record.isNull()), True))
             .withColumn("flaw", F.when(F.col("flawed") > 0, "is not exactly one JSON object"))
         )
@@ -53,14 +74,10 @@ class _JsonLines:
 
 
 class JsonFields(_JsonLines):
-    """JSON lines, of which the top-level keys of ``types`` are wanted. A nested value is passed on as JSON text."""
+    """JSON lines, of which the top-level keys ``names`` are wanted. A nested value is passed on as JSON text."""
 
-    def __init__(self, types: Mapping[str, T.DataType]):
-        self._object_type = T.StructType()
-        for name, kind in types.items():
-            # A number read as text goes through a double and may lose digits. A variant keeps them.
-            self._object_type.add(name, T.VariantType() if isinstance(kind, T.DecimalType) else T.StringType())
-        self._object_type.add(_LINE_END, T.StringType())
+    def __init__(self, names: Iterable[str]):
+        self._object_type = T.StructType([T.StructField(name, T.StringType()) for name in names])
 
     def wanted(self, record: Column) -> Column:
         """The wanted fields of one record, which are all that was kept of it."""
@@ -68,7 +85,13 @@ class JsonFields(_JsonLines):
 
     def text(self, wanted: Column, place: int) -> Column:
         """The text of one of the wanted fields."""
-        return wanted[self._object_type[place].name].cast("string")
+        text = wanted[self._object_type[place].name]
+        unmarked = F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]++)"?', "$1")
+        return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
+
+    def _prepared(self, line: Column) -> Column:
+        marked = F.regexp_replace(line, _UP_TO_LONG_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+        return F.when(line.rlike(_MAY_LOSE_DIGITS), marked).otherwise(line)
 
 
 class JsonEntries(_JsonLines):

@@ -6,13 +6,13 @@ between records, and these are dealt out to all cores.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardtrail.skew.joins import join_on
+from cardtrail.skew.joins import broadcast_if_small, join_on
+from cardtrail.sources import unzip
 from cardtrail.sources.status import BAD_RECORD, EMPTY, MISSING, OK, READABLE
 from cardtrail.storage.scratch import materialize
 
@@ -24,10 +24,11 @@ RECORDS_PER_PIECE = 2_000
 VERDICT = ("status", "reason", "record_count")
 OFFSET = "records_before"
 
-# A cell holds at most 2 GB, or about this many partitions. With as many for each core, no file can hold up a scan.
-_PARTITIONS_PER_CELL = 16
+# Any larger file is cut, however large the scan.
+_MAX_WHOLE_BYTES = 2**25
 
-_MAX_BROADCAST_FLAWS = 50_000
+# With fewer partitions than this for each core, a scan may have most of its files in a few of them.
+_EVEN_PARTITIONS_PER_CORE = 16
 
 
 class TextFormat(Protocol):
@@ -42,24 +43,25 @@ class TextFormat(Protocol):
         """Add ``records`` and, if one cannot be read, its number from 1 as ``flawed`` and what is wrong as ``flaw``."""
 
 
-def split_files(
-    files: DataFrame, text_format: TextFormat, unpack: Callable[[DataFrame], DataFrame] = lambda files: files
-) -> DataFrame:
+def split_files(files: DataFrame, text_format: TextFormat) -> DataFrame:
     """One row per file, or per piece of one, with the columns that ``text_format.parse`` adds.
 
     ``records_before`` is 0 except in later pieces. ``status``, ``reason`` and ``record_count`` are those of the whole
-    file. ``unpack`` turns the files into text, and may fail some by giving them a ``status`` and a ``reason``.
+    file. A file that comes with a ``status`` and a ``reason`` keeps them.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= _PARTITIONS_PER_CELL * cores:
-        return split_whole(unpack(files), text_format)
+    ordinary, oversized = _by_size(files, F.octet_length("content"))
+    whole = split_whole(ordinary, text_format)
+    return whole if oversized is None else whole.unionByName(_parse_pieces(_cut(oversized, text_format), text_format))
 
-    # A smaller scan may have its rows in a few of its partitions, and moving text costs far less than parsing it.
-    if (limit := _size_limit(files)) is None:
-        return split_whole(unpack(files.repartition(cores)), text_format)
-    is_oversized = F.coalesce(F.octet_length("content") > limit, F.lit(False))
-    ordinary = split_whole(unpack(files.where(~is_oversized).repartition(cores)), text_format)
-    return ordinary.unionByName(_split_in_pieces(unpack(files.where(is_oversized)), text_format))
+
+def split_archives(archives: DataFrame, text_format: TextFormat, all_members: bool = False) -> DataFrame:
+    """``split_files`` for members of ZIP archives, in a format without a header. No large one is held whole."""
+    ordinary, oversized = _by_size(archives, unzip.unpacked_size(F.col("content"), all_members))
+    whole = split_whole(unzip.unzip(ordinary, all_members).drop("piece_no"), text_format)
+    if oversized is None:
+        return whole
+    pieces = materialize(unzip.unzip(oversized, all_members, unzip.PIECE_BYTES).repartition(_cores(archives)))
+    return whole.unionByName(_parse_pieces(_numbered(pieces, text_format), text_format))
 
 
 def split_whole(files: DataFrame, text_format: TextFormat) -> DataFrame:
@@ -73,40 +75,69 @@ def is_readable() -> Column:
     return F.col("status").isin(*READABLE)
 
 
+def _cores(files: DataFrame) -> int:
+    return files.sparkSession.sparkContext.defaultParallelism
+
+
+def _by_size(files: DataFrame, size: Column) -> tuple[DataFrame, DataFrame | None]:
+    """The files to handle whole, and the oversized ones if there are any."""
+    sized = files.withColumn("size", F.coalesce(size, F.lit(0)))
+    ordinary, oversized = files, None
+    if (limit := _size_limit(sized)) is not None:
+        ordinary, oversized = (sized.where((F.col("size") > limit) == side).drop("size") for side in (False, True))
+    if files.rdd.getNumPartitions() < _EVEN_PARTITIONS_PER_CORE * _cores(files):
+        # Moving text costs far less than parsing it.
+        ordinary = ordinary.repartition(_cores(files))
+    return ordinary, oversized
+
+
 def _size_limit(files: DataFrame) -> int | None:
-    """One core's share of all bytes, or None if no file is larger than that."""
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = F.coalesce(F.octet_length("content"), F.lit(0))
-    in_all, largest = files.agg(F.sum(size), F.max(size)).first()
-    limit = max(int(spark.conf.get(MIN_OVERSIZED_BYTES_SETTING, str(MIN_OVERSIZED_BYTES))), (in_all or 0) // cores)
+    """One core's share of all bytes, within bounds, or None if no file is larger than that."""
+    in_all, largest = files.agg(F.sum("size"), F.max("size")).first()
+    least = int(files.sparkSession.conf.get(MIN_OVERSIZED_BYTES_SETTING, str(MIN_OVERSIZED_BYTES)))
+    limit = max(least, min((in_all or 0) // _cores(files), _MAX_WHOLE_BYTES))
     return limit if (largest or 0) > limit else None
 
 
-def _split_in_pieces(files: DataFrame, text_format: TextFormat) -> DataFrame:
-    """Each piece is a small file of its own, with the header. A flaw in one of them fails them all."""
-    files = _with_status(files)
-    labels = files.drop("content", *VERDICT).columns
+def _cut(files: DataFrame, text_format: TextFormat) -> DataFrame:
+    """Pieces that are each a small file of their own, with the header."""
     lines, skipped = F.col("_all_lines"), text_format.header_lines
     count = F.greatest(F.size(lines) - skipped, F.lit(0))
     starts = F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)), F.lit(RECORDS_PER_PIECE))
     piece = F.concat(F.slice(lines, 1, skipped), F.slice(lines, F.col(OFFSET) + skipped + 1, RECORDS_PER_PIECE))
-    pieces = materialize(
-        files.withColumn("_all_lines", text_format.lines(F.col("content")))
+    return materialize(
+        _with_status(files)
+        .withColumn("_all_lines", text_format.lines(F.col("content")))
         .withColumn(OFFSET, F.explode(starts))
         .withColumns({"content": F.array_join(piece, "\n"), "record_count": count})
         .drop("_all_lines")
-        .repartition(files.sparkSession.sparkContext.defaultParallelism)
+        .repartition(_cores(files))
     )
 
+
+def _numbered(pieces: DataFrame, text_format: TextFormat) -> DataFrame:
+    """Tell each unpacked piece how many records come before it, and give it the count and any failure of its member."""
+    labels = pieces.drop("content", "piece_no", *VERDICT).columns
+    member, count = Window.partitionBy(*labels), F.col("_count")
+    counted = pieces.withColumn("_count", F.greatest(F.size(text_format.lines(F.col("content"))), F.lit(0)))
+    places = counted.drop("content").withColumns(
+        {OFFSET: F.sum(count).over(member.orderBy("piece_no")) - count, "record_count": F.sum(count).over(member)}
+        | {name: F.max(name).over(member) for name in ("status", "reason")}
+    )
+    # The piece with no records before it bears the member's receipt, so there must be exactly one.
+    places = materialize(places.where("_count > 0 OR (record_count = 0 AND piece_no = 0)").drop("_count"))
+    joined = join_on(pieces.drop(*VERDICT), broadcast_if_small(places), [*labels, "piece_no"], "inner")
+    return joined.drop("piece_no")
+
+
+def _parse_pieces(pieces: DataFrame, text_format: TextFormat) -> DataFrame:
+    """A flaw in one piece of a file fails them all."""
+    labels = pieces.drop("content", OFFSET, *VERDICT).columns
     parsed = text_format.parse(pieces, text_format.lines(F.col("content")))
     first_flaw = F.min(F.struct((F.col(OFFSET) + F.col("flawed")).alias("flawed"), "flaw")).alias("first")
     # Filtering only after storing keeps Spark from parsing once for the filter and once more for the result.
     checked = materialize(parsed.groupBy(*labels, F.col("flaw").isNotNull().alias("has_flaw")).agg(first_flaw))
-    flaws = checked.where("has_flaw").select(*labels, "first.*")
-    # Fewer files than there are cores can be oversized, but an archive can have any number of members.
-    if flaws.count() <= _MAX_BROADCAST_FLAWS:
-        flaws = F.broadcast(flaws)
+    flaws = broadcast_if_small(checked.where("has_flaw").select(*labels, "first.*"))
     return _judged(join_on(parsed.drop("flawed", "flaw"), flaws, labels, "left"))
 
 

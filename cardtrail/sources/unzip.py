@@ -13,7 +13,8 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -26,6 +27,7 @@ _MEMBER = (
     T.StructType()
     .add("member_no", T.IntegerType())
     .add("member_name", T.StringType())
+    .add("piece_no", T.LongType())
     .add("status", T.StringType())
     .add("reason", T.StringType())
     .add("content", T.StringType())
@@ -44,20 +46,43 @@ _DAMAGE = (
     ValueError,
 )
 
+PIECE_BYTES = 2**19
+
 _BATCH_CHARACTERS = 8 * 2**20
 
+# A damaged directory may state any size. Sizes up to this one can still be added up.
+_MAX_STATED_BYTES = 2**40
+
 
 def unzip(archives: DataFrame, all_members: bool = False, piece_bytes: int | None = None) -> DataFrame:
     """One row for the first listed member of each archive, or for every member, with its text as ``content``.
 
     ``member_no`` counts from 1. What cannot be unpacked gives a row with a ``status`` and a ``reason`` instead. With
-    ``piece_bytes`` a member is never held whole, but comes as several rows of about that size that end with a line.
+    ``piece_bytes`` a member is never held whole, but comes as several rows of about that size that end with a line,
+    numbered by ``piece_no``. If it then turns out to be damaged, its last row has the ``status``.
     """
     schema = T.StructType([*archives.drop("content").schema, *_MEMBER])
     members = partial(_members, all_members=all_members, piece_bytes=piece_bytes)
     return archives.mapInArrow(partial(_unpack, members=members, schema=to_arrow_schema(schema)), schema)
 
 
+def unpacked_size(content: Column, all_members: bool = False) -> Column:
+    """The bytes that ``unzip`` would give at most, from the archive's directory alone; 0 if that cannot be read."""
+
+    def size_of(archive: bytes | None) -> int:
+        try:
+            entries = zipfile.ZipFile(io.BytesIO(archive or b"")).infolist()
+        except _DAMAGE:
+            return 0
+        return min(sum(entry.file_size for entry in (entries if all_members else entries[:1])), _MAX_STATED_BYTES)
+
+    @F.arrow_udf("long")
+    def stated_size(archives: pa.Array) -> pa.Array:
+        return pa.array([size_of(archive.as_py()) for archive in archives], pa.int64())
+
+    return stated_size(content)
+
+
 def _unpack(
     batches: Iterable[pa.RecordBatch], members: Callable[[bytes | None], Iterator[dict]], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -87,18 +112,22 @@ def _members(content: bytes | None, all_members: bool, piece_bytes: int | None)
     if not entries:
         yield {"status": BAD_ARCHIVE, "reason": "the archive has no member"}
     for number, entry in enumerate(entries if all_members else entries[:1], start=1):
-        for piece in _pieces(archive, entry, piece_bytes):
-            yield {"member_no": number, "member_name": entry.filename, **piece}
+        for piece_no, piece in enumerate(_pieces(archive, entry, piece_bytes)):
+            yield {"member_no": number, "member_name": entry.filename, "piece_no": piece_no, **piece}
 
 
 def _pieces(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, size: int | None) -> Iterator[dict]:
     try:
         with archive.open(entry) as member:
-            while True:
-                yield {"content": (member.read(size) + member.readline()).decode("utf-8")}
-                if not member.peek(1):
-                    return
-    except UnicodeDecodeError as error:
-        yield {"status": BAD_ENCODING, "reason": str(error)}
+            try:
+                while True:
+                    yield {"content": (member.read(size or entry.file_size) + member.readline()).decode("utf-8")}
+                    if not member.peek(1):
+                        return
+            except UnicodeDecodeError as error:
+                # Only the checksum at the end tells a wrong encoding from damage.
+                while member.read(PIECE_BYTES):
+                    pass
+                yield {"status": BAD_ENCODING, "reason": str(error)}
     except _DAMAGE as error:
         yield {"status": BAD_ARCHIVE, "reason": str(error) or "the member is cut off"}

@@ -57,10 +57,12 @@ _NOT_ONE_OBJECT = [
     *('{"memo": "a\t, "isFraud": false}', '{"accountNumber": {]"a": null}, "isFraud": false}'),
     *('{"memo": "\\q"}', '{"memo": [1,]}', '{"memo": tru}', '{"memo": 1 "a": 2}', "{,}", '{"memo":}'),
     *("\ufeff" + _OBJECT, _OBJECT + "\r" + _OBJECT, '{"memo":\n1}', "\f", "export finished"),
+    *(_OBJECT + ',{"cardtrail_line_end":""}', '{1e5: 1}', '{"memo": 01e5}', '{"memo": 1e5.5}', '{"memo": +1e5}'),
 ]
 _BARE_NUMBERS = [
     *("5", "-0", "5.0", "1e3", "1.005"),
     *("0.00499999999999999999999", "9999999999999999.99", "1e999", "9" * 25),
+    *("1234567890123456.78e0", "-1.005E+0", "123456789012.345", '{"a": 1, "a": 2}'),
 ]
 
 JSON_FILES = [
@@ -71,6 +73,7 @@ JSON_FILES = [
     '{"memo": "before\u2028after \\u00e9 \\"q\\" \\\\", "Memo": 1, "a.b": null, "": true, "it\'s": "\'"}',
     '{"accountNumber": "x", "accountNumber": 2, "memo": "first", "memo": null}',
     '{"terminal": {"lane": 5, "memo": "x", "lane": 6, "deep": {"v": [1.5, null]}}, "tags": [], "accountNumber": [1]}',
+    '{"terminal": {"v": [1e999, -0.10000000000000000001 ], "s": "1e5, \\" 2e5]"}, "tags": 1e5, "memo": "3e5,"}',
     '{"terminal": "till \\"7\\"", "tags": 5}\n{"terminal": null, "tags": true}\n{"terminal": "", "tags": "[1]"}',
     "\n".join(json.dumps(dict.fromkeys(_TYPED, value)) for value in _VALUES),
     "\n".join(
@@ -99,6 +102,7 @@ ARCHIVES = [
     archive({"docs/": "", "später.txt": _OBJECT}),
     archive({"latin.txt": '{"memo": "café"}'.encode("latin-1"), "fine.txt": _OBJECT}),
     archive({"flipped.txt": '{"memo": "abc"}', "fine.txt": _OBJECT}, zipfile.ZIP_STORED).replace(b"abc", b"abd"),
+    archive({"both.txt": b'{"memo": "\xe9"}\n{"memo": "abc"}'}, zipfile.ZIP_STORED).replace(b"abc", b"abd"),
     archive({"reversals.txt": _REVERSAL + "\n" + _REVERSAL.replace("9.99", "1") + '\n{"transactionType": "REVERSAL"}'}),
     *(archive({"txns.txt": content}) for content in JSON_FILES[1:14]),
 ]

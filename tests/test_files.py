@@ -1,5 +1,7 @@
 """Reading exports straight from storage. The file contents are made up for the tests."""
 
+import csv
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -8,10 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from cardtrail.functions.frames import small_frame
+from cardtrail.sources import csv_chunks
 from cardtrail.sources.download import download
 from cardtrail.sources.files import read_archives, read_csv, read_deliveries, read_json_lines
 from cardtrail.sources.landing import Landing
 from tests.awkward_files import archive
+from tests.support import session_settings
 
 WHEN = datetime(2024, 3, 10, 2, 30, 0, 250)
 
@@ -31,6 +35,40 @@ def test_a_csv_schema_is_matched_by_name(spark, tmp_path):
     assert rows.collect() == [(Decimal("1.01"), 1)]
 
 
+@pytest.mark.parametrize(
+    "records, complaint",
+    [("2,12,50,b\n", "more fields than the header"), ('2,1,"b\n3,1,c\n4,1,d\n', "leaves a quote open")],
+)
+def test_a_bad_csv_record_is_an_error_even_if_no_column_is_read(spark, tmp_path, records, complaint):
+    (tmp_path / "a.csv").write_text(f"id,amount,note\n1,5,a\n{records}")
+    with pytest.raises(Exception, match=f"a.csv cannot be read: .*{complaint}"):
+        read_csv(spark, str(tmp_path), T.StructType.fromDDL("id long")).count()
+
+
+def test_csv_records_may_be_short_but_headers_must_agree(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\ufeffid,note,\r\n\r\n1\r\n")
+    (tmp_path / "empty.csv").write_text("")
+    assert [row.asDict() for row in read_csv(spark, str(tmp_path)).collect()] == [{"id": 1, "note": None, "_c2": None}]
+    (tmp_path / "b.csv").write_text("note,id,\nx,2\n")
+    with pytest.raises(ValueError, match="share one header"):
+        read_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 300])
+def test_one_csv_file_with_quoted_line_breaks_is_parsed_in_several_tasks(spark, tmp_path, monkeypatch, chunk_bytes):
+    rng = random.Random(0)
+    parts = ["\n", "\r\n", '"', ",", "text", "7,y"]
+    notes = ["x" + "".join(rng.choices(parts, k=rng.randrange(8))) for _ in range(8000)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "the\nnote"), *enumerate(notes)])
+        file.write('8000,5" nail')
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", chunk_bytes)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        found = read_csv(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == list(enumerate([*notes, '5" nail']))
+    assert len({row.task for row in found}) > 4
+
+
 @pytest.mark.parametrize("reader", [read_csv, read_json_lines, read_archives])
 def test_a_missing_path_is_an_error(spark, tmp_path, reader):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -44,10 +82,13 @@ def test_json_columns_are_the_union_of_keys(spark, tmp_path):
     assert rows.collect() == [(1, WHEN, None, None), (None, None, "", ([2],))]
 
 
-def test_a_malformed_json_line_is_an_error(spark, tmp_path):
-    (tmp_path / "a.txt").write_text('{"a": 1}\n{"a": \n')
-    with pytest.raises(Exception, match="(?i)malformed"):
-        read_json_lines(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("line", ['{"a": ', '{"a":1}{"a":2}', '{"a":3} junk', '[{"a":4},{"a":5}]', "null"])
+def test_a_malformed_json_line_is_an_error_even_if_no_column_is_read(spark, tmp_path, line):
+    (tmp_path / "a.txt").write_text(f'{{"a": 1}}\n{line}\n')
+    rows = read_json_lines(spark, str(tmp_path))
+    for action in (rows.collect, rows.count):
+        with pytest.raises(Exception, match="a.txt cannot be read: a line is malformed"):
+            action()
 
 
 def test_archives_give_their_first_member_or_all(spark, tmp_path):

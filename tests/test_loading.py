@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from cardtrail.plans import charges, loading, streams
 from cardtrail.plans.settings import ACCOUNT, AMOUNT, ESSENTIALS, MATCH_KEY, PAIR, TIME
 from cardtrail.schema import RECORD
-from cardtrail.sources import splitting
-from cardtrail.sources.deliveries import decode_csv
+from cardtrail.sources import splitting, unzip
+from cardtrail.sources.deliveries import decode_archives, decode_csv
 from cardtrail.sources.landing import Landing
 from cardtrail.storage.files import SharedFolder
 from tests import plain_loader as plain
-from tests.awkward_files import delivery_table
+from tests.awkward_files import archive, delivery_table
 from tests.support import assert_same_rows, session_settings, table_rows
 
 TABLES = {"csv": "csv_files", "json": "json_files", "zip": "zip_archives"}
@@ -30,6 +30,7 @@ def any_dir(request, spark, monkeypatch):
     if request.param == "awkward_in_pieces":
         monkeypatch.setattr(splitting, "_size_limit", lambda files: 2)
         monkeypatch.setattr(splitting, "RECORDS_PER_PIECE", 1)
+        monkeypatch.setattr(unzip, "PIECE_BYTES", 1)
     return request.getfixturevalue("data_dir" if request.param == "sample" else "awkward_dir")
 
 
@@ -230,6 +231,20 @@ def test_one_huge_file_is_parsed_on_all_cores(spark):
     assert max(count for _, count in tasks) <= 200_000 / spark.sparkContext.defaultParallelism
 
 
+def test_a_small_archive_with_a_huge_member_is_parsed_on_all_cores(spark):
+    lines = "".join(f'{{"accountNumber": {number}, "memo": "{"x" * 80}"}}\n' for number in range(100_000))
+    sound = archive({"a.txt": lines})
+    checksum = zipfile.ZipFile(io.BytesIO(sound)).infolist()[0].CRC.to_bytes(4, "little")
+    contents = [sound, archive({"a.txt": lines + "{"}), sound.replace(checksum, bytes(4)), archive({"a.txt": "{}"})]
+    decoded = decode_archives(spark.createDataFrame(delivery_table(contents)))
+    assert len(sound) < splitting.MIN_OVERSIZED_BYTES
+    receipts = decoded.where("record_no = 0").select("file_id", "status", "record_count").collect()
+    assert sorted(receipts) == [(1, "ok", 100_000), (2, "bad_record", None), (3, "bad_archive", None), (4, "ok", 1)]
+    tasks = decoded.where("record_no = account_number + 1").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in tasks) == 100_000
+    assert max(count for _, count in tasks) <= 200_000 / min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_row_ids_keep_rising_after_a_file_was_cut_into_pieces(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(splitting, "_size_limit", lambda files: 2)
     monkeypatch.setattr(splitting, "RECORDS_PER_PIECE", 1)
