@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardtrail.operators import ordering
 from cardtrail.operators.calendar import add_calendar
@@ -17,6 +18,7 @@ from cardtrail.operators.history import (
     feature_table,
 )
 from cardtrail.operators.links import add_link_distance
+from cardtrail.operators.point_in_time import counts_as_known
 from cardtrail.operators.versions import MESSAGE_ID, SENT_AT
 from cardtrail.plans.settings import (
     ACCOUNT,
@@ -116,6 +118,15 @@ def fraud_link_distance(spark: SparkSession, data_dir: str, max_hops: int = 4) -
     return add_link_distance(rows, list(ENTITIES.values()), max_hops=max_hops).select(TXN_ID, "hops")
 
 
+def point_in_time_fraud_features(spark: SparkSession, data_dir: str, width: str = "2d") -> DataFrame:
+    """Recent fraud per account and merchant as it was known when each new transaction of the feed first arrived.
+
+    Labels and corrections that were reported later are left out, so a model trained on this sees what it will see live.
+    """
+    counted = {"rows": F.lit(True), "labelled": F.col(LABEL).isNotNull(), "frauds": F.col(LABEL)}
+    return counts_as_known(transactions(spark, data_dir), feed(spark, data_dir), ENTITIES, counted, width)
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, month, day and weekday of both times in each message of the feed."""
     messages = feed(spark, data_dir).select(MESSAGE_ID, TXN_ID, TIME, SENT_AT)

@@ -138,3 +138,31 @@ FRAUD_LINK_DISTANCE = """
 
 CALENDAR_FEATURES = f"""
     SELECT message_id, txn_id, {_calendar("transaction_date_time")}, {_calendar("sent_at", "sent_")} FROM txn_feed"""
+
+
+def _counts_as_known(entity: str, key: str) -> str:
+    counted = {"rows": "known.txn_id", "labelled": "known.is_fraud", "frauds": "nullif(known.is_fraud, false)"}
+    placed = f"bool_and(new.{key} IS NOT NULL AND new.transaction_date_time IS NOT NULL)"
+    return f"""
+SELECT new.txn_id,
+  {", ".join(f"if({placed}, count({value}), NULL) AS {entity}_{name}" for name, value in counted.items())}
+FROM arrivals AS new LEFT JOIN versions AS known
+  ON known.{key} = new.{key} AND known.sent_at < new.sent_at AND new.sent_at <= known.replaced_at
+  AND known.transaction_date_time > new.transaction_date_time - INTERVAL 48 HOUR
+  AND (known.transaction_date_time, known.txn_id) < (new.transaction_date_time, new.txn_id)
+GROUP BY new.txn_id"""
+
+
+POINT_IN_TIME_FRAUD_FEATURES = f"""
+WITH versions AS (
+  SELECT *,
+    lead(sent_at, 1, TIMESTAMP 'infinity') OVER (PARTITION BY txn_id ORDER BY sent_at, message_id) AS replaced_at
+  FROM (SELECT *, TIMESTAMP '-infinity' AS sent_at FROM card_txns UNION ALL BY NAME SELECT * FROM txn_feed)
+), arrivals AS (
+  SELECT * FROM txn_feed ANTI JOIN card_txns USING (txn_id)
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY sent_at, message_id) = 1
+)
+SELECT * FROM (SELECT txn_id, sent_at AS as_of FROM arrivals)
+JOIN ({_counts_as_known("account", "account_number")}) USING (txn_id)
+JOIN ({_counts_as_known("merchant", "merchant_id")}) USING (txn_id)
+"""
