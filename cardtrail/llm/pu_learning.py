@@ -15,8 +15,9 @@ import numpy as np
 _STEPS = 400
 _LEARNING_RATE = 0.05
 
-# The sigmoid loss is flat where a positive scores near 0, so the search starts with every feature speaking for it.
-_FIRST_SLOPE = 3.0
+# Every feature is taken to speak for the positive class with this slope until the examples say otherwise. Starting from
+# 0 would not do, because the sigmoid loss is flat where a positive scores near 0.
+_USUAL_SLOPE = 5.0
 
 # The decay rates of the Adam optimiser's two averages.
 _MOMENTUM, _MEMORY = 0.9, 0.999
@@ -47,21 +48,20 @@ class SparseRows(NamedTuple):
 def fit_non_negative(
     positive: SparseRows, unlabelled: SparseRows, n_features: int, prior: float, penalty: float
 ) -> np.ndarray:
-    """The weights, intercept last, that minimise the non-negative risk plus ``penalty`` / 2 times the squared slopes.
+    """The weights, intercept last, that minimise the non-negative risk. No slope goes below 0.
 
-    Features are taken to be signs of the positive class, so no slope goes below 0.
+    A slope's squared distance from the usual one costs as much as ``penalty`` / 2 missed positives.
     """
-    weights = np.append(np.full(n_features, _FIRST_SLOPE), np.log(prior / (1 - prior)))
-    penalties = np.append(np.full(n_features, penalty), 0)
+    weights = np.append(np.full(n_features, _USUAL_SLOPE), np.log(prior / (1 - prior)))
+    penalties = np.append(np.full(n_features, penalty * prior / positive.count), 0)
     direction, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         on_positive, positive_gradient = positive.mean_score(weights)
         on_unlabelled, unlabelled_gradient = unlabelled.mean_score(weights)
         negative_gradient = unlabelled_gradient - prior * positive_gradient
-        if on_unlabelled >= prior * on_positive:
-            gradient = negative_gradient - prior * positive_gradient + penalties * weights
-        else:
-            gradient = penalties * weights - negative_gradient
+        is_credible = on_unlabelled >= prior * on_positive
+        gradient = negative_gradient - prior * positive_gradient if is_credible else -negative_gradient
+        gradient += penalties * (weights - _USUAL_SLOPE)
         direction += (1 - _MOMENTUM) * (gradient - direction)
         scale += (1 - _MEMORY) * (gradient**2 - scale)
         size = np.sqrt(scale / (1 - _MEMORY**step)) + _LEAST_SCALE

@@ -78,7 +78,7 @@ def fit_toxicity(
     max_positives: int = 10_000,
     max_unlabelled: int = 30_000,
     max_features: int = 1024,
-    penalty: float = 1e-6,
+    penalty: float = 0.02,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``doc_id`` is ``confirmed`` toxic, and from all ``docs`` taken as unlabelled.

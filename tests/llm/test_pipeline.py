@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, str(tmp_path)))
         assert kept.dtypes == docs.dtypes
-        seen.append(Counter(row.doc_id for row in (docs := kept).collect()))
+        seen.append(Counter(row.doc_id for row in kept.collect()))
+        docs = kept
     assert [set(seen[step] - seen[step + 1]) for step in range(3)] == [set(range(20)), {21, 22, 30, None}, {23}]
     assert set(seen[4]) < set(seen[3]) and max(seen[4].values()) == 2
 
