@@ -38,7 +38,7 @@ _GRID_CELLS = 2048
 _EM_STEPS = 1000
 _EM_TOLERANCE = 1e-5
 
-_END = hashes_of([b" end "])[0]
+_END = hashes_of(pa.array([" end "]))[0]
 
 
 class ScoredCorpus(NamedTuple):

@@ -221,7 +221,7 @@ def _thinned(pieces: pa.RecordBatch, shards: int) -> pa.RecordBatch:
     codes = encoded.indices.to_numpy()
     is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
     hashes = arrays.chained(*(pieces[name].to_numpy().view(np.uint64) for name in ("block", "start")))
-    hashes[is_first] = hashes_of(encoded.dictionary.to_numpy(zero_copy_only=False))
+    hashes[is_first] = hashes_of(encoded.dictionary)
     texts = encoded.dictionary.take(pa.array(codes, mask=~is_first))
     return _replaced(pieces, shard=(hashes % shards).view(np.int64), text=texts)
 

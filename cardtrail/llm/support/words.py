@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardtrail.functions.frames import on_all_cores
-from cardtrail.llm.support.arrays import chained, compress, decompress, offsets_of, run_sums
+from cardtrail.llm.support.arrays import chained, compress, decompress, offsets_of
 from cardtrail.llm.support.batches import in_blocks, list_cells, map_batches
 from cardtrail.storage.scratch import materialize
 
@@ -38,23 +39,23 @@ class Words(NamedTuple):
 
     codes: np.ndarray
     lengths: np.ndarray
-    vocabulary: list[bytes]
+    vocabulary: pa.Array
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split texts, none of which is null."""
-        parts = pc.ascii_split_whitespace(texts)
-        words = parts.flatten().cast(pa.large_binary())
-        # White space at either end of a text leaves an empty part.
-        is_word = pc.greater(pc.binary_length(words), 0)
-        lengths = run_sums(is_word.cast(pa.int64()).to_numpy(), parts.value_lengths().to_numpy())
-        encoded = words.filter(is_word).dictionary_encode()
-        return cls(encoded.indices.to_numpy(), lengths, encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # White space at either end of a text would leave an empty part, and so would an empty text.
+        trimmed = pc.ascii_trim_whitespace(texts)
+        parts = pc.ascii_split_whitespace(pc.if_else(pc.greater(pc.binary_length(trimmed), 0), trimmed, None))
+        lengths = parts.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        encoded = parts.flatten().cast(pa.binary()).dictionary_encode()
+        return cls(encoded.indices.to_numpy(), lengths, encoded.dictionary)
 
 
-def hashes_of(words: Iterable[bytes], seed: int = 0) -> np.ndarray:
+def hashes_of(words: pa.Array, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return np.fromiter((xxhash.xxh3_64_intdigest(word, seed) for word in words), np.uint64)
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings, repeat(seed)), np.uint64, len(words))
 
 
 def ngram_hashes(tokens: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:

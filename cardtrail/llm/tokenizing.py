@@ -4,40 +4,45 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from array import array
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, starmap
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cardtrail.llm.support.arrays import run_sums
-from cardtrail.llm.support.batches import cell_values
+from cardtrail.llm.support.batches import binary_cells, cell_values, list_cells
 from cardtrail.llm.support.words import Words
 
-# A Python worker remembers the ids of at most this many words, each of at most this many bytes.
-_REMEMBERED_WORDS = 2**20
-_REMEMBERED_BYTES = 32
-_WORDS_PER_CALL = 2**14
+# The most that a Python worker keeps of words and their ids.
+_REMEMBERED_BYTES = 48 * 2**20
+
+_WORDS_PER_TEXT = 128
+_TEXTS_PER_CALL = 256
+
+# Latin and Cyrillic letters, and the signs that commonly follow them.
+_LETTERS = r"\A[A-Za-zÀ-ÖØ-öø-įЀ-џ]+\z"
+_PUNCTUATION = '.,;:!?)"#$%&*'
 
 # Steps of a tokenizer that never look across white space, and a split pattern that drops all of it.
 _WORDWISE_NORMALIZERS = [
-    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
+    {"type": "NFC"},
+    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_WORD_SPLITTERS = [
-    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -69,28 +74,54 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.is_wordwise = _is_wordwise(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+        parsed = json.loads(definition)
+        self.is_wordwise = _is_wordwise(parsed)
+        if self.is_wordwise:
+            suffix, vocabulary = parsed["model"]["end_of_word_suffix"], self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit numbers, and how many each text has."""
         if not self.is_wordwise:
-            return cell_values(pa.array(self._packed_ids(texts.cast(pa.binary()).to_pylist()), pa.binary()), np.uint32)
+            return self._one_by_one(texts)
         words = Words.of(texts)
-        packed = list(map(self._remembered.get, words.vocabulary))
-        for codes in batched([code for code, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
-            new_words = [words.vocabulary[code] for code in codes]
-            for code, word, ids in zip(codes, new_words, self._packed_ids(new_words)):
-                packed[code] = ids
-                if len(word) <= _REMEMBERED_BYTES and len(self._remembered) < _REMEMBERED_WORDS:
-                    self._remembered[word] = ids
-        ids, lengths = cell_values(pa.array(packed, pa.large_binary()).take(words.codes), np.uint32)
+        parts = _stems_and_endings(words.vocabulary).dictionary_encode()
+        ids, lengths = cell_values(self._remembering(parts.dictionary).take(parts.indices), np.uint32)
+        by_word = binary_cells(ids, lengths[::2] + lengths[1::2]).cast(pa.large_binary())
+        ids, lengths = cell_values(by_word.take(words.codes), np.uint32)
         return ids, run_sums(lengths, words.lengths)
 
-    def _packed_ids(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _remembering(self, parts: pa.Array) -> pa.Array:
+        """The ids of each part. The tokenizer sees only the new ones."""
+        places, matches = np.full(len(parts), -1), pc.index_in(self._known, parts).fill_null(-1).to_numpy()
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = np.flatnonzero(places < 0)
+        is_letters = _is_letters(parts.take(new)).to_numpy(zero_copy_only=False)
+        letters, others = new[is_letters], new[~is_letters]
+        places[np.concatenate([letters, others])] = len(self._known) + np.arange(len(new))
+        encoded = self._in_long_texts(parts.take(letters)), self._one_by_one(parts.take(others))
+        known = pa.concat_arrays([self._known, parts.take(letters), parts.take(others)])
+        ids = pa.concat_arrays([self._known_ids, *starmap(binary_cells, encoded)])
+        if known.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = known, ids
+        return ids.take(places)
+
+    def _in_long_texts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """That costs half as much as one by one. A run of letters has exactly one token that ends a word."""
+        groups = list_cells(words, np.bincount(np.arange(len(words)) // _WORDS_PER_TEXT))
+        ids, _ = self._one_by_one(pc.binary_join(groups, b" "))
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+    def _one_by_one(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = array("I"), []
+        for some in batched(texts.cast(pa.binary()).to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
+            decoded = [text.decode(errors="replace") for text in some]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return np.array(ids, np.uint32), np.array(lengths, np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -101,15 +132,34 @@ def _worker_encoder(job: str, definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _stems_and_endings(words: pa.Array) -> pa.Array:
+    """Two parts for each word: letters in lower case and the punctuation after them, or else all of it and nothing."""
+    texts = words.view(pa.string())
+    stems = pc.ascii_rtrim(texts, _PUNCTUATION)
+    is_split = _is_letters(stems)
+    content, lengths = cell_values(pc.if_else(is_split, pc.ascii_lower(texts), texts))
+    firsts = pc.binary_length(pc.if_else(is_split, stems, texts)).to_numpy()
+    return binary_cells(content, np.column_stack([firsts, lengths - firsts]).ravel())
+
+
+def _is_letters(words: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(words.view(pa.string()), _LETTERS)
+
+
 def _is_wordwise(definition: dict) -> bool:
-    normalizers = _steps(definition.get("normalizer"), "normalizers")
+    """Whether this is a caseless byte-level BPE that splits off runs of letters and marks their ends."""
+    model, added = definition["model"], [token["content"] for token in definition.get("added_tokens", ())]
     splitter, *later = _steps(definition.get("pre_tokenizer"), "pretokenizers") or [None]
+    normalizers = _steps(definition.get("normalizer"), "normalizers")
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-        and splitter in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", ()))
-        and not definition["model"].get("dropout")
+        and {"type": "Lowercase"} in normalizers
+        and splitter == _WORD_SPLITTER
+        and [(step["type"], step.get("use_regex")) for step in later] == [("ByteLevel", False)]
+        and all(re.fullmatch(r"[<\[]\S*", token) for token in added)
+        and not model.get("dropout")
+        and bool(suffix := model.get("end_of_word_suffix"))
+        and all(sign + suffix in model["vocab"] for sign in pre_tokenizers.ByteLevel.alphabet())
     )
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,7 +136,7 @@ def _words(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
     raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     plain = [text.decode(errors="replace").casefold().encode().translate(_PUNCTUATION_TO_SPACE) for text in raw]
     words = Words.of(pa.array(plain, pa.large_binary()).view(pa.large_string()))
-    stems = [hashes_of((word[:size] for word in words.vocabulary), seed=size) for size in _STEM_BYTES]
+    stems = [hashes_of(pc.binary_slice(words.vocabulary, 0, size), seed=size) for size in _STEM_BYTES]
     return words, [hashes_of(words.vocabulary), *stems]
 
 
@@ -170,7 +171,7 @@ def _reduce(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iterator
     for docs in in_blocks(batches):
         matrix = _feature_rows(docs["text"], features)
         lengths = np.bincount(matrix.rows, minlength=matrix.count)
-        identity = hashes_of(docs["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)).view(np.int64)
+        identity = hashes_of(docs["text"]).view(np.int64)
         cells = {"columns": matrix.columns.astype(np.int32), "values": matrix.values.astype(np.float32)}
         lists = {name: list_cells(values, lengths) for name, values in cells.items()}
         yield pa.record_batch({"is_positive": docs["is_positive"], "identity": identity} | lists)

@@ -3,7 +3,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -13,7 +13,7 @@ from cardtrail.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.corpus import documents, mixed_texts, numbered
 from tests.support import assert_same_rows, table_rows
 
-TRICKY = [*" \t\n\x0b\x85\xa0 ́'sΣİe1.<|", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "😀"]
+TRICKY = [*" \t\n\x0b\x85\xa0 ́'sΣİe1.<|", "<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "😀", "ßé", "!,"]
 
 
 def plain_encoding(rows, name=jobs.TOKENIZER, end_id=1):
@@ -50,6 +50,7 @@ def test_the_encoder_gives_the_tokenizers_ids(name, is_wordwise):
     assert encoder.is_wordwise == is_wordwise
 
     @settings(deadline=None, max_examples=200)
+    @example([f"{chr(point)} A{chr(point)}b. {chr(point)}?!" for point in range(0x500)])
     @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1))
     def check(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
