@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -39,19 +39,20 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and show or write its result."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """List the jobs, by default those of ``jobs``, or run one and show or write its result."""
+    offered = offered or jobs()
+    parser = _parser(list(offered))
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
+        for name, job in offered.items():
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job, settings = jobs()[options.job], dict(options.settings)
+    job, settings = offered[options.job], dict(options.settings)
     if unknown := settings.keys() - _settings_of(job):
-        offered = ", ".join(_settings_of(job)) or "none"
-        parser.error(f"{options.job} has no setting {', '.join(sorted(unknown))}; it has {offered}")
+        known = ", ".join(_settings_of(job)) or "none"
+        parser.error(f"{options.job} has no setting {', '.join(sorted(unknown))}; it has {known}")
     if options.store:
         if "store" not in inspect.signature(job).parameters:
             parser.error(f"{options.job} stores nothing; use --output to keep its result")
@@ -82,12 +83,12 @@ def _setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardtrail", description="Card-transaction analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="say what each job does")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="JOB", help="one of the names that 'list' prints")
+    run.add_argument("job", choices=names, metavar="JOB", help="one of the names that 'list' prints")
     run.add_argument("--data", required=True, help="the folder with the input tables")
     run.add_argument("--store", help="the folder in which the job keeps its tables and models, and resumes from")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it the result is shown")
