@@ -3,27 +3,35 @@
 A block sends each distinct key once, with its own count, to the shard that owns the key. The shard adds up and answers
 with bare totals in the order in which it was asked. So a key crosses the network once, an answer takes about a byte,
 and a key that fills a third of the corpus still arrives only once per block. No table of counts is stored or broadcast.
+
+With very many shards a block would have only a key or two for each. Its questions then go to relays, each of which
+merges those of many blocks for one range of keys, asks on as if it were a block itself, and hands the answers back.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardtrail.llm.support.arrays import compress, decompress, run_sums, runs, sort_hashes
 from cardtrail.llm.support.batches import as_one, binary_cells, cell_values, each_row, map_batches
 from cardtrail.llm.support.tables import group_count
-from cardtrail.storage.scratch import materialize
+from cardtrail.storage.scratch import materialize, scratch_scope
 
-_KEYS_PER_SHARD = 2**20
+KEYS_PER_SHARD = 2**20
+MAX_SHARDS_PER_BLOCK = 2**14
 
 # A count takes one byte. This value says that it is found among the large counts instead.
 _LARGE = 255
 
+_QUESTION = "shard long, block long, small binary, large binary, keys binary"
 _ANSWER = "shard long, block long, small binary, large binary, n_distinct long"
+_TOTALS = "block long, totals binary, n_distinct long"
 
 LocalCounts = Callable[[Mapping[str, pa.Scalar]], tuple[np.ndarray, np.ndarray]]
 
@@ -35,11 +43,7 @@ def tally(blocks: DataFrame, local_counts: LocalCounts, expected_keys: int) -> D
     ``expected_keys`` is at least the number of keys that all rows give. The result has one row per ``block`` with keys:
     its ``totals``, which ``read_totals`` unpacks, and ``n_distinct``, which sums to the number of keys with a count.
     """
-    shards = group_count(blocks.sparkSession, expected_keys, _KEYS_PER_SHARD)
-    schema = "shard long, block long, small binary, large binary, keys binary"
-    questions = map_batches(blocks, _ask, schema, local_counts=local_counts, shards=shards)
-    answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWER)
-    return materialize(answers.groupBy("block").applyInArrow(_gather, "block long, totals binary, n_distinct long"))
+    return _tally(blocks, local_counts, expected_keys, ranges=1)
 
 
 def read_totals(totals: pa.Scalar) -> np.ndarray:
@@ -47,6 +51,24 @@ def read_totals(totals: pa.Scalar) -> np.ndarray:
     return decompress(totals.as_py(), np.int64) if totals.is_valid else np.zeros(0, np.int64)
 
 
+def _tally(blocks: DataFrame, local_counts: LocalCounts, expected_keys: int, ranges: int) -> DataFrame:
+    """The keys of each block lie within one of so many equal ``ranges``."""
+    reach = ranges * MAX_SHARDS_PER_BLOCK
+    relays = math.ceil(expected_keys / KEYS_PER_SHARD / reach)
+    shards = reach if relays > 1 else group_count(blocks.sparkSession, expected_keys, KEYS_PER_SHARD)
+    questions = map_batches(blocks, _ask, _QUESTION, local_counts=local_counts, shards=shards)
+    with scratch_scope() as keep:
+        if relays > 1:
+            relay = F.expr(f"shard * {relays} + pmod(xxhash64(block), {relays})")
+            questions = materialize(questions.withColumn("shard", relay))
+            merged = questions.groupBy("shard").applyInArrow(_merge, "block long, keys binary, sums binary")
+            totals = _tally(materialize(merged), _merged_counts, expected_keys, reach)
+            answers = questions.groupBy("shard").cogroup(totals.groupBy("block")).applyInArrow(_hand_back, _ANSWER)
+        else:
+            answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWER)
+        return keep(answers.groupBy("block").applyInArrow(_gather, _TOTALS))
+
+
 def _ask(batches: Iterable[pa.RecordBatch], local_counts: LocalCounts, shards: int) -> Iterator[pa.RecordBatch]:
     for block in each_row(batches):
         keys, counts = local_counts(block)
@@ -56,18 +78,39 @@ def _ask(batches: Iterable[pa.RecordBatch], local_counts: LocalCounts, shards: i
         yield pa.record_batch(address | _packed(counts, lengths) | {"keys": binary_cells(keys, lengths)})
 
 
+class _Asked:
+    """The questions that have reached a shard or relay: their distinct ``keys``, and the ``sums`` of their counts."""
+
+    def __init__(self, questions: pa.Table):
+        self._questions = as_one(questions.to_batches())
+        keys, self._lengths = cell_values(self._questions["keys"], np.uint64)
+        ordered, self._order = sort_hashes(keys)
+        starts, self._repeats = runs(ordered)
+        self.keys, self.sums = ordered[starts], run_sums(_unpacked(self._questions)[self._order], self._repeats)
+
+    def answers(self, totals: np.ndarray, n_distinct: int) -> pa.Table:
+        as_asked, credited = np.empty(len(self._order), np.int64), np.zeros(len(self._lengths), np.int64)
+        as_asked[self._order], credited[0] = np.repeat(totals, self._repeats), n_distinct
+        address = {name: self._questions[name] for name in ("shard", "block")}
+        return pa.table(address | _packed(as_asked, self._lengths) | {"n_distinct": credited})
+
+
 def _answer(questions: pa.Table) -> pa.Table:
-    asked = as_one(questions.to_batches())
-    keys, lengths = cell_values(asked["keys"], np.uint64)
-    ordered, order = sort_hashes(keys)
-    _, repeats = runs(ordered)
-    sums = run_sums(_unpacked(asked)[order], repeats)
-    totals = np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(sums, repeats)
-    n_distinct = np.zeros(len(asked), np.int64)
-    n_distinct[0] = np.count_nonzero(sums)
-    address = {"shard": asked["shard"], "block": asked["block"]}
-    return pa.table(address | _packed(totals, lengths) | {"n_distinct": n_distinct})
+    asked = _Asked(questions)
+    return asked.answers(asked.sums, np.count_nonzero(asked.sums))
+
+
+def _merge(questions: pa.Table) -> pa.Table:
+    asked = _Asked(questions)
+    return pa.table({"block": questions["shard"][:1], "keys": [asked.keys.tobytes()], "sums": [compress(asked.sums)]})
+
+
+def _merged_counts(relay: Mapping[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(relay["keys"].as_py(), np.uint64), read_totals(relay["sums"])
+
+
+def _hand_back(questions: pa.Table, totals: pa.Table) -> pa.Table:
+    return _Asked(questions).answers(read_totals(totals["totals"][0]), totals["n_distinct"][0].as_py())
 
 
 def _gather(answers: pa.Table) -> pa.Table:
