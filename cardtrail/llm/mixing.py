@@ -16,17 +16,13 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.columns import finite, total
 from cardtrail.functions.frames import union_all
-from cardtrail.skew.joins import join_on, look_up
+from cardtrail.skew.joins import is_small, join_on, look_up
 from cardtrail.skew.running import add_position, nulls_last
 from cardtrail.storage.scratch import materialize, scratch_scope
 
 _DRAW_BITS = 60
 _BUCKET_BITS = 12
 
-# A plan is sent to every executor if it takes no more than this, counting its source names and so much for each row.
-_MAX_BROADCAST_BYTES = 32 * 2**20
-_PLAN_ROW_BYTES = 64
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -46,8 +42,7 @@ class Mix:
             raise ValueError(f"the mix was planned for the shares {self.shares}, not for {share}")
         plan = self.plan.where(F.col("share") == share)
         rows = docs.select(F.struct("*").alias("row"), "source", _draw(self.seed).alias("draw"))
-        plan_bytes = plan.agg(total(F.octet_length("source")) + _PLAN_ROW_BYTES * F.count("*")).first()[0]
-        if plan_bytes <= _MAX_BROADCAST_BYTES:
+        if is_small(plan):
             planned = join_on(rows, F.broadcast(plan), ["source"], "left")
         else:
             planned = look_up(rows, plan, ["source"], spread_by="draw")

@@ -3,8 +3,9 @@ from collections import Counter
 
 import pytest
 
-from cardtrail.llm import jobs, mixing
+from cardtrail.llm import jobs
 from cardtrail.llm.mixing import cycling_weights, plan_mix
+from cardtrail.skew import joins
 from tests.llm.corpus import documents, words
 from tests.support import table_rows
 
@@ -48,7 +49,7 @@ def test_mixes_meet_their_targets_and_are_nested(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_the_mixed_corpus_repeats_whole_rows(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(mixing, "_MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     docs = documents(spark, [(doc_id, "one two", None, "a") for doc_id in range(8)] + [(8, "x y", "en", None)])
     mixed = jobs.weighted_mix(jobs.word_sizes(docs)).apply(docs)
     counts = Counter(mixed.collect())
