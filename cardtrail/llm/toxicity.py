@@ -86,8 +86,10 @@ def fit_toxicity(
 
     ``prior`` is the share of toxic documents in the corpus. The model is fitted on random samples of at most
     ``max_positives`` and ``max_unlabelled`` whole texts, each reduced to at most ``max_features`` numbers before it is
-    collected. Equal texts count once, a null text is empty, and rows without an id are not drawn; of rows that share an
-    id the greatest text is. Without a confirmed document the model gives every text the prior as its score.
+    collected. Equal texts, and most near copies, count once, so that a much copied text does not make its words toxic.
+
+    A null text is empty. Rows without an id are not drawn, and of rows that share an id only the greatest text can be.
+    Without a confirmed document the model gives every text the prior as its score.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must be from 0 to 1, not {prior}")
@@ -98,7 +100,8 @@ def fit_toxicity(
         drawn = materialize(positive_ids.union(_drawn(ids, max_unlabelled, seed, False)))
         texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
         texts = texts.groupBy("doc_id", "is_positive").agg(F.max("text").alias("text"))
-        sample = materialize(texts.select("is_positive", "text").distinct())
+        unlike = texts.groupBy("is_positive", _likeness(F.col("text"))).agg(F.max("text").alias("text"))
+        sample = materialize(unlike.select("is_positive", "text"))
         n_positive, n_unlabelled = sample.agg(F.count_if("is_positive"), F.count_if(~F.col("is_positive"))).first()
         if not n_positive or not n_unlabelled:
             return ToxicityModel(np.zeros(0, np.uint64), np.array([np.log(prior / (1 - prior))]))
@@ -115,6 +118,12 @@ def _drawn(ids: DataFrame, count: int, seed: int, is_positive: bool) -> DataFram
     return chosen.withColumn("is_positive", F.lit(is_positive))
 
 
+def _likeness(text: Column) -> Column:
+    """The least hash of any three consecutive words, which two texts share about as often as they are alike."""
+    triples = F.regexp_extract_all(text, F.lit(r"(?<!\S)(?=(\S++\s++\S++\s++\S++))"))
+    return F.coalesce(F.array_min(F.transform(triples, lambda triple: F.xxhash64(triple))), F.xxhash64(text))
+
+
 def _telling_features(sample: DataFrame, ratio: float, prior: float, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The features most in excess among toxic texts, and how far to trust each, from 0 to 1.
 
