@@ -40,6 +40,13 @@ def epoch_micros(rows: DataFrame, time: str) -> Column:
     return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
 
 
+def instant(micros: int, time_type: T.DataType) -> Column:
+    """The constant time, or its date, that ``epoch_micros`` gives this number for."""
+    if isinstance(time_type, T.TimestampType):
+        return F.timestamp_micros(F.lit(micros))
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {micros}L * INTERVAL '0.000001' SECOND").cast(time_type)
+
+
 def period_number(micros: Column, length: int) -> Column:
     """The number of the period of ``length`` microseconds that holds an instant, counted from 1970."""
     return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.columns import all_of, all_present, named
 from cardtrail.functions.frames import union_all
-from cardtrail.functions.times import duration_micros, epoch_micros, period_number
+from cardtrail.functions.times import duration_micros, epoch_micros, instant, period_number
 from cardtrail.operators.versions import INSERTED, REPLACED, UPDATED, as_oldest_versions, newer_versions
 from cardtrail.schema import Roles
 from cardtrail.skew.census import Census
-from cardtrail.skew.joins import look_up
+from cardtrail.skew.joins import broadcast_if_small, is_small, join_on, look_up
 from cardtrail.skew.timeline import Timeline, Trailing
 from cardtrail.storage.scratch import materialize
 from cardtrail.storage.table import StoredTable
@@ -32,27 +32,29 @@ def mark_surroundings(
     mark: str,
     how: str = "inner",
     roles: Roles = Roles(),
-    census: Census | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Mark the rows whose window of ``span`` may hold one of ``changes`` as true, and the rows in their windows false.
 
     Time is divided into periods as long as the span. A change reaches into its own period and the next, and these look
-    back one period more. All other rows are dropped, or marked null if ``how`` is ``left``.
+    back one period more. All other rows are dropped, or marked null if ``how`` is ``left``. Unless the changes are
+    very many, the rows are not shuffled; if they are, busy keys are looked for in ``sized_like`` or else in the rows.
     """
 
     def period(frame: DataFrame) -> Column:
         return period_number(epoch_micros(frame, roles.time), duration_micros(span))
 
-    periods = (
+    periods = materialize(
         changes.where(all_present([*keys, roles.time]))
         .select(*keys, period(changes).alias(_PERIOD), F.explode(F.lit([-1, 0, 1])).alias("_step"))
         .groupBy(*keys, (F.col(_PERIOD) + F.col("_step")).alias(_PERIOD))
         .agg(F.bool_or(F.col("_step") >= 0).alias(mark))
     )
-    census = census or Census(rows)
-    census = Census(census.rows.withColumn(_PERIOD, period(census.rows)), census.count)
-    marked = look_up(rows.withColumn(_PERIOD, period(rows)), periods, [*keys, _PERIOD], roles.row_id, how, census)
-    return marked.drop(_PERIOD)
+    timed = rows.withColumn(_PERIOD, period(rows))
+    if is_small(periods):
+        return join_on(timed, F.broadcast(periods), [*keys, _PERIOD], how, nulls_match=False).drop(_PERIOD)
+    census = Census((sized_like or rows).withColumn(_PERIOD, period(rows)))
+    return look_up(timed, periods, [*keys, _PERIOD], roles.row_id, how, census, nulls_match=False).drop(_PERIOD)
 
 
 def add_entity_windows(rows: DataFrame, windows: EntityWindows, roles: Roles = Roles()) -> DataFrame:
@@ -82,16 +84,18 @@ def refresh_features(table: StoredTable, feed: DataFrame, windows: EntityWindows
     features = [name for names in outputs.values() for name in names]
     inputs = [name for name in stored.columns if name not in features]
     edits = materialize(newer_versions(stored, feed.select(*map(named, inputs)), roles))
-    stored = stored.select(*map(named, inputs), F.struct("*").alias(REPLACED))
-    edited = stored.join(edits, roles.row_id, "left_anti").unionByName(edits)
 
     # A corrected row matters both where it was and where it is now.
     touched = union_all([edits.drop(REPLACED), edits.select(f"{REPLACED}.*").select(*map(named, inputs))])
-    marks = {keys: f"_affected{i}" for i, keys in enumerate(windows)}
-    census = Census(stored.unionByName(edits))
-    for keys, stats in windows.items():
-        longest = max((stat.width for stat in stats), key=duration_micros)
-        edited = mark_surroundings(edited, touched, keys, longest, marks[keys], "left", roles, census)
+    spans = {keys: max((stat.width for stat in stats), key=duration_micros) for keys, stats in windows.items()}
+    in_reach = _within_reach(stored, touched, 3 * max(map(duration_micros, spans.values())), roles)
+    unedited = in_reach.join(broadcast_if_small(edits.select(roles.row_id)), roles.row_id, "left_anti")
+    as_stored = F.struct(*map(named, stored.columns)).alias(REPLACED)
+    edited = unedited.select(*map(named, inputs), as_stored).unionByName(edits)
+
+    marks, unmarked = {keys: f"_affected{i}" for i, keys in enumerate(windows)}, union_all([in_reach, edits])
+    for keys in windows:
+        edited = mark_surroundings(edited, touched, keys, spans[keys], marks[keys], "left", roles, unmarked)
     nearby = materialize(edited.where(~_unchanged(inputs) | F.coalesce(*marks.values()).isNotNull()))
 
     # A recomputed value is right only if the row's whole window was fetched, or if it has no window.
@@ -115,6 +119,15 @@ def output_columns(stats: Sequence[Trailing]) -> list[str]:
     return [name for stat in stats for name in stat.columns()]
 
 
+def _within_reach(stored: DataFrame, changes: DataFrame, micros: int, roles: Roles) -> DataFrame:
+    """The rows from so long before the first change to so long after the last. The bounds go to the scan."""
+    first, last = changes.agg(*(bound(epoch_micros(changes, roles.time)) for bound in (F.min, F.max))).first()
+    if first is None:
+        return stored.limit(0)
+    kind = stored.schema[roles.time].dataType
+    return stored.where(named(roles.time).between(instant(first - micros, kind), instant(last + micros, kind)))
+
+
 def _before(name: str) -> Column:
     return F.col(REPLACED)[name]
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardtrail.functions.columns import all_of
 from cardtrail.functions.frames import only
-from cardtrail.skew.joins import join_on
+from cardtrail.skew.joins import is_small, join_on
 from cardtrail.storage.files import SharedFolder
 
 WITHDRAWN = "withdrawn"
@@ -104,8 +105,14 @@ class StoredTable:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         if not self.key or len(commits) == 1:
             return self._visible(self._scan(commits))
-        # The first folder is mostly far larger than the others, and need not be sorted or even shuffled.
         base, changes = self._scan(commits[:1]), self._scan(commits[1:])
+        number = F.substring_index(_COMMIT, ".", 1).cast("long")
+        changed = changes.select(*self.key, number).toDF(*(f"_changed_{key}" for key in self.key), "_changed_in")
+        if is_small(changed):
+            same = all_of(F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.key)
+            is_outdated = same & (number < F.col("_changed_in"))
+            return self._visible(self._scan(commits).join(F.broadcast(changed), is_outdated, "left_anti"))
+        # The first folder is mostly far larger than the others, and need not be sorted by its age.
         unchanged = join_on(base, changes.select(*self.key), self.key, "left_anti")
         return self._visible(unchanged.unionByName(self._newest(changes)))
 

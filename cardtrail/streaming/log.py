@@ -1,4 +1,4 @@
-"""The rows that a stream has received, partitioned by week so that a batch reads only the weeks that it touches."""
+"""The rows that a stream has received, partitioned by day so that a batch reads only the days that it touches."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardtrail.functions.columns import all_present
-from cardtrail.functions.times import WEEK, duration_micros, epoch_micros, period_number
+from cardtrail.functions.times import DAY, duration_micros, epoch_micros, period_number
 from cardtrail.operators.refresh import mark_surroundings
 from cardtrail.operators.versions import MESSAGE_ID, SENT_AT
 from cardtrail.schema import Roles
@@ -17,32 +17,32 @@ from cardtrail.storage.table import StoredTable
 
 AFFECTED = "affected"
 
-_WEEK = "week"
+_DAY = "log_day"
 
 
-class _WeeklyLog:
+class _DailyLog:
     def __init__(self, spark: SparkSession, path: str, time: str):
-        self._table = StoredTable(spark, path, partition_by=[_WEEK])
+        self._table = StoredTable(spark, path, partition_by=[_DAY])
         self._time = time
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._table.read().drop(_WEEK)
+        return self._table.read().drop(_DAY)
 
     def _append(self, rows: DataFrame, label: str) -> DataFrame:
-        self._table.append(rows.withColumn(_WEEK, period_number(epoch_micros(rows, self._time), WEEK)), label)
-        return self._table.written(label).drop(_WEEK)
+        self._table.append(rows.withColumn(_DAY, period_number(epoch_micros(rows, self._time), DAY)), label)
+        return self._table.written(label).drop(_DAY)
 
     def _near(self, rows: DataFrame, margin: int = 0) -> DataFrame:
-        """The stored weeks that come within ``margin`` microseconds of one of ``rows``."""
+        """The stored days that come within ``margin`` microseconds of one of ``rows``."""
         at = epoch_micros(rows, self._time)
-        first, last = period_number(at - margin, WEEK), period_number(at + margin, WEEK)
-        weeks = [week for (week,) in rows.select(F.explode(F.sequence(first, last))).distinct().collect()]
-        return self._table.read().where(F.col(_WEEK).isin(weeks)).drop(_WEEK)
+        first, last = period_number(at - margin, DAY), period_number(at + margin, DAY)
+        days = [day for (day,) in rows.select(F.explode(F.sequence(first, last))).distinct().collect()]
+        return self._table.read().where(F.col(_DAY).isin(days)).drop(_DAY)
 
 
-class MessageLog(_WeeklyLog):
-    """Each distinct message once. Copies of a message have the same ``sent_at``, so only its week is checked."""
+class MessageLog(_DailyLog):
+    """Each distinct message once. Copies of a message have the same ``sent_at``, so only its day is checked."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SENT_AT)
@@ -57,7 +57,7 @@ class MessageLog(_WeeklyLog):
         return self._append(fresh, label)
 
 
-class TransactionLog(_WeeklyLog):
+class TransactionLog(_DailyLog):
     """Transactions, for recomputing the windows that late ones fall into."""
 
     def __init__(self, spark: SparkSession, path: str, roles: Roles = Roles()):

@@ -14,7 +14,7 @@ from cardtrail.operators.refresh import output_columns
 from cardtrail.operators.repeats import REPEAT_SECONDS, flag_repeats
 from cardtrail.operators.reversals import MATCHED, REVERSAL_ONLY, STATUS, is_charge, is_reversal
 from cardtrail.schema import Roles
-from cardtrail.skew.joins import join_on, look_up
+from cardtrail.skew.joins import is_small, join_on, look_up, restrict_to
 from cardtrail.skew.timeline import Trailing
 from cardtrail.storage.scratch import materialize
 from cardtrail.storage.table import WITHDRAWN
@@ -49,7 +49,8 @@ class RepeatStream(StreamJob):
         judged = flag_repeats(rows, self._keys, self._seconds, self._roles).where(AFFECTED)
         is_news = F.col("repeated")
         if self._repeats.exists():
-            judged = judged.join(self._repeats.read().select(row_id, F.lit(True).alias("listed")), row_id, "left")
+            listed = restrict_to(self._repeats.read(), rows.where(AFFECTED), [row_id])
+            judged = judged.join(listed.select(row_id, F.lit(True).alias("listed")), row_id, "left")
             is_news |= F.col("listed")
         entry = [row_id, f"previous_{row_id}", "time_diff", *self._keys, self._roles.amount]
         self._repeats.upsert(judged.where(is_news).select(*entry, (~F.col("repeated")).alias(WITHDRAWN)), label)
@@ -104,20 +105,30 @@ class ReversalStream(StreamJob):
         self._charges.append(charges.agg(*tallies), label)
 
         reversals = batch.where(is_reversal(roles)).select(F.col(roles.row_id).alias(self._reversal_id), *keys)
-        if self._statuses.exists(before=label):
-            known = materialize(self._statuses.read(before=label).select(*reversals.columns))
-            newly_charged = look_up(known, self._charges.written(label), keys, self._reversal_id, "left_semi")
-            reversals = reversals.unionByName(newly_charged)
         reversals = materialize(reversals)
-
-        totals = (
-            join_on(self._charges.read(), reversals.select(*keys).distinct(), keys, "left_semi")
-            .groupBy(*keys)
-            .agg(F.sum("charge_count").alias("charge_count"), F.min(first_charge).alias(first_charge))
-        )
+        statuses = self._with_charges(reversals, self._with_keys_of(self._charges.read(), reversals, first_charge))
+        if self._statuses.exists(before=label):
+            # A known reversal needs only the batch's charges, on top of what it has counted before.
+            fresh = self._charges.written(label)
+            known = self._with_keys_of(self._statuses.read(before=label), fresh, self._reversal_id).drop(STATUS)
+            known = materialize(known.withColumnsRenamed({"charge_count": "_count", first_charge: "_first"}))
+            summed = {"charge_count": F.expr("charge_count + _count"), first_charge: F.least(first_charge, "_first")}
+            revised = self._with_charges(known, fresh).withColumns(summed).drop("_count", "_first")
+            statuses = statuses.unionByName(revised)
         status = F.when(F.col("charge_count") > 0, MATCHED).otherwise(REVERSAL_ONLY)
-        statuses = look_up(reversals, totals, keys, self._reversal_id).fillna(0, "charge_count")
         self._statuses.upsert(statuses.withColumn(STATUS, status), label)
 
+    def _with_keys_of(self, stored: DataFrame, few: DataFrame, spread_by: str) -> DataFrame:
+        """The stored rows that share their keys with one of ``few``. They are shuffled only if those are very many."""
+        keys = few.select(*self._keys)
+        if is_small(keys):
+            return join_on(stored, F.broadcast(keys), self._keys, "left_semi")
+        return look_up(stored, keys.distinct(), self._keys, spread_by, "left_semi")
+
+    def _with_charges(self, reversals: DataFrame, charges: DataFrame) -> DataFrame:
+        tallies = F.sum("charge_count").alias("charge_count"), F.min(self._first_charge).alias(self._first_charge)
+        totals = charges.groupBy(*self._keys).agg(*tallies)
+        return look_up(reversals, totals, self._keys, self._reversal_id).fillna(0, "charge_count")
+
     def result(self) -> DataFrame:
         return self._statuses.read()

@@ -1,12 +1,14 @@
 """Helpers for comparing results."""
 
 import math
-from contextlib import contextmanager
+import uuid
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 
 @contextmanager
@@ -58,6 +60,35 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def own_nodes(frame):
+    """The names of the nodes in a frame's adaptive plan, without the plans behind its caches."""
+    nodes = [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return [node.nodeName() for node in nodes]
+
+
+def rows_moved(spark, work):
+    """How many rows ``work`` shuffles, and how many it writes to files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def last_stage():
+        context.setJobGroup(group, "marks a point in the sequence of stages")
+        spark.range(1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds)
+
+    first, stages = last_stage(), []
+    work()
+    for number in range(first + 1, last_stage()):
+        # Stages that were skipped are the first to be forgotten.
+        with suppress(Py4JJavaError):
+            stages.append(context._jsc.sc().statusStore().lastStageAttempt(number))
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
 def _same(got, wanted, tolerance):
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(_same(a, b, tolerance) for a, b in zip(got, wanted))

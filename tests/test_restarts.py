@@ -14,13 +14,14 @@ from cardtrail.operators.refresh import add_entity_windows
 from cardtrail.plans import features, loading, samples, streams, streams_sql, updates, updates_sql
 from cardtrail.plans.settings import ESSENTIALS, TXN_ID
 from cardtrail.schema import FEED
+from cardtrail.skew import joins
 from cardtrail.sources.tables import stream_table
 from cardtrail.storage import table as stored_tables
 from cardtrail.storage.files import SharedFolder
 from cardtrail.storage.scratch import shared_folder
 from cardtrail.storage.table import StoredTable
 from cardtrail.streaming.feed import DailyMetricsStream
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_moved, session_settings
 
 STREAMS = {
     "stream_flag_repeats": "card_txns",
@@ -76,6 +77,8 @@ def test_a_stream_is_right_after_every_batch_and_every_stop(spark, awkward_dir,
     for batch in arrivals(awkward_dir, tmp_path, STREAMS[name], (0.4, 0.7, 0.98, 1.0)):
         if batch == 2:
             request.getfixturevalue("sliced")
+        if batch == 3:
+            monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         result = run_with_stops(monkeypatch, job) if batch == 1 else job()
         assert_matches_sql(result, getattr(streams_sql, name.upper()), tmp_path)
 
@@ -149,9 +152,10 @@ def test_a_feed_may_be_merged_in_parts_and_again(spark, awkward_dir, tmp_path, m
     assert_matches_sql(merged, updates_sql.MERGE_FEED_INTO_HISTORY, awkward_dir)
 
 
-def test_refreshing_in_parts_equals_a_rebuild_and_again_changes_nothing(spark, awkward_dir, tmp_path):
+def test_refreshing_in_parts_equals_a_rebuild_and_again_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     store = f"{tmp_path}/store"
-    for folder in feeds(awkward_dir, tmp_path):
+    for folder, broadcast_bytes in zip(feeds(awkward_dir, tmp_path), (2**20, 2**20, 0)):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
         updates.refresh_rolling_features(spark, folder, store)
     merged = updates.merge_feed_into_history(spark, awkward_dir).select(TXN_ID, *ESSENTIALS)
     rebuilt = add_entity_windows(merged, updates.LIVE_WINDOWS)
@@ -162,3 +166,26 @@ def test_refreshing_in_parts_equals_a_rebuild_and_again_changes_nothing(spark, a
     assert_same_rows(stored(), rebuilt.collect())
     assert updates.refresh_rolling_features(spark, awkward_dir, store).count() == 0
     assert_same_rows(stored(), rebuilt.collect())
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (updates.refresh_rolling_features, "txn_feed"),
+        (streams.stream_flag_repeats, "card_txns"),
+        (streams.stream_reconcile_reversals, "card_txns"),
+    ],
+)
+def test_a_small_batch_shuffles_and_writes_little(spark, data_dir, tmp_path, job, table):
+    history, rows = (pq.read_table(f"{data_dir}/{name}.parquet") for name in ("card_txns", table))
+    (tmp_path / f"{table}.parquet").mkdir()
+    if table == "txn_feed":
+        pq.write_table(history, tmp_path / "card_txns.parquet")
+    moved = []
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for number, batch in enumerate([rows[:-3], rows[-3:]]):
+            # A stream skips the files that it knows, whereas a refresh takes in all that it is given.
+            pq.write_table(batch, tmp_path / f"{table}.parquet" / f"{0 if table == 'txn_feed' else number}.parquet")
+            moved.append(rows_moved(spark, lambda: job(spark, str(tmp_path), f"{tmp_path}/store")))
+    for at_first, later in zip(*moved):
+        assert at_first > len(history) / 2 and later < len(history) / 50
