@@ -127,7 +127,7 @@ def add_history(rows: DataFrame, spec: HistorySpec, roles: Roles = Roles(), cens
         return timelines[entity].add_trailing(frame, spec.first_layer(entity), spec.second_layer(entity))
 
     if sum(timeline.is_sliced for timeline in timelines.values()) > 1:
-        # Every layer of a sliced entity is a shuffle. Joining afterwards keeps all other columns out of those.
+        # A sliced entity reads its rows more than once, so each starts from the inputs and is joined afterwards.
         inputs = only(rows, [roles.row_id, roles.time, *spec.inputs()])
         for entity in timelines:
             rows = rows.join(with_features(inputs, entity).drop(*inputs.columns[1:]), roles.row_id)

@@ -8,7 +8,9 @@ soon enough after the last of them in the period before. Two values per key and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,17 +40,24 @@ def add_link_distance(
     census.find_busy([*keys, _PERIOD] for keys in entities)
 
     is_linked = (F.col("_first") < F.struct(_AT, roles.row_id)) | (F.col("_last_before") > F.col(_AT) - span)
-    targets, reached = still_open.where(F.col(roles.label).cast("boolean")), []
-    for hop in range(1, max_hops + 1):
-        hops = F.coalesce("hops", F.when(is_linked, hop))
-        for keys in entities:
-            bounds = _bounds(targets, keys, roles)
-            marked = look_up(still_open, bounds, [*keys, _PERIOD], roles.row_id, census=census, nulls_match=False)
-            still_open = marked.withColumn("hops", hops).drop("_first", "_last_before")
-        if hop < max_hops:
-            judged = materialize(still_open, census.count)
-            targets, still_open = judged.where("hops IS NOT NULL"), judged.where("hops IS NULL")
+    targets, reached, order = still_open.where(F.col(roles.label).cast("boolean")), [], list(entities)
+    with ExitStack() as cached:
+        for hop in range(1, max_hops + 1):
+            hops = F.coalesce("hops", F.when(is_linked, hop))
+            for keys in order:
+                bounds = _bounds(targets, keys, roles)
+                marked = look_up(still_open, bounds, [*keys, _PERIOD], roles.row_id, census=census, nulls_match=False)
+                still_open = marked.withColumn("hops", hops).drop("_first", "_last_before")
+            if hop == max_hops:
+                still_open = materialize(still_open)
+                break
+            # Unlike a stored table, a cache keeps its partitioning. So the next hop starts with this hop's last entity.
+            judged = still_open.persist(StorageLevel.DISK_ONLY)
+            targets, still_open = materialize(judged.where("hops IS NOT NULL")), judged.where("hops IS NULL")
+            cached.close()
+            cached.callback(judged.unpersist)
             reached.append(targets)
+            order.reverse()
     return only(union_all([*reached, still_open]), [*rows.columns, "hops"])
 
 

@@ -53,7 +53,7 @@ class Slices:
         self, rows: DataFrame, keys: Sequence[str], row_id: str, look_back: int, spans: Sequence[int], census: Census
     ):
         self._keys, self._row_id = list(keys), row_id
-        self._is_busy = census.is_busy(keys)
+        self.is_busy = census.is_busy(keys)
         self._is_placed = all_present([*keys, AT])
         # Where a row stands in the order of events, and where it expires from a window of each span.
         self._entry = position(*keys, AT, F.lit(_ENTERS), row_id)
@@ -61,7 +61,7 @@ class Slices:
 
         sampled_back = look_back if look_back <= _MAX_SAMPLED_LOOK_BACK else 0
         fraction = census.fraction(max(POINTS_PER_SLICE, _POINTS_PER_LEAD_IN_ROW * sampled_back))
-        sample = rows.where(self._is_busy).select(*keys, AT, row_id).sample(fraction, seed=0)
+        sample = rows.where(self.is_busy).select(*keys, AT, row_id).sample(fraction, seed=0)
         events = self._events(sample, sampled_back)
         events_per_slice = max(round(fraction * census.slice_rows), 1) * (1 + len(spans))
         texts = {"cut": as_cut(POSITION), "lead_in": as_cut("lead_in"), "key": as_cut("key")}
@@ -81,7 +81,7 @@ class Slices:
         """Give each row its ``SLICE``, and add a copy of its ``values`` for every later slice that needs them."""
         home = reach = F.col(_HOME)
         if lead_in:
-            leads_in = self._is_busy & (self._entry > F.get(self._lead_ins, home))
+            leads_in = self.is_busy & (self._entry > F.get(self._lead_ins, home))
             reach = F.when(leads_in, F.get(self._reaches, home)).otherwise(home)
         expiries = [_expiry(span) for span in spans]
         travels = self._is_placed & (F.greatest(_REACH, home, *expiries) > home)
@@ -107,7 +107,7 @@ class Slices:
         spans = sorted({span for _, span in totals.values()})
         places = [_HOME, *map(_expiry, spans)]
         journeys = (
-            self._located(rows.where(self._is_busy & self._is_placed), spans)
+            self._located(rows.where(self.is_busy & self._is_placed), spans)
             .groupBy(*self._keys, *places)
             .agg(*(tally.alias(name) for name, (tally, _) in totals.items()))
         )
@@ -133,11 +133,11 @@ class Slices:
     def _located(self, rows: DataFrame, spans: Iterable[int]) -> DataFrame:
         """Add each row's own slice and, per span, the slice in which it expires."""
         places = {_HOME: self._entry} | {_expiry(span): self._exits[span] for span in spans}
-        return self._cuts.locate(rows, {name: F.when(self._is_busy, place) for name, place in places.items()})
+        return self._cuts.locate(rows, {name: F.when(self.is_busy, place) for name, place in places.items()})
 
     def _with_counted_lead_ins(self, rows: DataFrame, cuts: Sequence[Row], look_back: int) -> list[Row]:
         """The cuts with the exact number of ``rows`` up to each, and a ``lead_in`` ``look_back`` rows before it."""
-        located = self._located(rows.where(self._is_busy & self._is_placed), [])
+        located = self._located(rows.where(self.is_busy & self._is_placed), [])
         backwards = Window.partitionBy(*self._keys, _HOME).orderBy(F.desc(AT), F.desc(self._row_id))
         start = F.when(F.row_number().over(backwards) > look_back, self._entry).otherwise(self._beginning(rows))
         slices = located.withColumn("_start", start).groupBy(as_cut(position(*self._keys)), _HOME)

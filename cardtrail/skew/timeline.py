@@ -8,7 +8,9 @@ is too busy for one task is cut into ``Slices`` first.
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -85,7 +87,7 @@ class Timeline:
             raise ValueError("keys must be a non-empty list of column names")
         if any(isinstance(width, int) and width < 1 for width in self._widths):
             raise ValueError("a window holds at least one row")
-        self._time = roles.time
+        self._keys, self._time, self._row_id = list(keys), roles.time, roles.row_id
         self._source = self._timed(rows)
         self._is_placed = all_present([*keys, AT])
 
@@ -95,8 +97,6 @@ class Timeline:
             self._slices = Slices(
                 self._source, keys, roles.row_id, _look_back(self._widths), _spans(self._widths), census
             )
-        group = Window.partitionBy(*keys, *([SLICE] if self._slices else []))
-        self._in_order, self._in_time = group.orderBy(AT, roles.row_id), group.orderBy(AT)
 
     @property
     def is_sliced(self) -> bool:
@@ -105,10 +105,14 @@ class Timeline:
 
     def add_trailing(self, rows: DataFrame, *layers: Sequence[Trailing]) -> DataFrame:
         """Add the requested sums and counts. Each layer may run over the columns of the layers before it."""
-        rows = self._timed(rows)
-        for layer in filter(None, layers):
-            rows = self._add_layer_in_bands(rows, layer)
-        return rows.drop(AT)
+        rows, layers = self._timed(rows), list(filter(None, layers))
+        if not self._slices or len(layers) < 2:
+            return reduce(self._add_layer_in_bands, layers, rows).drop(AT)
+        # Slices take a shuffle for each layer, so only the busy keys go that way. All others take one in all.
+        is_busy, whole = self._slices.is_busy, copy(self)
+        whole._slices = None
+        sliced = reduce(self._add_layer_in_bands, layers, rows.where(is_busy))
+        return reduce(whole._add_layer_in_bands, layers, rows.where(~is_busy)).unionByName(sliced).drop(AT)
 
     def add_previous(self, rows: DataFrame, gap: str, previous: Mapping[str, str]) -> DataFrame:
         """Add the microseconds since the key's previous row as ``gap``, and that row's columns under new names."""
@@ -118,6 +122,14 @@ class Timeline:
         added |= {name: F.when(follows, F.lag(named(c)).over(self._in_order)) for name, c in previous.items()}
         return self._originals(self._spread(self._timed(rows), previous.values(), [2]), rows.columns, added)
 
+    @property
+    def _in_time(self) -> WindowSpec:
+        return Window.partitionBy(*self._keys, *([SLICE] if self._slices else [])).orderBy(AT)
+
+    @property
+    def _in_order(self) -> WindowSpec:
+        return self._in_time.orderBy(AT, self._row_id)
+
     def _timed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(AT, epoch_micros(rows, self._time))
 

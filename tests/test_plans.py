@@ -11,7 +11,7 @@ from cardtrail.plans.settings import ACCOUNT, transactions
 from cardtrail.sources.deliveries import decode_csv, decode_json_lines
 from cardtrail.sources.tables import read_table
 from cardtrail.storage.scratch import materialize
-from tests.support import physical_plan, session_settings
+from tests.support import own_nodes, physical_plan, session_settings
 
 # The JVM interprets any method that is longer than this many bytes.
 LONGEST_COMPILED_METHOD = 8_000
@@ -40,13 +40,17 @@ def test_shuffles_are_few_and_python_stays_out(spark, data_dir, job, shuffles):
     assert not re.search("Python|InArrow|InPandas", plan)
 
 
-def test_each_hop_shuffles_its_open_rows_and_its_bounds_once_per_entity(spark, data_dir, monkeypatch):
-    plans = []
-    monkeypatch.setattr(links, "materialize", lambda rows, _: plans.append(physical_plan(rows)) or materialize(rows))
+def test_four_hops_shuffle_the_open_rows_five_times(spark, data_dir, monkeypatch):
+    cached, stored, frame = [], [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows, level: cached.append(own_nodes(rows)) or persist(rows, level))
+    monkeypatch.setattr(links, "materialize", lambda rows: stored.append(own_nodes(rows)) or materialize(rows))
     with session_settings(spark, NO_BROADCASTS):
-        plans.append(physical_plan(features.fraud_link_distance(spark, data_dir)))
-    assert [(plan.count("Exchange"), plan.count("partial_min")) for plan in plans] == [(4, 2)] * 4
-    assert not re.search("Window|Python|InArrow|InPandas", "".join(plans))
+        features.fraud_link_distance(spark, data_dir)
+    plans = [*cached, stored[-1]]
+    # Each hop also shuffles the bounds of both entities.
+    assert [nodes.count("Exchange") - 2 for nodes in plans] == [2, 1, 1, 1]
+    assert not re.search("Window|Python|InArrow|InPandas", str(plans))
 
 
 def test_only_charges_that_may_be_reversed_are_shuffled(spark, data_dir):
