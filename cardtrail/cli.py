@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[
     options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in offered.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:{max(map(len, offered))}}  {inspect.getdoc(job).splitlines()[0]}")
         return
 
     job, settings = offered[options.job], dict(options.settings)

@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardtrail-"))
+    context.setCheckpointDir(TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").path)
     return context.getCheckpointDir()
 
 
@@ -73,9 +73,11 @@ def _materialize_in(scope: ExitStack | None, rows: DataFrame, expected_rows: int
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Nothing reads the shuffles behind a written table again, so they need not wait for garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+    if spark.conf.get(_RELEASE_SHUFFLES) == "true":
+        yield
+        return
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, "false")
