@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+
+# So many suffixes are compared at a time, which keeps them in the processor's cache.
+_COMPARED_AT_ONCE = 1_024
 
 
 def longest_previous_factors(suffixes: np.ndarray) -> np.ndarray:
@@ -13,19 +14,26 @@ def longest_previous_factors(suffixes: np.ndarray) -> np.ndarray:
     The suffixes are the rows of a matrix of bytes, in text order and cut to equal depth. Of all earlier suffixes the
     best match is the nearest in suffix order on one side or the other: the previous or the next smaller position.
     """
-    count, depth = suffixes.shape
-    strings = pa.Array.from_buffers(pa.binary(depth), count, [None, pa.py_buffer(suffixes)])
-    suffix_array = pc.array_sort_indices(strings).to_numpy().astype(np.int32)
-    factors = np.zeros(count, np.int64)
+    suffix_array, factors = sort_suffixes(suffixes), np.zeros(len(suffixes), np.int64)
     for positions in (suffix_array, suffix_array[::-1].copy()):
         nearest = previous_smaller(positions)
-        later, earlier = positions[nearest >= 0], positions[nearest[nearest >= 0]]
-        differs = np.ones((len(later), depth + 1), bool)
-        np.not_equal(suffixes.take(later, axis=0), suffixes.take(earlier, axis=0), out=differs[:, :depth])
-        factors[later] = np.maximum(factors[later], differs.argmax(axis=1))
+        can_gain = (nearest >= 0) & (factors[positions] < suffixes.shape[1])
+        later, earlier = positions[can_gain], positions[nearest[can_gain]]
+        factors[later] = np.maximum(factors[later], _common_prefixes(suffixes, later, earlier))
     return factors
 
 
+def sort_suffixes(suffixes: np.ndarray) -> np.ndarray:
+    """The suffix array. Sorting by the first bytes as numbers leaves the slower sort of whole rows little to do."""
+    count, depth = suffixes.shape
+    heads = np.zeros((count, 8), np.uint8)
+    heads[:, :depth] = suffixes[:, :8]
+    low = np.uint64(2 ** count.bit_length() - 1)
+    tagged = (heads.view(">u8").ravel() & ~low) | np.arange(count, dtype=np.uint64)
+    rough = (np.sort(tagged) & low).astype(np.int32)
+    return rough[np.argsort(suffixes.take(rough, axis=0).view(f"V{depth}").ravel(), kind="stable")]
+
+
 def previous_smaller(values: np.ndarray) -> np.ndarray:
     """For each of some distinct values, the index of the nearest smaller one before it, or -1.
 
@@ -45,3 +53,13 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
         searching = passed[level]
         nearest[searching] -= 2**level * (minima[level][nearest[searching]] > values[searching])
     return nearest - 1
+
+
+def _common_prefixes(suffixes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    lengths = np.empty(len(first), np.int64)
+    for start in range(0, len(first), _COMPARED_AT_ONCE):
+        part = slice(start, start + _COMPARED_AT_ONCE)
+        differs = suffixes.take(first[part], axis=0) != suffixes.take(second[part], axis=0)
+        found = differs.argmax(axis=1)
+        lengths[part] = np.where(differs[:, 0] | (found > 0), found, suffixes.shape[1])
+    return lengths
