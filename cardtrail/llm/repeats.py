@@ -39,6 +39,9 @@ from cardtrail.storage.scratch import materialize, scratch_scope
 
 SHARD_WINDOWS = 2**17
 
+# Pieces overlap, and typically take this many bytes for each of their windows.
+_BYTES_PER_WINDOW = 4
+
 # Anchors are found in stretches that fit the processor's cache. A position within one fits the low bits of a hash.
 _STRETCH = 2**15
 _POSITION_MASK = np.uint64(2**20 - 1)
@@ -113,7 +116,7 @@ def _unpack_texts(block: Mapping[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarra
 
 
 class _Anchored(NamedTuple):
-    """Runs of windows with equal anchors. A run's load is its windows, and one more if its anchor recurs within it."""
+    """Runs of windows with equal anchors. A run's load is its bytes, and one more if its anchor recurs within it."""
 
     starts: np.ndarray
     windows: np.ndarray
@@ -138,7 +141,7 @@ def _anchored(content: np.ndarray, offsets: np.ndarray, width: int) -> _Anchored
         # In periodic text the same anchor comes up again and again, and makes a single run.
         heads, merged = arrays.runs(anchors, is_inside)
         windows = arrays.run_sums(windows, merged)
-        columns = (first + starts[heads], windows, anchors[heads], windows + (merged > 1))
+        columns = (first + starts[heads], windows, anchors[heads], windows + width - 1 + (merged > 1))
         found.append(_Anchored(*(column[is_inside[heads]] for column in columns)))
     return _Anchored(*map(np.concatenate, zip(*found)))
 
@@ -178,8 +181,9 @@ def _cut_pieces(
         loads = np.empty_like(found.loads)
         loads[places] = np.repeat(read_totals(block["totals"]), arrays.runs(keys)[1])
 
-        chosen = np.flatnonzero(loads > found.windows)
-        starts, windows, is_crowded = found.starts[chosen], found.windows[chosen], loads[chosen] > shard_windows
+        chosen = np.flatnonzero(loads >= found.windows + width)
+        starts, windows = found.starts[chosen], found.windows[chosen]
+        is_crowded = loads[chosen] > _BYTES_PER_WINDOW * shard_windows
         source = content.tobytes()
         texts = [source[start:end] for start, end in zip(starts.tolist(), (starts + windows + width - 1).tolist())]
         pieces = pa.record_batch(
