@@ -30,7 +30,9 @@ class _DailyLog:
         return self._table.read().drop(_DAY)
 
     def _append(self, rows: DataFrame, label: str) -> DataFrame:
-        self._table.append(rows.withColumn(_DAY, period_number(epoch_micros(rows, self._time), DAY)), label)
+        dated = rows.withColumn(_DAY, period_number(epoch_micros(rows, self._time), DAY))
+        # Otherwise every task would write a small file for every day.
+        self._table.append(dated.hint("rebalance", _DAY), label)
         return self._table.written(label).drop(_DAY)
 
     def _near(self, rows: DataFrame, margin: int = 0) -> DataFrame:
