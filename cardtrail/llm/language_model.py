@@ -22,7 +22,7 @@ from cardtrail.llm.support.arrays import offsets_of, owners_of, run_sums, runs,
 from cardtrail.llm.support.batches import BLOCK_BYTES, each_row, map_batches
 from cardtrail.llm.support.tally import read_totals, tally
 from cardtrail.llm.support.words import block_words, hashes_of, ngram_hashes, word_blocks
-from cardtrail.storage.scratch import scratch_scope
+from cardtrail.storage.scratch import materialize, scratch_scope
 
 MAX_ORDER = 5
 
@@ -154,7 +154,9 @@ def _held_out_counts(counted: DataFrame, training: _Training) -> pa.Table:
     ratios = [f"ratio_{order}" for order in range(training.order + 1)]
     schema = ", ".join(["bucket int, cell long, tokens long", *(f"{name} double" for name in ratios)])
     cells = map_batches(counted, _count_cells, schema, training=training)
-    return cells.groupBy("bucket", "cell").agg(*(F.sum(name).alias(name) for name in ["tokens", *ratios])).toArrow()
+    summed = cells.groupBy("bucket", "cell").agg(*(F.sum(name).alias(name) for name in ["tokens", *ratios]))
+    # Storing them frees the disk that the shuffled blocks take, before scoring shuffles those again.
+    return materialize(summed).toArrow()
 
 
 def _count_cells(batches: Iterable[pa.RecordBatch], training: _Training) -> Iterator[pa.RecordBatch]:
