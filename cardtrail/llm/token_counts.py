@@ -84,7 +84,7 @@ class TokenLedger:
 
     def _entries(self, counts: DataFrame, deleted: DataFrame) -> DataFrame:
         gone = materialize(deleted.selectExpr("bigint(doc_id)").dropna().distinct())
-        state = F.expr("struct(coalesce(bigint(n_tokens), 0) n_tokens, string(source) source, string(lang) lang) state")
+        state = "struct(coalesce(bigint(n_tokens), 0) n_tokens, string(source) source, string(lang) lang) AS state"
         offered = counts.selectExpr("bigint(doc_id)", "string(tokenizer_version)", state).dropna(subset="doc_id")
         chosen = offered.groupBy(*_KEY).agg(F.max("state").alias("state")).selectExpr(*_KEY, "state.*", "1L AS n_docs")
         entries = added = materialize(chosen.join(gone, "doc_id", "left_anti"))
