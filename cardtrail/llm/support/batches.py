@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cardtrail.llm.support.arrays import offsets_of, slices_by_weight
@@ -20,13 +19,34 @@ BLOCK_BYTES = 4 * 2**20
 # What a row counts for besides its text, which bounds a block of empty texts too.
 _ROW_BYTES = 64
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(
     rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: T.StructType | str, **settings: Any
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library that takes the batches and then ``settings``."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(partial(function, **settings), schema)
+    prepare_workers(rows.sparkSession)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from function(batches, **settings)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the Python workers with the library, and with small batches unless the session has chosen a size."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would otherwise keep its largest size while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from cardtrail.functions.frames import on_all_cores
 from cardtrail.llm.pu_learning import SparseRows, fit_non_negative
 from cardtrail.llm.support.arrays import owners_of, run_sums, runs, sort_hashes
-from cardtrail.llm.support.batches import in_blocks, list_cells, map_batches
+from cardtrail.llm.support.batches import in_blocks, list_cells, map_batches, prepare_workers
 from cardtrail.llm.support.words import Words, hashes_of
 from cardtrail.storage.scratch import materialize, scratch_scope
-from cardtrail.storage.shipping import ship_library
 
+_BLOCK_BYTES = 2**21
 _STEM_BYTES = (4, 5, 6)
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -61,11 +61,11 @@ class ToxicityModel:
         return docs.where(self._scores(docs) < threshold)
 
     def _scores(self, docs: DataFrame) -> Column:
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            blocks = in_blocks([pa.record_batch({"text": texts})])
+            blocks = in_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES)
             scores = [_feature_rows(block["text"], self.features).scores(self.weights) for block in blocks]
             return pa.array(np.concatenate([np.zeros(0), *scores]))
 
@@ -150,7 +150,7 @@ def _words(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
 
 
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in in_blocks(batches):
+    for docs in in_blocks(batches, _BLOCK_BYTES):
         words, kinds = _words(docs["text"])
         owners, is_positive = owners_of(words.lengths), docs["is_positive"].cast(pa.int64()).to_numpy()
         for hashes in kinds:
@@ -177,7 +177,7 @@ def _feature_rows(texts: pa.Array, features: np.ndarray) -> SparseRows:
 
 
 def _reduce(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for docs in in_blocks(batches):
+    for docs in in_blocks(batches, _BLOCK_BYTES):
         matrix = _feature_rows(docs["text"], features)
         lengths = np.bincount(matrix.rows, minlength=matrix.count)
         identity = hashes_of(docs["text"]).view(np.int64)
