@@ -7,6 +7,9 @@
    the prefix tokens in each cell tells every set which cells it must visit.
 4. A tile joins the residents of a cell with a bounded share of its visitors, as ``set_relations`` describes. It gives
    out only link counts and a spanning forest, never the pairs.
+
+Where only the groups are wanted, links within a group need not all be found. Crowds of similar sets are then first tied
+together in overlapping tiles, and step 3 leaves out the visits between sets that are known to be connected.
 """
 
 from __future__ import annotations
@@ -45,6 +48,9 @@ _SET_VOLUME = 256
 # A token is the binary logarithm of a shingle's frequency, followed by this many bits of the shingle's hash.
 _HASH_BITS = 57
 
+# Similar sets that fill no more than this many cells are joined about as cheaply as they would be tied together first.
+_CROWD_CELLS = 8
+
 _SET = (
     "doc_id long, size long, fingerprint binary, top_frequency long, home long, volume long, "
     "prefix array<struct<token: long, reach: long>>, tokens binary"
@@ -68,22 +74,15 @@ def similar_documents(
 
     Equal sets cost nothing however many they are. A group of different sets that are all alike is spread over tiles of
     about ``cell_volume`` tokens a side, but counting its links exactly takes work that grows with its square.
+    ``later_copies`` finds the same groups without that work.
     """
-    if shingle_words < 1:
-        raise ValueError(f"a shingle needs at least one word, not {shingle_words}")
     threshold = Threshold.of(similarity)
     with scratch_scope() as keep:
-        sets = _ordered_sets(one_row_per_id(docs, "doc_id", ["text"]), shingle_words, threshold, block_bytes)
-        shared = sets.where("top_frequency > 1")
-        classes = shared.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-        members = materialize(shared.select("doc_id", "fingerprint").join(materialize(classes), "fingerprint"))
-        leaders = members.where("doc_id = node").select("doc_id", "copies")
-        distinct = materialize(shared.join(leaders, "doc_id").where("top_frequency > copies"))
-        found = _join(distinct, threshold, cell_volume)
-
+        sets = _ordered_sets(docs, shingle_words, threshold, block_bytes)
+        members, distinct = _equal_sets(sets)
+        found = _counted_links(distinct, threshold, cell_volume)
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        roots = connected_components(found.where("node != root"))
-        grouped = members.join(materialize(links.join(roots, "node", "left")), "node", "left")
+        grouped = members.join(materialize(links.join(_components(found), "node", "left")), "node", "left")
         result = sets.select("doc_id", "size").join(grouped, "doc_id", "left")
         return keep(
             result.selectExpr(
@@ -95,16 +94,38 @@ def similar_documents(
         )
 
 
+def later_copies(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    block_bytes: int = BLOCK_BYTES,
+    cell_volume: int = CELL_VOLUME,
+) -> DataFrame:
+    """The ``doc_id`` and ``component_id`` of those rows of ``similar_documents`` in which the two differ.
+
+    The groups are just as exact, and odd rows are treated alike. But links are not counted, and so a huge group of near
+    copies takes work in proportion to its size. Only a text that almost joins such a group is compared with all of it.
+    """
+    threshold = Threshold.of(similarity)
+    with scratch_scope() as keep:
+        members, distinct = _equal_sets(_ordered_sets(docs, shingle_words, threshold, block_bytes))
+        grouped = members.join(_components(_spanning_links(distinct, threshold, cell_volume)), "node", "left")
+        named = grouped.select("doc_id", F.coalesce("root", "node").alias("component_id"))
+        return keep(named.where("doc_id != component_id"))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id in each component of ``similar_documents``."""
-    unique = one_row_per_id(docs, "doc_id", ["text"])
-    later = similar_documents(unique, shingle_words, similarity).where("doc_id != component_id")
+    later, unique = later_copies(docs, shingle_words, similarity), one_row_per_id(docs, "doc_id", ["text"])
     return unique.select("doc_id", F.struct("*").alias("row")).join(later, "doc_id", "left_anti").select("row.*")
 
 
 def _ordered_sets(docs: DataFrame, width: int, threshold: Threshold, block_bytes: int) -> DataFrame:
+    if width < 1:
+        raise ValueError(f"a shingle needs at least one word, not {width}")
     with scratch_scope() as keep:
-        blocks = word_blocks(docs, {"doc_id": F.col("doc_id").cast("long")}, block_bytes)
+        unique = one_row_per_id(docs, "doc_id", ["text"])
+        blocks = word_blocks(unique, {"doc_id": F.col("doc_id").cast("long")}, block_bytes)
         totals = tally(blocks, partial(_local_frequencies, width=width), blocks.agg(total("n_words")).first()[0])
         return keep(map_batches(blocks.join(totals, "block", "left"), _order, _SET, width=width, threshold=threshold))
 
@@ -165,26 +186,96 @@ def _prefixes(
     return {"top_frequency": top_frequencies, "home": homes, "volume": lengths + _SET_VOLUME, "prefix": entries}
 
 
-def _join(sets: DataFrame, threshold: Threshold, cell_volume: int) -> DataFrame:
+def _equal_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each document the ``node`` that stands for its set, and the sets of those nodes that may link with others."""
+    shared = sets.where("top_frequency > 1")
+    classes = shared.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    members = materialize(shared.select("doc_id", "fingerprint").join(materialize(classes), "fingerprint"))
+    leaders = members.where("doc_id = node").select("doc_id", "copies")
+    return members, materialize(shared.join(leaders, "doc_id").where("top_frequency > copies"))
+
+
+def _components(found: DataFrame) -> DataFrame:
+    return connected_components(found.where("node != root"))
+
+
+def _counted_links(sets: DataFrame, threshold: Threshold, cell_volume: int) -> DataFrame:
     """Rows that tie a ``node`` to a ``root`` no greater than itself, and credit it with ``links``."""
+    entries = _prefix_entries(sets, cell_volume).withColumn("root", F.col("doc_id"))
+    visits = _visits(entries, _listed(entries), ["token"])
+    return _join_tiles(_seats(visits, cell_volume), sets, threshold, count_links=True)
+
+
+def _spanning_links(sets: DataFrame, threshold: Threshold, cell_volume: int) -> DataFrame:
+    """Rows that tie a ``node`` to a ``root``, enough of them to connect all that ``_counted_links`` connects."""
+    crowded = sets.where((F.col("top_frequency") - F.col("copies")) * F.col("volume") > _CROWD_CELLS * cell_volume)
+    if crowded.isEmpty():
+        return _counted_links(sets, threshold, cell_volume)
+    known = _components(_join_tiles(_crowd_seats(crowded, cell_volume), sets, threshold, count_links=False))
+    entries = _prefix_entries(sets.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left"), cell_volume)
+    visits = _visits_between_groups(entries.withColumn("root", F.coalesce("root", "doc_id")))
+    return known.unionByName(_join_tiles(_seats(visits, cell_volume), sets, threshold, count_links=False).drop("links"))
+
+
+def _crowd_seats(sets: DataFrame, cell_volume: int) -> DataFrame:
+    """Seat each set in a random tile for each of the two first tokens of the commonest kind in its prefix.
+
+    As these tiles overlap, their links connect nearly all of a dense group. Each tile of a token also gets the set with
+    the fewest rare tokens, since variants that are too far from each other often all link with their original.
+    """
+    tokens = F.col("prefix.token")
+    common = F.filter(tokens, lambda token: F.shiftright(token, _HASH_BITS) == F.shiftright("home", _HASH_BITS))
+    typicality = F.struct(F.size(common) / F.size(tokens), "doc_id").alias("typicality")
+    cells = materialize(sets.select("doc_id", "volume", typicality, F.explode(F.slice(common, 1, 2)).alias("cell")))
+    dealt = materialize(_in_parts(cells, "cell", cell_volume))
+    centres = dealt.groupBy("cell", "parts").agg(F.max_by("doc_id", "typicality").alias("doc_id"))
+    everywhere = centres.selectExpr("doc_id", "cell", "explode(sequence(0, parts - 1)) AS part")
+    seats = dealt.select("doc_id", "cell", "part").union(everywhere).distinct()
+    return seats.selectExpr("doc_id", "doc_id AS root", "cell", "part AS tile", "true AS resides", "true AS probes")
+
+
+def _prefix_entries(sets: DataFrame, cell_volume: int) -> DataFrame:
+    """A row for each ``token`` in the prefix of a set, with its ``reach`` and the set's ``home_cell``."""
     cells = group_count(sets.sparkSession, sets.agg(total("volume")).first()[0], cell_volume)
-    homed = _in_parts(sets.select("doc_id", "size", "volume", "home", "prefix"), "home", cell_volume)
-    home_cell = F.pmod(F.xxhash64("home", "part"), F.lit(cells)).alias("home_cell")
-    entries = homed.select("doc_id", "size", "volume", home_cell, F.inline("prefix"))
+    homed = _in_parts(sets.drop("tokens"), "home", cell_volume)
+    return homed.select("*", F.pmod(F.xxhash64("home", "part"), F.lit(cells)).alias("home_cell"), F.inline("prefix"))
+
 
-    listed = entries.where("reach >= size").groupBy("token", F.col("home_cell").alias("cell"))
-    directory = materialize(listed.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach")))
-    reachable = entries.join(directory, "token").where("least_size <= least(size, reach) AND most_reach >= size")
-    visits = materialize(reachable.selectExpr("doc_id", "volume", "cell", "cell = home_cell AS resides").distinct())
+def _listed(entries: DataFrame) -> DataFrame:
+    """The entries by which a set can be found from one that is at least as large."""
+    return entries.where("reach >= size")
 
+
+def _visits(entries: DataFrame, listed: DataFrame, keys: list[str]) -> DataFrame:
+    """For each set every ``cell`` with ``listed`` entries that agree with one of its ``entries`` on the ``keys``."""
+    by_cell = listed.groupBy(*keys, F.col("home_cell").alias("cell"))
+    directory = materialize(by_cell.agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach")))
+    reachable = entries.join(directory, keys).where("least_size <= least(size, reach) AND most_reach >= size")
+    return reachable.selectExpr("doc_id", "root", "volume", "cell", "cell = home_cell AS resides")
+
+
+def _visits_between_groups(entries: DataFrame) -> DataFrame:
+    """Like ``_visits``, but the sets of a token's largest known group visit only the cells of its other sets."""
+    sizes = entries.where("root != doc_id").groupBy("token", "root").count()
+    largest = materialize(sizes.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("largest")))
+    marked = entries.join(largest, "token", "left").withColumn("inside", F.col("root").eqNullSafe(F.col("largest")))
+    seen_from = F.when(F.col("root") != F.col("largest"), F.lit([False, True])).otherwise(F.lit([False]))
+    away = _visits(marked, _listed(marked).withColumn("inside", F.explode(seen_from)), ["token", "inside"])
+    return away.union(_listed(entries).selectExpr("doc_id", "root", "volume", "home_cell", "true"))
+
+
+def _seats(visits: DataFrame, cell_volume: int) -> DataFrame:
+    """Deal the visitors of each cell to tiles, in all of which its residents sit."""
     tiles = F.when(F.col("resides"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    tiled = _in_parts(visits, "cell", cell_volume).withColumn("tile", F.explode(tiles))
-    seats = tiled.selectExpr("doc_id", "cell", "tile", "resides", "tile = part AS probes")
-    seated = seats.join(sets.select("doc_id", "size", "copies", "home", "tokens"), "doc_id")
+    tiled = _in_parts(materialize(visits.distinct()), "cell", cell_volume).withColumn("tile", F.explode(tiles))
+    return tiled.selectExpr("doc_id", "root", "cell", "tile", "resides", "tile = part AS probes")
 
+
+def _join_tiles(seats: DataFrame, sets: DataFrame, threshold: Threshold, count_links: bool) -> DataFrame:
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, threshold)
+        return _join_tile(tile, threshold, count_links)
 
+    seated = seats.join(sets.select("doc_id", "size", "copies", "home", "tokens"), "doc_id")
     return materialize(seated.groupBy("cell", "tile").applyInArrow(join_tile, "node long, root long, links long"))
 
 
@@ -195,7 +286,7 @@ def _in_parts(sets: DataFrame, key: str, volume: int) -> DataFrame:
     return dealt.withColumn("part", F.pmod(F.xxhash64("doc_id", key), "parts"))
 
 
-def _join_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
+def _join_tile(tile: pa.Table, threshold: Threshold, count_links: bool) -> pa.Table:
     # Similar sets follow each other in this order, so that a probe finds a donor.
     sets = as_one(tile.sort_by([("home", "ascending"), ("size", "ascending")]).to_batches())
     ids, sizes, copies = (sets[name].to_numpy() for name in ("doc_id", "size", "copies"))
@@ -207,11 +298,13 @@ def _join_tile(tile: pa.Table, threshold: Threshold) -> pa.Table:
     overlaps = DerivedOverlaps(held, lengths[residents])
 
     ranks = np.argsort(np.lexsort((ids, sizes)))
-    roots, links = ids.copy(), np.zeros(len(ids), np.int64)
+    roots, links = sets["root"].to_numpy().copy(), np.zeros(len(ids), np.int64)
     for probe in np.flatnonzero(sets["probes"].to_numpy(zero_copy_only=False)):
         own = tokens[offsets[probe] : offsets[probe + 1]]
         candidates = index.candidates(own, sizes[probe])
         candidates = candidates[ranks[residents[candidates]] < ranks[probe]]
+        if not count_links:
+            candidates = candidates[roots[residents[candidates]] != roots[probe]]
         if not len(candidates):
             continue
         others = residents[candidates]

@@ -6,11 +6,11 @@ import numpy as np
 import pytest
 
 from cardtrail.llm import jobs
-from cardtrail.llm.jaccard import drop_near_duplicates, similar_documents
+from cardtrail.llm.jaccard import drop_near_duplicates, later_copies, similar_documents
 from cardtrail.llm.set_relations import DerivedOverlaps, SkippingIndex, Threshold
 from cardtrail.llm.support.components import connected_components
 from tests.llm.corpus import documents, edited, lowered_words, mixed_texts, numbered, prose
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, rows_moved, table_rows
 
 
 def plain_join(rows, width, similarity):
@@ -43,6 +43,27 @@ def test_the_join_equals_comparing_all_pairs(spark, width, similarity, cell_volu
     assert_same_rows(found.collect(), plain_join(rows, width, similarity))
 
 
+@pytest.mark.parametrize("width, similarity", [(5, 0.8), (1, 0.5)])
+def test_groups_stay_exact_when_links_within_crowds_are_skipped(spark, width, similarity):
+    rows = numbered(mixed_texts() + large_family(random.Random(3)) + large_family(random.Random(5)))
+    found = later_copies(documents(spark, rows), width, similarity, block_bytes=30_000, cell_volume=2000)
+    expected = [(doc_id, first) for doc_id, _, first, _ in plain_join(rows, width, similarity) if doc_id != first]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_huge_group_costs_in_proportion_to_its_size(spark):
+    rng = random.Random(6)
+    original = prose(rng, 150)
+
+    def shuffled_rows(count):
+        docs, found = documents(spark, [(doc_id, edited(rng, original, 2)) for doc_id in range(count)]), []
+        shuffled, _ = rows_moved(spark, lambda: found.extend(later_copies(docs, cell_volume=10_000).collect()))
+        assert sorted(map(tuple, found)) == [(doc_id, 0) for doc_id in range(1, count)]
+        return shuffled
+
+    assert shuffled_rows(2000) < 5 * shuffled_rows(500)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     exactly_four_fifths = [(4, "a b c d"), (2, "A b c d e"), (3, "a b c x y")]
     odd_ids = [(None, "p q"), (7, "r s"), (7, "r s"), (7, "a b c d"), (8, None), (9, None)]
@@ -54,6 +75,7 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert similar_documents(documents(spark, [])).collect() == []
+    assert later_copies(documents(spark, [])).collect() == []
 
 
 def test_the_index_skips_by_size_and_by_position():
