@@ -24,7 +24,7 @@ from cardtrail.llm.support.words import Words, hashes_of
 from cardtrail.storage.scratch import materialize, scratch_scope
 
 _BLOCK_BYTES = 2**21
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 # A feature is kept if so many toxic documents have it, and so large a share of all that have it seems to be toxic.
