@@ -35,6 +35,19 @@ def test_unconfirmed_toxic_documents_are_found_among_the_unlabelled(spark):
     assert model.filter(unseen).collect() == unseen.where("doc_id IS NOT NULL").collect()
 
 
+def test_a_long_stem_is_told_from_a_harmless_word_that_starts_alike(spark):
+    rng = random.Random(11)
+
+    def text(is_toxic):
+        # The stem is made up for the test, and no two of its forms are the same.
+        forms = [f"grobble{prose(rng, 4).replace(' ', '')}" if is_toxic else "grobblin" for _ in range(3)]
+        return " ".join([prose(rng, 60), *forms])
+
+    docs = documents(spark, [(doc_id, text(doc_id % 5 == 0)) for doc_id in range(500)])
+    scores = fit_toxicity(docs, ids(spark, range(0, 500, 10)), prior=0.2).score(docs).collect()
+    assert {row.doc_id for row in scores if row.predicted} == set(range(0, 500, 5))
+
+
 def test_the_risk_on_negatives_is_not_driven_below_zero():
     def own_features(count, first):
         return SparseRows(count, np.arange(count), first + np.arange(count), np.ones(count))
