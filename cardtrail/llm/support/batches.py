@@ -8,6 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,6 +22,9 @@ _ROW_BYTES = 64
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# What this Python worker holds between tasks, by stage and name.
+_held: dict[tuple[int | None, str], Any] = {}
+
 
 def map_batches(
     rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: T.StructType | str, **settings: Any
@@ -43,12 +47,30 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES)
 
 
+def held_for_stage[Held](name: str, build: Callable[[], Held]) -> Held:
+    """Build something once for all the tasks of the current stage that run in this Python worker."""
+    key = _stage(), name
+    if key not in _held:
+        _held[key] = build()
+        release_memory()
+    return _held[key]
+
+
 def release_memory() -> None:
-    """Hand freed memory back. A worker outlives its task, and would otherwise keep its largest size while it idles."""
+    """Hand back freed memory and what other stages held. A worker would otherwise keep its largest size."""
+    for key in [key for key in _held if key[0] != _stage()]:
+        del _held[key]
     pa.default_memory_pool().release_unused()
+    # Arrow's own allocator keeps tens of megabytes even so, and cannot reuse what NumPy has freed.
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.system_memory_pool().release_unused()
 
 
+def _stage() -> int | None:
+    task = TaskContext.get()
+    return task and task.stageId()
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``block_bytes`` of ``text``, which is never null. No text is cut."""
     held, held_bytes = [], 0

@@ -35,7 +35,8 @@ from cardtrail.storage.scratch import materialize, scratch_scope
 FILE_TOKENS = 2**28
 
 _FILE_DOCUMENTS = 2**21
-_TOKENS_PER_READ = 2**21
+_TEXT_BYTES_PER_WRITE = 2**21
+_TOKENS_PER_READ = 2**18
 _FOOTER = struct.Struct("<QQQqQ8s")
 _MAGIC = b"CTOKENS1"
 _MANIFEST = "file string, n_docs long, n_tokens long, start long"
@@ -116,7 +117,7 @@ def _write_files(
     batches: Iterable[pa.RecordBatch], folder: BlobFolder, tokenizer: SharedTokenizer, end_id: int, file_tokens: int
 ) -> Iterator[pa.RecordBatch]:
     width = 2 if max(tokenizer.largest_id, end_id) < 2**16 else 4
-    blocks = in_blocks(batches, min(file_tokens, 2 * _TOKENS_PER_READ))
+    blocks = in_blocks(batches, min(file_tokens, _TEXT_BYTES_PER_WRITE))
     for number, opening in enumerate(blocks):
         name, sink = folder.create(number, ".tokens")
         doc_ids, lengths, n_docs, n_tokens = [], [], 0, 0

@@ -7,7 +7,6 @@ import os
 import re
 import uuid
 from array import array
-from functools import lru_cache
 from itertools import batched, starmap
 from pathlib import Path
 
@@ -18,7 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cardtrail.llm.support.arrays import run_sums
-from cardtrail.llm.support.batches import binary_cells, cell_values, list_cells
+from cardtrail.llm.support.batches import binary_cells, cell_values, held_for_stage, list_cells
 from cardtrail.llm.support.words import Words
 
 # The most that a Python worker keeps of words and their ids.
@@ -60,11 +59,16 @@ class SharedTokenizer:
         definition = Path(path).read_text(encoding="utf-8")
         self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
         self._definition = spark.sparkContext.broadcast(definition)
-        self._job = uuid.uuid4().hex
+        self._name = uuid.uuid4().hex
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, none of which is null, and how many each has. No special tokens are added."""
-        return _worker_encoder(self._job, self._definition.value).encode(texts)
+        return held_for_stage(self._name, self._encoder).encode(texts)
+
+    def _encoder(self) -> Encoder:
+        # Spark already runs one worker per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self._definition.value)
 
 
 class Encoder:
@@ -124,14 +128,6 @@ class Encoder:
         return np.array(ids, np.uint32), np.array(lengths, np.int64)
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(job: str, definition: str) -> Encoder:
-    """One encoder for all the tasks of a job that run in this Python worker."""
-    # Spark already runs one worker per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
-
-
 def _stems_and_endings(words: pa.Array) -> pa.Array:
     """Two parts for each word: letters in lower case and the punctuation after them, or else all of it and nothing."""
     texts = words.view(pa.string())
