@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardtrail.skew.joins import join_on
@@ -36,6 +36,9 @@ _UNITS = (
     "ms s second min minute h hour day week month year mph kph cent dollar euro yen rupee usd eur gbp percent degree"
 ).split()
 
+# A text that shares fewer tokens with an item has only its shape, like any other date or list of names.
+_MIN_SHARED_TOKENS = 2
+
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -55,6 +58,10 @@ def find_contamination(
     ``coverage`` and whether it was ``reparameterised``. Ties, and items with equal texts, go to the smallest
     ``item_id``.
 
+    Stretches that are mostly slots are also matched in windows of ``min_tokens``, or as the whole of a shorter item. A
+    copy with other values must keep half a window's worth of tokens, or as many as the item has plain words and at
+    least two. Slots without any plain word in their window match only with the item's own values.
+
     A null or blank text matches nothing. Every row is judged by its own text, so null and repeated ids do no harm.
     """
     leaks = _leaks(docs, benchmark, window, min_tokens, min_item_tokens, max_broadcast_windows)
@@ -110,16 +117,16 @@ def _leaks(
     if not 1 <= min_item_tokens <= window:
         raise ValueError(f"min_item_tokens must be from 1 to the window of {window}, not {min_item_tokens}")
     with scratch_scope() as keep:
-        index, widths = _index(benchmark, window, min_item_tokens)
+        index, shapes = _index(benchmark, window, min_tokens, min_item_tokens)
         texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         keys = materialize(index.select("key").distinct())
         if keys.count() <= max_broadcast_windows:
             keys = F.broadcast(keys)
         else:
             # Bare hashes are shuffled to find the few documents whose windows are worth shuffling with their tokens.
-            suspects = _document_windows(texts, widths).join(keys, "key", "left_semi").select(*_DOCUMENT).distinct()
-            texts = join_on(texts, materialize(suspects), _DOCUMENT, "left_semi")
-        hits = materialize(_document_windows(texts, widths).join(keys, "key", "left_semi"))
+            suspects = _document_windows(texts, shapes, window).join(keys, "key", "left_semi").select(*_DOCUMENT)
+            texts = join_on(texts, materialize(suspects.distinct()), _DOCUMENT, "left_semi")
+        hits = materialize(_document_windows(texts, shapes, window).join(keys, "key", "left_semi"))
         covered = _consistent_coverage(hits.join(index, "key"))
         leaks = covered.where(F.col("covered") >= F.least(F.lit(min_tokens), "item_tokens"))
         negated_coverage = (-F.col("covered") / F.col("item_tokens")).alias("negated_coverage")
@@ -127,21 +134,33 @@ def _leaks(
         return keep(leaks.groupBy(*_DOCUMENT).agg(F.count("*").alias("n_items"), best.alias("best")))
 
 
-def _index(benchmark: DataFrame, window: int, min_item_tokens: int) -> tuple[DataFrame, list[int]]:
-    """The windows of all items, and the widths that occur."""
+def _index(benchmark: DataFrame, window: int, min_tokens: int, min_item_tokens: int) -> tuple[DataFrame, list[Row]]:
+    """The windows of all items, and the shapes that occur."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = items.withColumns({"item": F.xxhash64("text"), "item_tokens": F.size(tokens_of(F.col("text")))})
     # Names cannot be recognised in a copy that is all in one case, so items are indexed in those spellings too.
     spellings = F.explode(F.array("text", F.lower("text"), F.upper("text")))
     spelt = items.where(F.col("item_tokens") >= min_item_tokens).withColumn("text", spellings)
-    sized = materialize(_with_template(spelt).withColumn("width", F.least("item_tokens", F.lit(window))))
-    widths = sorted(row.width for row in sized.select("width").distinct().collect()) or [window]
+    narrow, wide = (F.least("item_tokens", F.lit(width)) for width in (window, max(window, min_tokens)))
+    n_words = F.size(F.filter("template", lambda part: ~_is_slot(part)))
+    min_shared = F.least(F.ceil(narrow / 2), F.greatest(n_words, F.lit(_MIN_SHARED_TOKENS))).alias("min_shared")
+    sized = materialize(_with_template(spelt).select("*", min_shared, _each_shape([(narrow, False), (wide, True)])))
+    shapes = sorted(sized.select("width", "dense").distinct().collect()) or [Row(width=window, dense=False)]
+    # A template of nothing but slots would fit every list of numbers or names.
+    windows = _windows(sized, shapes, window).where(~F.col("dense") | (_slot_count(shapes) < F.col("width")))
     columns = ["key", "item", "item_id", "item_tokens", "position AS item_position", "values AS item_values"]
-    return materialize(_windows(sized, widths).selectExpr(*columns).distinct()), widths
+    return materialize(windows.selectExpr(*columns, "min_shared").distinct()), shapes
+
+
+def _document_windows(texts: DataFrame, shapes: Sequence[Row], window: int) -> DataFrame:
+    windows = _windows(_with_template(texts).select("*", _each_shape(shapes)), shapes, window)
+    return windows.select(*_DOCUMENT, "key", "position", "slots", "values")
 
 
-def _document_windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    return _windows(_with_template(texts).withColumn("width", F.explode(F.lit(list(widths)))), widths)
+def _each_shape(shapes: Sequence[tuple[int | Column, bool]]) -> Column:
+    """One row per shape of window: its ``width``, and whether it is meant for stretches ``dense`` with slots."""
+    structs = [F.struct(F.lit(width).alias("width"), F.lit(dense).alias("dense")) for width, dense in shapes]
+    return F.inline(F.array(structs))
 
 
 def _with_template(rows: DataFrame) -> DataFrame:
@@ -149,22 +168,33 @@ def _with_template(rows: DataFrame) -> DataFrame:
     return split.withColumn("template", template_of(F.col("tokens")))
 
 
-def _windows(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _windows(rows: DataFrame, shapes: Sequence[Row], window: int) -> DataFrame:
     """One row per window, with its ``key``, ``position``, ``slots`` and ``values``."""
     last = F.size("tokens") - F.col("width")
     placed = rows.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     tokens, slots = (F.slice(name, F.col("position") + 1, F.col("width")) for name in ("tokens", "template"))
-    key = _window_key(widths[0])
-    for width in widths[1:]:
-        key = F.when(F.col("width") == width, _window_key(width)).otherwise(key)
+    key = F.xxhash64(slots)
+    for width in (shape.width for shape in shapes if not shape.dense):
+        key = F.when(~F.col("dense") & (F.col("width") == width), _window_key(width)).otherwise(key)
     columns = {"key": key, "slots": slots, "values": F.split(F.lower(F.array_join(tokens, " ")), " ")}
-    return placed.withColumns(columns).drop("tokens", "template", "width")
+    is_needed = ~F.col("dense") | (2 * _slot_count(shapes) > F.least("width", F.lit(window)))
+    return placed.where(is_needed).withColumns(columns)
+
+
+def _slot_count(shapes: Sequence[Row]) -> Column:
+    """The number of slots in a window of any of these shapes."""
+    parts = (F.get("template", F.col("position") + i) for i in range(max(shape.width for shape in shapes)))
+    return sum(((F.col("width") > i) & _is_slot(part)).cast("int") for i, part in enumerate(parts))
+
+
+def _is_slot(part: Column) -> Column:
+    return part.startswith("<")
 
 
 def _window_key(width: int) -> Column:
     """The hash of a window's template. One that is mostly slots says too little, and must match word for word."""
     template, tokens = ([F.get(name, F.col("position") + i) for i in range(width)] for name in ("template", "tokens"))
-    n_slots = sum(part.startswith("<").cast("int") for part in template)
+    n_slots = sum(_is_slot(part).cast("int") for part in template)
     return F.when(2 * n_slots <= width, F.xxhash64(*template)).otherwise(F.xxhash64(*map(F.lower, tokens)))
 
 
@@ -172,20 +202,23 @@ def _consistent_coverage(matches: DataFrame) -> DataFrame:
     """How many tokens of each item a document covers in alignments whose slots are filled consistently.
 
     Windows at the same shift between document and item are one alignment. Within it, each value of the item must stand
-    for a single value of the document, and different names must stay different. No group outgrows its item.
+    for a single value of the document, different names must stay different, and ``min_shared`` tokens must be the
+    item's own. No group outgrows its item.
     """
     pair = [*_DOCUMENT, "item", "item_id", "item_tokens"]
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     parts = F.posexplode(F.arrays_zip("slots", "item_values", "values")).alias("offset", "part")
-    tokens = matches.select(*pair, shift, "item_position", parts).select("*", "part.*")
+    tokens = matches.select(*pair, shift, "item_position", "min_shared", parts).select("*", "part.*")
+    place, is_shared = F.col("item_position") + F.col("offset"), F.col("item_values") == F.col("values")
     alignments = tokens.groupBy(*pair, "shift").agg(
-        F.collect_set(F.col("item_position") + F.col("offset")).alias("places"),
+        F.collect_set(place).alias("places"),
+        (F.size(F.collect_set(F.when(is_shared, place))) >= F.min("min_shared")).alias("anchored"),
         F.collect_set(F.when(F.col("slots").isin(NAME, NUMBER, UNIT), F.col("part"))).alias("fillings"),
         F.bool_or(F.col("item_values") != F.col("values")).alias("changed"),
     )
     names = F.filter("fillings", lambda filling: filling["slots"] == NAME)
     replaced = F.transform("fillings", lambda filling: F.concat(filling["slots"], filling["item_values"]))
-    consistent = alignments.where(_all_differ(replaced) & _all_differ(names["values"]))
+    consistent = alignments.where(F.col("anchored") & _all_differ(replaced) & _all_differ(names["values"]))
     places = consistent.select(*pair, "changed", F.explode("places").alias("place"))
     by_place = places.groupBy(*pair, "place").agg(F.bool_and("changed").alias("changed"))
     return by_place.groupBy(*pair).agg(F.count("*").alias("covered"), F.bool_or("changed").alias("reparameterised"))

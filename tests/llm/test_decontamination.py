@@ -43,6 +43,12 @@ def benchmark(spark, items=ITEMS):
     return spark.createDataFrame(items, "item_id long, text string").withColumn("key", F.lit("extra"))
 
 
+def leaks_in(spark, texts, items, **settings):
+    docs = documents(spark, list(enumerate(texts)))
+    found = find_contamination(docs, benchmark(spark, list(enumerate(items))), **settings).where("contaminated")
+    return {texts[row.doc_id]: (row.item_id, row.coverage, row.reparameterised) for row in found.collect()}
+
+
 def test_templates(spark):
     (row,) = spark.range(1).select(template_of(tokens_of(F.lit("Zoë ran 1,500.25 km in TWO hours; km!")))).collect()
     assert row[0] == ["<name>", "ran", "<number>", "<unit>", "in", "<number>", "<unit>", "km"]
@@ -58,6 +64,29 @@ def test_leaks_are_found_and_inconsistent_slots_are_not(spark, max_broadcast_win
     assert {(row.contaminated, row.n_items, row.coverage) for row in found} == {(True, 1, 1.0), (False, 0, 0.0)}
 
 
+@pytest.mark.parametrize("max_broadcast_windows", [0, 1000])
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark, max_broadcast_windows):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who is faster?"
+    odd, even = (", ".join(map(str, range(first, 24, 2))) for first in (1, 0))
+    copies = {
+        race.format("Tom", 5, 30, "Ann", 8, 45): race.format("Bob", 7, 40, "Eve", 9, 50),
+        "How many miles does Ann drive in 3 hours at 60 mph?": "How many miles does Eve drive in 4 hours at 50 mph?",
+        "Ann adds 3 kg to 4 kg twice.": "Eve adds 5 lb to 6 lb twice.",
+        "What is 12 times 13?": "What is 14 times 15?",
+        "What is 2 + 3 * 4?": "What is 5 + 6 * 7?",
+        f"Find the sum of {odd}.": f"Find the sum of {even}.",
+    }
+    leaks = {item: (item_id, 1.0, False) for item_id, item in enumerate(copies)}
+    leaks |= {f"Quiz 1: {copy} Answer below.": (item_id, 1.0, True) for item_id, copy in enumerate(copies.values())}
+    clean = [
+        race.format("Bob", 7, 40, "Bob", 9, 50),
+        race.format("Bob", 7, 40, "Eve", 9, 50).replace("9 km", "9 miles"),
+        "Today is 12/10/2020.",
+        f"we sell packs of {even}",
+    ]
+    assert leaks_in(spark, [*leaks, *clean], copies, max_broadcast_windows=max_broadcast_windows) == leaks
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     docs = documents(spark, [(1, ORIGINAL), (1, ORIGINAL), (1, "fine"), (None, GERMAN), (None, "fine"), (2, None)])
     kept = drop_contaminated(docs, benchmark(spark))
