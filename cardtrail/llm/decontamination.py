@@ -199,27 +199,31 @@ def _window_key(width: int) -> Column:
 
 
 def _consistent_coverage(matches: DataFrame) -> DataFrame:
-    """How many tokens of each item a document covers in alignments whose slots are filled consistently.
+    """How many tokens of each item a document covers word for word, or in alignments with consistent slots.
 
     Windows at the same shift between document and item are one alignment. Within it, each value of the item must stand
     for a single value of the document, different names must stay different, and ``min_shared`` tokens must be the
-    item's own. No group outgrows its item.
+    item's own. Otherwise only its unchanged windows count. No group outgrows its item.
     """
     pair = [*_DOCUMENT, "item", "item_id", "item_tokens"]
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     parts = F.posexplode(F.arrays_zip("slots", "item_values", "values")).alias("offset", "part")
-    tokens = matches.select(*pair, shift, "item_position", "min_shared", parts).select("*", "part.*")
+    verbatim = (F.col("item_values") == F.col("values")).alias("verbatim")
+    tokens = matches.select(*pair, shift, verbatim, "item_position", "min_shared", parts).select("*", "part.*")
     place, is_shared = F.col("item_position") + F.col("offset"), F.col("item_values") == F.col("values")
     alignments = tokens.groupBy(*pair, "shift").agg(
         F.collect_set(place).alias("places"),
         (F.size(F.collect_set(F.when(is_shared, place))) >= F.min("min_shared")).alias("anchored"),
         F.collect_set(F.when(F.col("slots").isin(NAME, NUMBER, UNIT), F.col("part"))).alias("fillings"),
-        F.bool_or(F.col("item_values") != F.col("values")).alias("changed"),
+        F.collect_set(F.when(F.col("verbatim"), place)).alias("verbatim_places"),
+        F.bool_or(~F.col("verbatim")).alias("changed"),
     )
     names = F.filter("fillings", lambda filling: filling["slots"] == NAME)
     replaced = F.transform("fillings", lambda filling: F.concat(filling["slots"], filling["item_values"]))
-    consistent = alignments.where(F.col("anchored") & _all_differ(replaced) & _all_differ(names["values"]))
-    places = consistent.select(*pair, "changed", F.explode("places").alias("place"))
+    consistent = F.col("anchored") & _all_differ(replaced) & _all_differ(names["values"])
+    counted = F.when(consistent, F.col("places")).otherwise(F.col("verbatim_places"))
+    judged = alignments.select(*pair, (consistent & F.col("changed")).alias("changed"), counted.alias("places"))
+    places = judged.select(*pair, "changed", F.explode("places").alias("place"))
     by_place = places.groupBy(*pair, "place").agg(F.bool_and("changed").alias("changed"))
     return by_place.groupBy(*pair).agg(F.count("*").alias("covered"), F.bool_or("changed").alias("reparameterised"))
 

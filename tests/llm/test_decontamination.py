@@ -87,6 +87,14 @@ def test_items_that_are_mostly_slots_are_found_with_other_values(spark, max_broa
     assert leaks_in(spark, [*leaks, *clean], copies, max_broadcast_windows=max_broadcast_windows) == leaks
 
 
+def test_a_conflicting_slot_discards_only_the_windows_with_changed_values(spark):
+    opening = "{} buys a bag of flour at the market and carries it home to the bakery."
+    item = f"{opening.format('Ann')} Ann then bakes bread."
+    quoted, renamed = (f"{opening.format(name)} The rest is lost." for name in ("Ann", "Eve"))
+    # With the windows that hold "The" or "Eve", either text would cover 17 tokens.
+    assert leaks_in(spark, [quoted, renamed], [item]) == {quoted: (0, 16 / 20, False), renamed: (0, 15 / 20, False)}
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     docs = documents(spark, [(1, ORIGINAL), (1, ORIGINAL), (1, "fine"), (None, GERMAN), (None, "fine"), (2, None)])
     kept = drop_contaminated(docs, benchmark(spark))
