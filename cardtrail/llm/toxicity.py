@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardtrail.functions.frames import on_all_cores
 from cardtrail.llm.pu_learning import SparseRows, fit_non_negative
-from cardtrail.llm.support.arrays import owners_of, run_sums, runs, sort_hashes
+from cardtrail.llm.support.arrays import owners_of, runs, sort_hashes
 from cardtrail.llm.support.batches import in_blocks, list_cells, map_batches, prepare_workers
 from cardtrail.llm.support.words import Words, hashes_of
 from cardtrail.storage.scratch import materialize, scratch_scope
@@ -31,6 +31,9 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_PRECISION = 0.5
 
+# A feature that every text is given, so that its document frequency is the number of texts.
+_EVERY_TEXT = 0
+
 # Among many thousands of harmless words, some reach about this log-likelihood ratio by chance.
 _CHANCE_EVIDENCE = 7
 
@@ -86,7 +89,8 @@ def fit_toxicity(
 
     ``prior`` is the share of toxic documents in the corpus. The model is fitted on random samples of at most
     ``max_positives`` and ``max_unlabelled`` whole texts, each reduced to at most ``max_features`` numbers before it is
-    collected. Equal texts, and most near copies, count once, so that a much copied text does not make its words toxic.
+    collected. Features are chosen by how many of all ``docs`` have them. Equal texts, and most near copies, count once
+    throughout, so that a much copied text makes its words neither toxic nor harmless.
 
     A null text is empty. Rows without an id are not drawn, and of rows that share an id only the greatest text can be.
     Without a confirmed document the model gives every text the prior as its score.
@@ -98,14 +102,14 @@ def fit_toxicity(
     positive_ids = _drawn(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_positives, seed, True)
     with scratch_scope():
         drawn = materialize(positive_ids.union(_drawn(ids, max_unlabelled, seed, False)))
-        texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
+        corpus = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        texts = corpus.join(F.broadcast(drawn), "doc_id")
         texts = texts.groupBy("doc_id", "is_positive").agg(F.max("text").alias("text"))
-        unlike = texts.groupBy("is_positive", _likeness(F.col("text"))).agg(F.max("text").alias("text"))
-        sample = materialize(unlike.select("is_positive", "text"))
+        sample = materialize(_unlike(texts, "is_positive"))
         n_positive, n_unlabelled = sample.agg(F.count_if("is_positive"), F.count_if(~F.col("is_positive"))).first()
         if not n_positive or not n_unlabelled:
             return ToxicityModel(np.zeros(0, np.uint64), np.array([np.log(prior / (1 - prior))]))
-        features, trust = _telling_features(sample, n_positive / n_unlabelled, prior, max_features)
+        features, trust = _telling_features(sample.where("is_positive"), _unlike(corpus), prior, max_features)
         schema = "is_positive boolean, identity long, columns array<int>, values array<float>"
         rows = map_batches(sample, _reduce, schema, features=features).toArrow().sort_by("identity")
     positive, unlabelled = (_matrix(rows, side, trust) for side in (True, False))
@@ -118,21 +122,35 @@ def _drawn(ids: DataFrame, count: int, seed: int, is_positive: bool) -> DataFram
     return chosen.withColumn("is_positive", F.lit(is_positive))
 
 
+def _unlike(texts: DataFrame, *groups: str) -> DataFrame:
+    """One ``text`` for all that are alike within each of the ``groups``."""
+    return texts.groupBy(*groups, _likeness(F.col("text"))).agg(F.max("text").alias("text")).select(*groups, "text")
+
+
 def _likeness(text: Column) -> Column:
     """The least hash of any three consecutive words, which two texts share about as often as they are alike."""
     triples = F.regexp_extract_all(text, F.lit(r"(?<!\S)(?=(\S++\s++\S++\s++\S++))"))
     return F.coalesce(F.array_min(F.transform(triples, lambda triple: F.xxhash64(triple))), F.xxhash64(text))
 
 
-def _telling_features(sample: DataFrame, ratio: float, prior: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(toxic: DataFrame, corpus: DataFrame, prior: float, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The features most in excess among toxic texts, and how far to trust each, from 0 to 1.
 
-    Values are scaled by this trust, so that what may be mere chance cannot do much.
+    Values are scaled by this trust, so that what may be mere chance cannot do much. The whole ``corpus`` is counted,
+    because a sample cannot show a word to be rarer than one in its own size.
     """
-    partial = map_batches(sample, _document_frequencies, "feature long, found long, elsewhere long")
-    totals = partial.groupBy("feature").agg(F.sum("found").alias("found"), F.sum("elsewhere").alias("elsewhere"))
-    found, expected = F.col("found"), (F.col("elsewhere") + 1) * ratio
-    telling = totals.where((found >= _MIN_TOXIC_DOCUMENTS) & (found > expected * max(_MIN_PRECISION / prior, 1)))
+    in_toxic, in_corpus = (
+        map_batches(texts.select("text"), _document_frequencies, "feature long, frequency long")
+        for texts in (toxic, corpus)
+    )
+    found, is_total = F.col("found"), F.col("feature") == _EVERY_TEXT
+    seen = in_toxic.groupBy("feature").agg(F.sum("frequency").alias("found"))
+    candidates = materialize(seen.where((found >= _MIN_TOXIC_DOCUMENTS) | is_total))
+    partial = in_corpus.join(F.broadcast(candidates), "feature")
+    totals = materialize(partial.groupBy("feature", "found").agg(F.sum("frequency").alias("overall")))
+    sizes = totals.where(is_total).first()
+    expected = (F.col("overall") + 1) * (sizes.found / sizes.overall)
+    telling = totals.where(~is_total & (found > expected * max(_MIN_PRECISION / prior, 1)))
     # The log-likelihood ratio of a Poisson count.
     ranked = telling.select("feature", (found * F.log(found / expected) - found + expected).alias("evidence"))
     best = ranked.orderBy(F.desc("evidence"), "feature").limit(count).toArrow()
@@ -152,14 +170,14 @@ def _words(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in in_blocks(batches, _BLOCK_BYTES):
         words, kinds = _words(docs["text"])
-        owners, is_positive = owners_of(words.lengths), docs["is_positive"].cast(pa.int64()).to_numpy()
+        owners = owners_of(words.lengths)
+        yield pa.record_batch({"feature": [_EVERY_TEXT], "frequency": [len(docs)]})
         for hashes in kinds:
             features, places = sort_hashes(hashes[words.codes])
             distinct, _ = runs(features, owners[places])
             starts, frequencies = runs(features[distinct])
-            found = run_sums(is_positive[owners[places[distinct]]], frequencies)
             named = features[distinct[starts]].view(np.int64)
-            yield pa.record_batch({"feature": named, "found": found, "elsewhere": frequencies - found})
+            yield pa.record_batch({"feature": named, "frequency": frequencies})
 
 
 def _feature_rows(texts: pa.Array, features: np.ndarray) -> SparseRows:

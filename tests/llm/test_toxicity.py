@@ -48,6 +48,17 @@ def test_a_long_stem_is_told_from_a_harmless_word_that_starts_alike(spark):
     assert {row.doc_id for row in scores if row.predicted} == set(range(0, 500, 5))
 
 
+def test_a_rare_insult_is_learned_although_the_unlabelled_sample_is_small(spark):
+    rng = random.Random(13)
+    # The rare insult is made up for the test. It is in 8 of 100 toxic texts, one of which is much copied.
+    rare = [f"{prose(rng, 40)} vlorp vlorp vlorp" for _ in range(8)]
+    texts = [*rare, *(text_of(rng, place < 92) for place in range(1992)), *[rare[0]] * 200]
+    docs, confirmed = documents(spark, list(enumerate(texts))), ids(spark, range(100))
+    sampled, whole = (fit_toxicity(docs, confirmed, prior=0.05, max_unlabelled=size) for size in (100, len(texts)))
+    assert sampled.filter(documents(spark, [(1, f"{prose(rng, 40)} vlorp vlorp vlorp")])).count() == 0
+    assert sampled.features.tolist() == whole.features.tolist()
+
+
 def test_the_risk_on_negatives_is_not_driven_below_zero():
     def own_features(count, first):
         return SparseRows(count, np.arange(count), first + np.arange(count), np.ones(count))
