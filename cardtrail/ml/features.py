@@ -19,6 +19,9 @@ class HistoryFeatures(Stage, Transformer):
     spec = setting("spec", "the fields of the HistorySpec")
     tieKeys = setting("tieKeys", "the keys whose simultaneous rows are separated")
     roles = setting("roles", "the fields of the Roles")
+    onlyWith = setting("onlyWith", "an optional column; rows without a value in it serve only as history")
+    asDoubles = setting("asDoubles", "whether the history features are rounded to doubles")
+    defaults = {"onlyWith": None, "asDoubles": False}
 
     @classmethod
     def of(cls, spec: HistorySpec, tie_keys: Sequence[str], roles: Roles = Roles()) -> HistoryFeatures:
@@ -33,4 +36,5 @@ class HistoryFeatures(Stage, Transformer):
         return HistorySpec(**self["spec"] | {"naming": Naming(**self["spec"]["naming"])})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return feature_table(dataset, self._history(), self["tieKeys"], Roles(**self["roles"]))
+        roles = Roles(**self["roles"])
+        return feature_table(dataset, self._history(), self["tieKeys"], roles, self["onlyWith"], self["asDoubles"])

@@ -15,11 +15,14 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
+from cardtrail.functions.columns import named
 from cardtrail.functions.frames import only
 from cardtrail.operators.calendar import add_calendar
 from cardtrail.operators.ordering import separate_simultaneous
 from cardtrail.schema import Roles
 from cardtrail.skew.census import Census
+from cardtrail.skew.running_sums import EntityWindows, Results
+from cardtrail.skew.sweep import can_sweep, sweep
 from cardtrail.skew.timeline import Timeline, Trailing, Width, timelines_of
 from cardtrail.storage.scratch import materialize
 
@@ -118,9 +121,7 @@ def add_trailing(rows: DataFrame, keys: Sequence[str], *windows: Trailing, roles
 
 def add_history(rows: DataFrame, spec: HistorySpec, roles: Roles = Roles(), census: Census | None = None) -> DataFrame:
     """Add the columns ``spec.columns()``. Without busy keys this takes one shuffle per entity in ``spec.entities``."""
-    columns = [*rows.columns, *spec.columns()]
-    if clashes := [name for name, uses in Counter(map(str.lower, columns)).items() if uses > 1]:
-        raise ValueError(f"the naming gives several columns the same name: {', '.join(clashes)}")
+    columns = _with_new_columns(rows, spec)
     timelines = timelines_of(rows, spec.keys, spec.widths, roles, census)
 
     def with_features(frame: DataFrame, entity: str) -> DataFrame:
@@ -170,12 +171,50 @@ def add_cross_history(
     return rows
 
 
-def feature_table(rows: DataFrame, spec: HistorySpec, tie_keys: Sequence[str], roles: Roles = Roles()) -> DataFrame:
-    """Separate the simultaneous rows of ``tie_keys``, then add history and calendar features on ``shifted_time``."""
+def feature_table(
+    rows: DataFrame,
+    spec: HistorySpec,
+    tie_keys: Sequence[str],
+    roles: Roles = Roles(),
+    only_with: str | None = None,
+    as_doubles: bool = False,
+) -> DataFrame:
+    """Separate the simultaneous rows of ``tie_keys``, then add history and calendar features on ``shifted_time``.
+
+    All rows enter the windows, but if ``only_with`` names a column, just those with a value in it are returned.
+    ``as_doubles`` rounds the finished history features to doubles. Both are cheaper than doing the same afterwards.
+    """
     census = Census(rows)
     census.find_busy([tie_keys, *spec.keys.values()])
     separated = separate_simultaneous(rows, tie_keys, SHIFTED_TIME, roles, census)
-    if any(map(census.busy, spec.keys.values())):
+    shifted = replace(roles, time=SHIFTED_TIME)
+    windows = {e: EntityWindows(keys, [spec.first_layer(e), spec.second_layer(e)]) for e, keys in spec.keys.items()}
+    busy = [entity for entity, keys in spec.keys.items() if census.busy(keys)]
+    if windows and not busy and all(can_sweep(separated, entity) for entity in windows.values()):
+        columns = _with_new_columns(separated, spec)
+        for entities in (sweeps := _sweeps(spec, busy)):
+            results = Results(only_with, entities is sweeps[-1], as_doubles)
+            separated = sweep(separated, [windows[entity] for entity in entities], shifted, results)
+        return add_calendar(only(separated, columns), SHIFTED_TIME)
+    if busy:
         # Slicing a busy key reads its rows several times.
         separated = materialize(separated, census.count)
-    return add_calendar(add_history(separated, spec, replace(roles, time=SHIFTED_TIME), census), SHIFTED_TIME)
+    table = add_calendar(add_history(separated, spec, shifted, census), SHIFTED_TIME)
+    if as_doubles:
+        table = table.withColumns({name: named(name).cast("double") for name in spec.columns()})
+    return table.where(named(only_with).isNotNull()) if only_with else table
+
+
+def _with_new_columns(rows: DataFrame, spec: HistorySpec) -> list[str]:
+    columns = [*rows.columns, *spec.columns()]
+    if clashes := [name for name, uses in Counter(map(str.lower, columns)).items() if uses > 1]:
+        raise ValueError(f"the naming gives several columns the same name: {', '.join(clashes)}")
+    return columns
+
+
+def _sweeps(spec: HistorySpec, busy: Sequence[str]) -> list[list[str]]:
+    """The entities of each sweep. The combined one needs none of its own beside an entity without busy keys."""
+    sweeps = [[entity] for entity in sorted(spec.entities, key=lambda entity: entity in busy)]
+    if not spec.combined:
+        return sweeps
+    return [[COMBINED], *sweeps] if sweeps[0][0] in busy else [[*sweeps[0], COMBINED], *sweeps[1:]]
