@@ -10,8 +10,12 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain, pairwise
+from tempfile import SpooledTemporaryFile
+from typing import IO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +52,15 @@ _DAMAGE = (
 
 PIECE_BYTES = 2**19
 
-_BATCH_CHARACTERS = 8 * 2**20
+_BATCH_CHARACTERS, _BATCH_ROWS = 8 * 2**20, 10_000
+
+# Spark hands Python 10,000 rows at a time, so fragments must be small. Cutting them in steps keeps the copying linear
+# even where Spark repeats a whole value for each of its parts.
+_FRAGMENT_BYTES = (2**24, 2**17, 2**10)
+_START, _IS_LAST = "_start", "_is_last"
+
+# A larger archive is put together on the executor's disk.
+_MAX_HELD_BYTES = 4 * 2**20
 
 # A damaged directory may state any size. Sizes up to this one can still be added up.
 _MAX_STATED_BYTES = 2**40
@@ -58,12 +70,14 @@ def unzip(archives: DataFrame, all_members: bool = False, piece_bytes: int | Non
     """One row for the first listed member of each archive, or for every member, with its text as ``content``.
 
     ``member_no`` counts from 1. What cannot be unpacked gives a row with a ``status`` and a ``reason`` instead. With
-    ``piece_bytes`` a member is never held whole, but comes as several rows of about that size that end with a line,
-    numbered by ``piece_no``. If it then turns out to be damaged, its last row has the ``status``.
+    ``piece_bytes`` Python holds neither a large archive nor a member whole. A member then comes as several rows of
+    about that size that end with a line, numbered by ``piece_no``. If it turns out to be damaged, its last row has the
+    ``status``.
     """
     schema = T.StructType([*archives.drop("content").schema, *_MEMBER])
     members = partial(_members, all_members=all_members, piece_bytes=piece_bytes)
-    return archives.mapInArrow(partial(_unpack, members=members, schema=to_arrow_schema(schema)), schema)
+    rows, files = (_in_fragments(archives), _joined_files) if piece_bytes else (archives, _whole_files)
+    return rows.mapInArrow(partial(_unpack, files=files, members=members, schema=to_arrow_schema(schema)), schema)
 
 
 def unpacked_size(content: Column, all_members: bool = False) -> Column:
@@ -83,28 +97,72 @@ def unpacked_size(content: Column, all_members: bool = False) -> Column:
     return stated_size(content)
 
 
-def _unpack(
-    batches: Iterable[pa.RecordBatch], members: Callable[[bytes | None], Iterator[dict]], schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _in_fragments(archives: DataFrame) -> DataFrame:
+    """Each archive as consecutive rows, of which the last is marked. Null or empty content makes one row."""
+    rows, start = archives.withColumn(_IS_LAST, F.lit(True)), F.col(_START)
+    length = F.greatest(F.octet_length("content"), F.lit(1))
+    for size in _FRAGMENT_BYTES:
+        cut = {"content": F.substring("content", start, size), _IS_LAST: F.col(_IS_LAST) & (length - start < size)}
+        rows = rows.withColumn(_START, F.explode(F.sequence(F.lit(1), length, F.lit(size)))).withColumns(cut)
+    return rows.drop(_START)
+
+
+def _whole_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, IO[bytes] | None]]:
+    """The other columns of each row, and its content as a file."""
     for batch in batches:
-        pending, size = [], 0
         for labels, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
-            for member in members(content.as_py()):
-                pending.append(labels | member)
-                size += len(member.get("content", ""))
-                if size >= _BATCH_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist(pending, schema)
-                    pending, size = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-
-
-def _members(content: bytes | None, all_members: bool, piece_bytes: int | None) -> Iterator[dict]:
-    if content is None:
+            yield labels, io.BytesIO(content.as_py()) if content.is_valid else None
+
+
+def _joined_files(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, IO[bytes] | None]]:
+    """The same for rows ``_in_fragments``. A file lasts until the next is asked for."""
+    runs = _runs(batches)
+    for first in runs:
+        (labels,) = first.slice(0, 1).to_pylist()
+        del labels[_IS_LAST]
+        if labels.pop("content") is None:
+            yield labels, None
+            continue
+        with SpooledTemporaryFile(_MAX_HELD_BYTES) as file:
+            for run in chain([first], runs):
+                for fragment in run["content"]:
+                    file.write(fragment.as_py())
+                if run[_IS_LAST][-1].as_py():
+                    break
+            yield labels, file
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever an archive ends."""
+    for batch in batches:
+        ends = (last + 1 for last in pc.indices_nonzero(batch[_IS_LAST]).to_pylist())
+        yield from (batch[start:end] for start, end in pairwise(sorted({0, *ends, len(batch)})))
+
+
+def _unpack(
+    batches: Iterable[pa.RecordBatch],
+    files: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[dict, IO[bytes] | None]]],
+    members: Callable[[IO[bytes] | None], Iterator[dict]],
+    schema: pa.Schema,
+) -> Iterator[pa.RecordBatch]:
+    pending, size = [], 0
+    for labels, file in files(batches):
+        for member in members(file):
+            pending.append(labels | member)
+            size += len(member.get("content", ""))
+            if size >= _BATCH_CHARACTERS or len(pending) >= _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(pending, schema)
+                pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending, schema)
+
+
+def _members(file: IO[bytes] | None, all_members: bool, piece_bytes: int | None) -> Iterator[dict]:
+    if file is None:
         yield {}
         return
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
     except _DAMAGE as error:
         yield {"status": BAD_ARCHIVE, "reason": str(error)}
         return
