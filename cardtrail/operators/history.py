@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from cardtrail.functions.columns import named
 from cardtrail.functions.frames import only
 from cardtrail.operators.calendar import add_calendar
-from cardtrail.operators.ordering import separate_simultaneous
+from cardtrail.operators.ordering import longest_shift, separate_simultaneous
 from cardtrail.schema import Roles
 from cardtrail.skew.census import Census
+from cardtrail.skew.overlaps import plan_stretches
 from cardtrail.skew.running_sums import EntityWindows, Results
 from cardtrail.skew.sweep import can_sweep, sweep
 from cardtrail.skew.timeline import Timeline, Trailing, Width, timelines_of
@@ -190,12 +191,16 @@ def feature_table(
     shifted = replace(roles, time=SHIFTED_TIME)
     windows = {e: EntityWindows(keys, [spec.first_layer(e), spec.second_layer(e)]) for e, keys in spec.keys.items()}
     busy = [entity for entity, keys in spec.keys.items() if census.busy(keys)]
-    if windows and not busy and all(can_sweep(separated, entity) for entity in windows.values()):
-        columns = _with_new_columns(separated, spec)
-        for entities in (sweeps := _sweeps(spec, busy)):
-            results = Results(only_with, entities is sweeps[-1], as_doubles)
-            separated = sweep(separated, [windows[entity] for entity in entities], shifted, results)
-        return add_calendar(only(separated, columns), SHIFTED_TIME)
+    if windows and all(can_sweep(separated, entity) for entity in windows.values()):
+        # Planning by the times before their shift spares storing the separated rows and shuffling them again.
+        delay = longest_shift(rows, tie_keys) if busy else 0
+        stretches = {entity: plan_stretches(census, roles.time, windows[entity], delay) for entity in busy}
+        if all(planned is not None for planned in stretches.values()):
+            columns = _with_new_columns(separated, spec)
+            for entities in (sweeps := _sweeps(spec, busy)):
+                results, planned = Results(only_with, entities is sweeps[-1], as_doubles), stretches.get(entities[0])
+                separated = sweep(separated, [windows[entity] for entity in entities], shifted, results, planned)
+            return add_calendar(only(separated, columns), SHIFTED_TIME)
     if busy:
         # Slicing a busy key reads its rows several times.
         separated = materialize(separated, census.count)

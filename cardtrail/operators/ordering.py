@@ -63,3 +63,9 @@ def separate_simultaneous(
             shifted or roles.time: F.col(roles.time) + delay,
         }
     )
+
+
+def longest_shift(rows: DataFrame, keys: Sequence[str]) -> int:
+    """A bound on the microseconds by which ``separate_simultaneous`` moves a row."""
+    (largest,) = rows.where(all_present(keys)).groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()
+    return 1_000 * (largest or 0)

@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from cardtrail.functions.columns import named, total_type
 from cardtrail.functions.times import epoch_micros
 from cardtrail.schema import Roles
+from cardtrail.skew.overlaps import IS_COPY, spread_over
 from cardtrail.skew.running_sums import EntityWindows, Results, positional, with_windows
-from cardtrail.skew.slices import AT
+from cardtrail.skew.slices import AT, SLICE
 from cardtrail.storage.shipping import ship_library
 
 _EXACT = (T.BooleanType, T.IntegralType, T.DecimalType)
@@ -37,14 +38,23 @@ def can_sweep(rows: DataFrame, entity: EntityWindows) -> bool:
 
 
 def sweep(
-    rows: DataFrame, entities: Sequence[EntityWindows], roles: Roles = Roles(), results: Results = Results()
+    rows: DataFrame,
+    entities: Sequence[EntityWindows],
+    roles: Roles = Roles(),
+    results: Results = Results(),
+    stretches: DataFrame | None = None,
 ) -> DataFrame:
-    """Add windows as a ``Timeline`` does, in one shuffle by the keys of the first entity, none of which may be busy.
+    """Add windows as a ``Timeline`` does, in one shuffle by the keys of the first entity.
 
-    Any other entities must have those keys among their own.
+    Any other entities must have those keys among their own. An entity with busy keys comes alone, with its
+    ``stretches`` from ``plan_stretches``.
     """
     groups, timed = list(entities[0].keys), rows.withColumn(AT, epoch_micros(rows, roles.time))
-    return _sweep_groups(timed, groups, entities, roles.row_id, results).drop(AT)
+    if stretches is None:
+        return _sweep_groups(timed, groups, entities, roles.row_id, results).drop(AT)
+    spread = spread_over(timed, stretches, groups, roles.row_id)
+    swept = _sweep_groups(spread, [*groups, SLICE], entities, roles.row_id, results)
+    return swept.where(~named(IS_COPY)).drop(AT, SLICE, IS_COPY)
 
 
 def _sweep_groups(

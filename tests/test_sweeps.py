@@ -1,5 +1,7 @@
 """A sweep gives the windows of a timeline. The rows are made up for the tests."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 import pytest
 
@@ -7,10 +9,11 @@ from cardtrail import Roles
 from cardtrail.operators.calendar import add_calendar
 from cardtrail.operators.history import SHIFTED_TIME, HistorySpec, add_history, feature_table
 from cardtrail.operators.ordering import separate_simultaneous
+from cardtrail.skew.census import MIN_BUSY_ROWS_SETTING
 from cardtrail.skew.running_sums import EntityWindows, with_windows
 from cardtrail.skew.slices import AT
 from cardtrail.skew.timeline import Trailing
-from tests.support import assert_same_rows, physical_plan, session_settings
+from tests.support import assert_same_rows, physical_plan, rows_moved, session_settings
 
 ROLES = Roles(row_id="id", time="ts")
 ENTITIES = {"account": ["account"], "shop": ["shop"]}
@@ -64,3 +67,26 @@ def test_only_a_window_that_overflows_is_an_error():
     assert totals(2) == [2**62 - 1, *[2**63 - 2] * 3]
     with pytest.raises(OverflowError):
         totals(3)
+
+
+def test_a_busy_key_does_not_make_all_rows_move_again(spark):
+    rows = purchases(spark, 20_000, shop="if(id % 4 = 0, 0, id % 500)", hour="pmod(hash(id), 9000)")
+    expected, found = by_timelines(rows).collect(), []
+    with session_settings(spark, {MIN_BUSY_ROWS_SETTING: "8"}):
+        moved = rows_moved(spark, lambda: found.extend(feature_table(rows, SPEC, ["account"], ROLES).collect()))
+    assert sorted(found) == sorted(expected)
+    assert moved[0] < 2.3 * 20_000 and moved[1] == 0
+
+
+@pytest.mark.parametrize(
+    "hour, span, is_swept",
+    [("pmod(hash(id), 99000)", "2d", True), ("id div 100 / 3600000", "1ms", None), ("id % 3", "2d", False)],
+    ids=["long gaps", "shifts past later rows", "one burst"],
+)
+def test_a_busy_key_gets_all_of_its_past(spark, hour, span, is_swept):
+    rows, spec = purchases(spark, 6_000, shop="if(id % 3 = 0, 0, id)", hour=hour), replace(SPEC, time_windows=[span])
+    expected = by_timelines(rows, spec).collect()
+    with session_settings(spark, {MIN_BUSY_ROWS_SETTING: "8"}):
+        table = feature_table(rows, spec, ["account"], ROLES)
+        assert is_swept in (None, "MapInArrow" in physical_plan(table))
+        assert sorted(table.collect()) == sorted(expected)
